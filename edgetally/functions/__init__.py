@@ -1 +1,4 @@
-"""Column expressions shared by all jobs. None of them leaves the JVM."""
+"""Column expressions shared by all jobs. None of them leaves the JVM.
+
+A column is immutable but costs a JVM call per node to build, so large ones that never vary are cached.
+"""

@@ -6,7 +6,7 @@ A category is computed whenever it is needed and never stored, so editing the ru
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -65,13 +65,15 @@ SERVED_STATUSES = (200, 304)
 NOT_FOUND_STATUS = 404
 
 
-def category_of(path: Column, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
-    """The category of the first rule that matches, or spam.
+def path_category(rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
+    """The category of the first rule that matches the column ``path``, or spam."""
+    return _compile(tuple(rules))
 
-    The branches are nested rather than chained, which lets Catalyst reduce ``category = 'blog'`` to the
-    prefix test itself.
-    """
-    category = F.lit(SPAM)
+
+@lru_cache(maxsize=16)
+def _compile(rules: tuple[Rule, ...]) -> Column:
+    """Branches are nested, not chained, which lets Catalyst reduce ``category = 'blog'`` to a prefix test."""
+    path, category = F.col("path"), F.lit(SPAM)
     for name, neighbours in groupby(reversed(rules), key=lambda rule: rule.category):
         matched = reduce(operator.or_, (rule.matches(path) for rule in neighbours))
         category = F.when(matched, name).otherwise(category)

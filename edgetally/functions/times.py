@@ -1,6 +1,7 @@
 """The UTC calendar, computed from epoch offsets so that the session's time zone plays no role."""
 
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,12 +89,14 @@ def format_service_time(ts: Column) -> Column:
     return F.format_string("%sT%02d:%02d:%02dZ", utc_day(ts).cast("string"), *clock)
 
 
-def parse_iso_8601(text: Column) -> Column:
+@cache
+def parse_iso_8601(column: str) -> Column:
     """Read a date (midnight) or date-time (UTC unless it has an offset); null if it is not real ISO 8601.
 
     A plain cast will not do: it accepts text such as ``2024`` or ``2024-1-5``, refuses the basic and week
     forms, and reads a time without an offset in the session's zone.
     """
+    text = F.col(column)
     template = "|".join(f"${{{name}}}" for name in _ISO_FIELDS)
     fields = F.when(text.rlike(_ISO_8601), F.split(F.regexp_replace(text, _ISO_8601, template), r"\|"))
     # Binding the fields to a lambda variable has the pattern matched once, however often they are used.

@@ -1,5 +1,7 @@
 """Judging parsed chunks and whole runs before anything is loaded."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +83,7 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
+@cache
 def _first_fault() -> Column:
     """The place in ``OUTCOMES`` of what one chunk alone would make of its run."""
     since, until = F.col("chunk_since"), F.col("chunk_until")

@@ -4,6 +4,8 @@ A chunk holds no more groups than one response does, so groups stay nested in it
 decides a run's fate happen where the body is parsed, and the audits then shuffle a few flags per chunk.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,24 @@ def parse_responses(landed: DataFrame) -> DataFrame:
 
     In a typed group, a value that is required but missing, or given but unusable, is null.
     """
-    opened = open_responses(landed, F.lit(SAMPLED_DATASET), SAMPLED_GROUP)
-    typed = opened.withColumn("groups", F.transform(F.transform("groups", _typed_group), _with_estimate))
-    keys = F.transform("groups", _key_text)
-    return typed.withColumns(
-        {
-            "has_bad_group": F.exists("groups", lambda group: ~is_good(group)),
-            "has_stray_group": F.exists("groups", _is_stray),
-            "has_repeated_key": F.array_size(F.array_distinct(keys)) < F.col("group_count"),
-        }
-    )
+    opened = open_responses(landed.withColumn("dataset", F.lit(SAMPLED_DATASET)), SAMPLED_GROUP)
+    return opened.drop("dataset").withColumn("groups", _typed_groups()).withColumns(_fault_flags())
+
+
+@cache
+def _typed_groups() -> Column:
+    return F.transform(F.transform("groups", _typed_group), _with_estimate)
+
+
+@cache
+def _fault_flags() -> dict[str, Column]:
+    """A run's chunks don't overlap, so unless a group strays, a key can only repeat inside one chunk."""
+    distinct_keys = F.array_distinct(F.transform("groups", _key_text))
+    return {
+        "has_bad_group": F.exists("groups", lambda group: ~is_good(group)),
+        "has_stray_group": F.exists("groups", _is_stray),
+        "has_repeated_key": F.array_size(distinct_keys) < F.col("group_count"),
+    }
 
 
 def _typed_group(group: Column) -> Column:

@@ -11,12 +11,8 @@ from edgetally.schemas import PROBE_GROUP, SAMPLED_DATASET, TOTALS_DATASET, ZONE
 PREVIEW_GROUPS = 10
 
 
-def _open(probes: DataFrame) -> DataFrame:
-    return open_responses(probes, F.col("dataset"), PROBE_GROUP)
-
-
 def _groups(probes: DataFrame, dataset: str) -> DataFrame:
-    opened = _open(probes.where(F.col("dataset") == dataset))
+    opened = open_responses(probes.where(F.col("dataset") == dataset), PROBE_GROUP)
     groups = opened.select("probe_id", "zone_id", F.posexplode("groups").alias("index", "group"))
     return groups.select("probe_id", (F.col("index") + 1).alias("group_no"), "zone_id", "group.*")
 
@@ -24,7 +20,7 @@ def _groups(probes: DataFrame, dataset: str) -> DataFrame:
 def probe_report(probes: DataFrame) -> DataFrame:
     """Whether each probe's dataset answered, with how many groups, and how many of those name a path."""
     with_path = F.filter("groups", lambda group: group["dimensions"]["clientRequestPath"] != "")
-    return _open(probes).select(
+    return open_responses(probes, PROBE_GROUP).select(
         "probe_id",
         "zone_id",
         "dataset",

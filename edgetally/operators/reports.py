@@ -13,10 +13,10 @@ from edgetally.functions.categories import (
     CATEGORIES,
     DEFAULT_RULES,
     Rule,
-    category_of,
     is_legitimate,
     is_post_read,
     is_spam,
+    path_category,
 )
 from edgetally.functions.numbers import sum_where
 from edgetally.functions.times import utc_day
@@ -29,7 +29,7 @@ REPORT_LIMIT = 50
 
 def classify(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Add each row's ``category``, decided by the first of the ordered rules that matches its path."""
-    return rows.withColumn("category", category_of(F.col("path"), rules))
+    return rows.withColumn("category", path_category(rules))
 
 
 def split_by_category(measure: str = "est_requests") -> list[Column]:

@@ -1,5 +1,7 @@
 """Opening the analytics service's JSON responses."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,32 +12,17 @@ _STRICT_JSON = {
 }
 
 
-def open_responses(responses: DataFrame, dataset: Column, group_type: str) -> DataFrame:
+def open_responses(responses: DataFrame, group_type: str) -> DataFrame:
     """Replace ``body`` by its ``verdict``, error ``messages``, ``groups`` and ``group_count``.
 
     The verdict is the first that applies of unreadable, errors, no_zones, no_dataset, no_groups and ok. Only
-    the last two have groups, which are those listed under ``dataset`` in the response's first zone.
+    the last two have groups: those that the response's first zone lists under the row's ``dataset``.
     """
-    response = F.col("response")
-    zones = response["data"]["viewer"]["zones"]
-    groups = F.try_element_at(F.get(zones, 0), dataset)
-    has_errors = F.array_size(response["errors"]) > 0
-    verdict = (
-        F.when(response.isNull(), "unreadable")
-        .when(has_errors, "errors")
-        .when(zones.isNull() | (F.array_size(zones) == 0), "no_zones")
-        .when(groups.isNull(), "no_dataset")
-        .when(F.array_size(groups) == 0, "no_groups")
-        .otherwise("ok")
-    )
-    return (
-        _parse_bodies(responses, group_type)
-        .withColumn("verdict", verdict)
-        .withColumn("messages", F.when(has_errors, F.array_join(response["errors"]["message"], "; ")))
-        .withColumn("groups", F.when(is_sound(), groups))
-        .withColumn("group_count", F.array_size("groups"))
-        .drop("response")
-    )
+    quick_reading, response = _readings(group_type)
+    # Catalyst moves a filter below a projection by copying its expressions, which would parse each body once
+    # more. It does not move one below a generator.
+    parsed = responses.withColumn("quick", quick_reading).withColumn("response", F.explode(F.array(response)))
+    return parsed.withColumns(_findings()).drop("body", "quick", "response")
 
 
 def is_sound() -> Column:
@@ -43,12 +30,13 @@ def is_sound() -> Column:
     return F.col("verdict").isin("ok", "no_groups")
 
 
-def _parse_bodies(responses: DataFrame, group_type: str) -> DataFrame:
-    """Replace ``body`` by the struct ``response``, which is null unless the body is one well-formed object.
+@cache
+def _readings(group_type: str) -> tuple[Column, Column]:
+    """A ``quick`` reading of the body, and from it the response: null unless it is one well-formed object.
 
-    Spark's parsers stop after the first JSON value and ignore what follows, so the body is wrapped in an object
-    whose last member proves that all of it was read. ``from_json`` is fast but gives up on a whole list when
-    one element has the wrong shape. Such bodies get a second, slower reading that nulls only the misfit.
+    Spark's parsers stop after the first JSON value and ignore what follows, so the body is wrapped in an
+    object whose last member proves that all of it was read. ``from_json`` is fast, but gives up on a whole
+    list when one element has the wrong shape. Such bodies get a slower reading that nulls only the misfit.
     """
     response_type = f"""struct<
         data: struct<viewer: struct<zones: array<map<string, array<{group_type}>>>>>,
@@ -58,9 +46,31 @@ def _parse_bodies(responses: DataFrame, group_type: str) -> DataFrame:
     wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
     quick = F.from_json(wrapped, f"struct<{members}, misfit: string>", _STRICT_JSON)
     tolerant = F.try_variant_get(F.try_parse_json("quick.misfit"), "$", f"struct<{members}>")
-    reading = F.when(F.col("quick.misfit").isNull(), F.col("quick").dropFields("misfit")).otherwise(tolerant)
-    response = F.when(F.col("complete") & (F.array_size("bodies") == 1), F.get("bodies", 0))
-    # Catalyst moves filters below a projection by copying its expressions, which would parse a body once more
-    # for each of them. It does not move them below a generator.
-    parsed = responses.withColumn("quick", quick).select(*responses.columns, F.inline(F.array(reading)))
-    return parsed.withColumn("response", response).drop("body", "bodies", "complete")
+
+    def unwrapped(reading: Column) -> Column:
+        bodies = reading["bodies"]
+        return F.when(reading["complete"] & (F.array_size(bodies) == 1), F.get(bodies, 0))
+
+    fits = F.col("quick.misfit").isNull()
+    return quick, F.when(fits, unwrapped(F.col("quick"))).otherwise(F.transform(F.array(tolerant), unwrapped)[0])
+
+
+@cache
+def _findings() -> dict[str, Column]:
+    zones, errors = F.col("response.data.viewer.zones"), F.col("response.errors")
+    has_errors = F.coalesce(F.array_size(errors) > 0, F.lit(False))
+    groups = F.when(~has_errors, F.try_element_at(F.get(zones, 0), "dataset"))
+    verdict = (
+        F.when(F.col("response").isNull(), "unreadable")
+        .when(has_errors, "errors")
+        .when(zones.isNull() | (F.array_size(zones) == 0), "no_zones")
+        .when(groups.isNull(), "no_dataset")
+        .when(F.array_size(groups) == 0, "no_groups")
+        .otherwise("ok")
+    )
+    return {
+        "verdict": verdict,
+        "messages": F.when(has_errors, F.array_join(errors["message"], "; ")),
+        "groups": groups,
+        "group_count": F.array_size(groups),
+    }

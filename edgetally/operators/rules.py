@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions.categories import DEFAULT_RULES, MATCHERS, SPAM, Rule, category_of
+from edgetally.functions.categories import DEFAULT_RULES, MATCHERS, SPAM, Rule, path_category
 from edgetally.operators.lookups import as_array, is_small
 from edgetally.operators.ranking import share_of_total
 from edgetally.operators.skew import join_aggregate
@@ -103,7 +103,7 @@ def rule_change_impact(facts: DataFrame, rules: DataFrame, current: Sequence[Rul
         _requests_per(facts, "path", "zone_id")
         .groupBy("path")
         .agg(F.count("*").alias("zones"), F.sum("requests").alias("requests"))
-        .withColumn("old_category", category_of(F.col("path"), current))
+        .withColumn("old_category", path_category(current))
     )
     return (
         _under_each_rule_set(paths, rules)

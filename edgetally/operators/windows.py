@@ -49,7 +49,7 @@ def resolve_windows(runs: DataFrame) -> DataFrame:
     ``until`` defaults to the start of the hour in which the run began, which leaves out the unfinished hour.
     ``since`` defaults to ``hours_arg`` hours before it.
     """
-    parsed = runs.withColumns({name: parse_iso_8601(F.col(f"{name}_arg")) for name in ("since", "until")})
+    parsed = runs.withColumns({name: parse_iso_8601(f"{name}_arg") for name in ("since", "until")})
 
     def is_readable(name: str) -> Column:
         return F.col(name).isNotNull() | (F.coalesce(f"{name}_arg", F.lit("")) == "")
