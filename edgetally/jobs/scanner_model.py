@@ -26,17 +26,15 @@ FLAG_SCORE = 0.5
 # Three views of a path: its character trigrams; four-grams of its pattern of vowels, consonants and digits, which
 # sets random names apart from words; and its whole words, each with the mark before it.
 _PIECES = r"""
-    SELECT * EXCEPT (letters, pattern), concat(
-        transform(letters, (letter, i) -> concat('t', array_join(slice(letters, i + 1, 3), ''))),
-        transform(pattern, (mark, i) -> concat('p', array_join(slice(pattern, i + 1, 4), ''))),
-        transform(regexp_extract_all(path, r'[/.]?[^/.]+', 0), (word, i) -> concat(if(i = 0, 'f', 'w'), word))
+    SELECT *, concat(
+        regexp_extract_all(concat('^', path, '$'), '(?s)(?=(.{3})).', 1),
+        regexp_extract_all(
+            translate(concat('^', lower(path), '$'),
+                'aeioubcdfghjklmnpqrstvwxyz0123456789', 'VVVVVCCCCCCCCCCCCCCCCCCCCCDDDDDDDDDD'),
+            '(?s)(?=(.{4})).', 1),
+        regexp_extract_all(concat('^', path), r'\^?[/.][^/.]*', 0)
     ) AS pieces
-    FROM (
-        SELECT *, split(concat('^', path, '$'), '') AS letters,
-            split(translate(concat('^', lower(path), '$'),
-                'aeioubcdfghjklmnpqrstvwxyz0123456789', 'aaaaabbbbbbbbbbbbbbbbbbbbb0000000000'), '') AS pattern
-        FROM __THIS__
-    )
+    FROM __THIS__
 """
 
 

@@ -1,4 +1,4 @@
-"""Handing a small table to every task, once its size has been checked."""
+"""Handing a small table to every task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,5 +10,5 @@ def is_small(rows: DataFrame, max_rows: int) -> bool:
 
 
 def as_array(small: DataFrame) -> Column:
-    """All rows as one array of structs, sorted by their columns in order. Check ``is_small`` first."""
-    return small.agg(F.sort_array(F.collect_list(F.struct(*small.columns)))).scalar()
+    """All rows as one array of structs, for a table that is bounded by construction or by ``is_small``."""
+    return small.agg(F.collect_list(F.struct(*small.columns))).scalar()

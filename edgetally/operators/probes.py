@@ -1,14 +1,28 @@
 """Trial requests to the analytics service, and the unsampled hourly totals that they can bring back."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.numbers import parse_integer, parse_number, weight_of
 from edgetally.functions.times import hours_between, parse_service_time
+from edgetally.operators.periods import choose
 from edgetally.operators.responses import open_responses
-from edgetally.schemas import PROBE_GROUP, SAMPLED_DATASET, TOTALS_DATASET, ZONE_HOUR
+from edgetally.operators.windows import resolve_windows, start_runs
+from edgetally.schemas import DATASET_GROUPS, PROBE_GROUP, SAMPLED_DATASET, TOTALS_DATASET, ZONE_HOUR
 
 PREVIEW_GROUPS = 10
+PROBE_HOURS = 24
+
+
+def plan_probes(zones: DataFrame, started_at: datetime, dataset: str, hours: int = PROBE_HOURS) -> DataFrame:
+    """One trial request per zone, for a dataset's last complete ``hours``."""
+    choose(dataset, DATASET_GROUPS, "dataset")
+    trials = resolve_windows(start_runs(zones, started_at, hours))
+    return trials.select("run_seq", "zone_id", F.lit(dataset), "since", "until").toDF(
+        "probe_id", "zone_id", "dataset", "window_since", "window_until"
+    )
 
 
 def _groups(probes: DataFrame, dataset: str) -> DataFrame:

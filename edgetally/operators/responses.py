@@ -5,6 +5,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgetally.functions.evaluation import computed_once
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,9 +21,7 @@ def open_responses(responses: DataFrame, group_type: str) -> DataFrame:
     the last two have groups: those that the response's first zone lists under the row's ``dataset``.
     """
     quick_reading, response = _readings(group_type)
-    # Catalyst moves a filter below a projection by copying its expressions, which would parse each body once
-    # more. It does not move one below a generator.
-    parsed = responses.withColumn("quick", quick_reading).withColumn("response", F.explode(F.array(response)))
+    parsed = responses.withColumn("quick", quick_reading).withColumn("response", computed_once(response))
     return parsed.withColumns(_findings()).drop("body", "quick", "response")
 
 

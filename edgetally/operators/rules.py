@@ -1,85 +1,73 @@
 """Trying edited rule lists against the archive before adopting one.
 
-A rules table holds any number of named rule sets. Within a set, a path takes the category of its first matching
-rule by priority and then ``rule_id``, or spam. Rules are applied to distinct paths, never to single fact rows.
+A rules table holds any number of named rule sets. Within a set, a path takes the category of its first
+matching rule by priority and then ``rule_id``, or spam. Rules are applied to summed paths, never to single
+fact rows, and by an equi-join, so a list may be as long as a scanner's word list.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.functions.categories import DEFAULT_RULES, MATCHERS, SPAM, Rule, path_category
-from edgetally.operators.lookups import as_array, is_small
+from edgetally.operators.lookups import as_array
 from edgetally.operators.ranking import share_of_total
-from edgetally.operators.skew import join_aggregate
 
-MAX_INLINE_RULES = 1_000
-"""Up to this many rules are handed to every task. Longer lists are matched by a join."""
+MAX_LISTED_RULES = 1_000
+"""The most rules that ``rule_list`` turns into one column expression."""
 
-MAX_RULE_SETS = 1_000
-
-_RULE = ["rule_set", "priority", "rule_id", "category", "match_kind", "pattern"]
+_DECIDING_ORDER = ["priority", "rule_id"]
+_AFTER_EVERY_PRIORITY = 2**31
 
 
 def rule_list(rules: DataFrame, rule_set: str) -> list[Rule]:
-    """One set as the ordered list that ``classify`` takes. Rules of unknown kinds never match and are left out."""
+    """One set as the ordered list that ``classify`` takes, without rules of kinds that never match."""
     chosen = rules.where((F.col("rule_set") == rule_set) & F.col("match_kind").isin(*MATCHERS))
-    rows = chosen.orderBy("priority", "rule_id").take(MAX_INLINE_RULES + 1)
-    if not 0 < len(rows) <= MAX_INLINE_RULES:
-        raise ValueError(f"rule set {rule_set!r} must have between 1 and {MAX_INLINE_RULES} rules")
+    rows = chosen.orderBy(_DECIDING_ORDER).take(MAX_LISTED_RULES + 1)
+    if not 0 < len(rows) <= MAX_LISTED_RULES:
+        raise ValueError(f"rule set {rule_set!r} must have between 1 and {MAX_LISTED_RULES} rules")
     return [Rule(row.match_kind, row.pattern, row.category) for row in rows]
 
 
-def with_matching_rules(paths: DataFrame, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> DataFrame:
-    """Add ``matches``: all rules that match the row's path, sorted by set and then in deciding order."""
-    rules = rules.select(_RULE)
-    if not is_small(rules, max_inline):
-        matched = join_aggregate(paths, _matches_by_join(paths.select("path").distinct(), rules), "path", "left")
-        return matched.withColumn("matches", F.coalesce("matches", F.array()))
-
-    def matches(rule: Column) -> Column:
-        kind, pattern = rule["match_kind"], rule["pattern"]
-        return F.coalesce(*(F.when(kind == name, test(F.col("path"), pattern)) for name, test in MATCHERS.items()))
-
-    return paths.withColumn("matches", as_array(rules)).withColumn("matches", F.filter("matches", matches))
-
+def match_rules(paths: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row joined to every rule that matches its path, once for each place where the pattern occurs.
 
-def _matches_by_join(paths: DataFrame, rules: DataFrame) -> DataFrame:
-    """Cut out of each path the pieces that some pattern could equal, and look those up.
-
-    Only the distinct kinds and lengths of patterns go to every task: at most four per length.
+    The pieces of a path that some pattern could equal are cut out and looked up. All that goes to every task
+    is the list of distinct kinds and lengths, which has at most four entries per pattern length. Pieces are
+    cut as UTF-8 bytes, which match exactly when the texts do and can be reached without scanning the path.
     """
-    shapes = rules.where(F.col("match_kind").isin(*MATCHERS)).select("match_kind", F.length("pattern").alias("width"))
-    kind, spare = F.col("match_kind"), F.length("path") - F.col("width")
+    rules = rules.withColumn("pattern", F.col("pattern").cast("binary"))
+    kind, spare = F.col("match_kind"), F.length("encoded") - F.col("width")
+    cuts = rules.where(kind.isin(*MATCHERS)).select(kind, F.length("pattern").alias("width")).distinct()
     offsets = (
         F.when(spare < 0, None)
         .when((spare == 0) | (kind == "prefix"), F.array(F.lit(0)))
         .when(kind == "suffix", F.array(spare))
         .when(kind == "contains", F.sequence(F.lit(0), spare))
     )
-    pieces = F.array_distinct(F.transform(offsets, lambda offset: F.substr("path", offset + 1, "width")))
     return (
-        paths.withColumn("shapes", as_array(shapes.distinct()))
-        .select("path", F.inline("shapes"))
-        .select("path", "match_kind", F.explode(pieces).alias("pattern"))
+        paths.withColumn("encoded", F.col("path").cast("binary"))
+        .select("*", F.inline(as_array(cuts)))
+        .withColumn("offset", F.explode(offsets))
+        .select(*paths.columns, kind, F.substr("encoded", F.col("offset") + 1, "width").alias("pattern"))
         .join(rules, ["match_kind", "pattern"])
-        .groupBy("path")
-        .agg(F.sort_array(F.collect_list(F.struct(*_RULE))).alias("matches"))
     )
 
 
 def _under_each_rule_set(paths: DataFrame, rules: DataFrame) -> DataFrame:
-    """Repeat each row for every ``rule_set``, with the ``category`` that this set gives its path."""
-    sets = rules.select("rule_set").distinct()
-    if not is_small(sets, MAX_RULE_SETS):
-        raise ValueError(f"compare at most {MAX_RULE_SETS} rule sets at a time")
-    winner = F.get(F.filter("matches", lambda rule: rule["rule_set"] == F.col("rule_set")), 0)
+    """Repeat each distinct row for every ``rule_set``, with the ``category`` that this set gives its path."""
+    catch_all = {
+        "match_kind": F.lit("prefix"),
+        "pattern": F.lit(""),
+        "priority": F.lit(_AFTER_EVERY_PRIORITY),
+        "category": F.lit(SPAM),
+    }
+    last_resorts = rules.select("rule_set").distinct().withColumns(catch_all)
     return (
-        with_matching_rules(paths, rules)
-        .withColumn("sets", as_array(sets))
-        .select(*paths.columns, "matches", F.inline("sets"))
-        .select("rule_set", *paths.columns, F.coalesce(winner["category"], F.lit(SPAM)).alias("category"))
+        match_rules(paths, rules.unionByName(last_resorts, allowMissingColumns=True))
+        .groupBy(*paths.columns, "rule_set")
+        .agg(F.min_by("category", F.struct(*_DECIDING_ORDER)).alias("category"))
     )
 
 
@@ -97,37 +85,41 @@ def reclassify_history(facts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def rule_change_impact(facts: DataFrame, rules: DataFrame, current: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def rule_change_impact(
+    facts: DataFrame, rules: DataFrame, current: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
     """The paths that each rule set would move out of the category that the ``current`` rules give them."""
     paths = (
         _requests_per(facts, "path", "zone_id")
         .groupBy("path")
         .agg(F.count("*").alias("zones"), F.sum("requests").alias("requests"))
-        .withColumn("old_category", path_category(current))
     )
+    categories = [path_category(current).alias("old_category"), F.col("category").alias("new_category")]
     return (
         _under_each_rule_set(paths, rules)
-        .where(F.col("category") != F.col("old_category"))
-        .select("rule_set", "path", "old_category", F.col("category").alias("new_category"), "zones", "requests")
+        .select("rule_set", "path", *categories, "zones", "requests")
+        .where(F.col("old_category") != F.col("new_category"))
     )
 
 
 def rule_coverage(facts: DataFrame, rules: DataFrame) -> DataFrame:
     """What each rule matches and decides, and its ``state``: unused, shadowed by earlier rules, or active."""
-    wins = ~F.get("sets", F.col("index") - 1).eqNullSafe(F.get("sets", "index"))
+    place = F.row_number().over(Window.partitionBy("path", "rule_set").orderBy(_DECIDING_ORDER))
     usage = (
-        with_matching_rules(_requests_per(facts, "path"), rules)
-        .select(
-            "requests",
-            F.col("matches.rule_set").alias("sets"),
-            F.posexplode("matches.rule_id").alias("index", "rule_id"),
-        )
+        match_rules(_requests_per(facts, "path"), rules)
+        .select("path", "requests", "rule_set", *_DECIDING_ORDER)
+        .distinct()
+        .withColumn("wins", place == 1)
         .groupBy("rule_id")
         .agg(
             F.count("*").alias("matched_paths"),
-            F.count_if(wins).alias("won_paths"),
-            F.sum(F.when(wins, F.col("requests"))).alias("won_requests"),
+            F.count_if("wins").alias("won_paths"),
+            F.sum(F.when(F.col("wins"), F.col("requests"))).alias("won_requests"),
         )
     )
-    state = F.when(F.col("matched_paths") == 0, "unused").when(F.col("won_paths") == 0, "shadowed").otherwise("active")
+    state = (
+        F.when(F.col("won_paths") > 0, "active")
+        .when(F.col("matched_paths") > 0, "shadowed")
+        .otherwise("unused")
+    )
     return rules.select("rule_id", "rule_set").join(usage, "rule_id", "left").fillna(0).withColumn("state", state)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgetally.functions.evaluation import computed_once
 from edgetally.functions.times import (
     HOUR_MICROS,
     hour_start,
@@ -49,7 +50,9 @@ def resolve_windows(runs: DataFrame) -> DataFrame:
     ``until`` defaults to the start of the hour in which the run began, which leaves out the unfinished hour.
     ``since`` defaults to ``hours_arg`` hours before it.
     """
-    parsed = runs.withColumns({name: parse_iso_8601(f"{name}_arg") for name in ("since", "until")})
+    parsed = runs
+    for name in ("since", "until"):
+        parsed = parsed.withColumn(name, computed_once(parse_iso_8601(f"{name}_arg")))
 
     def is_readable(name: str) -> Column:
         return F.col(name).isNotNull() | (F.coalesce(f"{name}_arg", F.lit("")) == "")

@@ -62,6 +62,15 @@ SAMPLED_GROUP = """struct<
         datetimeHour: string, clientRequestPath: string, clientCountryName: string, edgeResponseStatus: string
     >
 >"""
+TOTALS_GROUP = """struct<
+    sum: struct<
+        requests: string, bytes: string,
+        countryMap: array<struct<clientCountryName: string, requests: string>>,
+        responseStatusMap: array<struct<edgeResponseStatus: string, requests: string>>
+    >,
+    dimensions: struct<datetime: string>
+>"""
+DATASET_GROUPS = {SAMPLED_DATASET: SAMPLED_GROUP, TOTALS_DATASET: TOTALS_GROUP}
 
 # A probe may ask for either dataset, so its groups are read with the fields of both.
 PROBE_GROUP = """struct<

@@ -6,21 +6,46 @@ import os
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from edgetally.functions.times import format_service_time
 from edgetally.limits import GROUP_CAP
-from edgetally.schemas import SAMPLED_DATASET, SAMPLED_GROUP
-from edgetally.sources.landing import REQUEST_KEY, Source
+from edgetally.schemas import DATASET_GROUPS, SAMPLED_DATASET, TOTALS_DATASET
+from edgetally.sources.landing import Source
 
 Transport = Callable[[str], str]
-"""Sends one request document and returns the response's text. It raises ``OSError`` if a retry may help."""
+"""Sends one request document and returns the response's text. It raises ``OSError`` if there is none."""
 
 TOKEN_VARIABLE = "EDGETALLY_API_TOKEN"
+CONNECTIONS = 8
+PROBE_GROUPS = 50
+
+
+def live_source(transport: Transport, zones: DataFrame, connections: int = CONNECTIONS) -> Source:
+    """A source that sends each chunk's request through ``transport``, at most ``connections`` at a time.
+
+    A chunk that gets no response stays unanswered, so its run waits as incomplete and the others go on.
+    """
+
+    def answer(chunks: DataFrame) -> DataFrame:
+        answers = _send(with_requests(chunks, zones), transport, connections).where(F.col("body").isNotNull())
+        return answers.withColumn("landed_at", F.current_timestamp())
+
+    return answer
+
+
+def send_probes(
+    transport: Transport, planned: DataFrame, zones: DataFrame, connections: int = CONNECTIONS
+) -> DataFrame:
+    """Add to each planned probe the ``body`` that it got, or null. Write the result before using it."""
+    queries = {dataset: _query_text(dataset, PROBE_GROUPS) for dataset in DATASET_GROUPS}
+    query = F.coalesce(*(F.when(F.col("dataset") == dataset, text) for dataset, text in queries.items()))
+    return _send(_with_request(planned, zones, query, "window_since", "window_until"), transport, connections)
 
 
 def with_requests(chunks: DataFrame, zones: DataFrame, group_cap: int = GROUP_CAP) -> DataFrame:
@@ -28,67 +53,67 @@ def with_requests(chunks: DataFrame, zones: DataFrame, group_cap: int = GROUP_CA
 
     The service knows a zone by the ``zone_tag`` column of ``zones``, or by its id if there is no such column.
     """
+    query = F.lit(_query_text(SAMPLED_DATASET, group_cap))
+    return _with_request(chunks, zones, query, "chunk_since", "chunk_until")
+
+
+def _with_request(rows: DataFrame, zones: DataFrame, query: Column, since: str, until: str) -> DataFrame:
     tag = F.col("zone_tag" if "zone_tag" in zones.columns else "zone_id").cast("string")
     variables = F.struct(
-        "zone",
-        format_service_time(F.col("chunk_since")).alias("since"),
-        format_service_time(F.col("chunk_until")).alias("until"),
+        "zone", format_service_time(F.col(since)).alias("since"), format_service_time(F.col(until)).alias("until")
     )
-    request = F.to_json(F.struct(F.lit(_query_text(group_cap)).alias("query"), variables.alias("variables")))
-    tagged = chunks.join(zones.select("zone_id", tag.alias("zone")), "zone_id")
-    return tagged.select(*chunks.columns, request.alias("request"))
+    request = F.to_json(F.struct(query.alias("query"), variables.alias("variables")))
+    tagged = rows.join(zones.select("zone_id", tag.alias("zone")), "zone_id")
+    return tagged.select(*rows.columns, request.alias("request"))
 
 
-def _query_text(group_cap: int) -> str:
-    """Asks for exactly the fields that responses are later read with."""
+def _query_text(dataset: str, limit: int) -> str:
+    """Asks for exactly the fields of the dataset's schema. Hourly totals are asked for newest first."""
 
     def selection(of: DataType) -> str:
-        if not isinstance(of, StructType):
-            return ""
-        return "{" + " ".join(field.name + selection(field.dataType) for field in of) + "}"
-
-    groups = f"{SAMPLED_DATASET}(limit: {group_cap}, filter: {{datetime_geq: $since, datetime_lt: $until}})"
-    zones = f"zones(filter: {{zoneTag: $zone}}) {{{groups} {selection(DataType.fromDDL(SAMPLED_GROUP))}}}"
+        if isinstance(of, ArrayType):
+            return selection(of.elementType)
+        if isinstance(of, StructType):
+            return "{" + " ".join(field.name + selection(field.dataType) for field in of) + "}"
+        return ""
+
+    order = ", orderBy: [datetime_DESC]" if dataset == TOTALS_DATASET else ""
+    groups = f"{dataset}(limit: {limit}, filter: {{datetime_geq: $since, datetime_lt: $until}}{order})"
+    zones = f"zones(filter: {{zoneTag: $zone}}) {{{groups} {selection(DataType.fromDDL(DATASET_GROUPS[dataset]))}}}"
     return f"query ($zone: String!, $since: Time!, $until: Time!) {{viewer {{{zones}}}}}"
 
 
-def live_source(
-    transport: Transport, zones: DataFrame, connections: int = 8, attempts: int = 3, backoff_seconds: float = 2.0
-) -> Source:
-    """A source that sends each chunk's request through ``transport``, at most ``connections`` at a time.
-
-    A chunk whose every attempt fails stays unanswered, so its run waits as incomplete and the others go on.
-    """
-
-    def send(request: str) -> str | None:
-        for attempt in range(attempts):
-            time.sleep(backoff_seconds * (2**attempt - 1))
-            try:
-                return transport(request)
-            except OSError as error:
-                logging.getLogger(__name__).warning("attempt %d of %d failed: %s", attempt + 1, attempts, error)
-        return None
+def _send(requests: DataFrame, transport: Transport, connections: int) -> DataFrame:
+    """Replace each row's ``request`` by the ``body`` that it gets. A task holds one response at a time."""
+    place = requests.columns.index("request")
 
-    def answer(chunks: DataFrame) -> DataFrame:
-        # Being non-deterministic, the call is never copied into the filter that follows it.
-        body: Column = F.udf(send, "string").asNondeterministic()("request")
-        return (
-            with_requests(chunks, zones)
-            .repartition(connections, *REQUEST_KEY)
-            .select(*chunks.columns, F.current_timestamp().alias("landed_at"), body.alias("body"))
-            .where(F.col("body").isNotNull())
-        )
+    def send_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, request in enumerate(batch["request"].to_pylist()):
+                try:
+                    body = transport(request)
+                except OSError as error:
+                    logging.getLogger(__name__).warning("a request got no response: %s", error)
+                    body = None
+                yield batch.slice(index, 1).set_column(place, "body", pa.array([body], pa.string()))
 
-    return answer
+    answered = requests.withColumnRenamed("request", "body").schema.toNullable()
+    return requests.repartition(connections, "request").mapInArrow(send_each, answered)
 
 
-def http_transport(endpoint: str, token_variable: str = TOKEN_VARIABLE, timeout_seconds: float = 30) -> Transport:
+def http_transport(
+    endpoint: str,
+    token_variable: str = TOKEN_VARIABLE,
+    timeout_seconds: float = 30,
+    retry_pauses: tuple[float, ...] = (2, 10, 60),
+) -> Transport:
     """POST to ``endpoint``. The token is read from each executor's environment, so it is in no plan or log.
 
-    Throttling and server faults are worth a retry. Any other refusal is an answer, and is landed for the audits.
+    Network faults, server faults and throttling are tried again after each of the pauses, in seconds. Any
+    other refusal is an answer, and is landed for the audits to judge.
     """
 
-    def post(document: str) -> str:
+    def post_once(document: str) -> str:
         request = urllib.request.Request(endpoint, document.encode(), {"Content-Type": "application/json"})
         request.add_unredirected_header("Authorization", f"Bearer {os.environ[token_variable]}")
         try:
@@ -101,4 +126,12 @@ def http_transport(endpoint: str, token_variable: str = TOKEN_VARIABLE, timeout_
         except http.client.HTTPException as error:
             raise OSError(f"broken response: {error!r}") from error
 
+    def post(document: str) -> str:
+        for pause in retry_pauses:
+            try:
+                return post_once(document)
+            except OSError:
+                time.sleep(pause)
+        return post_once(document)
+
     return post

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from edgetally.plans.expected import expected_sql
 from edgetally.schemas import INPUT_TABLES
@@ -31,9 +30,13 @@ def expected(folder: str, name: str) -> pa.Table:
     return pa.table(database(folder).sql(expected_sql(name)))
 
 
-def assert_same_table(result: DataFrame, wanted: pa.Table) -> None:
+def ask(folder: str, over: str, sql: str) -> list[tuple]:
+    """Run SQL that reads the result of the named ``.sql`` file as the table ``given``."""
+    return database(folder).sql(f"WITH given AS ({expected_sql(over)}) {sql}").fetchall()
+
+
+def assert_same_table(got: pa.Table, wanted: pa.Table) -> None:
     """The same columns, types and rows, in any row order. Doubles may differ in their last digits."""
-    got = result.toArrow()
     assert [(field.name, _kind(field.type)) for field in got.schema] == [
         (field.name, _kind(field.type)) for field in wanted.schema
     ]
@@ -44,8 +47,13 @@ def assert_same_table(result: DataFrame, wanted: pa.Table) -> None:
         if got[name].equals(wanted[name]):
             continue
         for index, (ours, theirs) in enumerate(zip(got[name].to_pylist(), wanted[name].to_pylist())):
-            close = isinstance(ours, float) and isinstance(theirs, float) and math.isclose(ours, theirs, rel_tol=1e-12)
-            assert close or ours == theirs, (got.slice(index, 1).to_pylist(), wanted.slice(index, 1).to_pylist())
+            assert _agree(ours, theirs), (got.slice(index, 1).to_pylist(), wanted.slice(index, 1).to_pylist())
+
+
+def _agree(ours: object, theirs: object) -> bool:
+    if isinstance(ours, float) and isinstance(theirs, float):
+        return math.isclose(ours, theirs, rel_tol=1e-12)
+    return ours == theirs
 
 
 def _kind(data_type: pa.DataType) -> str:
