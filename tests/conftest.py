@@ -1,7 +1,10 @@
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import SparkSession
 
 from edgetally.session import build_session
+from edgetally.sources.versions import Versions
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -21,3 +24,24 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch) -> Callable[[str], None]:
+    """Arms a stop: the next write to that location fails after writing its files but before publishing them."""
+    armed, publish = set(), Versions.publish
+
+    def publish_unless_armed(versions: Versions, content: dict) -> None:
+        if versions.number and versions.location in armed:
+            armed.remove(versions.location)
+            raise InterruptedError("stopped before publishing")
+        publish(versions, content)
+
+    monkeypatch.setattr(Versions, "publish", publish_unless_armed)
+    return armed.add
+
+
+@pytest.fixture
+def location(tmp_path) -> str:
+    """A place that does not exist yet."""
+    return str(tmp_path / "stored")

@@ -85,7 +85,7 @@ def _log(dice: random.Random) -> list[tuple]:
             request(
                 number,
                 at(minutes=minute),
-                path=dice.choice([None, *PATHS]),
+                path=dice.choice([None, "/unseen.php", "/unseen/é", *PATHS]),
                 zone=dice.choice(ZONES),
                 country=dice.choice([None, *COUNTRIES]),
                 status=dice.choice([None, *STATUSES]),
