@@ -43,6 +43,7 @@ _OPTIONS = {
     "--archive": {"required": True, "help": "location of the archive"},
     "--landing": {"required": True, "help": "folder of landed JSON responses"},
     "--zones": {"required": True, "help": "Parquet table with zone_id and, optionally, zone_tag"},
+    "--zone-id": {"required": True, "type": int, "help": "the zone to which the rows belong"},
     "--endpoint": {"required": True, "help": f"the service's URL; the token is ${service.TOKEN_VARIABLE}"},
     "--connections": {"type": int, "default": service.CONNECTIONS, "help": "requests in flight at a time"},
     "--dataset": {"choices": schemas.DATASET_GROUPS, "default": schemas.SAMPLED_DATASET},
@@ -83,10 +84,10 @@ def _live_source(spark: SparkSession, args: Arguments) -> tuple[DataFrame, landi
     return zones, service.live_source(service.http_transport(args.endpoint), zones, args.connections)
 
 
-_FETCHING = ("--zones", "--endpoint", "--connections", "--landing", "--hours", "--as-of")
+_SERVICE = ("--zones", "--endpoint", "--connections", "--landing", "--as-of")
 
 
-@_command(*_FETCHING, "--dataset", "--output")
+@_command(*_SERVICE, "--hours", "--dataset", "--output")
 def run_probe(spark: SparkSession, args: Arguments) -> DataFrame:
     """Try a dataset for every zone, land the answers and report on them."""
     transport, zones = service.http_transport(args.endpoint), spark.read.parquet(args.zones)
@@ -95,7 +96,7 @@ def run_probe(spark: SparkSession, args: Arguments) -> DataFrame:
     return probes.probe_report(read_json(spark, args.landing, schemas.PROBE_RESPONSES))
 
 
-@_command(*_FETCHING, "--since", "--until")
+@_command(*_SERVICE, "--hours", "--since", "--until")
 def run_fetch(spark: SparkSession, args: Arguments) -> None:
     """Fetch a window for every zone into the landing folder."""
     zones, source = _live_source(spark, args)
@@ -109,7 +110,7 @@ def run_collect(spark: SparkSession, args: Arguments) -> collect.LoadReport:
     return collect.collect(spark, args.landing, args.archive)
 
 
-@_command(*_FETCHING, "--since", "--until", "--archive")
+@_command(*_SERVICE, "--hours", "--since", "--until", "--archive")
 def run_backfill(spark: SparkSession, args: Arguments) -> collect.LoadReport:
     """Fetch a long window for every zone, and load each zone's whole or not at all."""
     zones, source = _live_source(spark, args)
@@ -117,6 +118,19 @@ def run_backfill(spark: SparkSession, args: Arguments) -> collect.LoadReport:
     return backfill.backfill(stored, zones, source, args.landing, _now(args), args.hours, args.since, args.until)
 
 
+@_command(*_SERVICE, "--archive")
+def run_repair(spark: SparkSession, args: Arguments) -> collect.LoadReport:
+    """Fetch and load the hours that are missing or were cut short, while the service still holds them."""
+    zones, source = _live_source(spark, args)
+    return backfill.repair(Table.open(spark, args.archive), zones, source, args.landing, _now(args))
+
+
+@_command("--input", "--zone-id", "--archive")
+def run_import(spark: SparkSession, args: Arguments) -> None:
+    """Take over one site's existing hourly statistics from Parquet."""
+    archive.import_zone(spark, args.input, args.zone_id, args.archive)
+
+
 @_command("--archive", "--output")
 def run_rejected(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the runs that did not load, and why."""
@@ -207,8 +221,7 @@ def run_plans(spark: SparkSession, args: Arguments) -> str:
 @_command("name", "--input", "--as-of", "--output")
 def run_plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a report or analysis over a folder of input tables."""
-    if args.as_of:
-        spark.conf.set(AS_OF_SETTING, args.as_of.isoformat())
+    spark.conf.set(AS_OF_SETTING, _now(args).isoformat())
     return all_plans()[args.name](spark, args.input)
 
 

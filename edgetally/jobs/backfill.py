@@ -1,15 +1,16 @@
-"""Filling an archive from long windows. A backfill loads whole or not at all."""
+"""Filling an archive from long windows, each whole or not at all, and fetching the hours that it lacks."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.jobs.collect import LoadReport, load_runs
+from edgetally.jobs.collect import LoadReport, collect, load_runs
 from edgetally.operators.audits import is_accepted, judge_runs
 from edgetally.operators.chunks import parse_chunks
-from edgetally.operators.windows import plan_chunks, start_runs
-from edgetally.sources.landing import REQUEST_KEY, Source, fetch_chunks
+from edgetally.operators.coverage import plan_backfill, plan_refetch
+from edgetally.operators.windows import plan_chunks, start_runs, start_single_runs
+from edgetally.sources.landing import REQUEST_KEY, Source, fetch_chunks, read_landed
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Table
 
@@ -34,6 +35,20 @@ def backfill(
     return load_planned(archive, planned, fetch_chunks(planned, source, landing))
 
 
+def repair(archive: Table, zones: DataFrame, source: Source, landing: str, started_at: datetime) -> LoadReport:
+    """Fetch what was never collected, and hour by hour what the group cap cut short. Then load the landing folder.
+
+    Quiet hours count as collected, so each is asked for only once.
+    """
+    spark = archive.spark
+    with Scratch(spark) as scratch:
+        chunks = scratch.materialize(parse_chunks(read_landed(spark, landing)).drop("groups"))
+        missing = plan_backfill(zones, archive.scan(), chunks, started_at).drop("hours")
+        cut_short = plan_refetch(chunks, started_at).drop("truncated_run_seq")
+        fetch_chunks(start_single_runs(missing.unionByName(cut_short), zones, started_at), source, landing)
+    return collect(spark, landing, archive.location)
+
+
 def load_backfills(archive: Table, runs: DataFrame, landed: DataFrame) -> LoadReport:
     """Load those of the collector's runs whose window takes more than one request."""
     return load_planned(archive, plan_chunks(runs).where(F.col("chunk_total") > 1), landed)

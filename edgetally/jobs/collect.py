@@ -12,7 +12,7 @@ from edgetally.limits import GROUP_CAP
 from edgetally.operators.audits import is_accepted, judge_runs
 from edgetally.operators.chunks import bad_groups, good_groups, parse_chunks
 from edgetally.operators.loading import hour_winners, winning_facts
-from edgetally.sources.archive import open_archive, replace_hours
+from edgetally.sources.archive import archive_extent, open_archive, replace_hours
 from edgetally.sources.landing import read_landed
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Layout, Table, by_month, store
@@ -94,8 +94,7 @@ def _report(archive: Table, runs: DataFrame) -> LoadReport:
         F.min(F.when(is_accepted(), F.col("since"))),
         F.max(F.when(is_accepted(), F.col("until"))),
     )
-    stored = archive.read().agg(F.count("*"), F.min("ts"), F.max("ts"))
-    values = (*loaded.first(), *stored.first())
+    values = (*loaded.first(), *archive_extent(archive))
     return LoadReport(*(value.astimezone(UTC) if isinstance(value, datetime) else value for value in values))
 
 

@@ -12,8 +12,7 @@ from edgetally.schemas import ZONE_HOUR
 ITERATIONS = 20
 
 _ZONE_DAY = ["zone_id", "d"]
-_CELL = [*_ZONE_DAY, "country", "status", "est_requests"]
-_FITTED = "zone_id bigint, d date, country string, status smallint, est_requests bigint, calibrated double"
+_CELL = ["country", "status", "est_requests"]
 
 
 def calibrate_estimates(facts: DataFrame, totals: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -22,7 +21,18 @@ def calibrate_estimates(facts: DataFrame, totals: DataFrame, iterations: int = I
     Spark sums the facts into cells first. A zone's day then has at most one cell per country and status code
     however busy it is, and is fitted in memory rather than with two shuffles per iteration.
     """
-    facts = spanned_by(facts, totals)
+    cells = F.sort_array(F.collect_list(F.struct(*_CELL, "country_target", "status_target")))
+    return (
+        _cells_with_targets(spanned_by(facts, totals), totals)
+        .groupBy(_ZONE_DAY)
+        .agg(cells.alias("cell"))
+        .withColumn("calibrated", _fitted(F.col("cell"), iterations))
+        .select(*_ZONE_DAY, F.inline(F.arrays_zip("cell", "calibrated")))
+        .select(*_ZONE_DAY, *(f"cell.{name}" for name in _CELL), "calibrated")
+    )
+
+
+def _cells_with_targets(facts: DataFrame, totals: DataFrame) -> DataFrame:
     cells = (
         facts.join(totals, ZONE_HOUR, "left_semi")
         .groupBy("zone_id", utc_day("ts").alias("d"), "country", "status")
@@ -34,24 +44,28 @@ def calibrate_estimates(facts: DataFrame, totals: DataFrame, iterations: int = I
         listed = shared.select("zone_id", utc_day("ts").alias("d"), F.inline(entries))
         return listed.groupBy(*_ZONE_DAY, item.alias(margin)).agg(F.sum("requests").alias(f"{margin}_target"))
 
-    def fit(day: pa.Table) -> pa.Table:
-        values = day["est_requests"].to_numpy().astype(float)
-        margins = [
-            (
-                day[margin].combine_chunks().dictionary_encode().indices.to_numpy(),
-                day[f"{margin}_target"].fill_null(0).to_numpy(),
-            )
-            for margin in ("country", "status")
-        ]
-        for _ in range(iterations):
-            for members, target in margins:
-                sums = np.bincount(members, values)[members]
-                values *= np.divide(target, sums, out=np.ones_like(sums), where=(target > 0) & (sums > 0))
-        return day.select(_CELL).append_column("calibrated", pa.array(values))
+    by_country = targets("countries", "country", F.col("item"))
+    by_status = targets("statuses", "status", F.col("item").try_cast("smallint"))
+    return cells.join(by_country, [*_ZONE_DAY, "country"], "left").join(by_status, [*_ZONE_DAY, "status"], "left")
 
-    return (
-        cells.join(targets("countries", "country", F.col("item")), [*_ZONE_DAY, "country"], "left")
-        .join(targets("statuses", "status", F.col("item").try_cast("smallint")), [*_ZONE_DAY, "status"], "left")
-        .groupBy(_ZONE_DAY)
-        .applyInArrow(fit, _FITTED)
-    )
+
+def _fitted(cells: Column, iterations: int) -> Column:
+    """The fitted value of each of a day's cells. All the days in an Arrow batch are scaled together."""
+
+    @F.arrow_udf("array<double>")
+    def fit(days: pa.Array) -> pa.Array:
+        flat, day_numbers = days.flatten(), days.value_parent_indices().to_numpy()
+
+        def margin(name: str) -> tuple[np.ndarray, np.ndarray]:
+            codes = flat.field(name).dictionary_encode().indices.to_numpy()
+            _, members = np.unique(day_numbers * len(flat) + codes, return_inverse=True)
+            return members, flat.field(f"{name}_target").fill_null(0).to_numpy()
+
+        values = flat.field("est_requests").to_numpy().astype(float)
+        for members, targets in [margin("country"), margin("status")] * iterations:
+            sums = np.bincount(members, values)[members]
+            values *= np.divide(targets, sums, out=np.ones_like(sums), where=(targets > 0) & (sums > 0))
+        offsets = days.offsets.to_numpy()
+        return pa.ListArray.from_arrays(offsets - offsets[0], values)
+
+    return fit(cells)

@@ -1,9 +1,15 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never adds
-edges, and even a long chain takes only a logarithmic number of passes in practice.
+edges, and even a long chain takes only a logarithmic number of passes in practice. Between passes, each task
+also flattens what it can see of the graph, which saves most of them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +20,9 @@ from edgetally.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``item`` and ``component``, the least item connected to it, for links between ``item`` and ``other``."""
     ends = (F.greatest("item", "other").alias("child"), F.least("item", "other").alias("parent"))
-    edges = materialize(links.where(F.col("item") != F.col("other")).select(*ends).distinct())
+    edges = materialize(_local_stars(links.where(F.col("item") != F.col("other")).select(*ends)))
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_local_stars(_small_star(_large_star(edges))))
     members = edges.select(F.explode(F.array("child", "parent")).alias("item"), F.col("parent").alias("component"))
     return members.distinct()
 
@@ -36,7 +42,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its other parents, to its least parent."""
     mover = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     moved = join_aggregate(edges, _least_parents(edges), "child")
-    return moved.select(mover.alias("child"), F.col("least").alias("parent")).distinct()
+    return moved.select(mover.alias("child"), F.col("least").alias("parent"))
+
+
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Within each Arrow batch, attach every node directly to the least one that the batch connects it to."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            ends = np.array([pc.index_in(column, nodes) for column in batch.columns])
+            roots = np.arange(len(nodes))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            (children,) = np.nonzero(roots != np.arange(len(nodes)))
+            yield pa.record_batch([nodes.take(children), nodes.take(roots[children])], schema=batch.schema)
+
+    return edges.distinct().mapInArrow(flatten, edges.schema).distinct()
 
 
 def _is_stars(edges: DataFrame) -> bool:

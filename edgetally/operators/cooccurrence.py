@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.operators.components import connected_components
-from edgetally.operators.skew import join_aggregate
+from edgetally.operators.skew import in_tiles, join_aggregate, join_tiles
 from edgetally.sources.scratch import materialize
 
 CROWD_SIZE = 256
@@ -174,13 +174,10 @@ def _meetings_in_crowds(crowded: DataFrame, known: DataFrame, tile_size: int) ->
         .where(F.col("tiles") > 0)
     )
     placed = join_aggregate(placed, baskets, "basket").withColumn("inside", F.col("component") == F.col("largest"))
-    own_tile = F.pmod(F.xxhash64("item"), "tiles").alias("tile")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    seekers = _side(placed.where(~F.col("inside")), "seeker", own_tile, F.col("component").alias("home"))
-    everyone = _side(placed, "met", every_tile, "component", "inside")
+    seekers = _side(placed.where(~F.col("inside")), "seeker", in_tiles(True, "item"), F.col("component").alias("home"))
+    everyone = _side(placed, "met", in_tiles(False, "item"), "component", "inside")
     return (
-        # A sort-merge join spreads the tiles over tasks, which broadcasting one side would undo.
-        seekers.join(everyone.hint("merge"), ["basket", "tile"])
+        join_tiles(seekers, everyone, ["basket"])
         .where((F.col("home") != F.col("component")) & (F.col("inside") | (F.col("seeker") < F.col("met"))))
         .select(F.least("seeker", "met").alias("a"), F.greatest("seeker", "met").alias("b"))
     )

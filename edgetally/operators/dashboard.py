@@ -2,24 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.categories import is_legitimate, is_post_read
 from edgetally.functions.times import day_start, hour_start, utc_day, utc_month
-from edgetally.operators.periods import (
-    GRANULARITIES,
-    PERIOD_DAYS,
-    PERIODS,
-    choose,
-    in_any_period,
-    is_recent,
-    requests_by_period,
-)
+from edgetally.operators.periods import GRANULARITIES, PERIODS, choose, in_any_period, sums_by_period
 from edgetally.operators.ranking import ranked, share_of_total
-from edgetally.operators.reports import SPLIT_COLUMNS, split_by_category
+from edgetally.operators.reports import SPLIT_COLUMNS, category_columns
+from edgetally.schemas import ZONE_HOUR
 
 DASHBOARD_LIMIT = 15
 DEFAULT_PERIOD = "week"
@@ -30,7 +22,7 @@ _ZONE_PERIOD = ["zone_id", "period"]
 
 def summary(classified: DataFrame, as_of: datetime, periods: str | Sequence[str] = PERIODS) -> DataFrame:
     """Each zone's requests and percentage per category."""
-    totals = requests_by_period(classified, ["zone_id", "category"], as_of, periods)
+    totals = sums_by_period(classified, ["zone_id", "category"], as_of, periods, requests=F.col("est_requests"))
     shares = totals.withColumn("pct", share_of_total(_ZONE_PERIOD))
     ranks = ranked(shares, _ZONE_PERIOD, "requests", ["category"])
     return ranks.select(*_ZONE_PERIOD, "category", "rank", "requests", "pct")
@@ -44,29 +36,20 @@ def traffic(
 ) -> DataFrame:
     """Each zone's blog, site and spam time series. A period's first bucket can be partial; gaps stay gaps.
 
-    Facts are summed once, by the finest bucket asked for and the shortest period that holds them. Only those
-    sums are then repeated for the longer periods and coarser buckets.
+    For several granularities the facts are summed per hour first, and only those sums are repeated for each.
     """
-    periods = sorted(choose(periods, PERIODS, "period"), key=PERIODS.index)
-    granularities = sorted(choose(granularities, GRANULARITIES, "granularity"), key=GRANULARITIES.index)
-    periods_holding = reduce(
-        lambda total, period: total + is_recent(as_of, PERIOD_DAYS[period]).cast("int"), periods, F.lit(0)
-    )
-    finest = (
-        in_any_period(classified, as_of, periods)
-        .groupBy("zone_id", _bucket_start(granularities[0]).alias("ts"), periods_holding.alias("periods"))
-        .agg(*split_by_category())
-    )
+    granularities = choose(granularities, GRANULARITIES, "granularity")
+    rows = in_any_period(classified, as_of, choose(periods, PERIODS, "period")).withColumns(category_columns())
+    if len(granularities) > 1:
+        rows = rows.groupBy(ZONE_HOUR).agg(*(F.sum(name).alias(name) for name in SPLIT_COLUMNS))
     buckets = [
         F.struct(F.lit(name).alias("granularity"), F.unix_millis(_bucket_start(name)).alias("ts_ms"))
         for name in granularities
     ]
-    return (
-        finest.withColumn("period", F.explode(F.slice(F.lit(periods[::-1]), 1, F.col("periods"))))
-        .select("*", F.inline(F.array(*buckets)))
-        .groupBy(*_ZONE_PERIOD, "granularity", "ts_ms")
-        .agg(*(F.sum(column).alias(column) for column in SPLIT_COLUMNS))
-    )
+    bucketed = rows.select("*", F.inline(F.array(*buckets)))
+    measures = {name: F.col(name) for name in SPLIT_COLUMNS}
+    points = sums_by_period(bucketed, ["zone_id", "granularity", "ts_ms"], as_of, periods, **measures)
+    return points.select(*_ZONE_PERIOD, "granularity", "ts_ms", *SPLIT_COLUMNS)
 
 
 def _bucket_start(granularity: str) -> Column:
@@ -90,7 +73,7 @@ def top_countries(
 
 
 def _leaders(facts: DataFrame, item: str, as_of: datetime, periods: str | Sequence[str], limit: int) -> DataFrame:
-    totals = requests_by_period(facts, ["zone_id", item], as_of, periods)
+    totals = sums_by_period(facts, ["zone_id", item], as_of, periods, requests=F.col("est_requests"))
     return ranked(totals, _ZONE_PERIOD, "requests", [item], limit).select(*_ZONE_PERIOD, "rank", item, "requests")
 
 

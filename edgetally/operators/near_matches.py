@@ -13,12 +13,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgetally.functions.evaluation import computed_once
+from edgetally.operators.skew import in_tiles, join_aggregate, join_tiles
 from edgetally.sources.scratch import materialize
 
 CROWD_SIZE = 64
 """A block is divided further if it has more than this many texts on each side."""
 
 _SHORT_REST = 16
+_TILE_LETTERS = 8192
 
 
 def near_matches(
@@ -36,13 +39,13 @@ def near_matches(
     undivided = side(queries, False).union(side(targets, True))
     finished = []
     while True:
-        members = materialize(_by_segment(undivided, max_distance))
-        crowds = materialize(_crowded_blocks(members, crowd_size))
-        if crowds.isEmpty():
-            return _compare(reduce(DataFrame.union, finished, members.drop("rest")), max_distance)
-        trimmed = _without_common_ends(members.join(crowds, "block", "left_semi"))
-        finished.append(members.join(crowds, "block", "left_anti").select(members.drop("rest").columns))
-        finished.append(_by_deletions(trimmed.where("is_short"), max_distance))
+        members = _with_block_sizes(_by_segment(undivided, max_distance))
+        is_crowded = F.least("queries", "targets") > crowd_size
+        finished.append(members.where(~is_crowded))
+        if members.where(is_crowded).isEmpty():
+            return _compare(reduce(DataFrame.unionByName, finished), max_distance)
+        trimmed = _without_common_ends(members.where(is_crowded))
+        finished.append(_with_block_sizes(_by_deletions(trimmed.where("is_short"), max_distance)))
         undivided = trimmed.where(~F.col("is_short"))
 
 
@@ -78,9 +81,13 @@ def _by_segment(members: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _crowded_blocks(members: DataFrame, crowd_size: int) -> DataFrame:
-    smaller_side = F.least(F.count_if("is_target"), F.count_if(~F.col("is_target")))
-    return members.groupBy("block").agg(smaller_side.alias("size")).where(F.col("size") > crowd_size).select("block")
+def _with_block_sizes(members: DataFrame) -> DataFrame:
+    """Add the block's ``queries``, ``targets`` and ``tiles``. A block that lacks a side has no match and goes."""
+    members = materialize(members)
+    queries, targets = F.count_if(~F.col("is_target")), F.count_if("is_target")
+    tiles = F.ceil(F.sum(F.length("rest") + 1) / _TILE_LETTERS)
+    sizes = members.groupBy("block").agg(queries.alias("queries"), targets.alias("targets"), tiles.alias("tiles"))
+    return members.join(materialize(sizes.where(F.least("queries", "targets") > 0)), "block")
 
 
 def _without_common_ends(members: DataFrame) -> DataFrame:
@@ -92,7 +99,7 @@ def _without_common_ends(members: DataFrame) -> DataFrame:
         F.max(F.length("rest")).alias("longest"),
     )
     removed = F.least(F.col("head") + F.col("tail"), "shortest")
-    trimmed = members.join(materialize(shared), "block").select(
+    trimmed = join_aggregate(members, shared, "block").select(
         "scope",
         "text",
         "is_target",
@@ -100,7 +107,7 @@ def _without_common_ends(members: DataFrame) -> DataFrame:
         F.substr("rest", F.col("head") + 1, F.length("rest") - removed).alias("rest"),
         (F.col("longest") - removed <= _SHORT_REST).alias("is_short"),
     )
-    return trimmed.distinct()
+    return materialize(trimmed.distinct())
 
 
 def _common_start(text: Column) -> Column:
@@ -112,25 +119,32 @@ def _common_start(text: Column) -> Column:
 
 def _by_deletions(members: DataFrame, edits: int) -> DataFrame:
     """Texts within ``edits`` of each other become equal after at most that many deletions from each."""
-
-    def minus_at_most_one(text: Column) -> Column:
-        places = F.sequence(F.lit(0), F.length(text))
-        return F.transform(places, lambda kept: F.concat(F.left(text, kept), F.substr(text, kept + 2)))
-
-    variants = F.array("rest")
+    variants = members.withColumns({"variant": F.col("rest"), "kept": F.lit(0)})
     for _ in range(edits):
-        variants = F.array_distinct(F.flatten(F.transform(variants, minus_at_most_one)))
-    return members.withColumn("variant", F.explode(variants)).select(
-        "scope", "text", "is_target", F.xxhash64("block", "variant").alias("block")
-    )
+        # Deleting from left to right gives each choice of places once. The place after the end deletes nothing.
+        variants = variants.withColumn("kept", F.explode(F.sequence("kept", F.length("variant")))).withColumn(
+            "variant", F.concat(F.left("variant", "kept"), F.substr("variant", F.col("kept") + 2))
+        )
+    return variants.select("scope", "text", "is_target", F.xxhash64("block", "variant").alias("block"), "rest")
 
 
 def _compare(members: DataFrame, max_distance: int) -> DataFrame:
-    queries = members.where(~F.col("is_target")).select("scope", "block", F.col("text").alias("query"))
-    targets = members.where("is_target").select("scope", "block", F.col("text").alias("target"))
+    """One side of a block is small by now. The other can have any size, so it is dealt out over tiles.
+
+    Rests are compared first. Whole texts, which can be long, are compared once for each pair that passes.
+    """
+    on_larger_side = F.col("is_target") == (F.col("targets") > F.col("queries"))
+    tiled = members.select("*", in_tiles(on_larger_side, "text"))
+
+    def side(is_target: bool, name: str) -> DataFrame:
+        renamed = [F.col("text").alias(name), F.col("rest").alias(f"{name}_rest")]
+        return tiled.where(F.col("is_target") == is_target).select("scope", "block", "tile", *renamed)
+
     return (
-        queries.join(targets, ["scope", "block"])
-        .select("scope", "query", "target", F.levenshtein("query", "target", max_distance).alias("distance"))
-        .where(F.col("distance") >= 0)
+        join_tiles(side(False, "query"), side(True, "target"), ["scope", "block"])
+        .where(F.levenshtein("query_rest", "target_rest", max_distance) >= 0)
+        .select("scope", "query", "target")
         .distinct()
+        .withColumn("distance", computed_once(F.levenshtein("query", "target", max_distance)))
+        .where(F.col("distance") >= 0)
     )

@@ -65,17 +65,19 @@ def in_any_period(rows: DataFrame, as_of: datetime, periods: Sequence[str]) -> D
     return recent(rows, as_of, PERIOD_DAYS[max(periods, key=PERIODS.index)])
 
 
-def requests_by_period(
-    facts: DataFrame, keys: Sequence[str], as_of: datetime, periods: str | Sequence[str]
+def sums_by_period(
+    rows: DataFrame, keys: Sequence[str], as_of: datetime, periods: str | Sequence[str], **measures: Column
 ) -> DataFrame:
-    """``requests`` for every key and ``period`` that has rows.
+    """The sum of each named measure, for every key and ``period`` that has rows.
 
     All periods are summed side by side and unpivoted afterwards, so six cost one scan and one shuffle.
     """
     periods = choose(periods, PERIODS, "period")
-    sums = [
-        F.sum(F.when(is_recent(as_of, PERIOD_DAYS[period]), F.col("est_requests"))).alias(period)
-        for period in periods
-    ]
-    wide = in_any_period(facts, as_of, periods).groupBy(*keys).agg(*sums)
-    return wide.unpivot(list(keys), periods, "period", "requests").where(F.col("requests").isNotNull())
+
+    def sums_in(period: str) -> Column:
+        inside = is_recent(as_of, PERIOD_DAYS[period])
+        sums = [F.sum(F.when(inside, measure)).alias(name) for name, measure in measures.items()]
+        return F.struct(F.lit(period).alias("period"), *sums)
+
+    wide = in_any_period(rows, as_of, periods).groupBy(*keys).agg(F.array(*map(sums_in, periods)).alias("sums"))
+    return wide.select(*keys, F.inline("sums")).dropna("all", subset=list(measures))

@@ -32,10 +32,15 @@ def classify(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFram
     return rows.withColumn("category", path_category(rules))
 
 
+def category_columns(measure: str = "est_requests") -> dict[str, Column]:
+    """A row's measure as ``blog``, ``site``, ``spam`` and ``total``, which includes any categories of a user's own."""
+    parts = {name: F.when(F.col("category") == name, F.col(measure)).otherwise(0) for name in CATEGORIES}
+    return parts | {"total": F.col(measure)}
+
+
 def split_by_category(measure: str = "est_requests") -> list[Column]:
-    """Aggregates: ``blog``, ``site``, ``spam`` and ``total``, which includes any categories of a user's own."""
-    sums = [sum_where(F.col("category") == category, measure).alias(category) for category in CATEGORIES]
-    return [*sums, F.sum(measure).alias("total")]
+    """Aggregates: the sums of ``category_columns``."""
+    return [F.sum(part).alias(name) for name, part in category_columns(measure).items()]
 
 
 def category_hourly(classified: DataFrame) -> DataFrame:

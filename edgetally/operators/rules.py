@@ -2,12 +2,13 @@
 
 A rules table holds any number of named rule sets. Within a set, a path takes the category of its first
 matching rule by priority and then ``rule_id``, or spam. Rules are applied to summed paths, never to single
-fact rows, and by an equi-join, so a list may be as long as a scanner's word list.
+fact rows. A short table is compiled into column expressions. A longer one is applied by an equi-join, so a list
+may be as long as a scanner's word list.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from edgetally.functions.categories import DEFAULT_RULES, MATCHERS, SPAM, Rule, path_category
@@ -15,22 +16,117 @@ from edgetally.operators.lookups import as_array
 from edgetally.operators.ranking import share_of_total
 
 MAX_LISTED_RULES = 1_000
-"""The most rules that ``rule_list`` turns into one column expression."""
+"""The most rules that are ever collected and turned into column expressions."""
 
 _DECIDING_ORDER = ["priority", "rule_id"]
 _AFTER_EVERY_PRIORITY = 2**31
 
 
+def reclassify_history(facts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each zone's split into categories over all time, under every rule set."""
+    return (
+        apply_rule_sets(_requests_per(facts, "zone_id", "path"), rules)
+        .groupBy("rule_set", "zone_id", "category")
+        .agg(F.count("*").alias("paths"), F.sum("requests").alias("requests"))
+        .withColumn("pct", share_of_total(["rule_set", "zone_id"]))
+    )
+
+
+def rule_change_impact(facts: DataFrame, rules: DataFrame, current: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """The paths that each rule set would move out of the category that the ``current`` rules give them."""
+    paths = (
+        _requests_per(facts, "path", "zone_id")
+        .groupBy("path")
+        .agg(F.count("*").alias("zones"), F.sum("requests").alias("requests"))
+        .withColumn("old_category", path_category(current))
+    )
+    return (
+        apply_rule_sets(paths, rules)
+        .where(F.col("category") != F.col("old_category"))
+        .select("rule_set", "path", "old_category", F.col("category").alias("new_category"), "zones", "requests")
+    )
+
+
+def rule_coverage(facts: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each rule matches and decides, and its ``state``: unused, shadowed by earlier rules, or active."""
+    wins = F.col("place") == 0
+    usage = (
+        apply_rule_sets(_requests_per(facts, "path"), rules)
+        .select("requests", F.posexplode_outer("matching").alias("place", "rule_id"))
+        .groupBy("rule_id")
+        .agg(
+            F.count("*").alias("matched_paths"),
+            F.count_if(wins).alias("won_paths"),
+            F.sum(F.when(wins, F.col("requests"))).alias("won_requests"),
+        )
+    )
+    state = F.when(F.col("won_paths") > 0, "active").when(F.col("matched_paths") > 0, "shadowed").otherwise("unused")
+    return rules.select("rule_id", "rule_set").join(usage, "rule_id", "left").fillna(0).withColumn("state", state)
+
+
+def _requests_per(facts: DataFrame, *keys: str) -> DataFrame:
+    return facts.groupBy(*keys).agg(F.sum("est_requests").alias("requests"))
+
+
 def rule_list(rules: DataFrame, rule_set: str) -> list[Rule]:
     """One set as the ordered list that ``classify`` takes, without rules of kinds that never match."""
     chosen = rules.where((F.col("rule_set") == rule_set) & F.col("match_kind").isin(*MATCHERS))
     rows = chosen.orderBy(_DECIDING_ORDER).take(MAX_LISTED_RULES + 1)
     if not 0 < len(rows) <= MAX_LISTED_RULES:
         raise ValueError(f"rule set {rule_set!r} must have between 1 and {MAX_LISTED_RULES} rules")
-    return [Rule(row.match_kind, row.pattern, row.category) for row in rows]
+    return [_as_rule(row) for row in rows]
+
+
+def _as_rule(row: Row) -> Rule:
+    return Rule(row.match_kind, row.pattern, row.category)
+
+
+def apply_rule_sets(paths: DataFrame, rules: DataFrame, max_compiled: int = MAX_LISTED_RULES) -> DataFrame:
+    """Repeat each distinct row for every ``rule_set``, with what that set makes of its path.
+
+    That is its ``category``, and as ``matching`` the ids of all the rules that match, the deciding one first.
+    """
+    rows = rules.orderBy(_DECIDING_ORDER).take(max_compiled + 1)
+    return _apply_compiled(paths, rows) if 0 < len(rows) <= max_compiled else _apply_by_join(paths, rules)
 
 
-def match_rules(paths: DataFrame, rules: DataFrame) -> DataFrame:
+def _apply_compiled(paths: DataFrame, rules: list[Row]) -> DataFrame:
+    usable = {row.rule_set: [] for row in rules}
+    for row in rules:
+        if row.match_kind in MATCHERS:
+            usable[row.rule_set].append(row)
+
+    def category(listed: list[Row]) -> Column:
+        return path_category([_as_rule(row) for row in listed])
+
+    def matching(listed: list[Row]) -> Column:
+        ids = F.array(*(F.when(_as_rule(row).matches(F.col("path")), row.rule_id) for row in listed))
+        return ids.cast("array<bigint>")
+
+    def per_set(compile_set: Callable[[list[Row]], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("rule_set") == name, compile_set(listed)) for name, listed in usable.items()))
+
+    repeated = paths.withColumn("rule_set", F.explode(F.lit(list(usable))))
+    return repeated.withColumns({"category": per_set(category), "matching": F.array_compact(per_set(matching))})
+
+
+def _apply_by_join(paths: DataFrame, rules: DataFrame) -> DataFrame:
+    catch_all = {
+        "match_kind": F.lit("prefix"),
+        "pattern": F.lit(""),
+        "priority": F.lit(_AFTER_EVERY_PRIORITY),
+        "category": F.lit(SPAM),
+    }
+    last_resorts = rules.select("rule_set").distinct().withColumns(catch_all)
+    matches = F.sort_array(F.collect_set(F.struct(*_DECIDING_ORDER, "category")))
+    return (
+        _join_matching_rules(paths, rules.unionByName(last_resorts, allowMissingColumns=True))
+        .groupBy(*paths.columns, "rule_set")
+        .agg(matches[0]["category"].alias("category"), F.array_compact(matches["rule_id"]).alias("matching"))
+    )
+
+
+def _join_matching_rules(paths: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row joined to every rule that matches its path, once for each place where the pattern occurs.
 
     The pieces of a path that some pattern could equal are cut out and looked up. All that goes to every task
@@ -53,73 +149,3 @@ def match_rules(paths: DataFrame, rules: DataFrame) -> DataFrame:
         .select(*paths.columns, kind, F.substr("encoded", F.col("offset") + 1, "width").alias("pattern"))
         .join(rules, ["match_kind", "pattern"])
     )
-
-
-def _under_each_rule_set(paths: DataFrame, rules: DataFrame) -> DataFrame:
-    """Repeat each distinct row for every ``rule_set``, with the ``category`` that this set gives its path."""
-    catch_all = {
-        "match_kind": F.lit("prefix"),
-        "pattern": F.lit(""),
-        "priority": F.lit(_AFTER_EVERY_PRIORITY),
-        "category": F.lit(SPAM),
-    }
-    last_resorts = rules.select("rule_set").distinct().withColumns(catch_all)
-    return (
-        match_rules(paths, rules.unionByName(last_resorts, allowMissingColumns=True))
-        .groupBy(*paths.columns, "rule_set")
-        .agg(F.min_by("category", F.struct(*_DECIDING_ORDER)).alias("category"))
-    )
-
-
-def _requests_per(facts: DataFrame, *keys: str) -> DataFrame:
-    return facts.groupBy(*keys).agg(F.sum("est_requests").alias("requests"))
-
-
-def reclassify_history(facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each zone's split into categories over all time, under every rule set."""
-    return (
-        _under_each_rule_set(_requests_per(facts, "zone_id", "path"), rules)
-        .groupBy("rule_set", "zone_id", "category")
-        .agg(F.count("*").alias("paths"), F.sum("requests").alias("requests"))
-        .withColumn("pct", share_of_total(["rule_set", "zone_id"]))
-    )
-
-
-def rule_change_impact(
-    facts: DataFrame, rules: DataFrame, current: Sequence[Rule] = DEFAULT_RULES
-) -> DataFrame:
-    """The paths that each rule set would move out of the category that the ``current`` rules give them."""
-    paths = (
-        _requests_per(facts, "path", "zone_id")
-        .groupBy("path")
-        .agg(F.count("*").alias("zones"), F.sum("requests").alias("requests"))
-    )
-    categories = [path_category(current).alias("old_category"), F.col("category").alias("new_category")]
-    return (
-        _under_each_rule_set(paths, rules)
-        .select("rule_set", "path", *categories, "zones", "requests")
-        .where(F.col("old_category") != F.col("new_category"))
-    )
-
-
-def rule_coverage(facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """What each rule matches and decides, and its ``state``: unused, shadowed by earlier rules, or active."""
-    place = F.row_number().over(Window.partitionBy("path", "rule_set").orderBy(_DECIDING_ORDER))
-    usage = (
-        match_rules(_requests_per(facts, "path"), rules)
-        .select("path", "requests", "rule_set", *_DECIDING_ORDER)
-        .distinct()
-        .withColumn("wins", place == 1)
-        .groupBy("rule_id")
-        .agg(
-            F.count("*").alias("matched_paths"),
-            F.count_if("wins").alias("won_paths"),
-            F.sum(F.when(F.col("wins"), F.col("requests"))).alias("won_requests"),
-        )
-    )
-    state = (
-        F.when(F.col("won_paths") > 0, "active")
-        .when(F.col("matched_paths") > 0, "shadowed")
-        .otherwise("unused")
-    )
-    return rules.select("rule_id", "rule_set").join(usage, "rule_id", "left").fillna(0).withColumn("state", state)

@@ -1,8 +1,9 @@
-"""Joining rows to their own per-key aggregate when one key may hold much of the data."""
+"""Joins in which one key may hold much of the data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,3 +14,23 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str
     just as in a window. Redistributing the aggregate, which is the smaller side, brings that shuffle back.
     """
     return rows.join(aggregate.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def in_tiles(is_dealt: Column | bool, by: str) -> Column:
+    """Generator: the ``tile`` numbers of a row whose join key is cut into as many parts as its column ``tiles`` says.
+
+    One side of the key is dealt out, each row to the tile that a hash of ``by`` picks, and the other is repeated
+    in every tile. Joined on key and tile, each pair of rows meets exactly once.
+    """
+    own = F.array(F.pmod(F.xxhash64(by), "tiles"))
+    return F.explode(F.when(F.lit(is_dealt), own).otherwise(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("tile")
+
+
+def join_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join on the key and ``tile``, in a fixed number of tasks.
+
+    Tiles are small in bytes but large in pairs, so adaptive execution would merge them into a few tasks again. Nor
+    is a side ever broadcast, as the planner's size estimate doesn't count the repeated rows.
+    """
+    tasks, meeting = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*on, "tile"]
+    return left.repartition(tasks, *meeting).join(right.repartition(tasks, *meeting).hint("merge"), meeting)

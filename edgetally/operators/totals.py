@@ -1,6 +1,7 @@
 """Totals of the archive that leave the path out."""
 
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,19 +69,27 @@ def control_totals(facts: DataFrame) -> DataFrame:
 def traffic_cube(classified: DataFrame) -> DataFrame:
     """Requests, bytes and exact zone counts for every subset of month, category, country and status.
 
-    A null dimension means all, and ``level`` has a bit set for each. Facts are summed per zone first, so the
-    sixteen-fold expansion applies to those sums and not to the archive.
+    A null dimension means all, and ``level`` has a bit set for each. Facts are first summed per block of 64 zone
+    ids, whose zones are the bits of one integer. The sixteen-fold expansion applies only to those sums, and zones
+    are counted exactly by merging bits, without a row for every zone in every cell.
     """
     dimensions = ["month", "category", "country", "status"]
-    per_zone = (
-        classified.withColumn("month", utc_month("ts"))
-        .groupBy(*dimensions, "zone_id")
-        .agg(F.sum("est_requests").alias("requests"), F.sum("bytes").alias("bytes"))
+    sums = [F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")]
+    zone_bits = F.bit_or("zone_bits").alias("zone_bits")
+    keyed = classified.withColumns(
+        {
+            "month": utc_month("ts"),
+            "requests": F.col("est_requests"),
+            "zone_block": F.shiftright("zone_id", 6),
+            "zone_bits": F.expr("shiftleft(1L, int(zone_id & 63))"),
+        }
     )
-    cube = per_zone.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("requests").alias("requests"),
-        F.sum("bytes").alias("bytes"),
-        F.count_distinct("zone_id").alias("zones"),
+    subsets = [["zone_block", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
+    return (
+        keyed.groupBy("zone_block", *dimensions)
+        .agg(*sums, zone_bits)
+        .groupingSets(subsets, "zone_block", *dimensions)
+        .agg(F.grouping_id().cast("int").alias("level"), *sums, zone_bits)
+        .groupBy("level", *dimensions)
+        .agg(*sums, F.sum(F.bit_count("zone_bits")).alias("zones"))
     )
-    return cube.select("level", *dimensions, "requests", "bytes", "zones")

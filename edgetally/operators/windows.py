@@ -9,26 +9,24 @@ from edgetally.functions.evaluation import computed_once
 from edgetally.functions.times import (
     HOUR_MICROS,
     hour_start,
+    hours_between,
     instant,
     is_whole_hour,
     micros_between,
     parse_iso_8601,
     plus_hours,
 )
-from edgetally.limits import CHUNK_HOURS, LOOK_BACK_HOURS
+from edgetally.limits import CHUNK_HOURS, LOOK_BACK_HOURS, RETENTION_DAYS
 
 _NUMBERS_PER_START = 10**9
+_NUMBERS_PER_ZONE = 24 * RETENTION_DAYS + 1
 _NUMBERING_LANES = 1024
 
 
 def start_runs(
     zones: DataFrame, started_at: datetime, hours: int | None = None, since: str | None = None, until: str | None = None
 ) -> DataFrame:
-    """One collector run per zone, with the arguments that ``resolve_windows`` reads. They must give a usable window.
-
-    A ``run_seq`` is the start's epoch second followed by a number for the zone. Later starts therefore win, and
-    repeating a start repeats its numbers.
-    """
+    """One collector run per zone, with the arguments that ``resolve_windows`` reads. The window must be usable."""
     arguments = {
         "started_at": instant(started_at),
         "hours_arg": F.lit(hours).cast("int"),
@@ -38,10 +36,28 @@ def start_runs(
     state = resolve_windows(zones.sparkSession.range(1).withColumns(arguments)).first().state
     if state != "ok":
         raise ValueError(f"unusable window ({state}): hours={hours!r}, since={since!r}, until={until!r}")
+    return _number_runs(zones, started_at).withColumns(arguments)
+
+
+def start_single_runs(requests: DataFrame, zones: DataFrame, started_at: datetime) -> DataFrame:
+    """Make each request a run of its own, so that a failed one holds up no other.
+
+    A zone's requests must start at different hours that the service still holds.
+    """
+    run_seq = F.col("run_seq") + hours_between("chunk_since", instant(started_at))
+    numbered = requests.join(_number_runs(zones, started_at), "zone_id")
+    return numbered.withColumns({"run_seq": run_seq, "chunk_total": F.lit(1)})
+
+
+def _number_runs(zones: DataFrame, started_at: datetime) -> DataFrame:
+    """A ``run_seq`` is the start's epoch second followed by a number for the zone.
+
+    Later starts therefore win, and repeating a start repeats its numbers.
+    """
     lane = F.pmod(F.xxhash64("zone_id"), _NUMBERING_LANES)
     place = F.row_number().over(Window.partitionBy(lane).orderBy("zone_id")).cast("bigint")
-    run_seq = F.unix_seconds(instant(started_at)) * _NUMBERS_PER_START + place * _NUMBERING_LANES + lane
-    return zones.select(run_seq.alias("run_seq"), "zone_id").withColumns(arguments)
+    first = F.unix_seconds(instant(started_at)) * _NUMBERS_PER_START
+    return zones.select((first + (place * _NUMBERING_LANES + lane) * _NUMBERS_PER_ZONE).alias("run_seq"), "zone_id")
 
 
 def resolve_windows(runs: DataFrame) -> DataFrame:

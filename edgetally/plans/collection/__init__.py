@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from edgetally.jobs import backfill, collect, derived
 from edgetally.operators import audits, loading, probes, windows
 from edgetally.operators.chunks import bad_groups, parse_chunks
-from edgetally.plans.inputs import archive_layout, chunks, facts, zones
+from edgetally.plans.inputs import archive_layout, chunks, facts, feed_layout, landed_responses, probe_responses, zones
 from edgetally.sources import landing, service
 from edgetally.sources.archive import import_facts, open_archive
-from edgetally.sources.inputs import input_location, read_input
+from edgetally.sources.inputs import locate_input, read_input
 from edgetally.sources.scratch import Scratch, materialize
 from edgetally.sources.table import Table
 
@@ -92,15 +92,15 @@ def collect_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the archive after the landed runs were loaded into it."""
     location = Scratch(spark) / "archive"
     import_facts(facts(spark, folder), location, archive_layout(spark, folder))
-    collect.collect(spark, input_location(folder, "landed_responses"), location, landing_format="parquet")
+    landing_location, landing_format = locate_input(spark, folder, "landed_responses")
+    collect.collect(spark, landing_location, location, landing_format)
     return Table.open(spark, location).read()
 
 
 def backfill_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A new archive, filled from the runs that took several requests and landed exactly as planned."""
-    archive = open_archive(spark, Scratch(spark) / "archive", archive_layout(spark, folder, "landed_responses"))
-    runs, landed = read_input(spark, folder, "collector_runs"), read_input(spark, folder, "landed_responses")
-    backfill.load_backfills(archive, runs, landed)
+    archive = open_archive(spark, Scratch(spark) / "archive", feed_layout(spark, folder, "landed_responses"))
+    backfill.load_backfills(archive, read_input(spark, folder, "collector_runs"), landed_responses(spark, folder))
     return archive.read()
 
 
@@ -116,20 +116,20 @@ def hour_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def probe_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the service's datasets answered each trial request, and whether with paths."""
-    return probes.probe_report(read_input(spark, folder, "probe_responses"))
+    return probes.probe_report(probe_responses(spark, folder))
 
 
 def preview_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten groups of every sampled probe, as sent."""
-    return probes.preview_groups(read_input(spark, folder, "probe_responses"))
+    return probes.preview_groups(probe_responses(spark, folder))
 
 
 def unwrap_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The unsampled probes as flat rows: hourly totals and their country and status entries."""
-    return probes.unwrap_totals(probes.totals_records(read_input(spark, folder, "probe_responses")))
+    return probes.unwrap_totals(probes.totals_records(probe_responses(spark, folder)))
 
 
 def merge_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """A stored table of unsampled hourly totals, in which the latest probe wins each hour."""
-    totals = derived.merge_hourly_totals(read_input(spark, folder, "probe_responses"), Scratch(spark) / "totals")
+    totals = derived.merge_hourly_totals(probe_responses(spark, folder), Scratch(spark) / "totals")
     return totals.read().select("zone_id", "ts", "probe_id", "requests", "bytes")

@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from edgetally.functions.times import as_utc
 from edgetally.operators.chunks import parse_chunks
 from edgetally.operators.reports import classify
-from edgetally.sources.archive import layout_for
-from edgetally.sources.inputs import input_bytes, read_input
-from edgetally.sources.table import Layout
+from edgetally.schemas import FACT_COLUMNS, INPUT_TABLES
+from edgetally.sources.archive import daily_layout, layout_for
+from edgetally.sources.files import Folder
+from edgetally.sources.inputs import locate_input, read_input, read_responses
+from edgetally.sources.table import Layout, Table
 
 AS_OF_SETTING = "spark.edgetally.asOf"
 DEFAULT_AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 
+LIVE_ARCHIVE = "archive"
+"""An archive that the loaders keep under this name in the folder takes the place of ``requests_hourly``."""
+
 
 def as_of(spark: SparkSession) -> datetime:
     """The time at which plans look at the data. It is a setting and not the clock, so that runs repeat."""
@@ -22,6 +27,9 @@ def as_of(spark: SparkSession) -> datetime:
 
 
 def facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows. Those of a live archive come with its partition columns, on which time filters prune."""
+    if archive := _live_archive(spark, folder):
+        return archive.scan().select(*FACT_COLUMNS, *archive.layout.partition_by)
     return read_input(spark, folder, "requests_hourly")
 
 
@@ -33,9 +41,38 @@ def zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "zones")
 
 
+def landed_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return _responses(spark, folder, "landed_responses")
+
+
+def probe_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return _responses(spark, folder, "probe_responses")
+
+
 def chunks(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_chunks(read_input(spark, folder, "landed_responses"))
+    return parse_chunks(landed_responses(spark, folder))
+
+
+def archive_layout(spark: SparkSession, folder: str) -> Layout:
+    """The layout for a copy of the whole archive."""
+    archive = _live_archive(spark, folder)
+    return archive.layout if archive else layout_for(_size_in_bytes(spark, folder, "requests_hourly"))
+
+
+def feed_layout(spark: SparkSession, folder: str, table: str) -> Layout:
+    """The layout for a new archive that is filled from the log or from landed responses."""
+    return daily_layout(_size_in_bytes(spark, folder, table))
+
+
+def _live_archive(spark: SparkSession, folder: str) -> Table | None:
+    return Table.open(spark, f"{folder}/{LIVE_ARCHIVE}") if Folder(spark, folder).has(LIVE_ARCHIVE) else None
+
+
+def _responses(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    location, file_format = locate_input(spark, folder, table)
+    return read_responses(spark, location, INPUT_TABLES[table], file_format)
 
 
-def archive_layout(spark: SparkSession, folder: str, built_from: str = "requests_hourly") -> Layout:
-    return layout_for(input_bytes(spark, folder, built_from))
+def _size_in_bytes(spark: SparkSession, folder: str, table: str) -> int:
+    location, _ = locate_input(spark, folder, table)
+    return Folder(spark, location).size_in_bytes()

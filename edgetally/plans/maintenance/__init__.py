@@ -9,7 +9,7 @@ from edgetally.operators import coverage, loading, rollup
 from edgetally.operators.constraints import count_violations
 from edgetally.operators.periods import within
 from edgetally.operators.reports import classify
-from edgetally.plans.inputs import archive_layout, as_of, chunks, classified, facts, zones
+from edgetally.plans.inputs import archive_layout, as_of, chunks, classified, facts, feed_layout, zones
 from edgetally.sources import archive
 from edgetally.sources.inputs import read_input
 from edgetally.sources.scratch import Scratch, materialize
@@ -55,7 +55,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """A new archive, built from the request log."""
-    log, layout = read_input(spark, folder, "request_log"), archive_layout(spark, folder, "request_log")
+    log, layout = read_input(spark, folder, "request_log"), feed_layout(spark, folder, "request_log")
     return derived.archive_log(log, Scratch(spark) / "archive", as_of(spark), layout).read()
 
 

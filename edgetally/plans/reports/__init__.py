@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgetally.operators import dashboard, presentation, reports, totals
 from edgetally.operators.dashboard import DEFAULT_GRANULARITY, DEFAULT_PERIOD
 from edgetally.plans.inputs import as_of, classified, facts, zones
+from edgetally.schemas import PARTITION_COLUMNS
 from edgetally.sources.inputs import read_input
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Layout, store
@@ -14,7 +15,7 @@ from edgetally.sources.table import Layout, store
 
 def classify(spark: SparkSession, folder: str) -> DataFrame:
     """Every archive row with its category: blog, site or spam."""
-    return classified(spark, folder)
+    return classified(spark, folder).drop(*PARTITION_COLUMNS)
 
 
 def category_hourly(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from edgetally.jobs import migrations
 from edgetally.operators import calibration, probes, sampling, sketches
 from edgetally.operators.reports import classify
 from edgetally.operators.rollup import fill_unknowns
-from edgetally.plans.inputs import archive_layout, as_of, classified, facts
+from edgetally.plans.inputs import archive_layout, as_of, classified, facts, feed_layout, probe_responses
 from edgetally.sources.archive import open_archive
 from edgetally.sources.inputs import read_input
 from edgetally.sources.scratch import Scratch, materialize
@@ -14,7 +14,7 @@ from edgetally.sources.table import store
 
 
 def _unsampled_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(probes.latest_totals(probes.totals_records(read_input(spark, folder, "probe_responses"))))
+    return materialize(probes.latest_totals(probes.totals_records(probe_responses(spark, folder))))
 
 
 def recompute_estimates(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def calibrate_estimates(spark: SparkSession, folder: str) -> DataFrame:
 def resample_log(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the request log, thinned to about 50 rows per zone and day without bias."""
     thinned = sampling.resample_log(read_input(spark, folder, "request_log"))
-    return store(thinned, Scratch(spark) / "thinned_log", archive_layout(spark, folder, "request_log"))
+    return store(thinned, Scratch(spark) / "thinned_log", feed_layout(spark, folder, "request_log"))
 
 
 def approx_distinct_paths(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.plans.inputs import archive_layout, as_of, facts
+from edgetally.plans.inputs import as_of, facts, feed_layout
 from edgetally.schemas import FACT_COLUMNS
 from edgetally.sources.inputs import stream_input
 from edgetally.sources.scratch import Scratch
@@ -26,7 +26,7 @@ def _when_done(spark: SparkSession, job: StreamingQuery, location: str) -> DataF
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """A new archive that took in the collector's runs as they landed."""
-    location, layout = Scratch(spark) / "archive", archive_layout(spark, folder, "landed_responses")
+    location, layout = Scratch(spark) / "archive", feed_layout(spark, folder, "landed_responses")
     job = ingest.start_ingest(_landed(spark, folder), location, layout=layout, as_of=as_of(spark))
     return _when_done(spark, job, location)
 
@@ -40,7 +40,7 @@ def stream_collector_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_rollup_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The closed hours of the live log as fact rows."""
-    location, layout = Scratch(spark) / "archive", archive_layout(spark, folder, "request_log")
+    location, layout = Scratch(spark) / "archive", feed_layout(spark, folder, "request_log")
     job = rollup.start_hourly_rollup(_log(spark, folder), location, layout=layout)
     return _when_done(spark, job, location).select(FACT_COLUMNS)
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions.times import HOUR_SECONDS, as_utc
@@ -26,13 +26,16 @@ class RejectedBatch(ValueError):
 
 
 def layout_for(size_in_bytes: int) -> Layout:
-    """A layout that suits an archive of about this size.
+    """A layout for years of history of about this size. A small one is split by month, as days make tiny files."""
+    return MONTHLY if size_in_bytes < 16 * _GIB else daily_layout(size_in_bytes)
 
-    A small archive is split by month, as days would make tiny files. A very large one also splits each day by
-    zone, so that one zone's backfill doesn't rewrite a month of everybody's traffic.
+
+def daily_layout(size_in_bytes: int) -> Layout:
+    """Split by day, so that an hourly load rewrites little.
+
+    A very large archive also splits each day by zone, so that one zone's backfill doesn't rewrite a month of
+    everybody's traffic.
     """
-    if size_in_bytes < 16 * _GIB:
-        return MONTHLY
     buckets = min(size_in_bytes // (1024 * _GIB), 64)
     return Layout(by_day("ts") | by_hash("zone_id", buckets), _ROW_ORDER) if buckets > 1 else DAILY
 
@@ -50,6 +53,14 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
     return Table.open(spark, location).scan()
 
 
+def archive_extent(archive: Table) -> tuple[int, datetime | None, datetime | None]:
+    """The row count and the first and last hour. Of all but the oldest and newest day only footers are read."""
+    days = sorted(name.partition("/")[0] for name in archive.partitions)
+    outer = {name for name in archive.partitions if name.partition("/")[0] in (days[0], days[-1])}
+    inner_rows = archive.read(archive.partitions - outer).select(F.lit(None))
+    return tuple(archive.read(outer).select("ts").union(inner_rows).agg(F.count("*"), F.min("ts"), F.max("ts")).first())
+
+
 def import_facts(facts: DataFrame, location: str, layout: Layout = DAILY) -> Table:
     """Make existing fact rows the whole content of an archive."""
     archive = open_archive(facts.sparkSession, location, layout)
@@ -57,6 +68,18 @@ def import_facts(facts: DataFrame, location: str, layout: Layout = DAILY) -> Tab
     return archive
 
 
+def import_zone(spark: SparkSession, export: str, zone_id: int, location: str) -> Table:
+    """Take over a single site's history from Parquet fact rows without a zone. Times without an offset are UTC.
+
+    The export replaces the zone's hours for which it has rows, and must pass ``require_valid``.
+    """
+    facts = spark.read.schema(FACTS).parquet(export).withColumn("zone_id", F.lit(zone_id).cast("bigint"))
+    require_valid(facts)
+    archive = open_archive(spark, location)
+    replace_hours(archive, facts.select(ZONE_HOUR).distinct(), facts)
+    return archive
+
+
 def replace_hours(archive: Table, zone_hours: DataFrame, facts: DataFrame) -> None:
     """Make ``facts`` the only rows of the given zones and hours."""
     archive.replace(zone_hours.select(ZONE_HOUR), _with_added_columns(archive, facts))
@@ -74,9 +97,7 @@ def replace_window(batch: DataFrame, location: str, since: datetime, until: date
     spark = batch.sparkSession
     with Scratch(spark) as scratch:
         batch = scratch.materialize(batch)
-        violations = count_violations(batch, in_window(since, until)).first().asDict()
-        if any(violations.values()):
-            raise RejectedBatch(", ".join(f"{kind}: {count}" for kind, count in violations.items() if count))
+        require_valid(batch, in_window(since, until))
         archive = open_archive(spark, location)
         touched = archive.partitions_of(within(archive.scan(), since, until))
         survivors = archive.read(touched).where(~in_window(since, until))
@@ -84,6 +105,13 @@ def replace_window(batch: DataFrame, location: str, since: datetime, until: date
     return archive
 
 
+def require_valid(facts: DataFrame, allowed_time: Column | bool = True) -> None:
+    """Raise ``RejectedBatch`` if a row holds a null, repeats a key or has a ``ts`` that is no allowed whole hour."""
+    violations = count_violations(facts, allowed_time).first().asDict()
+    if any(violations.values()):
+        raise RejectedBatch(", ".join(f"{kind}: {count}" for kind, count in violations.items() if count))
+
+
 def _with_added_columns(archive: Table, facts: DataFrame) -> DataFrame:
     """Fill in what migrations added, so that loaders need not change when the schema does."""
     for name, sql in archive.properties.get(ADDED_COLUMNS, {}).items():

@@ -20,6 +20,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def size_in_bytes(self) -> int:
+        return self.filesystem.getContentSummary(self.hadoop_path).getLength()
+
+    def has(self, name: str) -> bool:
+        return self.filesystem.exists(self._path(name))
+
     def is_file(self, name: str) -> bool:
         return self.filesystem.isFile(self._path(name))
 

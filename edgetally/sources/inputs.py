@@ -1,22 +1,46 @@
-"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""A folder of input tables, each a file or folder named ``<table>.parquet`` or, for JSON Lines, ``<table>.json``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.schemas import INPUT_TABLES
 from edgetally.sources.files import Folder
 
+_BYTES_WORTH_A_TASK = 64 * 1024
 
-def input_location(folder: str, table: str) -> str:
-    return f"{folder}/{table}.parquet"
+
+def locate_input(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """The table's location and file format."""
+    file_format = "json" if Folder(spark, folder).has(f"{table}.json") else "parquet"
+    return f"{folder}/{table}.{file_format}", file_format
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[table]).parquet(input_location(folder, table))
+    location, file_format = locate_input(spark, folder, table)
+    return read_files(spark, location, INPUT_TABLES[table], file_format)
+
+
+def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    location, file_format = locate_input(spark, folder, table)
+    return stream_files(spark, location, INPUT_TABLES[table], file_format)
+
 
+def read_files(spark: SparkSession, location: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """A record that does not fit the schema is an error, not a row of nulls."""
+    return spark.read.schema(schema).format(file_format).option("mode", "FAILFAST").load(location)
 
-def input_bytes(spark: SparkSession, folder: str, table: str) -> int:
-    stored = Folder(spark, input_location(folder, table))
-    return stored.filesystem.getContentSummary(stored.hadoop_path).getLength()
+
+def read_responses(spark: SparkSession, location: str, schema: str, file_format: str = "json") -> DataFrame:
+    """Read rows whose ``body`` is about to be parsed, which costs far more than reading it.
+
+    Spark gives a small file to a single task however much text it unpacks to, so the rows of a few files are dealt
+    out over the cores. An input with a file per core, as any large one has, is parsed where it is read.
+    """
+    rows = read_files(spark, location, schema, file_format)
+    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
+    if files >= cores:
+        return rows
+    tasks = min(cores, Folder(spark, location).size_in_bytes() // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > files else rows
 
 
 def stream_files(
@@ -29,7 +53,3 @@ def stream_files(
         location = f"{parent}/{{{name}}}"
     reader = spark.readStream.schema(schema).format(file_format).option("mode", "FAILFAST")
     return (reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader).load(location)
-
-
-def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return stream_files(spark, input_location(folder, table), INPUT_TABLES[table])

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.schemas import LANDED_RESPONSES
 from edgetally.sources.files import Folder
-from edgetally.sources.json_lines import append_json, read_json
+from edgetally.sources.inputs import read_responses
+from edgetally.sources.json_lines import append_json
 
 Source = Callable[[DataFrame], DataFrame]
 """Takes planned chunks and returns those that it answered, with ``landed_at`` and ``body`` added."""
@@ -19,9 +20,7 @@ REQUEST_KEY = ["run_seq", "zone_id", "chunk_since", "chunk_until"]
 
 
 def read_landed(spark: SparkSession, location: str, file_format: str = "json") -> DataFrame:
-    if file_format == "json":
-        return read_json(spark, location, LANDED_RESPONSES)
-    return spark.read.schema(LANDED_RESPONSES).format(file_format).load(location)
+    return read_responses(spark, location, LANDED_RESPONSES, file_format)
 
 
 def fetch_chunks(chunks: DataFrame, source: Source, location: str) -> DataFrame:

@@ -12,6 +12,9 @@ from edgetally.schemas import PARTITION_BUCKET, PARTITION_DAY
 from edgetally.sources.parquet import write_parquet
 from edgetally.sources.versions import Versions
 
+MAX_APPENDS = 32
+"""A partition that was appended to this often is rewritten by the next write, so that small files don't pile up."""
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -112,7 +115,11 @@ class Table:
 
     def write(self, rows: DataFrame, replacing: Collection[str] = (), **properties: Any) -> None:
         """In one step drop the partitions in ``replacing``, add the rows and set the properties."""
-        self._publish(rows.to(self.schema), replacing, properties)
+        fragmented = {name for name, writes in self._writes_by_partition.items() if len(writes) >= MAX_APPENDS}
+        rows = rows.to(self.schema)
+        if merged := fragmented - set(replacing):
+            rows = rows.union(self.read(merged))
+        self._publish(rows, fragmented | set(replacing), properties)
 
     def overwrite(self, rows: DataFrame, **properties: Any) -> None:
         """Replace all rows. The table takes on their schema."""

@@ -17,7 +17,7 @@ from edgetally.operators.loading import hour_winners, winning_facts
 from edgetally.schemas import FACTS, ZONE_HOUR
 from edgetally.sources.archive import DAILY, replace_hours
 from edgetally.sources.table import Layout, Table, by_month
-from edgetally.streaming.runner import Batch, start_job
+from edgetally.streaming.runner import Batch, on_all_cores, start_job
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def start_ingest(
     Fact rows carry the ``run_seq`` that won their hour. Rejected runs go to the run log and hold up nothing. The
     report views are published over the archive after every batch, as of then unless ``as_of`` is given.
     """
-    parsed = parse_responses(landed)
+    parsed = parse_responses(on_all_cores(landed))
     loader = _RunLoader(parsed, location, layout)
 
     def refresh_views() -> None:

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from edgetally.plans import scanners as scanner_plans
 from edgetally.plans import trends as trend_plans
 from edgetally.schemas import PATH_RULES
 from tests.comparing import ask, sample_folder
-from tests.odd_tables import odd_rows
+from tests.odd_tables import PATHS, odd_rows
 from tests.rows import classified, fact, facts, frame, in_order, values
 
 
@@ -174,7 +174,33 @@ def test_heavy_prefixes_of_odd_paths():
 def test_heavy_prefixes_on_the_sample(spark):
     folder = sample_folder("sf0.01")
     requests = ask(folder, "classify", "SELECT path, sum(est_requests) FROM given WHERE category = 'spam' GROUP BY 1")
-    assert values(scanner_plans.heavy_spam_prefixes(spark, folder)) == heavy_prefixes_of(dict(requests), Fraction(1, 200))
+    found = scanner_plans.heavy_spam_prefixes(spark, folder)
+    assert values(found) == heavy_prefixes_of(dict(requests), Fraction(1, 200))
+
+
+@pytest.mark.parametrize("count", [24, rules.MAX_LISTED_RULES, rules.MAX_LISTED_RULES + 1])
+def test_compiled_and_joined_rules_decide_alike(count):
+    dice = random.Random(count)
+    tests = {"exact": str.__eq__, "prefix": str.startswith, "suffix": str.endswith, "contains": str.__contains__}
+
+    def pattern() -> str:
+        return dice.choice(PATHS)[dice.randrange(3) :][: dice.randrange(12)]
+
+    table = [
+        (number, dice.choice("ab"), dice.randrange(-2, 3), dice.choice([*tests, "regex"]), pattern(), f"c{number % 5}")
+        for number in range(1, count)
+    ]
+    table.append((0, "never", 0, "regex", "", "c0"))
+    wanted = []
+    for path, rule_set in product(PATHS, ["a", "b", "never"]):
+        matching = sorted(
+            (priority, number, category)
+            for number, name, priority, kind, text, category in table
+            if name == rule_set and kind in tests and tests[kind](path, text)
+        )
+        wanted.append((path, rule_set, matching[0][2] if matching else "spam", [rule[1] for rule in matching]))
+    found = rules.apply_rule_sets(frame("path string", zip(PATHS)), frame(PATH_RULES, table))
+    assert values(found) == in_order(wanted)
 
 
 def test_an_adopted_rule_set_gives_the_split_that_was_previewed():

@@ -10,7 +10,7 @@ from edgetally.sources.json_lines import append_json
 from edgetally.sources.table import Table
 from edgetally.sources.versions import NotPublished
 from tests.comparing import sample_folder
-from tests.rows import body, chunk, group, landed, values, zones
+from tests.rows import body, chunk, fact, group, landed, values, zones
 
 
 @pytest.fixture
@@ -58,3 +58,13 @@ def test_a_plan_runs_by_name_at_a_chosen_time(spark, run, location):
     assert "freshness" in run("plans")
     run("plan", "freshness", "--input", sample_folder("sf0.001"), "--as-of", "2025-01-01", "--output", location)
     assert set(values(spark.read.parquet(location), "status")) == {("dead",)}
+
+
+def test_plans_read_the_archive_and_the_landing_folder_that_the_loaders_keep(spark, run, tmp_path, location):
+    append_json(landed(chunk(1, -4, 0, body(group(path="/blog/a")))), f"{tmp_path}/landed_responses.json")
+    run("collect", "--landing", tmp_path / "landed_responses.json", "--archive", tmp_path / "archive")
+    assert "accepted" in run("plan", "audit_runs", "--input", tmp_path)
+    assert "/blog/a" in run("plan", "top_blog_30d", "--input", tmp_path, "--as-of", "2024-01-31")
+    assert "/blog/a" not in run("plan", "top_blog_30d", "--input", tmp_path)
+    run("plan", "classify", "--input", tmp_path, "--output", location)
+    assert values(spark.read.parquet(location)) == [(*fact("/blog/a"), "blog")]

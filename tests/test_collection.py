@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from edgetally.jobs import backfill, collect, derived
+from edgetally.limits import GROUP_CAP
 from edgetally.operators import probes as probing
 from edgetally.operators.reports import classify
 from edgetally.plans.collection import fetch_live_window
@@ -95,6 +96,20 @@ def test_a_repeated_backfill_asks_only_for_what_is_missing(spark, tmp_path, loca
     assert collect.rejected_runs(spark, location).isEmpty()
 
 
+def test_a_repair_fetches_missing_and_truncated_hours_once(tmp_path, location):
+    folder, listed = str(tmp_path / "landing"), zones(1)
+    archive = import_facts(facts(*(fact("/old", hour=hour) for hour in range(-720, -30))), location)
+    append_json(landed(chunk(1, -2, 0, body(*(group(path=f"/{n}") for n in range(GROUP_CAP))))), folder)
+
+    def starts_asked_for(name: str) -> list[str]:
+        source = service.live_source(fake_service(tmp_path / name), listed, connections=2)
+        assert backfill.repair(archive, listed, source, folder, NOW).archive_rows == 690 + 4
+        return sorted(json.loads(file.read_text())["variables"]["since"] for file in (tmp_path / name).iterdir())
+
+    assert starts_asked_for("first") == [rows.service_time(hour) for hour in (-30, -6, -2, -1)]
+    assert starts_asked_for("second") == []
+
+
 def test_landing_keeps_every_body_as_it_was(location):
     texts = [None, "", " ", '{"cut', "a\r\nb\x00 🚀\\", "x" * 3_000_000]
     recording = landed(*(chunk(run, -4.000001, 0, text) for run, text in enumerate(texts)))

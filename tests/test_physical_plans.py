@@ -12,8 +12,10 @@ from edgetally.operators.reports import classify
 from edgetally.operators.skew import join_aggregate
 from edgetally.plans.catalog import all_plans
 from edgetally.sources.archive import DAILY, MONTHLY, import_facts
+from edgetally.sources.json_lines import append_json
+from edgetally.sources.landing import read_landed
 from tests.comparing import sample_folder
-from tests.rows import NOW, fact, facts, values
+from tests.rows import NOW, chunk, fact, facts, landed, values
 
 
 @pytest.fixture
@@ -54,6 +56,16 @@ def test_a_body_is_parsed_once_and_never_shuffled(session, name):
     assert "Exchange" not in plan.partition("from_json")[2]
 
 
+def test_responses_are_dealt_out_only_when_their_files_would_leave_cores_idle(session, tmp_path):
+    cores = session.sparkContext.defaultParallelism
+    for run in range(cores):
+        append_json(landed(chunk(run, -4, 0, "x" * 100_000)).coalesce(1), f"{tmp_path}/many")
+    many = read_landed(session, f"{tmp_path}/many")
+    append_json(many.coalesce(1), f"{tmp_path}/one")
+    assert "Exchange" not in physical_plan(many)
+    assert read_landed(session, f"{tmp_path}/one").rdd.getNumPartitions() == cores
+
+
 @pytest.mark.parametrize("layout", [DAILY, MONTHLY], ids=["daily", "monthly"])
 def test_time_filters_prune_the_stored_archive(location, layout):
     archive = import_facts(facts(fact(hour=-2000), fact(hour=-30), fact(hour=-1)), location, layout).scan()

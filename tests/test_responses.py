@@ -113,7 +113,7 @@ def test_the_first_fault_in_any_chunk_decides_the_run():
         ("accepted", 1, [(-4, 0, body(good)), (-4, 0, body(good))]),
         ("accepted", 1, [(-4, 0, body(group(country="a b", path="c"), group(country="a", path="b c")))]),
     ]
-    parsed = chunks(*(chunk(run, *sent, total=total) for run, (_, total, all_sent) in enumerate(runs) for sent in all_sent))
+    parsed = chunks(*(chunk(run, *sent, total=total) for run, (_, total, parts) in enumerate(runs) for sent in parts))
     assert values(audits.judge_runs(parsed), "run_seq", "outcome") == [(run, case[0]) for run, case in enumerate(runs)]
     assert values(audits.accepted_chunks(parsed), "run_seq") == [(7,), (8,)]
 

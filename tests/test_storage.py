@@ -4,13 +4,15 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from edgetally.sources import archive
+from edgetally.schemas import FACTS
+from edgetally.sources import archive, table
 from edgetally.sources.scratch import Scratch, shared_folder
 from edgetally.sources.table import Table
 from edgetally.sources.versions import ConcurrentWrite, NotPublished
-from tests.rows import at, fact, facts, in_order, values
+from tests.rows import arrow, at, fact, facts, in_order, values
 
 HISTORY = [fact(hour=hour, zone=zone) for hour in (-800, -49, -48, -30, -24, -23, -1) for zone in (1, 2)]
 LAYOUTS = {"monthly": archive.layout_for(0), "daily": archive.DAILY, "by zone": archive.layout_for(10**14)}
@@ -92,6 +94,35 @@ def test_a_reader_keeps_its_state_and_a_stale_writer_is_refused(spark, location)
     assert not any(urlparse(folder).path in file for folder in unused for file in first.read().inputFiles())
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_extent_is_that_of_all_rows(spark, location, layout):
+    assert archive.archive_extent(archive.open_archive(spark, location, LAYOUTS[layout])) == (0, None, None)
+    rows, since, until = archive.archive_extent(archive.import_facts(facts(*HISTORY), location))
+    assert (rows, since.astimezone(), until.astimezone()) == (len(HISTORY), at(-800), at(-1))
+
+
+def test_appends_are_merged_before_they_pile_up(spark, location, monkeypatch):
+    monkeypatch.setattr(table, "MAX_APPENDS", 3)
+    appended = archive.open_archive(spark, location)
+    for zone in range(5):
+        appended.write(facts(fact(zone=zone)))
+    assert stored(spark, location) == [fact(zone=zone) for zone in range(5)]
+    assert len(appended.read().inputFiles()) == 2
+
+
+def test_a_single_site_export_becomes_one_zone(spark, tmp_path, location):
+    def import_as_zone_2(*rows: tuple) -> None:
+        exported = arrow(FACTS, rows).drop_columns("zone_id")
+        pq.write_table(exported.set_column(0, "ts", exported["ts"].cast("timestamp[us]")), tmp_path / "site.parquet")
+        archive.import_zone(spark, str(tmp_path / "site.parquet"), 2, location)
+
+    archive.import_facts(facts(*HISTORY), location)
+    with pytest.raises(archive.RejectedBatch):
+        import_as_zone_2(fact(), fact())
+    import_as_zone_2(fact("/new"))
+    assert stored(spark, location) == in_order([*HISTORY[:-1], fact("/new", zone=2)])
+
+
 def test_a_location_may_hold_spaces_and_equals_signs(spark, tmp_path):
     location = str(tmp_path / "team=web" / "the archive")
     archive.import_facts(facts(*HISTORY), location)
