@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally import schemas
@@ -20,10 +21,11 @@ from edgetally.plans.catalog import all_plans
 from edgetally.plans.inputs import AS_OF_SETTING
 from edgetally.session import build_session
 from edgetally.sources import archive, landing, service
-from edgetally.sources.inputs import stream_files
-from edgetally.sources.json_lines import append_json, read_json
+from edgetally.sources.inputs import read_responses, stream_files
+from edgetally.sources.json_lines import append_json
 from edgetally.sources.parquet import write_parquet
 from edgetally.sources.table import Table
+from edgetally.sources.versions import ConcurrentWrite
 from edgetally.streaming import bursts, collector_status, ingest, live_totals, rollup
 
 Arguments = argparse.Namespace
@@ -90,18 +92,20 @@ _SERVICE = ("--zones", "--endpoint", "--connections", "--landing", "--as-of")
 @_command(*_SERVICE, "--hours", "--dataset", "--output")
 def run_probe(spark: SparkSession, args: Arguments) -> DataFrame:
     """Try a dataset for every zone, land the answers and report on them."""
-    transport, zones = service.http_transport(args.endpoint), spark.read.parquet(args.zones)
-    planned = probes.plan_probes(zones, _now(args), args.dataset, args.hours or probes.PROBE_HOURS)
-    append_json(service.send_probes(transport, planned, zones, args.connections), args.landing)
-    return probes.probe_report(read_json(spark, args.landing, schemas.PROBE_RESPONSES))
+    transport, zones, now = service.http_transport(args.endpoint), spark.read.parquet(args.zones), _now(args)
+    planned = probes.plan_probes(zones, now, args.dataset, args.hours or probes.PROBE_HOURS)
+    folder = landing.start_folder(args.landing, now)
+    append_json(service.send_probes(transport, planned, zones, args.connections), folder)
+    return probes.probe_report(read_responses(spark, folder, schemas.PROBE_RESPONSES))
 
 
 @_command(*_SERVICE, "--hours", "--since", "--until")
 def run_fetch(spark: SparkSession, args: Arguments) -> None:
     """Fetch a window for every zone into the landing folder."""
     zones, source = _live_source(spark, args)
-    runs = windows.start_runs(zones, _now(args), args.hours, args.since, args.until)
-    landing.fetch_chunks(windows.plan_chunks(runs), source, args.landing)
+    now = _now(args)
+    runs = windows.start_runs(zones, now, args.hours, args.since, args.until)
+    landing.fetch_chunks(windows.plan_chunks(runs), source, landing.start_folder(args.landing, now))
 
 
 @_command("--landing", "--archive")
@@ -158,10 +162,10 @@ def run_export(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command("--archive", "--zones", "--to", "--rules", "--as-of")
-def run_export_static(spark: SparkSession, args: Arguments) -> None:
-    """Export a JSON document for every zone and dashboard choice."""
+def run_export_static(spark: SparkSession, args: Arguments) -> str:
+    """Export a JSON document for every zone and dashboard choice, and print the folder to host."""
     classified = classify(archive.read_archive(spark, args.archive), args.rules)
-    exports.export_static_dashboard(classified, spark.read.parquet(args.zones), args.to, _now(args))
+    return exports.export_static_dashboard(classified, spark.read.parquet(args.zones), args.to, _now(args))
 
 
 @_command("--archive", "--to", "--rules", "--as-of")
@@ -250,8 +254,8 @@ def execute(spark: SparkSession, args: Arguments) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("edgetally").setLevel(logging.INFO)
+    logging.getLogger("edgetally.plans").setLevel(logging.INFO)
     try:
         execute(build_session(), args)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
-        raise SystemExit(f"error: {error}") from error
+    except (ValueError, FileNotFoundError, FileExistsError, ConcurrentWrite, AnalysisException) as error:
+        raise SystemExit(f"error: {str(error).strip().splitlines()[0]}") from error

@@ -3,11 +3,11 @@
 A category is computed whenever it is needed and never stored, so editing the rules reclassifies all history.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,12 +72,20 @@ def path_category(rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
 
 @lru_cache(maxsize=16)
 def _compile(rules: tuple[Rule, ...]) -> Column:
-    """Branches are nested, not chained, which lets Catalyst reduce ``category = 'blog'`` to a prefix test."""
-    path, category = F.col("path"), F.lit(SPAM)
-    for name, neighbours in groupby(reversed(rules), key=lambda rule: rule.category):
-        matched = reduce(operator.or_, (rule.matches(path) for rule in neighbours))
-        category = F.when(matched, name).otherwise(category)
-    return category
+    """The first branch is kept apart from the others, which lets Catalyst reduce ``category = 'blog'`` to its test."""
+    if not rules:
+        return F.lit(SPAM)
+    first, *later = [(_matches_any(list(alike)), name) for name, alike in groupby(rules, attrgetter("category"))]
+    others = F.when(F.lit(False), SPAM)
+    for matched, name in later:
+        others = others.when(matched, name)
+    return F.when(*first).otherwise(others.otherwise(SPAM))
+
+
+def _matches_any(rules: Sequence[Rule]) -> Column:
+    """Halving keeps the expression shallow. Spark recurses over it, and a long chain would overflow its stack."""
+    half = len(rules) // 2
+    return _matches_any(rules[:half]) | _matches_any(rules[half:]) if half else rules[0].matches(F.col("path"))
 
 
 def is_served() -> Column:
@@ -88,6 +96,10 @@ def is_not_found() -> Column:
     return F.col("status") == NOT_FOUND_STATUS
 
 
+def is_server_error() -> Column:
+    return F.col("status").between(500, 599)
+
+
 def is_spam() -> Column:
     return F.col("category") == SPAM
 

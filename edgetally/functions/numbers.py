@@ -16,9 +16,9 @@ def exact_weight(sample_interval: Column) -> Column:
     return weight_of(sample_interval).cast(EXACT_WEIGHT)
 
 
-def estimate_requests(count: Column, sample_interval: Column) -> Column:
-    """Sampled hits times their weight, rounded half to even so that large sums gain no bias."""
-    return F.rint(count * weight_of(sample_interval)).try_cast("bigint")
+def sampling_corrected(sampled: Column, sample_interval: Column) -> Column:
+    """Sampled hits or bytes times their weight, rounded half to even so that large sums gain no bias."""
+    return F.rint(sampled * weight_of(sample_interval)).try_cast("bigint")
 
 
 def sum_where(condition: Column, measure: str = "est_requests") -> Column:
@@ -43,6 +43,10 @@ def parse_integer(text: Column) -> Column:
     return F.coalesce(text.try_cast("bigint"), F.when(decimal % 1 == 0, decimal.try_cast("bigint")))
 
 
+def array_sum(integers: Column | str) -> Column:
+    return F.aggregate(integers, F.lit(0).cast("bigint"), lambda total, integer: total + integer)
+
+
 def array_median(values: Column) -> Column:
     """The middle value, or the mean of the middle two. Nulls are left out; null if nothing else is there."""
     ordered = F.sort_array(F.array_compact(values))

@@ -30,6 +30,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def folder_stamp(moment: datetime) -> str:
+    """A folder name such as ``20240131-000000``, which sorts by time."""
+    return f"{as_utc(moment):%Y%m%d-%H%M%S}"
+
+
 def instant(moment: datetime | Column) -> Column:
     return moment if isinstance(moment, Column) else F.lit(as_utc(moment))
 
@@ -73,8 +78,9 @@ def is_whole_hour(ts: Column | str) -> Column:
 
 
 def hours_in(since: Column | str, until: Column | str) -> Column:
-    """The start of every hour in ``[since, until)``, a non-empty window of whole hours."""
-    numbers = F.sequence(hour_number(since), hour_number(until) - 1)
+    """The start of every hour in ``[since, until)``, a window of whole hours; null if it is empty."""
+    first, last = hour_number(since), hour_number(until) - 1
+    numbers = F.when(first <= last, F.sequence(first, last))
     return F.transform(numbers, lambda number: F.timestamp_seconds(number * HOUR_SECONDS))
 
 

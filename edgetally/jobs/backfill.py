@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.jobs.collect import LoadReport, collect, load_runs
+from edgetally.jobs.collect import LoadReport, hour_owners, load_runs
 from edgetally.operators.audits import is_accepted, judge_runs
 from edgetally.operators.chunks import parse_chunks
 from edgetally.operators.coverage import plan_backfill, plan_refetch
 from edgetally.operators.windows import plan_chunks, start_runs, start_single_runs
-from edgetally.sources.landing import REQUEST_KEY, Source, fetch_chunks, read_landed
+from edgetally.sources.landing import REQUEST_KEY, Source, fetch_chunks, start_folder
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Table
 
@@ -32,21 +32,20 @@ def backfill(
     Calling it again with the same arguments fetches only the chunks that are still missing.
     """
     planned = plan_chunks(start_runs(zones, started_at, hours, since, until))
-    return load_planned(archive, planned, fetch_chunks(planned, source, landing))
+    return load_planned(archive, planned, fetch_chunks(planned, source, start_folder(landing, started_at)))
 
 
 def repair(archive: Table, zones: DataFrame, source: Source, landing: str, started_at: datetime) -> LoadReport:
-    """Fetch what was never collected, and hour by hour what the group cap cut short. Then load the landing folder.
+    """Fetch and load what was never collected, and hour by hour what the group cap cut short.
 
-    Quiet hours count as collected, so each is asked for only once.
+    A quiet hour has an owner once it was fetched, so it is not asked for again.
     """
-    spark = archive.spark
-    with Scratch(spark) as scratch:
-        chunks = scratch.materialize(parse_chunks(read_landed(spark, landing)).drop("groups"))
-        missing = plan_backfill(zones, archive.scan(), chunks, started_at).drop("hours")
-        cut_short = plan_refetch(chunks, started_at).drop("truncated_run_seq")
-        fetch_chunks(start_single_runs(missing.unionByName(cut_short), zones, started_at), source, landing)
-    return collect(spark, landing, archive.location)
+    owners = hour_owners(archive).scan()
+    missing = plan_backfill(zones, archive.scan(), owners, started_at).drop("hours")
+    cut_short = plan_refetch(owners, started_at).drop("truncated_run_seq")
+    with Scratch(archive.spark) as scratch:
+        planned = scratch.materialize(start_single_runs(missing.unionByName(cut_short), zones, started_at))
+        return load_planned(archive, planned, fetch_chunks(planned, source, start_folder(landing, started_at)))
 
 
 def load_backfills(archive: Table, runs: DataFrame, landed: DataFrame) -> LoadReport:

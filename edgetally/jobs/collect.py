@@ -1,4 +1,8 @@
-"""Loading landed collector runs into the archive."""
+"""Loading landed collector runs into the archive.
+
+Two small tables lie beside the archive. The run log has the verdict on every run. ``owners`` has the winning run of
+every loaded hour, even of an empty one, so that an older run cannot take the hour by being loaded later.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -11,8 +15,9 @@ from edgetally.functions.numbers import sum_where
 from edgetally.limits import GROUP_CAP
 from edgetally.operators.audits import is_accepted, judge_runs
 from edgetally.operators.chunks import bad_groups, good_groups, parse_chunks
-from edgetally.operators.loading import hour_winners, winning_facts
-from edgetally.sources.archive import archive_extent, open_archive, replace_hours
+from edgetally.operators.loading import hour_winners, later_than, winning_facts
+from edgetally.schemas import ZONE_HOUR
+from edgetally.sources.archive import archive_extent, open_archive, replace_hours, side_table
 from edgetally.sources.landing import read_landed
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Layout, Table, by_month, store
@@ -20,7 +25,8 @@ from edgetally.sources.table import Layout, Table, by_month, store
 logger = logging.getLogger(__name__)
 
 _RUN_LOG = "run_log"
-_RUN_LOG_LAYOUT = Layout(by_month("since"))
+_RUN_LOG_LAYOUT = Layout(by_month("logged_at"))
+_OWNERS = "zone_id bigint, ts timestamp, run_seq bigint, cut_short boolean"
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,16 @@ class LoadReport:
     archive_since: datetime | None
     archive_until: datetime | None
 
+    def __str__(self) -> str:
+        def span(first: datetime | None, last: datetime | None) -> str:
+            return f" from {first:%Y-%m-%d %H:%M} to {last:%Y-%m-%d %H:%M} UTC" if first else ""
+
+        return (
+            f"{self.accepted_runs} runs accepted and {self.rejected_runs} rejected; "
+            f"{self.fetched_rows} rows fetched{span(self.since, self.until)}; "
+            f"the archive has {self.archive_rows} rows{span(self.archive_since, self.archive_until)}"
+        )
+
 
 def collect(
     spark: SparkSession, landing: str, archive: str, landing_format: str = "json", group_cap: int = GROUP_CAP
@@ -49,14 +65,12 @@ def collect(
     with Scratch(spark) as scratch:
         chunks = scratch.materialize(parse_chunks(read_landed(spark, landing, landing_format)))
         runs = scratch.materialize(judge_runs(chunks, group_cap))
-        return load_runs(open_archive(spark, archive), chunks, runs)
+        return load_runs(open_archive(spark, archive), chunks, runs, group_cap)
 
 
-def load_runs(archive: Table, chunks: DataFrame, runs: DataFrame) -> LoadReport:
-    """Replace the hours that the chunks win, and log and report ``runs``, the verdicts on them."""
-    with Scratch(archive.spark) as scratch:
-        winners = scratch.materialize(hour_winners(chunks))
-        replace_hours(archive, winners, winning_facts(chunks, winners))
+def load_runs(archive: Table, chunks: DataFrame, runs: DataFrame, group_cap: int = GROUP_CAP) -> LoadReport:
+    """Load the chunks, and log and report ``runs``, the verdicts on them."""
+    load_chunks(archive, chunks, group_cap)
     log_runs(archive, runs)
     report = _report(archive, runs)
     if report.rejected_runs:
@@ -67,6 +81,24 @@ def load_runs(archive: Table, chunks: DataFrame, runs: DataFrame) -> LoadReport:
     return report
 
 
+def load_chunks(archive: Table, chunks: DataFrame, group_cap: int = GROUP_CAP) -> None:
+    """Replace the hours that the accepted runs among the chunks win. Hours that they own already are left alone.
+
+    The owners are written last, so a load that stops is done again in full.
+    """
+    owners = hour_owners(archive)
+    with Scratch(archive.spark) as scratch:
+        winners = scratch.materialize(hour_winners(chunks, group_cap))
+        if contested := owners.partitions_of(winners):
+            winners = scratch.materialize(later_than(winners, owners.read(contested)))
+        replace_hours(archive, winners, winning_facts(chunks, winners))
+        owners.upsert(winners, ZONE_HOUR)
+
+
+def hour_owners(archive: Table) -> Table:
+    return side_table(archive, "owners", _OWNERS)
+
+
 def log_runs(archive: Table, runs: DataFrame) -> None:
     """Append verdicts to the run log beside the archive."""
     entries = runs.withColumn("logged_at", F.current_timestamp())

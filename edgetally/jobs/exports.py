@@ -4,6 +4,7 @@ An export reads one state of the archive with one ``as_of``, goes to a new folde
 complete. A rerun thus replaces the earlier export at once and whole.
 """
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from math import ceil
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgetally.functions.numbers import array_sum
 from edgetally.functions.times import as_utc
 from edgetally.operators import dashboard
 from edgetally.operators.periods import GRANULARITIES, PERIODS, choose
+from edgetally.sources.files import Folder
 from edgetally.sources.json_lines import append_json, read_json
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.versions import Versions
@@ -34,6 +37,7 @@ ZONES_PER_SHARD = 256
 
 _CHOICE = ["period", "granularity"]
 _DOCUMENT_FOLDERS = [*_CHOICE, "shard"]
+_INDEX = "_index.json"
 
 
 def shown_granularity(period: str, granularity: str) -> str:
@@ -105,33 +109,40 @@ def export_static_dashboard(
     location: str,
     as_of: datetime,
     zones_per_shard: int = ZONES_PER_SHARD,
-) -> None:
-    """Publish one JSON document for every zone and dashboard choice, so that no query server is needed.
+) -> str:
+    """Publish one JSON document for every zone and dashboard choice, and return the folder that holds them.
 
-    A document is a line in the folder ``period=P/granularity=G/shard=S``, where S is the zone's id modulo the
-    number of shards in the version file. That number grows with the zones, which keeps a lookup small.
+    A document is a line in ``period=P/granularity=G/shard=S``, where S is the zone's id modulo the number of
+    shards. That number grows with the zones, which keeps a lookup small. ``_index.json`` gives it and names each
+    shard's files, so a static host needs neither a query server nor folder listings.
     """
     spark = classified.sparkSession
     versions = Versions(spark, location)
     write = versions.new_write()
     with Scratch(spark) as scratch:
-        health = scratch.materialize(dashboard.health(classified, zones))
+        hours = scratch.materialize(dashboard.hourly_digest(classified))
+        health = scratch.materialize(dashboard.health(hours, zones))
         shards = max(1, ceil(health.count() / zones_per_shard))
-        documents = _documents(classified, health, as_of).withColumn("shard", F.pmod("zone_id", shards))
+        documents = _documents(classified, hours, health, as_of).withColumn("shard", F.pmod("zone_id", shards))
         in_order = documents.hint("rebalance", *_DOCUMENT_FOLDERS).sortWithinPartitions(*_DOCUMENT_FOLDERS, "zone_id")
         append_json(in_order, versions.data / write, _DOCUMENT_FOLDERS)
-    schema = documents.schema.jsonValue()
-    versions.publish({"write": write, "as_of": as_utc(as_of).isoformat(), "shards": shards, "schema": schema})
+    export = Folder(spark, versions.data / write)
+    files = defaultdict(list)
+    for name in export.find("*/*/*/*.json"):
+        files[name.rpartition("/")[0]].append(name)
+    export.create_json(_INDEX, {"as_of": as_utc(as_of).isoformat(), "shards": shards, "files": files})
+    versions.publish({"write": write, "schema": documents.schema.jsonValue()})
+    return export.uri
 
 
-def _documents(classified: DataFrame, health: DataFrame, as_of: datetime) -> DataFrame:
+def _documents(classified: DataFrame, hours: DataFrame, health: DataFrame, as_of: datetime) -> DataFrame:
     """The lists are as long as a ranking or as the calendar, whatever a zone's traffic."""
     hourly_periods = [period for period, granularity in CHOICES if granularity == "hour"]
-    traffic = dashboard.traffic(classified, as_of, hourly_periods, "hour").union(
-        dashboard.traffic(classified, as_of, PERIODS, ["day", "month"])
+    traffic = dashboard.traffic(hours, as_of, hourly_periods, "hour").union(
+        dashboard.traffic(hours, as_of, PERIODS, ["day", "month"])
     )
     lists = {
-        "summary": (dashboard.summary(classified, as_of), "rank"),
+        "summary": (dashboard.summary(hours, as_of), "rank"),
         "traffic": (traffic, "ts_ms"),
         "top_blog": (dashboard.top_posts(classified, as_of), "rank"),
         "top_countries": (dashboard.top_countries(classified, as_of), "rank"),
@@ -157,11 +168,12 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
 def find_document(spark: SparkSession, location: str, zone_id: int, period: str, granularity: str) -> dict | None:
     """One zone's document for a dashboard choice, read from its shard alone; None for an unknown zone."""
     versions = Versions(spark, location)
-    export, granularity = versions.current, shown_granularity(period, granularity)
-    shard = f"{export['write']}/period={period}/granularity={granularity}/shard={zone_id % export['shards']}"
-    if not versions.data.find(shard):
+    export = Folder(spark, versions.data / versions.current["write"])
+    index, granularity = export.read_json(_INDEX), shown_granularity(period, granularity)
+    files = index["files"].get(f"period={period}/granularity={granularity}/shard={zone_id % index['shards']}")
+    if not files:
         return None
-    documents = read_json(spark, versions.data / shard, StructType.fromJson(export["schema"]))
+    documents = read_json(spark, [export / name for name in files], StructType.fromJson(versions.current["schema"]))
     found = documents.drop(*_DOCUMENT_FOLDERS).where(F.col("zone_id") == zone_id).first()
     return found.asDict(recursive=True) if found else None
 
@@ -175,7 +187,7 @@ def describe_documents(documents: DataFrame) -> DataFrame:
         F.array_size("traffic").alias("traffic_rows"),
         F.array_size("top_blog").alias("blog_rows"),
         F.array_size("top_countries").alias("country_rows"),
-        F.aggregate("traffic.total", F.lit(0).cast("bigint"), lambda so_far, total: so_far + total).alias("requests"),
+        array_sum("traffic.total").alias("requests"),
         F.get("top_blog.path", 0).alias("top_path"),
         F.get("top_countries.country", 0).alias("top_country"),
         F.col("health.rows").alias("archive_rows"),

@@ -15,26 +15,27 @@ SCHEMA_VERSION = "schema_version"
 
 @dataclass(frozen=True)
 class Migration:
-    """Adds ``column``. ``fill`` is the SQL for its value in old hours, and in later batches that lack it."""
+    """Adds ``column``. ``fill`` is the SQL for its value in old hours and in batches that lack it, if not null."""
 
     number: int
     column: str
-    fill: str
+    data_type: str
+    fill: str | None = None
 
 
 STANDARD_MIGRATIONS = (
     # Bandwidth corrected for sampling in the way that requests are.
-    Migration(1, "est_bytes", "try_cast(rint(bytes * sample_interval) AS bigint)"),
+    Migration(1, "est_bytes", "bigint", fill="rint(bytes * sample_interval)"),
     # A metric that was not collected before. For old hours it is unknown, which is not the same as 0.
-    Migration(2, "visits", "cast(NULL AS bigint)"),
+    Migration(2, "visits", "bigint"),
 )
 
 
 def migrate(archive: Table, migrations: Sequence[Migration] = STANDARD_MIGRATIONS) -> list[Migration]:
     """Apply the migrations that the archive has not had yet, and return them.
 
-    However many there are, the archive is rewritten once. Readers see the old schema until all hours have the
-    new one, and a stop before that leaves the archive as it was.
+    The archive is rewritten once if any has a fill, and otherwise not at all. Readers see the old schema until all
+    hours have the new one, and a stop before that leaves the archive as it was.
     """
     if [migration.number for migration in migrations] != list(range(1, len(migrations) + 1)):
         raise ValueError("migrations must be numbered from 1, in order and without gaps")
@@ -45,9 +46,13 @@ def migrate(archive: Table, migrations: Sequence[Migration] = STANDARD_MIGRATION
     for migration in pending:
         if migration.column.lower() in map(str.lower, rows.columns):
             raise ValueError(f"migration {migration.number} would overwrite the column {migration.column}")
-        rows = rows.withColumn(migration.column, F.expr(migration.fill))
-        added[migration.column] = migration.fill
-    archive.overwrite(rows, **{SCHEMA_VERSION: len(migrations), ADDED_COLUMNS: added})
+        added[migration.column] = f"try_cast({migration.fill or 'NULL'} AS {migration.data_type})"
+        rows = rows.withColumn(migration.column, F.expr(added[migration.column]))
+    properties = {SCHEMA_VERSION: len(migrations), ADDED_COLUMNS: added}
+    if any(migration.fill for migration in pending):
+        archive.overwrite(rows, **properties)
+    else:
+        archive.widen(rows.schema, **properties)
     return pending
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from edgetally.functions.categories import DEFAULT_RULES, Rule, is_spam
 from edgetally.functions.times import as_utc, instant
 from edgetally.operators.reports import classify
+from edgetally.operators.skew import spread
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.versions import Versions
 
@@ -78,7 +79,8 @@ def score_paths(facts: DataFrame, labels: DataFrame, location: str, rules: Seque
         .groupBy("path")
         .agg(F.bool_or("trained_on").alias("trained_on"))
     )
-    scored = model.transform(classify(paths, rules)).withColumn("score", vector_to_array(F.col("probability"))[1])
+    predictions = model.transform(classify(spread(paths, "path"), rules))
+    scored = predictions.withColumn("score", vector_to_array(F.col("probability"))[1])
     return scored.select("path", "category", "trained_on", "score", (F.col("score") >= FLAG_SCORE).alias("flagged"))
 
 

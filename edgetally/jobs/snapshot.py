@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from edgetally.functions.categories import DEFAULT_RULES, Rule
-from edgetally.functions.times import as_utc
+from edgetally.functions.times import as_utc, folder_stamp
 from edgetally.jobs.views import VIEWS, publish_views
 from edgetally.schemas import PARTITION_COLUMNS
 from edgetally.sources.archive import DAILY
@@ -43,7 +43,7 @@ def take_snapshot(
 
     An existing folder is never written to. The definitions come last, so a snapshot that has them is complete.
     """
-    folder = Folder(facts.sparkSession, f"{backups}/{as_utc(as_of):%Y%m%d-%H%M%S}")
+    folder = Folder(facts.sparkSession, f"{backups}/{folder_stamp(as_of)}")
     if folder.find_last("*"):
         raise FileExistsError(f"there is already a snapshot at {folder.uri}")
     facts = facts.drop(*PARTITION_COLUMNS)

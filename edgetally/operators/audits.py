@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.times import is_whole_hour
 from edgetally.limits import GROUP_CAP
-from edgetally.operators.chunks import CHUNK_KEY, is_good, numbered_groups
+from edgetally.operators.chunks import CHUNK_KEY, is_good, judge_responses, numbered_groups
 from edgetally.operators.responses import is_sound
 
 ACCEPTED = "accepted"
@@ -19,16 +19,17 @@ OUTCOMES = ["bad_response", INCOMPLETE, "bad_window", "bad_group", "stray_group"
 _CHUNK = [*CHUNK_KEY, "zone_id", "chunk_until"]
 
 
-def response_verdicts(chunks: DataFrame) -> DataFrame:
-    return chunks.select(*_CHUNK, "verdict", "group_count", "messages")
+def response_verdicts(landed: DataFrame) -> DataFrame:
+    """The verdict on each chunk, however often it landed."""
+    return judge_responses(landed).select(*_CHUNK, "verdict", "group_count", "messages").distinct()
 
 
-def truncation_warnings(chunks: DataFrame, group_cap: int = GROUP_CAP) -> DataFrame:
+def truncation_warnings(verdicts: DataFrame, group_cap: int = GROUP_CAP) -> DataFrame:
     """For every sound response, whether it is as long as the service allows and so may have lost groups."""
-    return chunks.where(is_sound()).select(*_CHUNK, "group_count", _is_truncated(group_cap).alias("truncated"))
+    return verdicts.where(is_sound()).select(*_CHUNK, "group_count", is_truncated(group_cap).alias("truncated"))
 
 
-def _is_truncated(group_cap: int) -> Column:
+def is_truncated(group_cap: int) -> Column:
     return F.col("group_count") == group_cap
 
 
@@ -64,19 +65,24 @@ def judge_runs(chunks: DataFrame, group_cap: int = GROUP_CAP) -> DataFrame:
         F.min("chunk_since").alias("since"),
         F.max("chunk_until").alias("until"),
         F.zeroifnull(F.sum("group_count")).alias("fetched_rows"),
-        F.count_if(_is_truncated(group_cap)).alias("truncated_chunks"),
+        F.count_if(is_truncated(group_cap)).alias("truncated_chunks"),
     )
 
 
-def with_completeness(chunks: DataFrame) -> DataFrame:
-    """Add ``complete``: whether all chunks of the run are there. A run has one per day of its window."""
-    return chunks.withColumn("complete", F.count("*").over(Window.partitionBy("run_seq")) == F.col("chunk_total"))
+def finished_runs(chunks: DataFrame) -> DataFrame:
+    """The ``run_seq`` of each run that has all its chunks, sound or not."""
+    runs = chunks.groupBy("run_seq", "chunk_total").count()
+    return runs.where(F.col("count") == F.col("chunk_total")).select("run_seq")
 
 
 def accepted_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks of the runs that ``judge_runs`` accepts."""
-    outcome = _outcome(F.min(_first_fault()).over(Window.partitionBy("run_seq")), F.col("complete"))
-    return with_completeness(chunks).withColumn("outcome", outcome).where(is_accepted()).select(chunks.columns)
+    """The chunks of the runs that ``judge_runs`` accepts, without their groups.
+
+    A run's chunks don't overlap, so its window holds a small row per day however much traffic it fetched.
+    """
+    run = Window.partitionBy("run_seq")
+    outcome = _outcome(F.min(_first_fault()).over(run), F.count("*").over(run) == F.col("chunk_total"))
+    return chunks.drop("groups").withColumn("outcome", outcome).where(is_accepted()).drop("outcome")
 
 
 def is_accepted() -> Column:

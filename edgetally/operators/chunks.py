@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions.numbers import estimate_requests, parse_integer, parse_number, weight_of
+from edgetally.functions.numbers import parse_integer, parse_number, sampling_corrected, weight_of
 from edgetally.functions.times import is_whole_hour, parse_service_time
 from edgetally.operators.responses import open_responses
 from edgetally.schemas import FACT_COLUMNS, SAMPLED_DATASET, SAMPLED_GROUP
@@ -29,8 +29,16 @@ def parse_responses(landed: DataFrame) -> DataFrame:
 
     In a typed group, a value that is required but missing, or given but unusable, is null.
     """
-    opened = open_responses(landed.withColumn("dataset", F.lit(SAMPLED_DATASET)), SAMPLED_GROUP)
-    return opened.drop("dataset").withColumn("groups", _typed_groups()).withColumns(_fault_flags())
+    return _opened(landed, SAMPLED_GROUP).withColumn("groups", _typed_groups()).withColumns(_fault_flags())
+
+
+def judge_responses(landed: DataFrame) -> DataFrame:
+    """Each landed row with its verdict but without its groups, which are only counted. That is much faster."""
+    return _opened(landed, "struct<>").drop("groups")
+
+
+def _opened(landed: DataFrame, group_type: str) -> DataFrame:
+    return open_responses(landed.withColumn("dataset", F.lit(SAMPLED_DATASET)), group_type).drop("dataset")
 
 
 @cache
@@ -67,7 +75,7 @@ def _typed_group(group: Column) -> Column:
 def _with_estimate(group: Column) -> Column:
     interval = group["sample_interval"]
     return group.withField("sample_interval", F.when(interval.isNotNull(), weight_of(interval))).withField(
-        "est_requests", F.when(interval.isNotNull(), estimate_requests(group["count"], interval))
+        "est_requests", F.when(interval.isNotNull(), sampling_corrected(group["count"], interval))
     )
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.functions.times import hour_number, hour_start, hours_between, instant, plus_hours
-from edgetally.limits import GROUP_CAP, LATENESS_HOURS, RETENTION_DAYS
-from edgetally.operators.audits import accepted_chunks, is_accepted, judge_runs
-from edgetally.operators.loading import covered_hours
+from edgetally.limits import LATENESS_HOURS, RETENTION_DAYS
+from edgetally.operators.audits import is_accepted, judge_runs
 from edgetally.operators.periods import within
 from edgetally.operators.rollup import unique_requests
 from edgetally.operators.windows import resolve_windows, split_windows
@@ -50,11 +49,11 @@ def archive_gaps(facts: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def plan_backfill(zones: DataFrame, facts: DataFrame, chunks: DataFrame, as_of: datetime) -> DataFrame:
-    """Requests for the hours that the service still holds but neither the archive nor an accepted run covers."""
+def plan_backfill(zones: DataFrame, facts: DataFrame, winners: DataFrame, as_of: datetime) -> DataFrame:
+    """Requests for the hours that the service still holds, but that have neither facts nor a winning run."""
     oldest, now = _retention(as_of)
     stored = within(facts, oldest, now).select(ZONE_HOUR)
-    fetched = within(covered_hours(accepted_chunks(chunks)), oldest, now).select(ZONE_HOUR)
+    fetched = within(winners, oldest, now).select(ZONE_HOUR)
     # Counting the hour before the window as known opens a stretch at its start, also for zones without any data.
     edge = zones.select("zone_id", plus_hours(oldest, -1).alias("ts"))
     wanted = _stretches_between(stored.union(fetched).union(edge), now).join(zones.select("zone_id"), "zone_id")
@@ -62,21 +61,27 @@ def plan_backfill(zones: DataFrame, facts: DataFrame, chunks: DataFrame, as_of:
     return split_windows(wanted).select("zone_id", "chunk_since", "chunk_until", hours.alias("hours"))
 
 
-def plan_refetch(chunks: DataFrame, as_of: datetime, group_cap: int = GROUP_CAP) -> DataFrame:
-    """One-hour requests for the hours whose winning response hit the group cap and so may have lost rows.
+def plan_refetch(winners: DataFrame, as_of: datetime) -> DataFrame:
+    """One-hour requests for the hours whose winning response was cut short, if the service still holds them."""
+    hours = within(winners, *_retention(as_of)).where("cut_short")
+    return hours.select(
+        "zone_id",
+        F.col("ts").alias("chunk_since"),
+        plus_hours("ts", 1).alias("chunk_until"),
+        F.col("run_seq").alias("truncated_run_seq"),
+    )
+
 
-    Hours that the service has forgotten, or that were already asked for alone, cannot be improved.
+def missed_starts(runs: DataFrame, as_of: datetime) -> DataFrame:
+    """Stretches of hours in which a zone's hourly collector never started, which no failed run would reveal.
+
+    The look-back of the next run makes up for a short one. ``lost_hours`` counts those that it does not reach.
     """
-    can_improve = (F.col("group_count") == group_cap) & (hours_between("chunk_since", "chunk_until") > 1)
-    hours = covered_hours(accepted_chunks(chunks), can_improve.alias("can_improve"))
-    winners = (
-        within(hours, *_retention(as_of))
-        .groupBy(ZONE_HOUR)
-        .agg(F.max("run_seq").alias("truncated_run_seq"), F.max_by("can_improve", "run_seq").alias("can_improve"))
-    )
-    return winners.where("can_improve").select(
-        "zone_id", F.col("ts").alias("chunk_since"), plus_hours("ts", 1).alias("chunk_until"), "truncated_run_seq"
-    )
+    now = hour_start(instant(as_of))
+    started = runs.where(F.col("started_at") < now).withColumn("ts", hour_start("started_at"))
+    missed = hours_between("since", "until")
+    lost = F.greatest(missed - LATENESS_HOURS, F.lit(0))
+    return _stretches_between(started, now).withColumns({"missed_starts": missed, "lost_hours": lost})
 
 
 def collector_outages(runs: DataFrame, chunks: DataFrame) -> DataFrame:

@@ -77,11 +77,17 @@ def _leaders(facts: DataFrame, item: str, as_of: datetime, periods: str | Sequen
     return ranked(totals, _ZONE_PERIOD, "requests", [item], limit).select(*_ZONE_PERIOD, "rank", item, "requests")
 
 
+def hourly_digest(classified: DataFrame) -> DataFrame:
+    """The facts summed per zone, hour and category, which is all that ``summary``, ``traffic`` and ``health`` need."""
+    return classified.groupBy(*ZONE_HOUR, "category").agg(
+        F.sum("est_requests").alias("est_requests"), F.count("*").alias("rows")
+    )
+
+
 def health(facts: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """The number of rows and the time span of each zone's archive. Listed zones appear even without rows."""
-    extent = facts.groupBy("zone_id").agg(
-        F.count("*").alias("rows"), F.min("ts").alias("since"), F.max("ts").alias("until")
-    )
+    rows = F.sum("rows") if "rows" in facts.columns else F.count("*")
+    extent = facts.groupBy("zone_id").agg(rows.alias("rows"), F.min("ts").alias("since"), F.max("ts").alias("until"))
     if zones is not None:
         extent = extent.join(zones.select("zone_id"), "zone_id", "full").fillna(0, "rows")
     return extent.withColumn("until_ts", F.unix_seconds("until"))

@@ -9,22 +9,33 @@ Most functions here read ``chunks`` more than once. Materialize it first, so tha
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions.times import hours_in
-from edgetally.operators.audits import accepted_chunks, is_accepted, judge_runs
+from edgetally.functions.numbers import array_sum
+from edgetally.functions.times import hours_between, hours_in
+from edgetally.limits import GROUP_CAP
+from edgetally.operators.audits import accepted_chunks, is_accepted, is_truncated, judge_runs
 from edgetally.operators.intervals import aggregate_covering
 from edgetally.operators.periods import spanned_by
 from edgetally.schemas import FACT_COLUMNS, FACT_KEY, FACT_MEASURES, ZONE_HOUR
 
 
-def covered_hours(chunks: DataFrame, *also: Column) -> DataFrame:
-    """``zone_id``, ``ts`` and ``run_seq`` of every hour in the chunks, whose windows must be whole hours."""
-    hours = F.explode(hours_in("chunk_since", "chunk_until"))
-    return chunks.select("zone_id", hours.alias("ts"), "run_seq", *also)
+def hour_winners(chunks: DataFrame, group_cap: int = GROUP_CAP) -> DataFrame:
+    """The ``run_seq`` that wins each zone and hour that an accepted run covers.
 
+    ``cut_short`` marks an hour that shared its response with others, and may have lost rows to the group cap.
+    """
+    cut_short = is_truncated(group_cap) & (hours_between("chunk_since", "chunk_until") > 1)
+    return (
+        accepted_chunks(chunks)
+        .withColumn("ts", F.explode(hours_in("chunk_since", "chunk_until")))
+        .groupBy(ZONE_HOUR)
+        .agg(F.max("run_seq").alias("run_seq"), F.max_by(cut_short, "run_seq").alias("cut_short"))
+    )
 
-def hour_winners(chunks: DataFrame) -> DataFrame:
-    """The ``run_seq`` that wins each zone and hour that an accepted run covers."""
-    return covered_hours(accepted_chunks(chunks)).groupBy(ZONE_HOUR).agg(F.max("run_seq").alias("run_seq"))
+
+def later_than(claims: DataFrame, owners: DataFrame) -> DataFrame:
+    """The claims to hours that have no owner yet, or one with a lower ``run_seq``."""
+    held = claims.join(owners.select(*ZONE_HOUR, F.col("run_seq").alias("owner")), ZONE_HOUR, "left")
+    return held.where(F.col("owner").isNull() | (F.col("owner") < F.col("run_seq"))).drop("owner")
 
 
 def winning_facts(chunks: DataFrame, winners: DataFrame) -> DataFrame:
@@ -61,22 +72,25 @@ def archive_changes(facts: DataFrame, chunks: DataFrame, winners: DataFrame) ->
 
 
 def hour_readings(chunks: DataFrame) -> DataFrame:
-    """What each accepted run saw in each hour that it covers: ``rows`` and ``requests``, 0 in a quiet hour."""
-    quiet = F.transform(
-        hours_in("chunk_since", "chunk_until"),
-        lambda ts: F.struct(ts.alias("ts"), F.lit(None).cast("bigint").alias("est_requests")),
-    )
-    slim = chunks.withColumn("groups", F.arrays_zip("groups.ts", "groups.est_requests"))
-    return (
-        accepted_chunks(slim)
-        .select("zone_id", "run_seq", F.inline(F.concat(quiet, "groups")))
-        .groupBy(*ZONE_HOUR, "run_seq")
-        .agg(F.count("est_requests").alias("rows"), F.zeroifnull(F.sum("est_requests")).alias("requests"))
-    )
+    """What each accepted run saw in each hour that it covers: ``rows`` and ``requests``, 0 in a quiet hour.
+
+    An hour lies in a single chunk of its run, so it is summed right there and no group is shuffled.
+    """
+
+    def reading(ts: Column) -> Column:
+        estimates = F.filter("groups", lambda group: group["ts"] == ts)["est_requests"]
+        rows = F.array_size(estimates).cast("bigint")
+        return F.struct(ts.alias("ts"), rows.alias("rows"), array_sum(estimates).alias("requests"))
+
+    summed = chunks.withColumn("readings", F.transform(hours_in("chunk_since", "chunk_until"), reading))
+    return accepted_chunks(summed).select("zone_id", "run_seq", F.inline("readings"))
 
 
 def hour_revisions(readings: DataFrame) -> DataFrame:
-    """How later runs changed each hour's total, and from which run on it stayed the same."""
+    """How later runs changed each hour's total, and from which run on it stayed the same.
+
+    An hour's window has one row per run that fetched it, however much traffic the hour had.
+    """
     previous = F.lag("requests").over(Window.partitionBy(ZONE_HOUR).orderBy("run_seq"))
     is_news = ~F.col("requests").eqNullSafe(F.col("previous"))
     return (

@@ -24,29 +24,51 @@ _SHORT_REST = 16
 _TILE_LETTERS = 8192
 
 
-def near_matches(
-    queries: DataFrame, targets: DataFrame, max_distance: int, crowd_size: int = CROWD_SIZE
-) -> DataFrame:
+def near_matches(queries: DataFrame, targets: DataFrame, max_distance: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """Every ``scope``, ``query``, ``target`` and Levenshtein ``distance`` up to ``max_distance``.
 
     Both inputs have two columns: a scope outside of which texts never match, and the text.
     """
+    return _matches_in(_first_blocks(queries, targets, max_distance), max_distance, crowd_size)
+
+
+def nearest_matches(
+    queries: DataFrame, targets: DataFrame, max_distance: int, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """Some of the ``near_matches``, among them all the nearest ones of each query.
+
+    Where texts lie as densely as numbered posts do, each further edit multiplies the matches. The search then goes
+    one distance at a time, and only queries that have no match yet take part in the next.
+    """
+    members = _first_blocks(queries, targets, max_distance)
+    if max_distance <= 1 or members.where(_is_crowded(crowd_size)).isEmpty():
+        return _matches_in(members, max_distance, crowd_size)
+    nearer = materialize(nearest_matches(queries, targets, max_distance - 1, crowd_size))
+    unmatched = queries.toDF("scope", "query").join(nearer, ["scope", "query"], "left_anti")
+    return nearer.union(near_matches(unmatched, targets, max_distance, crowd_size))
 
+
+def _first_blocks(queries: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
     def side(texts: DataFrame, is_target: bool) -> DataFrame:
         start = {"is_target": F.lit(is_target), "block": F.xxhash64("scope"), "rest": F.col("text")}
         return texts.toDF("scope", "text").withColumns(start)
 
-    undivided = side(queries, False).union(side(targets, True))
-    finished = []
-    while True:
-        members = _with_block_sizes(_by_segment(undivided, max_distance))
-        is_crowded = F.least("queries", "targets") > crowd_size
-        finished.append(members.where(~is_crowded))
-        if members.where(is_crowded).isEmpty():
-            return _compare(reduce(DataFrame.unionByName, finished), max_distance)
+    return _with_block_sizes(_by_segment(side(queries, False).union(side(targets, True)), max_distance))
+
+
+def _matches_in(members: DataFrame, max_distance: int, crowd_size: int) -> DataFrame:
+    """Divide crowded blocks until none is left, and then compare the texts inside each block."""
+    finished, is_crowded = [], _is_crowded(crowd_size)
+    while not members.where(is_crowded).isEmpty():
         trimmed = _without_common_ends(members.where(is_crowded))
+        finished.append(members.where(~is_crowded))
         finished.append(_with_block_sizes(_by_deletions(trimmed.where("is_short"), max_distance)))
-        undivided = trimmed.where(~F.col("is_short"))
+        members = _with_block_sizes(_by_segment(trimmed.where(~F.col("is_short")), max_distance))
+    return _compare(reduce(DataFrame.unionByName, finished, members), max_distance)
+
+
+def _is_crowded(crowd_size: int) -> Column:
+    return F.least("queries", "targets") > crowd_size
 
 
 def _by_segment(members: DataFrame, edits: int) -> DataFrame:

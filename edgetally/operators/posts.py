@@ -9,7 +9,7 @@ from edgetally.functions.categories import BLOG, is_content, is_not_found, is_po
 from edgetally.functions.numbers import sum_where
 from edgetally.functions.times import plus_hours, utc_day
 from edgetally.operators.dashboard import DASHBOARD_LIMIT
-from edgetally.operators.near_matches import near_matches
+from edgetally.operators.near_matches import nearest_matches
 from edgetally.operators.periods import is_recent, recent
 from edgetally.operators.ranking import ranked
 from edgetally.sources.scratch import materialize
@@ -101,7 +101,7 @@ def redirect_suggestions(classified: DataFrame, max_distance: int = 2) -> DataFr
     live = paths.where("is_live").select("zone_id", F.col("path").alias("target"), "reads")
     best = F.min(F.struct("distance", -F.col("reads"), "target")).alias("best")
     return (
-        near_matches(dead.drop("not_found"), live.drop("reads"), max_distance)
+        nearest_matches(dead.drop("not_found"), live.drop("reads"), max_distance)
         .toDF(*_POST, "target", "distance")
         .join(live, ["zone_id", "target"])
         .groupBy(_POST)

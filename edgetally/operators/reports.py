@@ -18,7 +18,6 @@ from edgetally.functions.categories import (
     is_spam,
     path_category,
 )
-from edgetally.functions.numbers import sum_where
 from edgetally.functions.times import utc_day
 from edgetally.operators.periods import RECENT_DAYS, recent
 from edgetally.operators.ranking import ranked, share_of_total

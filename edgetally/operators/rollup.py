@@ -27,22 +27,19 @@ def fill_unknowns(requests: DataFrame) -> DataFrame:
     return requests.fillna("", ["path", "country"])
 
 
-def hourly_sums(requests: DataFrame) -> DataFrame:
-    """Hits, exact weight and bytes per fact key. Unlike fact rows, such sums can be added to later."""
-    return (
-        fill_unknowns(requests)
-        .withColumn("ts", hour_start("ts"))
-        .groupBy(FACT_KEY)
-        .agg(
-            F.count("*").alias("count"),
-            F.sum(exact_weight(F.col("sample_interval"))).alias("weight"),
-            F.zeroifnull(F.sum("bytes")).alias("bytes"),
-        )
-    )
+def as_sums(requests: DataFrame) -> DataFrame:
+    """What each request adds to its fact key: one hit, its exact weight and its bytes."""
+    parts = {
+        "ts": hour_start("ts"),
+        "count": F.lit(1).cast("bigint"),
+        "weight": exact_weight(F.col("sample_interval")),
+        "bytes": F.zeroifnull("bytes"),
+    }
+    return fill_unknowns(requests).withColumns(parts).select(*FACT_KEY, *SUM_COLUMNS)
 
 
 def add_up(sums: DataFrame) -> DataFrame:
-    """Merge ``hourly_sums`` that were taken from separate sets of requests."""
+    """One row per fact key. Unlike fact rows, such sums can be added to later."""
     return sums.groupBy(FACT_KEY).agg(*(F.sum(column).alias(column) for column in SUM_COLUMNS))
 
 
@@ -60,7 +57,7 @@ def rollup_hourly(log: DataFrame, as_of: datetime) -> DataFrame:
     """Fact rows for the hours that are complete at ``as_of``, from the requests that have a status."""
     usable = log.where(F.col("status").isNotNull() & (F.col("ts") < hour_start(instant(as_of))))
     requests = unique_requests(usable, *FACT_KEY, "sample_interval", "bytes")
-    return with_estimates(hourly_sums(requests)).select(FACT_COLUMNS)
+    return with_estimates(add_up(as_sums(requests))).select(FACT_COLUMNS)
 
 
 def without_status(log: DataFrame) -> DataFrame:

@@ -11,7 +11,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from edgetally.functions.categories import DEFAULT_RULES, MATCHERS, SPAM, Rule, path_category
+from edgetally.functions.categories import (
+    DEFAULT_RULES,
+    MATCHERS,
+    SITE,
+    SPAM,
+    Rule,
+    is_content,
+    is_not_found,
+    is_served,
+    is_spam,
+    path_category,
+)
+from edgetally.functions.numbers import sum_where
 from edgetally.operators.lookups import as_array
 from edgetally.operators.ranking import share_of_total
 
@@ -64,6 +76,40 @@ def rule_coverage(facts: DataFrame, rules: DataFrame) -> DataFrame:
     return rules.select("rule_id", "rule_set").join(usage, "rule_id", "left").fillna(0).withColumn("state", state)
 
 
+def propose_rules(classified: DataFrame, min_requests: int = 10, min_zones: int = 2) -> DataFrame:
+    """Exact rules, to be put before the current ones, for paths whose statuses contradict their category.
+
+    A spam path that is mostly served is a real page. A blog or site path that was never served, but got a 404 in
+    ``min_zones`` zones, is on a scanner's word list rather than a broken link.
+    """
+    paths = (
+        classified.groupBy("path", "category", "zone_id")
+        .agg(
+            F.sum("est_requests").alias("requests"),
+            sum_where(is_served()).alias("served_requests"),
+            F.bool_or(is_not_found()).alias("is_missing"),
+        )
+        .groupBy(F.col("path").alias("pattern"), "category")
+        .agg(
+            F.count("*").alias("zones"),
+            F.sum("requests").alias("requests"),
+            F.sum("served_requests").alias("served_requests"),
+            F.count_if("is_missing").alias("missing_in"),
+        )
+    )
+    is_real = is_spam() & (2 * F.col("served_requests") > F.col("requests"))
+    is_probed = is_content() & (F.col("served_requests") == 0) & (F.col("missing_in") >= min_zones)
+    return paths.where((F.col("requests") >= min_requests) & (is_real | is_probed)).select(
+        F.lit("exact").alias("match_kind"),
+        "pattern",
+        F.when(is_real, SITE).otherwise(SPAM).alias("category"),
+        F.col("category").alias("old_category"),
+        "zones",
+        "requests",
+        "served_requests",
+    )
+
+
 def _requests_per(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.groupBy(*keys).agg(F.sum("est_requests").alias("requests"))
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions.numbers import estimate_requests, sum_where, weight_of
+from edgetally.functions.numbers import sampling_corrected, sum_where, weight_of
 from edgetally.functions.times import utc_day
 from edgetally.operators.periods import recent, spanned_by
 from edgetally.operators.rollup import unique_requests
@@ -17,7 +17,7 @@ ROWS_PER_ZONE_DAY = 50
 
 
 def _fresh_estimate() -> Column:
-    return estimate_requests(F.col("count"), F.col("sample_interval"))
+    return sampling_corrected(F.col("count"), F.col("sample_interval"))
 
 
 def with_fresh_estimates(facts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold much of the data."""
+"""Keeping work evenly spread over tasks, even when one key holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -27,10 +27,11 @@ def in_tiles(is_dealt: Column | bool, by: str) -> Column:
 
 
 def join_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join on the key and ``tile``, in a fixed number of tasks.
+    """Join on the key and ``tile``. No side is broadcast, as the planner's estimate misses the repeated rows."""
+    meeting = [*on, "tile"]
+    return spread(left, *meeting).join(spread(right, *meeting).hint("merge"), meeting)
 
-    Tiles are small in bytes but large in pairs, so adaptive execution would merge them into a few tasks again. Nor
-    is a side ever broadcast, as the planner's size estimate doesn't count the repeated rows.
-    """
-    tasks, meeting = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*on, "tile"]
-    return left.repartition(tasks, *meeting).join(right.repartition(tasks, *meeting).hint("merge"), meeting)
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition ahead of work that is costly per byte, which adaptive execution would pack into too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

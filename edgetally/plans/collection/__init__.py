@@ -54,12 +54,12 @@ def fetch_live_window(spark: SparkSession, folder: str, transport: service.Trans
 
 def audit_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every landed response."""
-    return audits.response_verdicts(chunks(spark, folder))
+    return audits.response_verdicts(landed_responses(spark, folder))
 
 
 def audit_truncation(spark: SparkSession, folder: str) -> DataFrame:
     """Which sound responses are as long as the service allows, and so may be cut short."""
-    return audits.truncation_warnings(chunks(spark, folder))
+    return audits.truncation_warnings(audit_responses(spark, folder))
 
 
 def normalize_groups(spark: SparkSession, folder: str) -> DataFrame:

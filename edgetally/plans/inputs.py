@@ -1,14 +1,17 @@
 """The clock and the inputs that plans share."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgetally.functions.categories import DEFAULT_RULES, Rule
 from edgetally.functions.times import as_utc
+from edgetally.limits import RETENTION_DAYS
 from edgetally.operators.chunks import parse_chunks
 from edgetally.operators.reports import classify
 from edgetally.schemas import FACT_COLUMNS, INPUT_TABLES
-from edgetally.sources.archive import daily_layout, layout_for
+from edgetally.sources.archive import layout_for
 from edgetally.sources.files import Folder
 from edgetally.sources.inputs import locate_input, read_input, read_responses
 from edgetally.sources.table import Layout, Table
@@ -19,6 +22,9 @@ DEFAULT_AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 LIVE_ARCHIVE = "archive"
 """An archive that the loaders keep under this name in the folder takes the place of ``requests_hourly``."""
 
+RULES_FILE = "rules.json"
+"""An ordered rule list under this name in the folder takes the place of the default rules."""
+
 
 def as_of(spark: SparkSession) -> datetime:
     """The time at which plans look at the data. It is a setting and not the clock, so that runs repeat."""
@@ -33,8 +39,17 @@ def facts(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "requests_hourly")
 
 
+def current_rules(spark: SparkSession, folder: str) -> Sequence[Rule]:
+    files = Folder(spark, folder)
+    return [Rule(**rule) for rule in files.read_json(RULES_FILE)] if files.has(RULES_FILE) else DEFAULT_RULES
+
+
 def classified(spark: SparkSession, folder: str) -> DataFrame:
-    return classify(facts(spark, folder))
+    return classify(facts(spark, folder), current_rules(spark, folder))
+
+
+def request_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "request_log")
 
 
 def zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +76,7 @@ def archive_layout(spark: SparkSession, folder: str) -> Layout:
 
 def feed_layout(spark: SparkSession, folder: str, table: str) -> Layout:
     """The layout for a new archive that is filled from the log or from landed responses."""
-    return daily_layout(_size_in_bytes(spark, folder, table))
+    return layout_for(_size_in_bytes(spark, folder, table), RETENTION_DAYS)
 
 
 def _live_archive(spark: SparkSession, folder: str) -> Table | None:

@@ -9,7 +9,17 @@ from edgetally.operators import coverage, loading, rollup
 from edgetally.operators.constraints import count_violations
 from edgetally.operators.periods import within
 from edgetally.operators.reports import classify
-from edgetally.plans.inputs import archive_layout, as_of, chunks, classified, facts, feed_layout, zones
+from edgetally.plans.inputs import (
+    archive_layout,
+    as_of,
+    chunks,
+    classified,
+    current_rules,
+    facts,
+    feed_layout,
+    request_log,
+    zones,
+)
 from edgetally.sources import archive
 from edgetally.sources.inputs import read_input
 from edgetally.sources.scratch import Scratch, materialize
@@ -23,6 +33,10 @@ def _stored_archive(spark: SparkSession, folder: str) -> Table:
     return archive.import_facts(facts(spark, folder), Scratch(spark) / "archive", archive_layout(spark, folder))
 
 
+def _winners(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.hour_winners(chunks(spark, folder))
+
+
 def audit_archive(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each zone's archive rows hold a null, repeat a key or lie off the hour. All should be 0."""
     return count_violations(facts(spark, folder), by=["zone_id"])
@@ -35,12 +49,12 @@ def archive_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that would fetch every uncollected hour that the service still holds."""
-    return coverage.plan_backfill(zones(spark, folder), facts(spark, folder), chunks(spark, folder), as_of(spark))
+    return coverage.plan_backfill(zones(spark, folder), facts(spark, folder), _winners(spark, folder), as_of(spark))
 
 
 def plan_refetch(spark: SparkSession, folder: str) -> DataFrame:
     """The one-hour requests that would recover what responses at the group cap left out."""
-    return coverage.plan_refetch(chunks(spark, folder), as_of(spark))
+    return coverage.plan_refetch(_winners(spark, folder), as_of(spark))
 
 
 def collector_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,28 +62,33 @@ def collector_outages(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.collector_outages(read_input(spark, folder, "collector_runs"), chunks(spark, folder))
 
 
+def missed_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each zone's hourly collector did not start at all, and how many hours that cost."""
+    return coverage.missed_starts(read_input(spark, folder, "collector_runs"), as_of(spark))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """How many hours late each zone's requests reach analytics."""
-    return coverage.late_arrivals(read_input(spark, folder, "request_log"))
+    return coverage.late_arrivals(request_log(spark, folder))
 
 
 def rollup_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """A new archive, built from the request log."""
-    log, layout = read_input(spark, folder, "request_log"), feed_layout(spark, folder, "request_log")
+    log, layout = request_log(spark, folder), feed_layout(spark, folder, "request_log")
     return derived.archive_log(log, Scratch(spark) / "archive", as_of(spark), layout).read()
 
 
 def log_to_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's split into blog, site and spam, straight from the request log."""
-    hourly = rollup.rollup_hourly(read_input(spark, folder, "request_log"), as_of(spark))
-    return rollup.category_shares(classify(hourly))
+    hourly = rollup.rollup_hourly(request_log(spark, folder), as_of(spark))
+    return rollup.category_shares(classify(hourly, current_rules(spark, folder)))
 
 
 def replace_window(
     spark: SparkSession, folder: str, since: datetime = REPAIR_SINCE, until: datetime = REPAIR_UNTIL
 ) -> DataFrame:
     """A stored copy of the archive in which one window was rebuilt from the request log."""
-    batch = rollup.rollup_hourly(within(read_input(spark, folder, "request_log"), since, until), as_of(spark))
+    batch = rollup.rollup_hourly(within(request_log(spark, folder), since, until), as_of(spark))
     return archive.replace_window(batch, _stored_archive(spark, folder).location, since, until).read()
 
 
@@ -79,7 +98,7 @@ def refresh_daily_split(spark: SparkSession, folder: str) -> DataFrame:
     parsed = materialize(chunks(spark, folder))
     winners = materialize(loading.hour_winners(parsed))
     loaded = loading.after_loading(facts(spark, folder), parsed, winners)
-    derived.refresh_daily_table(daily, classify(loaded), winners)
+    derived.refresh_daily_table(daily, classify(loaded, current_rules(spark, folder)), winners)
     return daily.read()
 
 

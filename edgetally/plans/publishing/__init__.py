@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from edgetally.jobs import exports, snapshot, views
 from edgetally.operators.dashboard import DEFAULT_GRANULARITY, DEFAULT_PERIOD
 from edgetally.operators.totals import control_totals
-from edgetally.plans.inputs import archive_layout, as_of, classified, facts, zones
+from edgetally.plans.inputs import archive_layout, as_of, classified, current_rules, facts, zones
 from edgetally.sources.scratch import Scratch
 
 NOISY_ZONES = """
@@ -22,12 +22,13 @@ NOISY_ZONES = """
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the archive and its six views, and give the rows and requests behind each name."""
-    return views.view_totals(spark, views.publish_views(facts(spark, folder), as_of(spark)))
+    names = views.publish_views(facts(spark, folder), as_of(spark), current_rules(spark, folder))
+    return views.view_totals(spark, names)
 
 
 def adhoc_sql(spark: SparkSession, folder: str, text: str = NOISY_ZONES) -> DataFrame:
     """Any SQL over the views. By default: on how many days scanners made most of each zone's traffic."""
-    return views.run_sql(facts(spark, folder), text, as_of(spark))
+    return views.run_sql(facts(spark, folder), text, as_of(spark), rules=current_rules(spark, folder))
 
 
 def export_reports(
@@ -48,9 +49,8 @@ def export_static_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Back the archive up, restore its table and views from the backup alone, and give their control totals."""
-    location = snapshot.take_snapshot(
-        facts(spark, folder), Scratch(spark) / "backups", as_of(spark), layout=archive_layout(spark, folder)
-    )
+    rules, layout = current_rules(spark, folder), archive_layout(spark, folder)
+    location = snapshot.take_snapshot(facts(spark, folder), Scratch(spark) / "backups", as_of(spark), rules, layout)
     restored = snapshot.open_snapshot(spark, location)
     snapshot.restore_views(restored)
     totals = control_totals(spark.table(views.ARCHIVE_VIEW))

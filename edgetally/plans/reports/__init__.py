@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgetally.operators import dashboard, presentation, reports, totals
+from edgetally.operators import dashboard, presentation, reports, site_health, totals
 from edgetally.operators.dashboard import DEFAULT_GRANULARITY, DEFAULT_PERIOD
 from edgetally.plans.inputs import as_of, classified, facts, zones
 from edgetally.schemas import PARTITION_COLUMNS
@@ -68,6 +68,11 @@ def top_countries(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.top_countries(classified(spark, folder), as_of(spark))
 
 
+def bandwidth_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 paths that cost each zone most bandwidth in the last 30 days."""
+    return site_health.bandwidth_leaders(classified(spark, folder), as_of(spark))
+
+
 def health(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows the archive has for each zone, and the hours that they span."""
     return dashboard.health(facts(spark, folder), zones(spark, folder))

@@ -6,9 +6,17 @@ from edgetally.jobs import migrations
 from edgetally.operators import calibration, probes, sampling, sketches
 from edgetally.operators.reports import classify
 from edgetally.operators.rollup import fill_unknowns
-from edgetally.plans.inputs import archive_layout, as_of, classified, facts, feed_layout, probe_responses
+from edgetally.plans.inputs import (
+    archive_layout,
+    as_of,
+    classified,
+    current_rules,
+    facts,
+    feed_layout,
+    probe_responses,
+    request_log,
+)
 from edgetally.sources.archive import open_archive
-from edgetally.sources.inputs import read_input
 from edgetally.sources.scratch import Scratch, materialize
 from edgetally.sources.table import store
 
@@ -45,7 +53,7 @@ def calibrate_estimates(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_log(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the request log, thinned to about 50 rows per zone and day without bias."""
-    thinned = sampling.resample_log(read_input(spark, folder, "request_log"))
+    thinned = sampling.resample_log(request_log(spark, folder))
     return store(thinned, Scratch(spark) / "thinned_log", feed_layout(spark, folder, "request_log"))
 
 
@@ -62,4 +70,4 @@ def approx_top_spam(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_response_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The median, 95th and 99th percentile and greatest response size of each zone and category."""
-    return sketches.response_sizes(classify(fill_unknowns(read_input(spark, folder, "request_log"))))
+    return sketches.response_sizes(classify(fill_unknowns(request_log(spark, folder)), current_rules(spark, folder)))

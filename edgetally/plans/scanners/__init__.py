@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.jobs import scanner_model
 from edgetally.operators import path_families, posts, rules, scanners
-from edgetally.plans.inputs import as_of, classified, facts
+from edgetally.plans.inputs import as_of, classified, current_rules, facts
 from edgetally.sources.inputs import read_input
 from edgetally.sources.scratch import Scratch, materialize
 
@@ -24,7 +24,8 @@ def reclassify_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The paths whose category each edited rule list would change."""
-    return rules.rule_change_impact(facts(spark, folder), read_input(spark, folder, "path_rules"))
+    edited = read_input(spark, folder, "path_rules")
+    return rules.rule_change_impact(facts(spark, folder), edited, current_rules(spark, folder))
 
 
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +33,11 @@ def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return rules.rule_coverage(facts(spark, folder), read_input(spark, folder, "path_rules"))
 
 
+def propose_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """New rules for the paths that the statuses of all zones show to be in the wrong category."""
+    return rules.propose_rules(classified(spark, folder))
+
+
 def spam_false_positives(spark: SparkSession, folder: str) -> DataFrame:
     """Real pages that the rules count as spam."""
     return scanners.spam_false_positives(classified(spark, folder), as_of(spark))
@@ -94,4 +100,4 @@ def scanner_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
     labels, model = read_input(spark, folder, "path_labels"), Scratch(spark) / "model"
     scanner_model.train(labels, as_of(spark) - HELD_OUT, model)
-    return scanner_model.score_paths(facts(spark, folder), labels, model)
+    return scanner_model.score_paths(facts(spark, folder), labels, model, current_rules(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.plans.inputs import as_of, facts, feed_layout
+from edgetally.plans.inputs import as_of, current_rules, facts, feed_layout
 from edgetally.schemas import FACT_COLUMNS
 from edgetally.sources.inputs import stream_input
 from edgetally.sources.scratch import Scratch
@@ -27,7 +27,8 @@ def _when_done(spark: SparkSession, job: StreamingQuery, location: str) -> DataF
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """A new archive that took in the collector's runs as they landed."""
     location, layout = Scratch(spark) / "archive", feed_layout(spark, folder, "landed_responses")
-    job = ingest.start_ingest(_landed(spark, folder), location, layout=layout, as_of=as_of(spark))
+    rules = current_rules(spark, folder)
+    job = ingest.start_ingest(_landed(spark, folder), location, layout=layout, rules=rules, as_of=as_of(spark))
     return _when_done(spark, job, location)
 
 
@@ -48,23 +49,26 @@ def stream_rollup_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's daily blog, site and spam totals from the live log."""
     location = Scratch(spark) / "daily"
-    return _when_done(spark, live_totals.start_daily_split(_log(spark, folder), location), location)
+    job = live_totals.start_daily_split(_log(spark, folder), location, rules=current_rules(spark, folder))
+    return _when_done(spark, job, location)
 
 
 def stream_top_blog(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's 15 most-read posts in the live log."""
     location = Scratch(spark) / "board"
-    return _when_done(spark, live_totals.start_top_posts(_log(spark, folder), location), location)
+    job = live_totals.start_top_posts(_log(spark, folder), location, rules=current_rules(spark, folder))
+    return _when_done(spark, job, location)
 
 
 def stream_new_scanner_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Spam paths in the live log that are nowhere in the archive."""
-    location = Scratch(spark) / "alerts"
-    job = live_totals.start_new_path_alerts(_log(spark, folder), facts(spark, folder), location)
+    location, rules = Scratch(spark) / "alerts", current_rules(spark, folder)
+    job = live_totals.start_new_path_alerts(_log(spark, folder), facts(spark, folder), location, rules=rules)
     return _when_done(spark, job, location)
 
 
 def stream_scanner_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The finished bursts of scanner requests in the live log."""
     location = Scratch(spark) / "bursts"
-    return _when_done(spark, bursts.start_burst_detection(_log(spark, folder), location), location)
+    job = bursts.start_burst_detection(_log(spark, folder), location, rules=current_rules(spark, folder))
+    return _when_done(spark, job, location)

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgetally.operators import forecast, posts, trends
+from edgetally.operators import forecast, posts, site_health, trends
 from edgetally.plans.inputs import as_of, classified
 from edgetally.sources.scratch import materialize
 
@@ -32,6 +32,11 @@ def traffic_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return trends.traffic_spikes(classified(spark, folder))
 
 
+def server_error_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of hours in which a quarter or more of a zone's real visitors got a server error."""
+    return site_health.server_error_incidents(classified(spark, folder))
+
+
 def trending_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 posts of each zone that grew most from one week to the next."""
     return posts.trending_posts(classified(spark, folder), as_of(spark))

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from edgetally.functions.times import HOUR_SECONDS, as_utc
 from edgetally.operators.constraints import count_violations
 from edgetally.operators.periods import in_window, within
-from edgetally.schemas import FACTS, ZONE_HOUR
+from edgetally.schemas import FACT_COLUMNS, FACTS, ZONE_HOUR
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Layout, Table, by_day, by_hash, by_month
 
 ADDED_COLUMNS = "added_columns"
 """Table property: the columns that migrations added, each with the SQL that fills it."""
 
-_GIB = 2**30
+_SMALLEST_PARTITION = 128 * 2**10
+_LARGEST_PARTITION = 4 * 2**30
+_MOST_BUCKETS = 64
 _ROW_ORDER = ("zone_id", "ts", "path")
 DAILY = Layout(by_day("ts"), _ROW_ORDER)
 MONTHLY = Layout(by_month("ts"), _ROW_ORDER)
@@ -25,18 +27,16 @@ class RejectedBatch(ValueError):
     """A batch broke the archive's rules, and nothing was written."""
 
 
-def layout_for(size_in_bytes: int) -> Layout:
-    """A layout for years of history of about this size. A small one is split by month, as days make tiny files."""
-    return MONTHLY if size_in_bytes < 16 * _GIB else daily_layout(size_in_bytes)
+def layout_for(size_in_bytes: int, days: int = 365) -> Layout:
+    """A layout that suits an archive which grows to about this size in that many days.
 
-
-def daily_layout(size_in_bytes: int) -> Layout:
-    """Split by day, so that an hourly load rewrites little.
-
-    A very large archive also splits each day by zone, so that one zone's backfill doesn't rewrite a month of
-    everybody's traffic.
+    Splitting by day keeps what an hourly load rewrites small. A tiny archive is split by month instead. A very
+    large one also splits each day by zone, so that one zone's backfill doesn't rewrite everybody's traffic.
     """
-    buckets = min(size_in_bytes // (1024 * _GIB), 64)
+    bytes_per_day = size_in_bytes // days
+    if bytes_per_day < _SMALLEST_PARTITION:
+        return MONTHLY
+    buckets = min(bytes_per_day // _LARGEST_PARTITION, _MOST_BUCKETS)
     return Layout(by_day("ts") | by_hash("zone_id", buckets), _ROW_ORDER) if buckets > 1 else DAILY
 
 
@@ -45,6 +45,12 @@ def open_archive(spark: SparkSession, location: str, layout: Layout = DAILY) ->
     return Table.open_or_create(spark, location, FACTS, layout)
 
 
+def side_table(archive: Table, name: str, schema: str) -> Table:
+    """A table that is kept beside the archive and split like it. It needs the columns ``zone_id`` and ``ts``."""
+    layout = Layout(archive.layout.partition_by)
+    return Table.open_or_create(archive.spark, f"{archive.location}/{name}", schema, layout)
+
+
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """The archive as it is now, for reports. A missing archive raises ``NotPublished``; an empty one doesn't.
 
@@ -113,8 +119,13 @@ def require_valid(facts: DataFrame, allowed_time: Column | bool = True) -> None:
 
 
 def _with_added_columns(archive: Table, facts: DataFrame) -> DataFrame:
-    """Fill in what migrations added, so that loaders need not change when the schema does."""
+    """Fill in what migrations added, so that loaders need not change when the schema does.
+
+    Any other extra column that the facts lack, such as the ``run_seq`` of a streamed archive, is null.
+    """
+    if missing := [name for name in FACT_COLUMNS if name not in facts.columns]:
+        raise RejectedBatch(f"missing columns: {', '.join(missing)}")
     for name, sql in archive.properties.get(ADDED_COLUMNS, {}).items():
         if name not in facts.columns:
             facts = facts.withColumn(name, F.expr(sql))
-    return facts.select(archive.schema.names)
+    return facts.to(archive.schema)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from edgetally.schemas import INPUT_TABLES
 from edgetally.sources.files import Folder
 
+# Sub-folders are read too, and a record that does not fit the schema is an error instead of a row of nulls.
+_JSON_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 _BYTES_WORTH_A_TASK = 64 * 1024
 
 
@@ -25,8 +27,7 @@ def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, location: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """A record that does not fit the schema is an error, not a row of nulls."""
-    return spark.read.schema(schema).format(file_format).option("mode", "FAILFAST").load(location)
+    return spark.read.load(location, file_format, schema, **_options(file_format))
 
 
 def read_responses(spark: SparkSession, location: str, schema: str, file_format: str = "json") -> DataFrame:
@@ -51,5 +52,9 @@ def stream_files(
     if Folder(spark, f"{parent}/").is_file(name):
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         location = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(schema).format(file_format).option("mode", "FAILFAST")
-    return (reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader).load(location)
+    return spark.readStream.load(location, file_format, schema, **_options(file_format, batch_files))
+
+
+def _options(file_format: str, batch_files: int | None = None) -> dict[str, str]:
+    pace = {"maxFilesPerTrigger": str(batch_files)} if batch_files else {}
+    return _JSON_OPTIONS | pace if file_format == "json" else pace

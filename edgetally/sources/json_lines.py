@@ -12,6 +12,6 @@ def append_json(rows: DataFrame, location: str, partition_by: Sequence[str] = ()
     rows.write.mode("append").options(**_WRITE_OPTIONS).partitionBy(*partition_by).json(location)
 
 
-def read_json(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+def read_json(spark: SparkSession, location: str | list[str], schema: StructType | str) -> DataFrame:
     """A record that does not fit the schema is an error, not a row of nulls."""
     return spark.read.schema(schema).json(location, mode="FAILFAST")

@@ -5,9 +5,11 @@ landed first, and every later step reads them from here.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgetally.functions.times import folder_stamp
 from edgetally.schemas import LANDED_RESPONSES
 from edgetally.sources.files import Folder
 from edgetally.sources.inputs import read_responses
@@ -19,6 +21,11 @@ Source = Callable[[DataFrame], DataFrame]
 REQUEST_KEY = ["run_seq", "zone_id", "chunk_since", "chunk_until"]
 
 
+def start_folder(landing: str, started_at: datetime) -> str:
+    """Where one start of the collector lands its responses, so that it never has to read those of earlier ones."""
+    return f"{landing}/{folder_stamp(started_at)}"
+
+
 def read_landed(spark: SparkSession, location: str, file_format: str = "json") -> DataFrame:
     return read_responses(spark, location, LANDED_RESPONSES, file_format)
 

@@ -125,6 +125,11 @@ class Table:
         """Replace all rows. The table takes on their schema."""
         self._publish(rows, self.partitions, properties)
 
+    def widen(self, schema: StructType, **properties: Any) -> None:
+        """Take on a schema with further columns, which read as null from the files that are there."""
+        changes = {"schema": _describe(schema), "properties": self.properties | properties}
+        self._versions.publish(self._versions.current | changes)
+
     def replace(self, keys: DataFrame, rows: DataFrame, **properties: Any) -> None:
         """Drop the rows that equal one of ``keys`` in all of its columns, and add ``rows``.
 

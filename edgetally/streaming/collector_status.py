@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edgetally.functions.labels import collection_status
 from edgetally.functions.times import MINUTE_MICROS, instant, micros_between
-from edgetally.operators.chunks import CHUNK_KEY, parse_responses
+from edgetally.operators.chunks import judge_responses
 from edgetally.operators.responses import is_sound
 from edgetally.operators.skew import join_aggregate
 from edgetally.sources.table import Layout, Table, by_hash
 from edgetally.streaming.live_totals import BUCKETS
-from edgetally.streaming.runner import Batch, on_all_cores, start_job
+from edgetally.streaming.runner import Batch, start_job
 
 _STATUS = "zone_id bigint, last_good_at timestamp, fetched_until timestamp, failures bigint"
 _FAILURES = "zone_id bigint, run_seq bigint, chunk_since timestamp, landed_at timestamp"
@@ -54,9 +54,7 @@ def start_collector_status(
         failures.write(unresolved, replacing=failing)
         status.write(zones.join(counts, "zone_id", "left").fillna(0, "failures"), replacing=touched)
 
-    parsed = parse_responses(on_all_cores(landed))
-    verdicts = parsed.select("zone_id", *CHUNK_KEY, "chunk_until", "landed_at", "verdict")
-    return start_job(verdicts, update, location, every)
+    return start_job(judge_responses(landed), update, location, every)
 
 
 def read_collector_status(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:

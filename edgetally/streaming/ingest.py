@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgetally.functions.categories import DEFAULT_RULES, Rule
-from edgetally.jobs.collect import log_runs
+from edgetally.jobs.collect import load_chunks, log_runs
 from edgetally.jobs.views import publish_views
-from edgetally.operators.audits import is_accepted, judge_runs, with_completeness
+from edgetally.operators.audits import finished_runs, is_accepted, judge_runs
 from edgetally.operators.chunks import CHUNK_KEY, parse_responses
-from edgetally.operators.loading import hour_winners, winning_facts
-from edgetally.schemas import FACTS, ZONE_HOUR
-from edgetally.sources.archive import DAILY, replace_hours
-from edgetally.sources.table import Layout, Table, by_month
-from edgetally.streaming.runner import Batch, on_all_cores, start_job
+from edgetally.operators.skew import spread
+from edgetally.schemas import FACTS
+from edgetally.sources.archive import DAILY, side_table
+from edgetally.sources.table import Layout, Table
+from edgetally.streaming.runner import Batch, start_job
 
 logger = logging.getLogger(__name__)
 
+_SETTLED = "zone_id bigint, run_seq bigint, ts timestamp, batch_id bigint"
+
 
 def start_ingest(
     landed: DataFrame,
@@ -35,7 +37,8 @@ def start_ingest(
     Fact rows carry the ``run_seq`` that won their hour. Rejected runs go to the run log and hold up nothing. The
     report views are published over the archive after every batch, as of then unless ``as_of`` is given.
     """
-    parsed = parse_responses(on_all_cores(landed))
+    # A micro-batch has few files, and Spark would parse each small one in a single task.
+    parsed = parse_responses(spread(landed))
     loader = _RunLoader(parsed, location, layout)
 
     def refresh_views() -> None:
@@ -50,48 +53,36 @@ def start_ingest(
 
 
 class _RunLoader:
-    """The archive, and three small tables beside it that make the order of arrival irrelevant.
+    """The archive, and two small tables beside it with which a run may arrive in any number of batches.
 
     ``waiting`` holds the chunks of unfinished runs. ``settled`` names the chunks of finished ones, so that a late
-    copy doesn't start waiting anew. ``owners`` has the winning run of every hour, even of an empty one, so that an
-    older run cannot take the hour by arriving later.
+    copy doesn't start waiting anew.
     """
 
     def __init__(self, parsed: DataFrame, location: str, layout: Layout):
         spark = parsed.sparkSession
         self.archive = Table.open_or_create(spark, location, f"{FACTS}, run_seq bigint", layout)
         self._waiting = Table.open_or_create(spark, f"{location}/waiting", parsed.schema)
-        self._settled = Table.open_or_create(
-            spark,
-            f"{location}/settled",
-            "run_seq bigint, chunk_since timestamp, batch_id bigint",
-            Layout(by_month("chunk_since")),
-        )
-        self._owners = Table.open_or_create(
-            spark, f"{location}/owners", "zone_id bigint, ts timestamp, run_seq bigint", Layout(layout.partition_by)
-        )
+        self._settled = side_table(self.archive, "settled", _SETTLED)
 
     def apply(self, batch: Batch) -> None:
         """Every step can be repeated, and ``waiting`` is written last to mark the batch as done."""
         if batch.is_in(self._waiting):
             return
-        settled = self._settled.read(self._settled.partitions_of(batch.rows)).where(F.col("batch_id") < batch.id)
         arrived = batch.rows.unionByName(self._waiting.read()).dropDuplicates(CHUNK_KEY)
-        chunks = batch.scratch.materialize(with_completeness(arrived.join(settled, CHUNK_KEY, "left_anti")))
-        finished = chunks.where("complete")
+        chunks = batch.scratch.materialize(arrived.join(self._settled_before(batch), CHUNK_KEY, "left_anti"))
+        whole = batch.scratch.materialize(finished_runs(chunks))
+        finished = chunks.join(whole, "run_seq", "left_semi")
 
         runs = judge_runs(finished)
         log_runs(self.archive, runs)
         if rejected := runs.where(~is_accepted()).count():
             logger.warning("batch %d: %d runs were rejected; the run log has the reasons", batch.id, rejected)
 
-        winners = batch.scratch.materialize(self._undefeated(hour_winners(finished)))
-        self._owners.upsert(winners, ZONE_HOUR)
-        replace_hours(self.archive, winners, winning_facts(finished, winners))
-        self._settled.write(finished.select(*CHUNK_KEY, F.lit(batch.id).alias("batch_id")))
-        self._waiting.overwrite(chunks.where(~F.col("complete")).drop("complete"), batch_id=batch.id)
+        load_chunks(self.archive, finished)
+        self._settled.write(finished.withColumns({"ts": F.col("chunk_since"), "batch_id": F.lit(batch.id)}))
+        self._waiting.overwrite(chunks.join(whole, "run_seq", "left_anti"), batch_id=batch.id)
 
-    def _undefeated(self, claims: DataFrame) -> DataFrame:
-        owners = self._owners.read(self._owners.partitions_of(claims)).withColumnRenamed("run_seq", "owner")
-        beaten = F.coalesce(F.col("owner") > F.col("run_seq"), F.lit(False))
-        return claims.join(owners, ZONE_HOUR, "left").where(~beaten).drop("owner")
+    def _settled_before(self, batch: Batch) -> DataFrame:
+        nearby = self._settled.partitions_of(batch.rows.withColumnRenamed("chunk_since", "ts"))
+        return self._settled.read(nearby).where(F.col("batch_id") < batch.id).withColumnRenamed("ts", "chunk_since")

@@ -96,6 +96,8 @@ def start_new_path_alerts(
     alerts = Table.open_or_create(log.sparkSession, location, sightings.schema, Layout(by_hash("path", buckets)))
 
     def update_alerts(batch: Batch) -> None:
-        alerts.upsert(batch.scratch.materialize(batch.rows.join(known, "path", "left_anti")), ["path"])
+        # Narrowing the known paths to the batch's first lets Spark scan them without a shuffle.
+        familiar = known.join(batch.rows, "path", "left_semi")
+        alerts.upsert(batch.scratch.materialize(batch.rows.join(familiar, "path", "left_anti")), ["path"])
 
     return start_job(sightings, update_alerts, location, every, "update")

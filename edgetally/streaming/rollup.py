@@ -13,7 +13,7 @@ from edgetally.functions.numbers import EXACT_WEIGHT
 from edgetally.functions.times import hour_number, hour_start, plus_hours
 from edgetally.jobs.derived import SET_ASIDE
 from edgetally.limits import LATENESS_HOURS
-from edgetally.operators.rollup import SUM_COLUMNS, add_up, hourly_sums, with_estimates
+from edgetally.operators.rollup import SUM_COLUMNS, add_up, as_sums, with_estimates
 from edgetally.schemas import FACT_KEY, FACTS
 from edgetally.sources.archive import DAILY
 from edgetally.sources.table import Layout, Table
@@ -32,7 +32,7 @@ def start_hourly_rollup(
     requests = first_deliveries(log).withColumn("reason", _reason_to_set_aside())
     set_aside = Table.open_or_create(spark, f"{location}/{SET_ASIDE}", requests.schema)
     facts = Table.open_or_create(spark, location, f"{FACTS}, weight {EXACT_WEIGHT}", layout)
-    open_hours = Table.open_or_create(spark, f"{location}/open_hours", hourly_sums(requests).schema)
+    open_hours = Table.open_or_create(spark, f"{location}/open_hours", as_sums(requests).schema)
 
     def sink(batch: Batch) -> None:
         if not batch.is_in(set_aside):
@@ -57,13 +57,10 @@ def _close_hours(batch: Batch, open_hours: Table, facts: Table) -> None:
         return
     was_open_from = open_hours.properties.get("open_from", min(oldest, newest - LATENESS_HOURS))
     open_from = max(was_open_from, newest - LATENESS_HOURS)
-
-    def sums_where(condition: Column) -> DataFrame:
-        return open_hours.read().where(condition).unionByName(hourly_sums(counted.where(condition)))
-
+    sums = open_hours.read().unionByName(as_sums(counted))
     if not batch.is_in(facts):
         restated = facts.partitions_of(counted.where(hour < was_open_from)) if oldest < was_open_from else set()
         published = facts.read(restated).select(*FACT_KEY, *SUM_COLUMNS)
-        closed = with_estimates(add_up(sums_where(hour < open_from).unionByName(published)))
+        closed = with_estimates(add_up(sums.where(hour < open_from).unionByName(published)))
         facts.write(closed, replacing=restated, batch_id=batch.id)
-    open_hours.overwrite(add_up(sums_where(hour >= open_from)), batch_id=batch.id, open_from=open_from)
+    open_hours.overwrite(add_up(sums.where(hour >= open_from)), batch_id=batch.id, open_from=open_from)

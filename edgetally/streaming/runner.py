@@ -40,11 +40,6 @@ class Batch:
         return table.properties.get("batch_id", -1) >= self.id
 
 
-def on_all_cores(stream: DataFrame) -> DataFrame:
-    """Deal a micro-batch out ahead of costly work. It has few files, and Spark reads a small one in a single task."""
-    return stream.repartition(stream.sparkSession.sparkContext.defaultParallelism)
-
-
 def start_job(
     stream: DataFrame, sink: Callable[[Batch], None], location: str, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from edgetally.operators import cooccurrence, posts, rules, scanners
 from edgetally.operators.components import connected_components
 from edgetally.operators.intervals import aggregate_covering
-from edgetally.operators.near_matches import near_matches
+from edgetally.operators.near_matches import near_matches, nearest_matches
 from edgetally.operators.reports import classify
 from edgetally.plans import scanners as scanner_plans
 from edgetally.plans import trends as trend_plans
@@ -110,6 +110,17 @@ def test_a_redirect_goes_to_the_nearest_then_the_most_read_post():
     assert values(posts.redirect_suggestions(rows)) == [(1, "/blog/cat", "/blog/cats", 1, 7)]
 
 
+def test_numbered_posts_are_searched_nearest_first():
+    targets = [(0, f"/blog/post-{number}/") for number in range(100, 300, 2)]
+    queries = [(0, f"/blog/post-{number}/") for number in (*range(101, 300, 2), 555, 99999)]
+    distances = {(query, target): edit_distance(query, target) for _, query in queries for _, target in targets}
+    least = {query: min(distances[query, target] for _, target in targets) for _, query in queries}
+    wanted = [(0, *pair, distance) for pair, distance in distances.items() if distance == least[pair[0]] <= 2]
+    sides = [frame("scope int, text string", side) for side in (queries, targets)]
+    assert {row[3] for row in wanted} == {1, 2}
+    assert values(nearest_matches(*sides, 2)) == in_order(wanted)
+
+
 def test_redirects_on_the_sample(spark):
     folder = sample_folder("sf0.001")
     sums = "sum(est_requests) FILTER (status IN (200, 304)), sum(est_requests) FILTER (status = 404)"

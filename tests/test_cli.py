@@ -7,10 +7,12 @@ import pytest
 from edgetally import cli
 from edgetally.jobs.exports import read_reports
 from edgetally.sources.json_lines import append_json
+from edgetally.sources.landing import start_folder
+from edgetally.sources.service import TOKEN_VARIABLE
 from edgetally.sources.table import Table
 from edgetally.sources.versions import NotPublished
 from tests.comparing import sample_folder
-from tests.rows import body, chunk, fact, group, landed, values, zones
+from tests.rows import NOW, body, chunk, fact, group, landed, values, zones
 
 
 @pytest.fixture
@@ -24,7 +26,8 @@ def run(spark, capsys):
 
 @pytest.fixture
 def landing(tmp_path) -> str:
-    append_json(landed(chunk(1, -4, 0, body(group(path="/news/a"))), chunk(2, -4, 0, "")), f"{tmp_path}/landing")
+    responses = landed(chunk(1, -4, 0, body(group(path="/news/a"))), chunk(2, -4, 0, ""))
+    append_json(responses, start_folder(f"{tmp_path}/landing", NOW))
     return f"{tmp_path}/landing"
 
 
@@ -36,7 +39,7 @@ def test_collect_query_export_back_up_and_restore(spark, run, tmp_path, landing,
 
     with pytest.raises(NotPublished):
         run("sql", "SELECT 1", *common)
-    assert "accepted_runs=1" in run("collect", "--landing", landing, "--archive", location)
+    assert "1 runs accepted and 1 rejected" in run("collect", "--landing", landing, "--archive", location)
     assert "bad_response" in run("rejected", "--archive", location)
     assert "/news/a" in run("sql", "SELECT path FROM v_top_blog_30d", *common)
     run("export", *common, "--zones", tmp_path / "zones", "--to", tmp_path / "site")
@@ -49,6 +52,32 @@ def test_collect_query_export_back_up_and_restore(spark, run, tmp_path, landing,
     assert values(Table.open(spark, f"{tmp_path}/copy").read()) == values(Table.open(spark, location).read())
 
 
+def test_probe_backfill_fetch_ingest_and_repair(spark, run, tmp_path, location, monkeypatch):
+    def service_answering(*groups: dict) -> tuple:
+        """A ``file:`` URL stands in for the endpoint, and gives every request the same answer."""
+        (tmp_path / "answer").write_text(body(*groups))
+        return ("--endpoint", (tmp_path / "answer").as_uri(), "--zones", tmp_path / "zones", "--connections", 1)
+
+    # The token is made up for the test.
+    monkeypatch.setitem(spark.sparkContext.environment, TOKEN_VARIABLE, "made-up")
+    zones(1).write.parquet(f"{tmp_path}/zones")
+    stored = ("--landing", tmp_path / "landing", "--archive", location)
+
+    assert " ok|" in run("probe", *service_answering(group()), "--landing", tmp_path / "probes")
+    assert "1 runs accepted" in run("backfill", *service_answering(), *stored, "--hours", 720, "--as-of", "2024-01-30")
+    run("fetch", *service_answering(group()), "--landing", tmp_path / "landing", "--as-of", "2024-01-31T00:03")
+    run("stream", "ingest", "--input", tmp_path / "landing", "--to", location)
+    report = run("repair", *service_answering(), *stored, "--as-of", "2024-01-31T00:20")
+    assert "0 rows fetched from 2024-01-30 00:00 to 2024-01-30 20:00 UTC" in report
+    assert values(Table.open(spark, location).read()) == [fact()]
+
+
+def test_a_mistake_is_reported_in_one_line(spark, location, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", spark.newSession)
+    with pytest.raises(SystemExit, match=r"\Aerror: .*request_log\.parquet.*\Z"):
+        cli.main(["plan", "late_arrivals", "--input", location])
+
+
 def test_a_stream_reads_landed_json(spark, run, landing, location):
     run("stream", "collector-status", "--input", landing, "--to", location)
     assert values(Table.open(spark, location).read(), "zone_id", "failures") == [(1, 0)]
@@ -60,11 +89,13 @@ def test_a_plan_runs_by_name_at_a_chosen_time(spark, run, location):
     assert set(values(spark.read.parquet(location), "status")) == {("dead",)}
 
 
-def test_plans_read_the_archive_and_the_landing_folder_that_the_loaders_keep(spark, run, tmp_path, location):
+def test_plans_use_the_live_archive_landing_folder_and_rules(spark, run, tmp_path, location):
     append_json(landed(chunk(1, -4, 0, body(group(path="/blog/a")))), f"{tmp_path}/landed_responses.json")
     run("collect", "--landing", tmp_path / "landed_responses.json", "--archive", tmp_path / "archive")
     assert "accepted" in run("plan", "audit_runs", "--input", tmp_path)
     assert "/blog/a" in run("plan", "top_blog_30d", "--input", tmp_path, "--as-of", "2024-01-31")
     assert "/blog/a" not in run("plan", "top_blog_30d", "--input", tmp_path)
+
+    (tmp_path / "rules.json").write_text(json.dumps([{"match_kind": "suffix", "pattern": "/a", "category": "own"}]))
     run("plan", "classify", "--input", tmp_path, "--output", location)
-    assert values(spark.read.parquet(location)) == [(*fact("/blog/a"), "blog")]
+    assert values(spark.read.parquet(location)) == [(*fact("/blog/a"), "own")]

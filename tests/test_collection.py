@@ -96,18 +96,33 @@ def test_a_repeated_backfill_asks_only_for_what_is_missing(spark, tmp_path, loca
     assert collect.rejected_runs(spark, location).isEmpty()
 
 
-def test_a_repair_fetches_missing_and_truncated_hours_once(tmp_path, location):
+def test_a_repair_fetches_missing_and_truncated_hours_once(spark, tmp_path, location):
     folder, listed = str(tmp_path / "landing"), zones(1)
-    archive = import_facts(facts(*(fact("/old", hour=hour) for hour in range(-720, -30))), location)
+    import_facts(facts(*(fact("/old", hour=hour) for hour in range(-720, -30))), location)
     append_json(landed(chunk(1, -2, 0, body(*(group(path=f"/{n}") for n in range(GROUP_CAP))))), folder)
+    collect.collect(spark, folder, location)
 
-    def starts_asked_for(name: str) -> list[str]:
-        source = service.live_source(fake_service(tmp_path / name), listed, connections=2)
-        assert backfill.repair(archive, listed, source, folder, NOW).archive_rows == 690 + 4
-        return sorted(json.loads(file.read_text())["variables"]["since"] for file in (tmp_path / name).iterdir())
+    def starts_asked_for(minute: int) -> list[str]:
+        journal = tmp_path / f"journal-{minute}"
+        source = service.live_source(fake_service(journal), listed, connections=2)
+        report = backfill.repair(Table.open(spark, location), listed, source, folder, at(minutes=minute))
+        assert report.archive_rows == 690 + 4
+        return sorted(json.loads(file.read_text())["variables"]["since"] for file in journal.iterdir())
 
-    assert starts_asked_for("first") == [rows.service_time(hour) for hour in (-30, -6, -2, -1)]
-    assert starts_asked_for("second") == []
+    assert starts_asked_for(1) == [rows.service_time(hour) for hour in (-30, -6, -2, -1)]
+    assert starts_asked_for(2) == []
+    assert landing.read_landed(spark, folder).count() == 5
+
+
+def test_a_later_load_of_the_same_or_an_older_run_rewrites_nothing(spark, tmp_path, location):
+    def files_after_loading(name: str, run: int, path: str) -> list[str]:
+        append_json(landed(chunk(run, -4, 0, body(group(path=path)))), f"{tmp_path}/{name}")
+        collect.collect(spark, f"{tmp_path}/{name}", location)
+        return Table.open(spark, location).read().inputFiles()
+
+    loaded = files_after_loading("first", 2, "/newer")
+    assert files_after_loading("again", 2, "/newer") == files_after_loading("late", 1, "/older") == loaded
+    assert values(Table.open(spark, location).read()) == [fact("/newer")]
 
 
 def test_landing_keeps_every_body_as_it_was(location):

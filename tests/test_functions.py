@@ -35,6 +35,13 @@ def test_the_first_matching_rule_decides_and_patterns_are_literal():
         Rule("regex", ".*", "site")
 
 
+@pytest.mark.parametrize("categories", [1, 2])
+def test_a_rule_list_may_be_long(categories):
+    rules = [Rule("exact", f"/{number}", f"kind-{number % categories}") for number in range(3000)]
+    wanted = {"/2998": "kind-0", "/3000": "spam"}
+    assert evaluate(path_category(rules), wanted, "path string") == wanted
+
+
 def test_iso_8601_agrees_with_python():
     dates = ["2024-01-30", "20240229", "2023-02-29", "2024-13-01", "2020-W53-7", "2021-W53-1", "2024W051", "2024-W00"]
     clocks = ["", "T10", " 10:30", "T1030", "T23:59:59.1234567", "T00:00:00,5", "T25:00", "T10:60", "T10:00:60"]
@@ -62,7 +69,7 @@ def test_service_times_have_exactly_one_form():
 
 def test_estimates_go_half_to_even():
     wanted = {2.5: 2, 3.5: 4, 0.5: 0, 1.7: 2, 0.0: 1, None: 1}
-    assert evaluate(numbers.estimate_requests(F.lit(1), F.col("x")), wanted, "x double") == wanted
+    assert evaluate(numbers.sampling_corrected(F.lit(1), F.col("x")), wanted, "x double") == wanted
 
 
 def test_integers_may_be_written_as_floats():

@@ -92,10 +92,11 @@ def test_migrations_apply_once_and_old_loaders_keep_working(spark, location, sto
         migrations.migrate(archive)
     assert "visits" not in read_archive(spark, location).columns
     assert migrations.migrate(Table.open(spark, location)) == [STANDARD_MIGRATIONS[1]]
+    assert read_archive(spark, location).inputFiles() == archive.read().inputFiles()
 
     archive = replace_window(facts(fact(interval=2.0, size=4)), location, at(-1), NOW)
     assert values(archive.read(), "est_bytes", "visits") == [(8, None), (25, None)]
-    for faulty in (Migration(4, "skipped", "1"), Migration(3, "Bytes", "0")):
+    for faulty in (Migration(4, "skipped", "int"), Migration(3, "Bytes", "int")):
         with pytest.raises(ValueError, match="migration"):
             migrations.migrate(archive, [*STANDARD_MIGRATIONS, faulty])
 

@@ -2,8 +2,9 @@
 
 import pytest
 
-from edgetally.operators import dashboard, presentation, reports, rollup
+from edgetally.operators import coverage, dashboard, presentation, reports, rollup, rules, site_health, totals
 from edgetally.operators.periods import GRANULARITIES, PERIODS
+from edgetally.schemas import COLLECTOR_RUNS
 from tests.rows import NOW, at, classified, fact, frame, log, request, values, zones
 
 
@@ -96,3 +97,53 @@ def test_rollup_sums_weights_exactly():
 def test_rollup_leaves_out_the_whole_unfinished_hour():
     requests = log(request(1, at(-0.1)), request(2, at(0.1)))
     assert values(rollup.rollup_hourly(requests, at(0.5)), "ts") == [(at(-1),)]
+
+
+def test_the_cube_counts_zones_across_blocks_of_ids():
+    ids = [-(2**63), -65, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    cube = totals.traffic_cube(classified(*(fact(zone=zone, status=status) for zone in ids for status in (200, 404))))
+    assert set(values(cube, "zones")) == {(len(ids),)}
+    assert values(cube.where("level = 15"), "requests") == [(2 * len(ids),)]
+
+
+def test_an_incident_ends_with_the_first_healthy_or_quiet_hour():
+    rows = classified(
+        *(fact(hour=hour, status=503) for hour in (-9, -8, -7, -6, -4)),
+        fact(hour=-8, requests=3),
+        fact(hour=-7, requests=4),
+        fact("/shell.php", hour=-5, status=500),
+    )
+    assert values(site_health.server_error_incidents(rows)) == [
+        (1, at(-9), at(-7), 5, 2),
+        (1, at(-6), at(-5), 1, 1),
+        (1, at(-4), at(-3), 1, 1),
+    ]
+
+
+def test_bandwidth_is_corrected_for_sampling():
+    rows = classified(fact("/", size=200), fact("/blog/a", 3, interval=2.5, size=101), fact("/old", hour=-720))
+    assert values(site_health.bandwidth_leaders(rows, NOW)) == [
+        (1, 1, "/blog/a", "blog", 3, 252),
+        (1, 2, "/", "site", 1, 200),
+    ]
+
+
+def test_the_look_back_makes_up_for_three_missed_starts():
+    starts = [-13.9, -13.1, -9.9, -4.9, -3.9, 0.1]
+    runs = frame(COLLECTOR_RUNS, [(run, 1, at(hour), None, None, None) for run, hour in enumerate(starts)])
+    assert values(coverage.missed_starts(runs, NOW)) == [
+        (1, at(-13), at(-10), 3, 0),
+        (1, at(-9), at(-5), 4, 1),
+        (1, at(-3), at(0), 3, 0),
+    ]
+
+
+def test_rules_are_proposed_for_served_spam_and_for_content_that_no_zone_has():
+    rows = classified(
+        fact("/feed.xml", 10),
+        fact("/rarely-read", 9),
+        fact("/blog/broken-link", 50, status=404),
+        *(fact(path, 5, zone=zone, status=404) for path in ("/about.php", "/blog/moved") for zone in (1, 2)),
+        fact("/blog/moved", hour=-9000),
+    )
+    assert values(rules.propose_rules(rows), "pattern", "category") == [("/about.php", "spam"), ("/feed.xml", "site")]

@@ -20,7 +20,7 @@ LOG, LANDED = "request_log", "landed_responses"
 
 # Each job's input, how it is started, and every table that it writes, relative to its location.
 JOBS = {
-    "stream_ingest": (LANDED, ingest.start_ingest, ["/run_log", "/owners", "", "/settled", "/waiting"]),
+    "stream_ingest": (LANDED, ingest.start_ingest, ["/run_log", "", "/owners", "/settled", "/waiting"]),
     "stream_collector_status": (LANDED, collector_status.start_collector_status, ["/failures", ""]),
     "stream_rollup_hourly": (LOG, rollup.start_hourly_rollup, ["/set_aside", "", "/open_hours"]),
     "stream_scanner_bursts": (LOG, bursts.start_burst_detection, ["/slot_paths", "", "/spans"]),
