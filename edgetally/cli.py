@@ -172,7 +172,7 @@ def run_export_static(spark: SparkSession, args: Arguments) -> str:
 def run_snapshot(spark: SparkSession, args: Arguments) -> str:
     """Back the archive up to a time-stamped folder."""
     stored = Table.open(spark, args.archive)
-    return snapshot.take_snapshot(stored.read(), args.to, _now(args), args.rules, stored.layout, stored.properties)
+    return snapshot.take_snapshot(stored.scan(), args.to, _now(args), args.rules, stored.layout, stored.properties)
 
 
 @_command("--input", "--archive")

@@ -7,6 +7,7 @@ complete. A rerun thus replaces the earlier export at once and whole.
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial, reduce
 from math import ceil
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,7 @@ CHOICES = [(period, unit) for period in PERIODS for unit in GRANULARITIES if (pe
 
 ZONES_PER_SHARD = 256
 
+_HOURLY_PERIODS = [period for period, granularity in CHOICES if granularity == "hour"]
 _CHOICE = ["period", "granularity"]
 _DOCUMENT_FOLDERS = [*_CHOICE, "shard"]
 _INDEX = "_index.json"
@@ -97,10 +99,8 @@ def list_records(reports: dict[str, DataFrame]) -> DataFrame:
         "top_countries": ("rank", "country", "requests"),
         "health": (F.lit(1), F.lit(""), "rows"),
     }
-    first, *others = (reports[name].select("zone_id", F.lit(name), *columns) for name, columns in fields.items())
-    for listing in others:
-        first = first.union(listing)
-    return first.toDF("zone_id", "report", "position", "item", "value")
+    listings = [reports[name].select("zone_id", F.lit(name), *columns) for name, columns in fields.items()]
+    return reduce(DataFrame.union, listings).toDF("zone_id", "report", "position", "item", "value")
 
 
 def export_static_dashboard(
@@ -120,10 +120,10 @@ def export_static_dashboard(
     versions = Versions(spark, location)
     write = versions.new_write()
     with Scratch(spark) as scratch:
-        hours = scratch.materialize(dashboard.hourly_digest(classified))
-        health = scratch.materialize(dashboard.health(hours, zones))
+        digest = scratch.materialize(dashboard.digest(classified, as_of, _HOURLY_PERIODS[-1]))
+        health = scratch.materialize(dashboard.health_from_digest(digest, zones))
         shards = max(1, ceil(health.count() / zones_per_shard))
-        documents = _documents(classified, hours, health, as_of).withColumn("shard", F.pmod("zone_id", shards))
+        documents = _documents(classified, digest, health, as_of).withColumn("shard", F.pmod("zone_id", shards))
         in_order = documents.hint("rebalance", *_DOCUMENT_FOLDERS).sortWithinPartitions(*_DOCUMENT_FOLDERS, "zone_id")
         append_json(in_order, versions.data / write, _DOCUMENT_FOLDERS)
     export = Folder(spark, versions.data / write)
@@ -135,28 +135,36 @@ def export_static_dashboard(
     return export.uri
 
 
-def _documents(classified: DataFrame, hours: DataFrame, health: DataFrame, as_of: datetime) -> DataFrame:
+def _documents(classified: DataFrame, digest: DataFrame, health: DataFrame, as_of: datetime) -> DataFrame:
     """The lists are as long as a ranking or as the calendar, whatever a zone's traffic."""
-    hourly_periods = [period for period, granularity in CHOICES if granularity == "hour"]
-    traffic = dashboard.traffic(hours, as_of, hourly_periods, "hour").union(
-        dashboard.traffic(hours, as_of, PERIODS, ["day", "month"])
+    traffic = dashboard.traffic(digest, as_of, _HOURLY_PERIODS, "hour").union(
+        dashboard.traffic(digest, as_of, PERIODS, ["day", "month"])
     )
-    lists = {
-        "summary": (dashboard.summary(hours, as_of), "rank"),
+    # Each dataset with the column by which its list is ordered.
+    datasets = {
+        "summary": (dashboard.summary(digest, as_of), "rank"),
         "traffic": (traffic, "ts_ms"),
         "top_blog": (dashboard.top_posts(classified, as_of), "rank"),
         "top_countries": (dashboard.top_countries(classified, as_of), "rank"),
+        "health": (health, "rows"),
     }
-    choices = F.array(*(F.struct(*map(F.lit, choice)) for choice in CHOICES))
-    documents = health.select(
-        "zone_id", F.inline(choices).alias(*_CHOICE), F.struct(*health.drop("zone_id").columns).alias("health")
+    entries = [_as_entries(rows, name, order) for name, (rows, order) in datasets.items()]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .groupBy("zone_id", *_CHOICE)
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in datasets))
+        .withColumn("health", F.get("health", 0))
     )
-    for name, (rows, order) in lists.items():
-        key = [column for column in ("zone_id", *_CHOICE) if column in rows.columns]
-        entry = F.struct(order, *rows.drop(order, *key).columns)
-        listed = rows.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias(name))
-        documents = documents.join(listed, key, "left").withColumn(name, F.coalesce(name, F.array()))
-    return documents
+
+
+def _as_entries(rows: DataFrame, name: str, order: str) -> DataFrame:
+    """Pack each row into a struct, and repeat it for every choice whose document shows it."""
+    entry = F.struct(order, *rows.drop(order, "zone_id", *_CHOICE).columns)
+    for column, options in zip(_CHOICE, (PERIODS, GRANULARITIES)):
+        if column not in rows.columns:
+            rows = rows.withColumn(column, F.explode(F.lit(list(options))))
+    is_offered = F.concat_ws(" by ", *_CHOICE).isin([" by ".join(choice) for choice in CHOICES])
+    return rows.where(is_offered).select("zone_id", *_CHOICE, entry.alias(name))
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:

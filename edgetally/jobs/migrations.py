@@ -50,7 +50,7 @@ def migrate(archive: Table, migrations: Sequence[Migration] = STANDARD_MIGRATION
         rows = rows.withColumn(migration.column, F.expr(added[migration.column]))
     properties = {SCHEMA_VERSION: len(migrations), ADDED_COLUMNS: added}
     if any(migration.fill for migration in pending):
-        archive.overwrite(rows, **properties)
+        archive.overwrite(rows, rebalance=False, **properties)
     else:
         archive.widen(rows.schema, **properties)
     return pending

@@ -46,8 +46,9 @@ def take_snapshot(
     folder = Folder(facts.sparkSession, f"{backups}/{folder_stamp(as_of)}")
     if folder.find_last("*"):
         raise FileExistsError(f"there is already a snapshot at {folder.uri}")
+    is_split_already = set(layout.partition_by) <= set(facts.columns)
     facts = facts.drop(*PARTITION_COLUMNS)
-    layout.write(facts, folder / _DATA)
+    layout.write(facts, folder / _DATA, rebalance=not is_split_already)
     definitions = {
         "as_of": as_utc(as_of).isoformat(),
         "schema": facts.schema.jsonValue(),
@@ -87,5 +88,5 @@ def restore_archive(snapshot: Snapshot, location: str) -> Table:
     archive = Table.open_or_create(facts.sparkSession, location, facts.schema, snapshot.layout)
     if archive.partitions:
         raise FileExistsError(f"there is already an archive at {location}")
-    archive.overwrite(facts, **snapshot.properties)
+    archive.overwrite(facts, rebalance=False, **snapshot.properties)
     return archive

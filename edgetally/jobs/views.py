@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,12 +64,10 @@ def run_sql(
 
 def view_totals(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """The rows and requests behind each published name: a quick check that all of them answer, and agree."""
-    totals = None
-    for name in names:
+
+    def totals_of(name: str) -> DataFrame:
         view = spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name})
         measure = next(column for column in ("est_requests", "total", "requests") if column in view.columns)
-        row = view.agg(
-            F.lit(name).alias("name"), F.count("*").alias("row_count"), F.zeroifnull(F.sum(measure)).alias("requests")
-        )
-        totals = row if totals is None else totals.union(row)
-    return totals
+        return view.agg(F.lit(name), F.count("*"), F.zeroifnull(F.sum(measure)))
+
+    return reduce(DataFrame.union, map(totals_of, names)).toDF("name", "row_count", "requests")

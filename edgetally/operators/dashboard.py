@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.categories import is_legitimate, is_post_read
 from edgetally.functions.times import day_start, hour_start, utc_day, utc_month
-from edgetally.operators.periods import GRANULARITIES, PERIODS, choose, in_any_period, sums_by_period
+from edgetally.operators.periods import (
+    GRANULARITIES,
+    PERIOD_DAYS,
+    PERIODS,
+    choose,
+    in_any_period,
+    is_recent,
+    sums_by_period,
+)
 from edgetally.operators.ranking import ranked, share_of_total
 from edgetally.operators.reports import SPLIT_COLUMNS, category_columns
 from edgetally.schemas import ZONE_HOUR
@@ -36,11 +44,11 @@ def traffic(
 ) -> DataFrame:
     """Each zone's blog, site and spam time series. A period's first bucket can be partial; gaps stay gaps.
 
-    For several granularities the facts are summed per hour first, and only those sums are repeated for each.
+    When hours are asked for beside days or months, those are summed from the hours and not from the facts.
     """
     granularities = choose(granularities, GRANULARITIES, "granularity")
     rows = in_any_period(classified, as_of, choose(periods, PERIODS, "period")).withColumns(category_columns())
-    if len(granularities) > 1:
+    if "hour" in granularities and len(granularities) > 1:
         rows = rows.groupBy(ZONE_HOUR).agg(*(F.sum(name).alias(name) for name in SPLIT_COLUMNS))
     buckets = [
         F.struct(F.lit(name).alias("granularity"), F.unix_millis(_bucket_start(name)).alias("ts_ms"))
@@ -77,17 +85,32 @@ def _leaders(facts: DataFrame, item: str, as_of: datetime, periods: str | Sequen
     return ranked(totals, _ZONE_PERIOD, "requests", [item], limit).select(*_ZONE_PERIOD, "rank", item, "requests")
 
 
-def hourly_digest(classified: DataFrame) -> DataFrame:
-    """The facts summed per zone, hour and category, which is all that ``summary``, ``traffic`` and ``health`` need."""
-    return classified.groupBy(*ZONE_HOUR, "category").agg(
-        F.sum("est_requests").alias("est_requests"), F.count("*").alias("rows")
+def health(facts: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """The number of rows and the time span of each zone's archive. Listed zones appear even without rows."""
+    return health_from_digest(facts.withColumns({"rows": F.lit(1), "until": F.col("ts")}), zones)
+
+
+def digest(classified: DataFrame, as_of: datetime, hourly_period: str) -> DataFrame:
+    """The facts summed as far as ``summary``, ``traffic`` and ``health_from_digest`` allow: one scan serves all.
+
+    Hours stay apart inside ``hourly_period``. Before it, a row stands for a day, or for the part of one on either
+    side of a period's start. Its ``ts`` and ``until`` are the first and last of its hours.
+    """
+    hour = F.when(is_recent(as_of, PERIOD_DAYS[hourly_period]), F.col("ts"))
+    periods = sum(is_recent(as_of, days).cast("int") for days in PERIOD_DAYS.values())
+    sums = classified.groupBy("zone_id", "category", utc_day("ts"), hour, periods).agg(
+        F.min("ts").alias("ts"),
+        F.max("ts").alias("until"),
+        F.count("*").alias("rows"),
+        F.sum("est_requests").alias("est_requests"),
     )
+    return sums.select("zone_id", "category", "ts", "until", "rows", "est_requests")
 
 
-def health(facts: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-    """The number of rows and the time span of each zone's archive. Listed zones appear even without rows."""
-    rows = F.sum("rows") if "rows" in facts.columns else F.count("*")
-    extent = facts.groupBy("zone_id").agg(rows.alias("rows"), F.min("ts").alias("since"), F.max("ts").alias("until"))
+def health_from_digest(sums: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    extent = sums.groupBy("zone_id").agg(
+        F.sum("rows").alias("rows"), F.min("ts").alias("since"), F.max("until").alias("until")
+    )
     if zones is not None:
         extent = extent.join(zones.select("zone_id"), "zone_id", "full").fillna(0, "rows")
     return extent.withColumn("until_ts", F.unix_seconds("until"))

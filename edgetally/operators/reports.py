@@ -42,9 +42,9 @@ def split_by_category(measure: str = "est_requests") -> list[Column]:
     return [F.sum(part).alias(name) for name, part in category_columns(measure).items()]
 
 
-def category_hourly(classified: DataFrame) -> DataFrame:
-    """Requests and bytes per zone, hour and category."""
-    return classified.groupBy("zone_id", "ts", "category").agg(
+def category_hourly(classified: DataFrame, by: Sequence[str] = ("zone_id",)) -> DataFrame:
+    """Requests and bytes per zone, hour and category. With an empty ``by``, all zones are taken together."""
+    return classified.groupBy(*by, "ts", "category").agg(
         F.sum("est_requests").alias("requests"), F.sum("bytes").alias("bytes")
     )
 

@@ -9,12 +9,15 @@ from edgetally.functions.numbers import sampling_corrected, sum_where, weight_of
 from edgetally.functions.times import utc_day
 from edgetally.operators.periods import recent, spanned_by
 from edgetally.operators.rollup import unique_requests
-from edgetally.operators.skew import join_aggregate
 from edgetally.schemas import FACT_KEY, ZONE_HOUR
+from edgetally.sources.scratch import materialize
 
 Z_95 = 1.96
 ROWS_PER_ZONE_DAY = 50
 
+BUSIEST_DAYS = 100_000
+"""How many zone-days' thinning factors are broadcast, which is a few megabytes."""
+
 
 def _fresh_estimate() -> Column:
     return sampling_corrected(F.col("count"), F.col("sample_interval"))
@@ -93,20 +96,25 @@ def reconcile_totals(facts: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def resample_log(log: DataFrame, rows_per_day: int = ROWS_PER_ZONE_DAY) -> DataFrame:
+def resample_log(log: DataFrame, rows_per_day: int = ROWS_PER_ZONE_DAY, busiest_days: int = BUSIEST_DAYS) -> DataFrame:
     """Thin each zone's day to about ``rows_per_day`` requests, raising intervals so that sums stay unbiased.
 
     A hash of the request decides, so the choice is repeatable, and copies need only be removed from what is
     kept. The old interval goes into the hash as well, which makes thinning a thinned log an independent draw.
+
+    The ``busiest_days`` are thinned where they are read. Only quiet days can reach the join with all factors whole.
     """
     dated = log.withColumn("day", utc_day("ts"))
     zone_day = ["zone_id", "day"]
     factor = F.ceil(F.count("*") / rows_per_day).alias("factor")
-    factors = unique_requests(dated, *zone_day).groupBy(zone_day).agg(factor)
+    factors = materialize(unique_requests(dated, *zone_day).groupBy(zone_day).agg(factor))
+    busiest = F.broadcast(factors.orderBy(F.desc("factor")).limit(busiest_days))
     weight = weight_of(F.col("sample_interval"))
+    is_kept = F.pmod(F.xxhash64("request_id", weight), "factor") == 0
+    candidates = dated.join(busiest, zone_day, "left").where(F.col("factor").isNull() | is_kept).drop("factor")
     return (
-        join_aggregate(dated, factors, zone_day)
-        .where(F.pmod(F.xxhash64("request_id", weight), "factor") == 0)
+        candidates.join(factors, zone_day)
+        .where(is_kept)
         .select("request_id", *FACT_KEY, "bytes", "factor", (weight * F.col("factor")).alias("sample_interval"))
         .distinct()
     )

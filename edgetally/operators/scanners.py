@@ -10,7 +10,7 @@ from edgetally.functions.categories import is_legitimate, is_served, is_spam
 from edgetally.functions.numbers import percentage, sum_where
 from edgetally.functions.times import utc_day
 from edgetally.operators.cooccurrence import Threshold, cooccurrence_clusters
-from edgetally.operators.periods import days_before, recent
+from edgetally.operators.periods import days_before, is_recent, recent
 from edgetally.operators.ranking import most_requested
 from edgetally.operators.skew import join_aggregate
 from edgetally.sources.scratch import materialize
@@ -36,9 +36,11 @@ def spam_false_positives(classified: DataFrame, as_of: datetime) -> DataFrame:
 
 def new_scanner_paths(classified: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """Spam paths that no zone had seen until the last ``days``, with where they began and how far they spread."""
+    # One older row rules a path out, so older rows need not be told apart by zone.
+    zone = F.when(is_recent(as_of, days), F.col("zone_id")).alias("zone_id")
     per_zone = (
         classified.where(is_spam())
-        .groupBy("path", "zone_id")
+        .groupBy("path", zone)
         .agg(F.min("ts").alias("ts"), F.sum("est_requests").alias("requests"))
     )
     return (

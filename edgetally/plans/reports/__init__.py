@@ -45,7 +45,7 @@ def top_spam_30d(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_from_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """How the whole archive splits into blog, site and spam."""
-    return reports.overall_split(category_hourly(spark, folder))
+    return reports.overall_split(reports.category_hourly(classified(spark, folder), by=()))
 
 
 def summary(spark: SparkSession, folder: str) -> DataFrame:

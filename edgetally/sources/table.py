@@ -26,10 +26,16 @@ class Layout:
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
 
-    def write(self, rows: DataFrame, location: str) -> None:
-        """Write to a new folder. Rebalancing gives a small partition one file and splits a large one over tasks."""
+    def write(self, rows: DataFrame, location: str, rebalance: bool = True) -> None:
+        """Write to a new folder.
+
+        Rebalancing gives a small partition one file and splits a large one over tasks. Rows that come straight from
+        a table with this layout can do without that shuffle.
+        """
         columns = list(self.partition_by)
-        rows = self.with_partition_columns(rows).hint("rebalance", *columns)
+        rows = self.with_partition_columns(rows)
+        if rebalance:
+            rows = rows.hint("rebalance", *columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*columns, *self.sort_by)
         write_parquet(rows, location, columns)
@@ -121,9 +127,9 @@ class Table:
             rows = rows.union(self.read(merged))
         self._publish(rows, fragmented | set(replacing), properties)
 
-    def overwrite(self, rows: DataFrame, **properties: Any) -> None:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True, **properties: Any) -> None:
         """Replace all rows. The table takes on their schema."""
-        self._publish(rows, self.partitions, properties)
+        self._publish(rows, self.partitions, properties, rebalance)
 
     def widen(self, schema: StructType, **properties: Any) -> None:
         """Take on a schema with further columns, which read as null from the files that are there."""
@@ -154,9 +160,11 @@ class Table:
     def _stored_folders(self, write: str) -> list[str]:
         return self._versions.data.find("/".join([write, *(f"{name}=*" for name in self.layout.partition_by)]))
 
-    def _publish(self, rows: DataFrame, replacing: Collection[str], properties: Mapping[str, Any]) -> None:
+    def _publish(
+        self, rows: DataFrame, replacing: Collection[str], properties: Mapping[str, Any], rebalance: bool = True
+    ) -> None:
         write = self._versions.new_write()
-        self.layout.write(rows, self._versions.data / write)
+        self.layout.write(rows, self._versions.data / write, rebalance)
         partitions = {name: self._writes_by_partition[name] for name in self.partitions - set(replacing)}
         for folder in self._stored_folders(write):
             name = folder.partition("/")[2]

@@ -92,6 +92,7 @@ def test_resampling_keeps_about_fifty_unchanged_rows_a_day(spark, folder):
     original = read_input(spark, folder, "request_log")
     kept, by_id = values(thinned), {row[0]: row for row in values(original)}
     assert kept == values(sampling.resample_log(original.repartition(5, "path")))
+    assert kept == values(sampling.resample_log(original, busiest_days=2))
     sizes = Counter((row[1], row[2].date()) for row in by_id.values())
     for number, zone, ts, *columns, size, factor, interval in kept:
         was = by_id.pop(number)

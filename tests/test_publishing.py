@@ -1,14 +1,17 @@
 """Views, exports, snapshots and migrations."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgetally.functions.categories import Rule
 from edgetally.jobs import exports, migrations, snapshot, views
 from edgetally.jobs.migrations import STANDARD_MIGRATIONS, Migration
+from edgetally.operators import dashboard
 from edgetally.schemas import FACT_COLUMNS
 from edgetally.sources.archive import import_facts, read_archive, replace_window
 from edgetally.sources.table import Table
-from tests.rows import NOW, at, classified, fact, facts, in_order, values, zones
+from tests.odd_tables import odd_rows
+from tests.rows import NOW, at, classified, fact, facts, frame, in_order, values, zones
 
 NEWS_IS_BLOG = [Rule("prefix", "/news/", "blog")]
 
@@ -63,6 +66,22 @@ def test_static_documents_can_be_looked_up(spark, location):
     assert exports.find_document(spark, location, 5, "week", "day") is None
 
 
+def test_static_documents_hold_exactly_the_dashboard_datasets(spark, location):
+    rows, now = classified(*odd_rows()["requests_hourly"]), at(-2.5)
+    exports.export_static_dashboard(rows, zones(99), location, now)
+    documents = exports.read_documents(spark, location)
+    offered = frame("period string, granularity string", exports.CHOICES)
+    datasets = {
+        "summary": dashboard.summary(rows, now).join(offered, "period"),
+        "traffic": dashboard.traffic(rows, now).join(offered, offered.columns),
+        "top_blog": dashboard.top_posts(rows, now).join(offered, "period"),
+        "top_countries": dashboard.top_countries(rows, now).join(offered, "period"),
+    }
+    for name, wanted in datasets.items():
+        assert values(documents.select("zone_id", *offered.columns, F.inline(name)), *wanted.columns) == values(wanted)
+    assert set(values(documents, "zone_id", "health.*")) == set(values(dashboard.health(rows, zones(99))))
+
+
 def test_a_snapshot_restores_rows_rules_and_migrations(spark, tmp_path, location):
     archive = import_facts(facts(fact("/news/é\n", 5), fact("", hour=-900)), location)
     migrations.migrate(archive)
