@@ -25,7 +25,7 @@ from edgetally.sources.inputs import read_responses, stream_files
 from edgetally.sources.json_lines import append_json
 from edgetally.sources.parquet import write_parquet
 from edgetally.sources.table import Table
-from edgetally.sources.versions import ConcurrentWrite
+from edgetally.sources.versions import ConcurrentWrite, Versions
 from edgetally.streaming import bursts, collector_status, ingest, live_totals, rollup
 
 Arguments = argparse.Namespace
@@ -43,6 +43,7 @@ def _rules_file(name: str) -> list[Rule]:
 _STREAMS = ("ingest", "collector-status", "rollup", "daily-split", "top-posts", "new-paths", "bursts")
 _OPTIONS = {
     "--archive": {"required": True, "help": "location of the archive"},
+    "--gigabytes-per-year": {"required": True, "type": int, "help": "how fast the archive is expected to grow"},
     "--landing": {"required": True, "help": "folder of landed JSON responses"},
     "--zones": {"required": True, "help": "Parquet table with zone_id and, optionally, zone_tag"},
     "--zone-id": {"required": True, "type": int, "help": "the zone to which the rows belong"},
@@ -89,6 +90,12 @@ def _live_source(spark: SparkSession, args: Arguments) -> tuple[DataFrame, landi
 _SERVICE = ("--zones", "--endpoint", "--connections", "--landing", "--as-of")
 
 
+@_command("--archive", "--gigabytes-per-year")
+def run_create(spark: SparkSession, args: Arguments) -> None:
+    """Create an empty archive that is split to suit its size. Without this, the first load makes a daily one."""
+    archive.open_archive(spark, args.archive, archive.layout_for(args.gigabytes_per_year * 10**9))
+
+
 @_command(*_SERVICE, "--hours", "--dataset", "--output")
 def run_probe(spark: SparkSession, args: Arguments) -> DataFrame:
     """Try a dataset for every zone, land the answers and report on them."""
@@ -189,8 +196,9 @@ def run_migrate(spark: SparkSession, args: Arguments) -> list[migrations.Migrati
 
 @_command("--input")
 def run_superseded(spark: SparkSession, args: Arguments) -> str:
-    """List the folders that a stored table no longer uses."""
-    return "\n".join(Table.open(spark, args.input).superseded_folders())
+    """List the folders and version files that a stored table no longer uses."""
+    folders = Table.open(spark, args.input).superseded_folders()
+    return "\n".join(folders + Versions(spark, args.input).superseded_files())
 
 
 @_command("job", "--input", "--to", "--every", "--rules", "--known")

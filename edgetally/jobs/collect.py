@@ -1,14 +1,10 @@
-"""Loading landed collector runs into the archive.
-
-Two small tables lie beside the archive. The run log has the verdict on every run. ``owners`` has the winning run of
-every loaded hour, even of an empty one, so that an older run cannot take the hour by being loaded later.
-"""
+"""Loading landed collector runs into the archive. A run log beside it keeps the verdict on every run."""
 
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions.numbers import sum_where
@@ -17,7 +13,7 @@ from edgetally.operators.audits import is_accepted, judge_runs
 from edgetally.operators.chunks import bad_groups, good_groups, parse_chunks
 from edgetally.operators.loading import hour_winners, later_than, winning_facts
 from edgetally.schemas import ZONE_HOUR
-from edgetally.sources.archive import archive_extent, open_archive, replace_hours, side_table
+from edgetally.sources.archive import archive_extent, hour_owners, open_archive, replace_hours
 from edgetally.sources.landing import read_landed
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Layout, Table, by_month, store
@@ -26,7 +22,6 @@ logger = logging.getLogger(__name__)
 
 _RUN_LOG = "run_log"
 _RUN_LOG_LAYOUT = Layout(by_month("logged_at"))
-_OWNERS = "zone_id bigint, ts timestamp, run_seq bigint, cut_short boolean"
 
 
 @dataclass(frozen=True)
@@ -71,12 +66,8 @@ def collect(
 def load_runs(archive: Table, chunks: DataFrame, runs: DataFrame, group_cap: int = GROUP_CAP) -> LoadReport:
     """Load the chunks, and log and report ``runs``, the verdicts on them."""
     load_chunks(archive, chunks, group_cap)
-    log_runs(archive, runs)
-    report = _report(archive, runs)
-    if report.rejected_runs:
-        logger.warning("%d runs were rejected; the run log has the reasons", report.rejected_runs)
-    if report.truncated_chunks:
-        logger.warning("%d responses hit the group cap and may be incomplete", report.truncated_chunks)
+    figures = (*log_runs(archive, runs), *archive_extent(archive))
+    report = LoadReport(*(value.astimezone(UTC) if isinstance(value, datetime) else value for value in figures))
     logger.info("%s", report)
     return report
 
@@ -95,15 +86,24 @@ def load_chunks(archive: Table, chunks: DataFrame, group_cap: int = GROUP_CAP) -
         owners.upsert(winners, ZONE_HOUR)
 
 
-def hour_owners(archive: Table) -> Table:
-    return side_table(archive, "owners", _OWNERS)
-
-
-def log_runs(archive: Table, runs: DataFrame) -> None:
-    """Append verdicts to the run log beside the archive."""
+def log_runs(archive: Table, runs: DataFrame) -> Row:
+    """Append verdicts to the run log, warn of trouble, and return the runs' part of a ``LoadReport``."""
     entries = runs.withColumn("logged_at", F.current_timestamp())
     location = f"{archive.location}/{_RUN_LOG}"
     Table.open_or_create(archive.spark, location, entries.schema, _RUN_LOG_LAYOUT).write(entries)
+    totals = runs.agg(
+        F.count_if(is_accepted()).alias("accepted_runs"),
+        F.count_if(~is_accepted()).alias("rejected_runs"),
+        F.zeroifnull(F.sum("truncated_chunks")).alias("truncated_chunks"),
+        F.zeroifnull(sum_where(is_accepted(), "fetched_rows")).alias("fetched_rows"),
+        F.min(F.when(is_accepted(), F.col("since"))).alias("since"),
+        F.max(F.when(is_accepted(), F.col("until"))).alias("until"),
+    ).first()
+    if totals.rejected_runs:
+        logger.warning("%d runs were rejected; the run log has the reasons", totals.rejected_runs)
+    if totals.truncated_chunks:
+        logger.warning("%d responses hit the group cap and may be incomplete", totals.truncated_chunks)
+    return totals
 
 
 def run_log(spark: SparkSession, archive: str) -> DataFrame:
@@ -117,19 +117,6 @@ def rejected_runs(spark: SparkSession, archive: str) -> DataFrame:
     return run_log(spark, archive).where(~is_accepted())
 
 
-def _report(archive: Table, runs: DataFrame) -> LoadReport:
-    loaded = runs.agg(
-        F.count_if(is_accepted()),
-        F.count_if(~is_accepted()),
-        F.zeroifnull(F.sum("truncated_chunks")),
-        F.zeroifnull(sum_where(is_accepted(), "fetched_rows")),
-        F.min(F.when(is_accepted(), F.col("since"))),
-        F.max(F.when(is_accepted(), F.col("until"))),
-    )
-    values = (*loaded.first(), *archive_extent(archive))
-    return LoadReport(*(value.astimezone(UTC) if isinstance(value, datetime) else value for value in values))
-
-
 def flatten_groups(chunks: DataFrame, set_aside: str) -> DataFrame:
     """The good groups as fact rows, whatever becomes of their run. Bad ones are stored at ``set_aside``."""
     store(bad_groups(chunks.where("has_bad_group")), set_aside)

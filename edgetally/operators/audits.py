@@ -29,7 +29,7 @@ def truncation_warnings(verdicts: DataFrame, group_cap: int = GROUP_CAP) -> Data
     return verdicts.where(is_sound()).select(*_CHUNK, "group_count", is_truncated(group_cap).alias("truncated"))
 
 
-def is_truncated(group_cap: int) -> Column:
+def is_truncated(group_cap: int = GROUP_CAP) -> Column:
     return F.col("group_count") == group_cap
 
 

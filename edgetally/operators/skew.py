@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgetally.session import fixed_task_count
+
 
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join in such a way that adaptive execution can split a hot key over many tasks.
@@ -34,4 +36,4 @@ def join_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition ahead of work that is costly per byte, which adaptive execution would pack into too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(fixed_task_count(rows.sparkSession), *keys)

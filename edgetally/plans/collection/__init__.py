@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgetally.jobs import backfill, collect, derived
 from edgetally.operators import audits, loading, probes, windows
-from edgetally.operators.chunks import bad_groups, parse_chunks
+from edgetally.operators.chunks import bad_groups
 from edgetally.plans.inputs import archive_layout, chunks, facts, feed_layout, landed_responses, probe_responses, zones
 from edgetally.sources import landing, service
 from edgetally.sources.archive import import_facts, open_archive
@@ -44,12 +44,13 @@ def fetch_live_window(spark: SparkSession, folder: str, transport: service.Trans
     planned, listed = materialize(split_windows(spark, folder)), zones(spark, folder)
     requests = service.with_requests(planned, listed)
     endpoint = spark.conf.get(ENDPOINT_SETTING, None)
-    if not (transport or endpoint):
-        return requests.withColumns({"verdict": F.lit("not_sent"), "group_count": F.lit(None).cast("int")})
-    source = service.live_source(transport or service.http_transport(endpoint), listed)
-    answers = parse_chunks(landing.fetch_chunks(planned, source, Scratch(spark) / "landing"))
-    verdicts = requests.join(answers.drop("chunk_total"), landing.REQUEST_KEY, "left").fillna("unanswered", "verdict")
-    return verdicts.select(*requests.columns, "verdict", "group_count")
+    if transport or endpoint:
+        source = service.live_source(transport or service.http_transport(endpoint), listed)
+        verdicts = audits.response_verdicts(landing.fetch_chunks(planned, source, Scratch(spark) / "landing"))
+        answers = requests.join(verdicts, landing.REQUEST_KEY, "left").fillna("unanswered", "verdict")
+    else:
+        answers = requests.withColumns({"verdict": F.lit("not_sent"), "group_count": F.lit(None).cast("int")})
+    return answers.select(*requests.columns, "verdict", "group_count", audits.is_truncated().alias("truncated"))
 
 
 def audit_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     # Makes a user's own SQL and printed timestamps agree with the archive's UTC calendar.
     "spark.sql.session.timeZone": "UTC",
@@ -26,6 +28,16 @@ def build_session(app_name: str = "edgetally", settings: Mapping[str, str] | Non
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_task_count(spark: SparkSession) -> int:
+    """The tasks for a stage that adaptive execution cannot size. One machine has no use for more than its cores."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session's owner has not chosen."""

@@ -51,6 +51,11 @@ def side_table(archive: Table, name: str, schema: str) -> Table:
     return Table.open_or_create(archive.spark, f"{archive.location}/{name}", schema, layout)
 
 
+def hour_owners(archive: Table) -> Table:
+    """The winning run of every loaded hour, even of an empty one, so that an older run cannot take it later."""
+    return side_table(archive, "owners", "zone_id bigint, ts timestamp, run_seq bigint, cut_short boolean")
+
+
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """The archive as it is now, for reports. A missing archive raises ``NotPublished``; an empty one doesn't.
 
@@ -64,13 +69,17 @@ def archive_extent(archive: Table) -> tuple[int, datetime | None, datetime | Non
     days = sorted(name.partition("/")[0] for name in archive.partitions)
     outer = {name for name in archive.partitions if name.partition("/")[0] in (days[0], days[-1])}
     inner_rows = archive.read(archive.partitions - outer).select(F.lit(None))
-    return tuple(archive.read(outer).select("ts").union(inner_rows).agg(F.count("*"), F.min("ts"), F.max("ts")).first())
+    hours = archive.read(outer).select("ts").union(inner_rows)
+    return tuple(hours.agg(F.count("*"), F.min("ts"), F.max("ts")).first())
 
 
 def import_facts(facts: DataFrame, location: str, layout: Layout = DAILY) -> Table:
-    """Make existing fact rows the whole content of an archive."""
+    """Make existing fact rows the whole content of an archive, which forgets the runs that it had loaded."""
     archive = open_archive(facts.sparkSession, location, layout)
     archive.write(_with_added_columns(archive, facts), replacing=archive.partitions)
+    owners = hour_owners(archive)
+    if owners.partitions:
+        owners.overwrite(owners.read(partitions=()))
     return archive
 
 

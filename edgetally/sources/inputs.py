@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.schemas import INPUT_TABLES
+from edgetally.session import fixed_task_count
 from edgetally.sources.files import Folder
 
-# Sub-folders are read too, and a record that does not fit the schema is an error instead of a row of nulls.
-_JSON_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
-_BYTES_WORTH_A_TASK = 64 * 1024
+# JSON is read from sub-folders too, and a record that does not fit the schema is an error, not a row of nulls.
+_READ_OPTIONS = {"json": {"recursiveFileLookup": "true", "mode": "FAILFAST"}}
+_BYTES_WORTH_A_TASK = 64 * 2**10
+_BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
 def locate_input(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
@@ -27,7 +29,7 @@ def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, location: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    return spark.read.load(location, file_format, schema, **_options(file_format))
+    return spark.read.load(location, file_format, schema, **_READ_OPTIONS.get(file_format, {}))
 
 
 def read_responses(spark: SparkSession, location: str, schema: str, file_format: str = "json") -> DataFrame:
@@ -47,14 +49,18 @@ def read_responses(spark: SparkSession, location: str, schema: str, file_format:
 def stream_files(
     spark: SparkSession, location: str, schema: str, file_format: str = "parquet", batch_files: int | None = None
 ) -> DataFrame:
-    """Follow the files that arrive in a folder, taking at most ``batch_files`` per micro-batch."""
+    """Follow the files that arrive in a folder.
+
+    A micro-batch takes at most ``batch_files``, or else a bounded size per task. A large backlog is thus worked off
+    in steps, of which a stop loses only the last.
+    """
     parent, _, name = Folder(spark, location).uri.rpartition("/")
     if Folder(spark, f"{parent}/").is_file(name):
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         location = f"{parent}/{{{name}}}"
-    return spark.readStream.load(location, file_format, schema, **_options(file_format, batch_files))
-
-
-def _options(file_format: str, batch_files: int | None = None) -> dict[str, str]:
-    pace = {"maxFilesPerTrigger": str(batch_files)} if batch_files else {}
-    return _JSON_OPTIONS | pace if file_format == "json" else pace
+    reader = spark.readStream.options(**_READ_OPTIONS.get(file_format, {}))
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", fixed_task_count(spark) * _BATCH_BYTES_PER_TASK)
+    return reader.load(location, file_format, schema)

@@ -29,7 +29,7 @@ class Versions:
         self.data = Folder(spark, f"{location}/data")
         self._files = Folder(spark, f"{location}/versions")
         newest = self._files.find_last("*.json")
-        self.number = int(newest.removesuffix(".json")) if newest else 0
+        self.number = _number_of(newest) if newest else 0
         self._current = self._files.read_json(newest) if newest else None
 
     @property
@@ -38,6 +38,10 @@ class Versions:
             raise NotPublished(f"nothing has been published at {self.location}")
         return self._current
 
+    def superseded_files(self) -> list[str]:
+        """The version files before the current one. No reader needs them."""
+        return [self._files / name for name in self._files.find("*.json") if _number_of(name) < self.number]
+
     def new_write(self) -> str:
         """An unused name in ``data``. Its ``key=value`` form lets one Spark scan span several writes."""
         return f"write=v{self.number + 1}-{uuid.uuid4().hex[:12]}"
@@ -49,3 +53,7 @@ class Versions:
             raise ConcurrentWrite(f"{self.location} changed while this job was running") from error
         self.number += 1
         self._current = content
+
+
+def _number_of(file_name: str) -> int:
+    return int(file_name.removesuffix(".json"))

@@ -1,6 +1,9 @@
-"""Keeping an archive current as collector runs land."""
+"""Keeping an archive current as collector runs land.
+
+A run may arrive in any number of batches. ``waiting`` holds the chunks of unfinished runs, and ``settled`` names the
+chunks of finished ones, so that a late copy doesn't start waiting anew. Both tables lie beside the archive.
+"""
 
-import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -11,17 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from edgetally.functions.categories import DEFAULT_RULES, Rule
 from edgetally.jobs.collect import load_chunks, log_runs
 from edgetally.jobs.views import publish_views
-from edgetally.operators.audits import finished_runs, is_accepted, judge_runs
+from edgetally.operators.audits import finished_runs, judge_runs
 from edgetally.operators.chunks import CHUNK_KEY, parse_responses
 from edgetally.operators.skew import spread
 from edgetally.schemas import FACTS
 from edgetally.sources.archive import DAILY, side_table
-from edgetally.sources.table import Layout, Table
+from edgetally.sources.table import Layout, Table, by_day
 from edgetally.streaming.runner import Batch, start_job
 
-logger = logging.getLogger(__name__)
-
 _SETTLED = "zone_id bigint, run_seq bigint, ts timestamp, batch_id bigint"
+_WAITING_LAYOUT = Layout(by_day("landed_at"))
 
 
 def start_ingest(
@@ -37,52 +39,44 @@ def start_ingest(
     Fact rows carry the ``run_seq`` that won their hour. Rejected runs go to the run log and hold up nothing. The
     report views are published over the archive after every batch, as of then unless ``as_of`` is given.
     """
-    # A micro-batch has few files, and Spark would parse each small one in a single task.
-    parsed = parse_responses(spread(landed))
-    loader = _RunLoader(parsed, location, layout)
-
-    def refresh_views() -> None:
-        publish_views(loader.archive.scan(), as_of or datetime.now(UTC), rules)
-
-    def sink(batch: Batch) -> None:
-        loader.apply(batch)
-        refresh_views()
-
-    refresh_views()
-    return start_job(parsed, sink, location, every)
+    spark = landed.sparkSession
 
+    def open_archive() -> Table:
+        return Table.open_or_create(spark, location, f"{FACTS}, run_seq bigint", layout)
 
-class _RunLoader:
-    """The archive, and two small tables beside it with which a run may arrive in any number of batches.
+    def refresh_views(archive: Table) -> None:
+        publish_views(archive.scan(), as_of or datetime.now(UTC), rules)
 
-    ``waiting`` holds the chunks of unfinished runs. ``settled`` names the chunks of finished ones, so that a late
-    copy doesn't start waiting anew.
-    """
+    def sink(batch: Batch) -> None:
+        # Opened anew for every batch, as a repair or a migration may have run since the last.
+        archive = open_archive()
+        _load_finished_runs(archive, batch)
+        refresh_views(archive)
 
-    def __init__(self, parsed: DataFrame, location: str, layout: Layout):
-        spark = parsed.sparkSession
-        self.archive = Table.open_or_create(spark, location, f"{FACTS}, run_seq bigint", layout)
-        self._waiting = Table.open_or_create(spark, f"{location}/waiting", parsed.schema)
-        self._settled = side_table(self.archive, "settled", _SETTLED)
-
-    def apply(self, batch: Batch) -> None:
-        """Every step can be repeated, and ``waiting`` is written last to mark the batch as done."""
-        if batch.is_in(self._waiting):
-            return
-        arrived = batch.rows.unionByName(self._waiting.read()).dropDuplicates(CHUNK_KEY)
-        chunks = batch.scratch.materialize(arrived.join(self._settled_before(batch), CHUNK_KEY, "left_anti"))
-        whole = batch.scratch.materialize(finished_runs(chunks))
-        finished = chunks.join(whole, "run_seq", "left_semi")
-
-        runs = judge_runs(finished)
-        log_runs(self.archive, runs)
-        if rejected := runs.where(~is_accepted()).count():
-            logger.warning("batch %d: %d runs were rejected; the run log has the reasons", batch.id, rejected)
-
-        load_chunks(self.archive, finished)
-        self._settled.write(finished.withColumns({"ts": F.col("chunk_since"), "batch_id": F.lit(batch.id)}))
-        self._waiting.overwrite(chunks.join(whole, "run_seq", "left_anti"), batch_id=batch.id)
-
-    def _settled_before(self, batch: Batch) -> DataFrame:
-        nearby = self._settled.partitions_of(batch.rows.withColumnRenamed("chunk_since", "ts"))
-        return self._settled.read(nearby).where(F.col("batch_id") < batch.id).withColumnRenamed("ts", "chunk_since")
+    refresh_views(open_archive())
+    # A micro-batch has few files, and Spark would parse each small one in a single task.
+    return start_job(parse_responses(spread(landed)), sink, location, every)
+
+
+def _load_finished_runs(archive: Table, batch: Batch) -> None:
+    """Every step can be repeated, and ``waiting`` is written last to mark the batch as done."""
+    waiting = Table.open_or_create(archive.spark, f"{archive.location}/waiting", batch.rows.schema, _WAITING_LAYOUT)
+    settled = side_table(archive, "settled", _SETTLED)
+    if batch.is_in(waiting):
+        return
+    # Only days with a run that goes on are taken up again, so abandoned runs are not rewritten for ever.
+    resumed = waiting.partitions_of(waiting.read().join(batch.rows, "run_seq", "left_semi"))
+    arrived = batch.rows.unionByName(waiting.read(resumed)).dropDuplicates(CHUNK_KEY)
+    chunks = batch.scratch.materialize(arrived.join(_settled_before(batch, settled), CHUNK_KEY, "left_anti"))
+    whole = batch.scratch.materialize(finished_runs(chunks))
+    finished = chunks.join(whole, "run_seq", "left_semi")
+
+    log_runs(archive, judge_runs(finished))
+    load_chunks(archive, finished)
+    settled.write(finished.withColumns({"ts": F.col("chunk_since"), "batch_id": F.lit(batch.id)}))
+    waiting.write(chunks.join(whole, "run_seq", "left_anti"), replacing=resumed, batch_id=batch.id)
+
+
+def _settled_before(batch: Batch, settled: Table) -> DataFrame:
+    nearby = settled.partitions_of(batch.rows.withColumnRenamed("chunk_since", "ts"))
+    return settled.read(nearby).where(F.col("batch_id") < batch.id).withColumnRenamed("ts", "chunk_since")

@@ -16,7 +16,7 @@ from edgetally.limits import LATENESS_HOURS
 from edgetally.operators.rollup import SUM_COLUMNS, add_up, as_sums, with_estimates
 from edgetally.schemas import FACT_KEY, FACTS
 from edgetally.sources.archive import DAILY
-from edgetally.sources.table import Layout, Table
+from edgetally.sources.table import Layout, Table, by_month
 from edgetally.streaming.requests import first_deliveries
 from edgetally.streaming.runner import Batch, start_job
 
@@ -30,7 +30,7 @@ def start_hourly_rollup(
     """
     spark = log.sparkSession
     requests = first_deliveries(log).withColumn("reason", _reason_to_set_aside())
-    set_aside = Table.open_or_create(spark, f"{location}/{SET_ASIDE}", requests.schema)
+    set_aside = Table.open_or_create(spark, f"{location}/{SET_ASIDE}", requests.schema, Layout(by_month("received_at")))
     facts = Table.open_or_create(spark, location, f"{FACTS}, weight {EXACT_WEIGHT}", layout)
     open_hours = Table.open_or_create(spark, f"{location}/open_hours", as_sums(requests).schema)
 

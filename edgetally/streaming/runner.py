@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.session import default_settings
+from edgetally.session import SHUFFLE_PARTITIONS, default_settings, fixed_task_count
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Table
 
@@ -54,5 +54,5 @@ def start_job(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(spark, _STREAM_SETTINGS):
+    with default_settings(spark, _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(fixed_task_count(spark))}):
         return writer.option("checkpointLocation", f"{location}/checkpoint").start()

@@ -39,11 +39,15 @@ def edit_distance(left: str, right: str) -> int:
     return costs[-1]
 
 
-def test_components_of_chains_stars_and_loops():
+@pytest.mark.parametrize("edges_per_batch", [1, 16, 10_000])
+def test_components_of_chains_stars_and_loops(spark, edges_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     dice = random.Random(0)
     shuffled = dice.sample(range(100, 160), 60)
     links = [*pairwise(range(40)), *pairwise(shuffled), *((300, leaf) for leaf in range(200, 230)), (7, 6), (500, 500)]
-    assert values(connected_components(frame("item int, other int", links))) == components_of(links)
+    found = connected_components(session.createDataFrame(links, "item int, other int"))
+    assert values(found) == components_of(links)
 
 
 @pytest.mark.parametrize(("seed", "crowd_size"), [(0, 1000), (1, 12), (2, 2)])

@@ -46,7 +46,8 @@ def test_collect_query_export_back_up_and_restore(spark, run, tmp_path, landing,
     assert values(read_reports(spark, f"{tmp_path}/site")["health"], "zone_id", "rows") == [(1, 1), (2, 0)]
 
     assert "est_bytes" in run("migrate", "--archive", location)
-    assert "last_day=2024-01-30" in run("superseded", "--input", location)
+    unused = run("superseded", "--input", location)
+    assert "last_day=2024-01-30" in unused and "0000000002.json" in unused and "0000000003.json" not in unused
     backup = run("snapshot", *common, "--to", tmp_path / "backups").strip()
     run("restore", "--input", backup, "--archive", tmp_path / "copy")
     assert values(Table.open(spark, f"{tmp_path}/copy").read()) == values(Table.open(spark, location).read())
@@ -63,6 +64,7 @@ def test_probe_backfill_fetch_ingest_and_repair(spark, run, tmp_path, location,
     zones(1).write.parquet(f"{tmp_path}/zones")
     stored = ("--landing", tmp_path / "landing", "--archive", location)
 
+    run("create", "--archive", location, "--gigabytes-per-year", 100_000)
     assert " ok|" in run("probe", *service_answering(group()), "--landing", tmp_path / "probes")
     assert "1 runs accepted" in run("backfill", *service_answering(), *stored, "--hours", 720, "--as-of", "2024-01-30")
     run("fetch", *service_answering(group()), "--landing", tmp_path / "landing", "--as-of", "2024-01-31T00:03")

@@ -124,6 +124,10 @@ def test_a_later_load_of_the_same_or_an_older_run_rewrites_nothing(spark, tmp_pa
     assert files_after_loading("again", 2, "/newer") == files_after_loading("late", 1, "/older") == loaded
     assert values(Table.open(spark, location).read()) == [fact("/newer")]
 
+    import_facts(facts(fact("/imported")), location)
+    files_after_loading("after the import", 1, "/older")
+    assert values(Table.open(spark, location).read()) == [fact("/older")]
+
 
 def test_landing_keeps_every_body_as_it_was(location):
     texts = [None, "", " ", '{"cut', "a\r\nb\x00 🚀\\", "x" * 3_000_000]

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from edgetally.jobs.collect import rejected_runs
 from edgetally.jobs.derived import SET_ASIDE
 from edgetally.schemas import INPUT_TABLES
+from edgetally.sources.archive import replace_window
 from edgetally.sources.inputs import read_input, stream_files
 from edgetally.sources.table import Table
 from edgetally.streaming import bursts, collector_status, ingest, live_totals, rollup
 from tests.comparing import assert_same_table, expected
 from tests.odd_tables import odd_rows, write_tables
-from tests.rows import NOW, arrow, at, body, chunk, group, request, values
+from tests.rows import NOW, arrow, at, body, chunk, fact, facts, group, request, values
 
 LOG, LANDED = "request_log", "landed_responses"
 
@@ -40,7 +41,9 @@ class Feed:
         self.inbox.mkdir()
 
     def add(self, *rows: tuple) -> None:
-        pq.write_table(arrow(self.schema, rows), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        draft = self.inbox.with_name("draft")
+        pq.write_table(arrow(self.schema, rows), draft)
+        draft.rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
 
     def run(self) -> None:
         stream = stream_files(self.spark, str(self.inbox), self.schema, batch_files=1)
@@ -89,6 +92,22 @@ def test_a_run_waits_for_its_chunks_and_an_older_one_cannot_retake_an_hour(spark
     assert values(spark.sql("SELECT path FROM v_top_blog_30d")) == [("/blog/a",)]
 
 
+def test_a_running_ingest_builds_on_other_jobs_and_leaves_abandoned_runs_alone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_ingest")
+    feed.add(chunk(1, -4, 0, body(group(-4))), chunk(2, -30, -6, body(), total=2, landed=-48))
+    job = ingest.start_ingest(stream_files(spark, str(feed.inbox), feed.schema), feed.location, every="1 second")
+    try:
+        job.processAllAvailable()
+        abandoned = feed.table("waiting").inputFiles()
+        replace_window(facts(fact(hour=-9)), feed.location, at(-9), at(-8))
+        feed.add(chunk(3, -1, 0, body(group(-1))))
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert values(feed.table(), "ts", "run_seq") == [(at(-9), None), (at(-4), 1), (at(-1), 3)]
+    assert abandoned and feed.table("waiting").inputFiles() == abandoned
+
+
 def test_each_hour_is_appended_once_when_it_closes(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_rollup_hourly")
     on_time = request(1, at(0.5))
