@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.times import is_whole_hour
 from edgetally.limits import GROUP_CAP
-from edgetally.operators.chunks import CHUNK_KEY, is_good, judge_responses, numbered_groups
+from edgetally.operators.chunks import CHUNK_KEY, is_good, judge_responses, numbered_groups, parse_chunks
 from edgetally.operators.responses import is_sound
 
 ACCEPTED = "accepted"
@@ -33,12 +33,14 @@ def is_truncated(group_cap: int = GROUP_CAP) -> Column:
     return F.col("group_count") == group_cap
 
 
-def key_violations(chunks: DataFrame) -> DataFrame:
+def key_violations(landed: DataFrame) -> DataFrame:
     """The runs whose groups break the archive's not-null or primary-key rules, with a count of each breach."""
+    # A run's only chunk is cleared by its own flags. Where there are several, a stray group can repeat another's key.
+    suspect = F.col("has_bad_group") | F.col("has_repeated_key") | (F.col("chunk_total") > 1)
     group = F.col("group")
     missing = {"bad_hours": "ts", "bad_counts": "count", "bad_statuses": "status"}
     per_key = (
-        numbered_groups(chunks)
+        numbered_groups(parse_chunks(landed, keep_groups=suspect))
         .groupBy("run_seq", "zone_id", "group.ts", "group.path", "group.country", "group.status")
         .agg(
             F.count("*").alias("group_count"),

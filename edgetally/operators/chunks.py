@@ -9,8 +9,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions.numbers import parse_integer, parse_number, sampling_corrected, weight_of
-from edgetally.functions.times import is_whole_hour, parse_service_time
+from edgetally.functions.numbers import array_sum, parse_integer, parse_number, sampling_corrected, weight_of
+from edgetally.functions.times import hours_in, is_whole_hour, parse_service_time
 from edgetally.operators.responses import open_responses
 from edgetally.schemas import FACT_COLUMNS, SAMPLED_DATASET, SAMPLED_GROUP
 
@@ -19,9 +19,25 @@ CHUNK_KEY = ["run_seq", "chunk_since"]
 _FALLIBLE_FIELDS = ("ts", "status", "count", "sample_interval", "est_requests", "bytes")
 
 
-def parse_chunks(landed: DataFrame) -> DataFrame:
-    """``parse_responses`` with each chunk once, however often it landed."""
-    return parse_responses(landed).dropDuplicates(CHUNK_KEY)
+def parse_chunks(landed: DataFrame, keep_groups: Column | bool = True) -> DataFrame:
+    """``parse_responses`` with each chunk once, however often it landed.
+
+    Chunks that don't meet ``keep_groups`` leave their groups behind before the shuffle that drops the copies.
+    """
+    parsed = parse_responses(landed)
+    return parsed.withColumn("groups", F.when(F.lit(keep_groups), F.col("groups"))).dropDuplicates(CHUNK_KEY)
+
+
+def sum_chunks(landed: DataFrame) -> DataFrame:
+    """Like ``parse_chunks``, but in place of groups with ``readings``: each hour's ``rows`` and ``requests``."""
+
+    def reading(ts: Column) -> Column:
+        estimates = F.filter("groups", lambda group: group["ts"] == ts)["est_requests"]
+        rows = F.array_size(estimates).cast("bigint")
+        return F.struct(ts.alias("ts"), rows.alias("rows"), array_sum(estimates).alias("requests"))
+
+    readings = F.transform(hours_in("chunk_since", "chunk_until"), reading)
+    return parse_responses(landed).withColumn("readings", readings).drop("groups").dropDuplicates(CHUNK_KEY)
 
 
 def parse_responses(landed: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ hour: keys that it lacks disappear, and an empty response clears its hours.
 Most functions here read ``chunks`` more than once. Materialize it first, so that no body is parsed twice.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.functions.numbers import array_sum
 from edgetally.functions.times import hours_between, hours_in
 from edgetally.limits import GROUP_CAP
 from edgetally.operators.audits import accepted_chunks, is_accepted, is_truncated, judge_runs
@@ -71,19 +70,9 @@ def archive_changes(facts: DataFrame, chunks: DataFrame, winners: DataFrame) ->
     )
 
 
-def hour_readings(chunks: DataFrame) -> DataFrame:
-    """What each accepted run saw in each hour that it covers: ``rows`` and ``requests``, 0 in a quiet hour.
-
-    An hour lies in a single chunk of its run, so it is summed right there and no group is shuffled.
-    """
-
-    def reading(ts: Column) -> Column:
-        estimates = F.filter("groups", lambda group: group["ts"] == ts)["est_requests"]
-        rows = F.array_size(estimates).cast("bigint")
-        return F.struct(ts.alias("ts"), rows.alias("rows"), array_sum(estimates).alias("requests"))
-
-    summed = chunks.withColumn("readings", F.transform(hours_in("chunk_since", "chunk_until"), reading))
-    return accepted_chunks(summed).select("zone_id", "run_seq", F.inline("readings"))
+def hour_readings(summed_chunks: DataFrame) -> DataFrame:
+    """What each accepted run saw in each hour that it covers: ``rows`` and ``requests``, 0 in a quiet hour."""
+    return accepted_chunks(summed_chunks).select("zone_id", "run_seq", F.inline("readings"))
 
 
 def hour_revisions(readings: DataFrame) -> DataFrame:
@@ -107,14 +96,14 @@ def hour_revisions(readings: DataFrame) -> DataFrame:
     )
 
 
-def ingest_report(facts: DataFrame, chunks: DataFrame) -> DataFrame:
+def ingest_report(facts: DataFrame, summed_chunks: DataFrame) -> DataFrame:
     """For every accepted run: its window and size, and its zone's row count and span right after it loaded.
 
     No run is replayed. Each version of an hour lasts from the run that wrote it to the next run that covers it,
     so the archive after a run is the aggregate of the versions whose lifetime contains that run.
     """
     stored = facts.groupBy(ZONE_HOUR).agg(F.count("*").alias("rows"))
-    versions = stored.unionByName(hour_readings(chunks).drop("requests"), allowMissingColumns=True)
+    versions = stored.unionByName(hour_readings(summed_chunks).drop("requests"), allowMissingColumns=True)
     replaced_by = F.lead("run_seq").over(Window.partitionBy(ZONE_HOUR).orderBy(F.asc_nulls_first("run_seq")))
     lifetimes = (
         versions.withColumn("end", replaced_by)
@@ -126,7 +115,7 @@ def ingest_report(facts: DataFrame, chunks: DataFrame) -> DataFrame:
             F.max("ts").alias("archive_until"),
         )
     )
-    runs = judge_runs(chunks).where(is_accepted())
+    runs = judge_runs(summed_chunks).where(is_accepted())
     runs = runs.select("run_seq", "zone_id", "since", "until", "chunks", "fetched_rows")
     measures = {"archive_rows": F.sum, "archive_since": F.min, "archive_until": F.max}
     return aggregate_covering(runs, lifetimes, "zone_id", "run_seq", measures).fillna(0, "archive_rows")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edgetally.jobs import backfill, collect, derived
 from edgetally.operators import audits, loading, probes, windows
-from edgetally.operators.chunks import bad_groups
+from edgetally.operators.chunks import bad_groups, parse_chunks, sum_chunks
 from edgetally.plans.inputs import archive_layout, chunks, facts, feed_layout, landed_responses, probe_responses, zones
 from edgetally.sources import landing, service
 from edgetally.sources.archive import import_facts, open_archive
@@ -70,12 +70,12 @@ def normalize_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups that cannot become fact rows: where each one is, and what is wrong with it."""
-    return bad_groups(chunks(spark, folder))
+    return bad_groups(parse_chunks(landed_responses(spark, folder), keep_groups=F.col("has_bad_group")))
 
 
 def audit_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The runs whose groups would put a null or a repeated key into the archive."""
-    return audits.key_violations(chunks(spark, folder))
+    return audits.key_violations(landed_responses(spark, folder))
 
 
 def audit_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,12 +107,12 @@ def backfill_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each accepted run fetched, and how large its zone's archive was right afterwards."""
-    return loading.ingest_report(facts(spark, folder), materialize(chunks(spark, folder)))
+    return loading.ingest_report(facts(spark, folder), materialize(sum_chunks(landed_responses(spark, folder))))
 
 
 def hour_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How often later runs changed an hour's total, which shows whether the look-back is long enough."""
-    return loading.hour_revisions(loading.hour_readings(chunks(spark, folder)))
+    return loading.hour_revisions(loading.hour_readings(sum_chunks(landed_responses(spark, folder))))
 
 
 def probe_report(spark: SparkSession, folder: str) -> DataFrame:
