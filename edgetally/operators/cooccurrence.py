@@ -1,17 +1,19 @@
 """Exact clusters of items that keep turning up in the same baskets.
 
-Counting every pair in every basket is quadratic in a basket's size. Three reductions avoid that, and none of
+Counting every pair in every basket is quadratic in a basket's size. Four reductions avoid that, and none of
 them changes the clusters:
 
 * Items with the very same baskets are linked at once, and one of them stands for the rest.
 * Linked items share so many baskets that they must share one besides their most crowded. Items are therefore
   paired only in their quieter baskets (prefix filtering), and the others are merely looked up afterwards.
-* Where even those baskets are crowded, a few MinHash guesses per item first gather most of a dense cluster.
-  Pairs inside it could add nothing and are never formed. What is left is compared in tiles, across tasks.
+* Where even those baskets are crowded, the long tail of rare items is linked by grouping instead of pairing.
+* A few MinHash guesses per item then gather most of a dense cluster. Pairs inside it could add nothing and are
+  never formed. What is left is compared in tiles, across tasks.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ CROWD_SIZE = 256
 """Baskets with more items than this count as crowded."""
 
 _GUESSES = 4
+_MOST_BASKETS_OF_A_RARE_ITEM = 8
 _PAIR = ["item", "other", "needed"]
 
 
@@ -42,6 +45,10 @@ class Threshold:
         """The fewest baskets that an item shares with any item linked to it."""
         return self._at_least(baskets, self.min_jaccard)
 
+    def is_rare(self, baskets: Column) -> Column:
+        """So few baskets that ``min_shared`` alone decides whether two such items are linked."""
+        return (baskets <= _MOST_BASKETS_OF_A_RARE_ITEM) & (self.needed_by(baskets, baskets) == self.min_shared)
+
     def _at_least(self, baskets: Column, share: Fraction) -> Column:
         return F.greatest(F.ceil(baskets * share.numerator / share.denominator), F.lit(self.min_shared))
 
@@ -60,9 +67,10 @@ def cooccurrence_clusters(memberships: DataFrame, threshold: Threshold, crowd_si
     links = twins
     meetings = _side(quiet, "a").join(_side(quiet, "b"), "basket").where(F.col("a") < F.col("b")).select("a", "b")
     if not crowded.isEmpty():
-        guessed = materialize(_guessed_links(postings, crowded, threshold))
-        links = links.union(guessed)
-        meetings = meetings.union(_meetings_in_crowds(crowded, connected_components(guessed), crowd_size))
+        in_crowds = materialize(join_aggregate(postings, crowded.select("item").distinct(), "item"))
+        known = connected_components(_rare_links(in_crowds, threshold).union(_guessed_links(in_crowds, threshold)))
+        links = links.union(known)
+        meetings = meetings.union(_meetings_in_crowds(crowded, known, threshold, crowd_size))
     return connected_components(links.union(_links_among(meetings, postings, threshold)))
 
 
@@ -137,12 +145,25 @@ def _confirm(pairs: DataFrame, unknown: DataFrame, postings: DataFrame) -> DataF
     return totals.where(F.col("shared") >= F.col("needed")).select("item", "other")
 
 
-def _guessed_links(postings: DataFrame, crowded: DataFrame, threshold: Threshold) -> DataFrame:
-    """True links found in linear time, by testing each crowded item against one member of its MinHash buckets."""
+def _rare_links(postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """Every choice of ``min_shared`` of a rare item's baskets is a key, and all items with one key belong together."""
+    choices = list(map(list, combinations(range(_MOST_BASKETS_OF_A_RARE_ITEM), threshold.min_shared)))
+    keys = materialize(
+        postings.where(threshold.is_rare(F.col("baskets")))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("basket")).alias("own"))
+        .withColumn("choice", F.explode(F.lit(choices).cast("array<array<int>>")))
+        .where(F.array_max("choice") < F.array_size("own"))
+        .select("item", F.transform("choice", lambda place: F.get("own", place)).alias("key"))
+    )
+    return join_aggregate(keys, keys.groupBy("key").agg(F.min("item").alias("other")), "key").select("item", "other")
+
+
+def _guessed_links(postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """True links found in linear time, by testing each item against one member of its MinHash buckets."""
     hashes = [F.min(F.xxhash64(F.lit(seed), "basket")) for seed in range(_GUESSES)]
     buckets = materialize(
-        join_aggregate(postings, crowded.select("item").distinct(), "item")
-        .groupBy("item", "baskets")
+        postings.groupBy("item", "baskets")
         .agg(F.array(*hashes).alias("buckets"))
         .select("item", "baskets", F.explode("buckets").alias("bucket"))
     )
@@ -156,28 +177,28 @@ def _guessed_links(postings: DataFrame, crowded: DataFrame, threshold: Threshold
     return _confirm(guesses.where(F.col("item") != F.col("other")).distinct(), postings, postings)
 
 
-def _meetings_in_crowds(crowded: DataFrame, known: DataFrame, tile_size: int) -> DataFrame:
-    """The meetings in crowded baskets between items that are not yet ``known`` to be in one component.
+def _meetings_in_crowds(crowded: DataFrame, known: DataFrame, threshold: Threshold, tile_size: int) -> DataFrame:
+    """The meetings in crowded baskets between items that are neither both rare nor ``known`` to be in one component.
 
     Every such meeting involves an outsider to the basket's largest component, so only outsiders look for them.
     """
-    placed = materialize(crowded.join(known, "item", "left").withColumn("component", F.coalesce("component", "item")))
-    outsiders = F.sum("count") - F.max("count")
-    baskets = (
-        placed.groupBy("basket", "component")
-        .count()
-        .groupBy("basket")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(outsiders / tile_size).alias("tiles"),
-        )
-        .where(F.col("tiles") > 0)
-    )
-    placed = join_aggregate(placed, baskets, "basket").withColumn("inside", F.col("component") == F.col("largest"))
-    seekers = _side(placed.where(~F.col("inside")), "seeker", in_tiles(True, "item"), F.col("component").alias("home"))
-    everyone = _side(placed, "met", in_tiles(False, "item"), "component", "inside")
+    placed = crowded.join(known, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    baskets = placed.groupBy("basket", "component").count().groupBy("basket").agg(largest)
+    inside, rare = F.col("component") == F.col("largest"), threshold.is_rare(F.col("baskets"))
+    placed = materialize(join_aggregate(placed, baskets, "basket").withColumn("meets_all", ~inside & ~rare))
+    of_frequent_outsiders = _meet(placed.where("meets_all"), placed, tile_size)
+    return of_frequent_outsiders.union(_meet(placed.where(~inside & rare), placed.where(inside & ~rare), tile_size))
+
+
+def _meet(seekers: DataFrame, others: DataFrame, tile_size: int) -> DataFrame:
+    """Each seeker with the others of its basket that lie in another component, once for each pair."""
+    tiles = seekers.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    home = F.col("component").alias("home")
+    dealt = _side(join_aggregate(seekers, tiles, "basket"), "seeker", in_tiles(True, "item"), home)
+    repeated = _side(join_aggregate(others, tiles, "basket"), "met", in_tiles(False, "item"), "component", "meets_all")
     return (
-        join_tiles(seekers, everyone, ["basket"])
-        .where((F.col("home") != F.col("component")) & (F.col("inside") | (F.col("seeker") < F.col("met"))))
+        join_tiles(dealt, repeated, ["basket"])
+        .where((F.col("home") != F.col("component")) & (~F.col("meets_all") | (F.col("seeker") < F.col("met"))))
         .select(F.least("seeker", "met").alias("a"), F.greatest("seeker", "met").alias("b"))
     )

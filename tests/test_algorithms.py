@@ -79,6 +79,16 @@ def test_a_huge_word_list_is_clustered_without_its_pairs(spark):
     assert values(clusters.groupBy("component").count()) == [(0, 40_000)]
 
 
+def test_a_long_tail_in_crowded_baskets_is_clustered_without_its_pairs():
+    """60,000 items, each in 4 of 200 baskets, would make 144 million pairs. Two are linked if they share three."""
+    dice = random.Random(0)
+    baskets = [sorted(dice.sample(range(200), 4)) for _ in range(60_000)]
+    first_with = {}
+    links = [(n, first_with.setdefault(three, n)) for n, own in enumerate(baskets) for three in combinations(own, 3)]
+    memberships = frame("item int, basket int", [(n, basket) for n, own in enumerate(baskets) for basket in own])
+    assert values(cooccurrence.cooccurrence_clusters(memberships, scanners.PROBED_TOGETHER)) == components_of(links)
+
+
 @pytest.mark.parametrize(("max_distance", "crowd_size"), [(2, 1000), (2, 3), (1, 0)])
 def test_near_matches_are_exact_whatever_counts_as_crowded(max_distance, crowd_size):
     dice = random.Random(crowd_size)
