@@ -5,4 +5,11 @@ writes storage. ``jobs`` and ``streaming`` join the two into batch and continuou
 each of them by name over a folder of input tables.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the functions that they run, so executors need the dependencies but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,5 +1,7 @@
 """Keeping Catalyst from computing a costly expression more than once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(costly: Column) -> Column:
     time that the filter mentions them. It does not move a filter below a generator.
     """
     return F.explode(F.array(costly))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body, or a lambda inside it, mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

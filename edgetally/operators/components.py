@@ -6,6 +6,7 @@ also flattens what it can see of the graph, which saves most of them.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.operators.skew import join_aggregate
-from edgetally.sources.scratch import materialize
+from edgetally.sources.scratch import Scratch, materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``item`` and ``component``, the least item connected to it, for links between ``item`` and ``other``."""
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """``item`` and ``component``, the least item connected to it, for links between ``item`` and ``other``.
+
+    Links are dealt out evenly, so a task holds about ``links_per_task`` however large a component is.
+    """
     ends = (F.greatest("item", "other").alias("child"), F.least("item", "other").alias("parent"))
-    edges = materialize(_local_stars(links.where(F.col("item") != F.col("other")).select(*ends)))
-    while not _is_stars(edges):
-        edges = materialize(_local_stars(_small_star(_large_star(edges))))
-    members = edges.select(F.explode(F.array("child", "parent")).alias("item"), F.col("parent").alias("component"))
-    return members.distinct()
+    edges = links.where(F.col("item") != F.col("other")).select(*ends)
+    with ExitStack() as last_pass:
+        while True:
+            scratch = Scratch(links.sparkSession)
+            edges = scratch.materialize(edges.distinct())
+            last_pass.close()
+            last_pass.enter_context(scratch)
+            edges = scratch.materialize(_local_stars(edges.repartition(edges.count() // links_per_task + 1)))
+            if _is_stars(edges):
+                members = (F.explode(F.array("child", "parent")).alias("item"), F.col("parent").alias("component"))
+                return materialize(edges.select(*members).distinct())
+            edges = _small_star(_large_star(edges))
+
+
+def spanning_stars(left: pa.Array, right: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """For links held in memory, the fewest that connect the same nodes: each node, and the least that it reaches."""
+    nodes = pa.concat_arrays([left, right]).unique().sort()
+    ends = np.array([pc.index_in(left, nodes), pc.index_in(right, nodes)])
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    (children,) = np.nonzero(roots != np.arange(len(nodes)))
+    return nodes.take(children), nodes.take(roots[children])
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -46,21 +70,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _local_stars(edges: DataFrame) -> DataFrame:
-    """Within each Arrow batch, attach every node directly to the least one that the batch connects it to."""
+    """Within each partition, attach every node directly to the least one that the partition connects it to."""
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = pa.concat_arrays(batch.columns).unique().sort()
-            ends = np.array([pc.index_in(column, nodes) for column in batch.columns])
-            roots = np.arange(len(nodes))
-            while (roots[ends[0]] != roots[ends[1]]).any():
-                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-            (children,) = np.nonzero(roots != np.arange(len(nodes)))
-            yield pa.record_batch([nodes.take(children), nodes.take(roots[children])], schema=batch.schema)
-
-    return edges.distinct().mapInArrow(flatten, edges.schema).distinct()
+        if received := list(batches):
+            whole = pa.concat_batches(received)
+            yield pa.record_batch(list(spanning_stars(*whole.columns)), schema=whole.schema)
+
+    return edges.mapInArrow(flatten, edges.schema)
 
 
 def _is_stars(edges: DataFrame) -> bool:

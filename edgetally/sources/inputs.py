@@ -9,6 +9,7 @@ from edgetally.sources.files import Folder
 # JSON is read from sub-folders too, and a record that does not fit the schema is an error, not a row of nulls.
 _READ_OPTIONS = {"json": {"recursiveFileLookup": "true", "mode": "FAILFAST"}}
 _BYTES_WORTH_A_TASK = 64 * 2**10
+_BYTES_WORTH_A_SPLIT = 16 * 2**20
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
@@ -33,17 +34,23 @@ def read_files(spark: SparkSession, location: str, schema: str, file_format: str
 
 
 def read_responses(spark: SparkSession, location: str, schema: str, file_format: str = "json") -> DataFrame:
-    """Read rows whose ``body`` is about to be parsed, which costs far more than reading it.
+    """Read rows whose ``body`` is about to be parsed."""
+    return over_all_cores(read_files(spark, location, schema, file_format), location)
 
-    Spark gives a small file to a single task however much text it unpacks to, so the rows of a few files are dealt
-    out over the cores. An input with a file per core, as any large one has, is parsed where it is read.
+
+def over_all_cores(rows: DataFrame, location: str) -> DataFrame:
+    """Prepare the rows that were read from ``location`` for work that costs far more than reading them.
+
+    Spark gives a small file to a single task however much text it unpacks to, so the rows of a few small files are
+    dealt out over the cores. An input with a file or a split per core, as any large one has, stays where it is read.
     """
-    rows = read_files(spark, location, schema, file_format)
+    spark = rows.sparkSession
     files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
     if files >= cores:
         return rows
-    tasks = min(cores, Folder(spark, location).size_in_bytes() // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > files else rows
+    size = Folder(spark, location).size_in_bytes()
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > files and size < cores * _BYTES_WORTH_A_SPLIT else rows
 
 
 def stream_files(

@@ -1,28 +1,34 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor."""
 
-import tempfile
 import uuid
+from pathlib import Path
 from typing import Self
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from edgetally.session import is_single_machine
+from edgetally.session import default_settings, is_single_machine
 from edgetally.sources.files import Folder
 from edgetally.sources.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MATERIALIZE_SETTINGS = {
+    # Once the rows are stored, nothing needs the shuffle files that led to them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Keeps Python workers small when rows are long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a single-machine session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    """The cluster's checkpoint folder. A single machine may do with the session's own, which Spark removes."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="edgetally-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(SparkFiles.getRootDirectory()).as_posix()}"
 
 
 class Scratch:
@@ -50,7 +56,8 @@ class Scratch:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back: lineage is cut and the planner sees their true size."""
         location = self / uuid.uuid4().hex
-        write_parquet(rows, location)
+        with default_settings(rows.sparkSession, _MATERIALIZE_SETTINGS):
+            write_parquet(rows, location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
 
