@@ -1,8 +1,12 @@
-"""Handing a small table to every task."""
+"""Handing a small table to every task, and finding a few keys in a large one."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_LISTED_KEYS = 1_000
+
 
 def is_small(rows: DataFrame, max_rows: int) -> bool:
     """Stops counting as soon as the answer is known."""
@@ -12,3 +16,15 @@ def is_small(rows: DataFrame, max_rows: int) -> bool:
 def as_array(small: DataFrame) -> Column:
     """All rows as one array of structs, for a table that is bounded by construction or by ``is_small``."""
     return small.agg(F.collect_list(F.struct(*small.columns))).scalar()
+
+
+def rows_for(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that have one of the wanted keys.
+
+    If the first key column has few wanted values, they are also handed to the scan. In files that are sorted by the
+    key, it then reads only the pages that can hold them.
+    """
+    listed = wanted.select(key[0]).distinct().take(_MOST_LISTED_KEYS + 1)
+    if len(listed) <= _MOST_LISTED_KEYS:
+        stored = stored.where(F.col(key[0]).isin([value for (value,) in listed]))
+    return stored.join(wanted.select(*key), list(key), "left_semi")

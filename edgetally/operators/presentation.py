@@ -12,11 +12,12 @@ from edgetally.functions.times import instant
 from edgetally.operators.dashboard import summary
 from edgetally.operators.lookups import as_array, is_small
 from edgetally.operators.periods import PERIODS, choose
+from edgetally.operators.skew import join_aggregate
 
 LABEL_WIDTH = 30
 
 MAX_REGIONS = 10_000
-"""A map has a region per two-character country code, which is far fewer than this."""
+"""A map with up to this many regions is handed to every task. A larger one is joined in blocks of that size."""
 
 
 def kpis(
@@ -83,11 +84,16 @@ def map_regions(top_countries: DataFrame, regions: DataFrame) -> DataFrame:
 
     Codes match whatever their case, and codes without a region are left off the map.
     """
-    if not is_small(regions, MAX_REGIONS):
-        raise ValueError(f"a map cannot have more than {MAX_REGIONS} regions")
     listed = F.collect_list(F.struct(F.lower("country").alias("region_key"), "requests"))
     per_zone = top_countries.groupBy("zone_id").agg(listed.alias("countries"))
-    cells = per_zone.withColumn("regions", as_array(regions.select("region_key", "name")))
+    if is_small(regions, MAX_REGIONS):
+        cells = per_zone.withColumn("regions", as_array(regions.select("region_key", "name")))
+    else:
+        count = regions.count() // MAX_REGIONS + 1
+        block = F.pmod(F.hash("region_key"), F.lit(count)).alias("block")
+        blocks = regions.groupBy(block).agg(F.collect_list(F.struct("region_key", "name")).alias("regions"))
+        asking = per_zone.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        cells = join_aggregate(asking, blocks, "block")
     requests = F.aggregate(
         F.filter("countries", lambda country: country["region_key"] == F.col("region_key")),
         F.lit(None).cast("bigint"),

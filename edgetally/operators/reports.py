@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from edgetally.functions.categories import (
     CATEGORIES,
     DEFAULT_RULES,
-    Rule,
     is_legitimate,
     is_post_read,
     is_spam,
@@ -21,13 +20,16 @@ from edgetally.functions.categories import (
 from edgetally.functions.times import utc_day
 from edgetally.operators.periods import RECENT_DAYS, recent
 from edgetally.operators.ranking import ranked, share_of_total
+from edgetally.operators.rules import Rules, classify_by_join
 
 SPLIT_COLUMNS = [*CATEGORIES, "total"]
 REPORT_LIMIT = 50
 
 
-def classify(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def classify(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add each row's ``category``, decided by the first of the ordered rules that matches its path."""
+    if isinstance(rules, DataFrame):
+        return classify_by_join(rows, rules)
     return rows.withColumn("category", path_category(rules))
 
 

@@ -26,6 +26,10 @@ from edgetally.functions.categories import (
 from edgetally.functions.numbers import sum_where
 from edgetally.operators.lookups import as_array
 from edgetally.operators.ranking import share_of_total
+from edgetally.operators.skew import join_aggregate
+
+Rules = Sequence[Rule] | DataFrame
+"""An ordered list, or the rows of one rule set that is too long for a list."""
 
 MAX_LISTED_RULES = 1_000
 """The most rules that are ever collected and turned into column expressions."""
@@ -114,13 +118,20 @@ def _requests_per(facts: DataFrame, *keys: str) -> DataFrame:
     return facts.groupBy(*keys).agg(F.sum("est_requests").alias("requests"))
 
 
-def rule_list(rules: DataFrame, rule_set: str) -> list[Rule]:
-    """One set as the ordered list that ``classify`` takes, without rules of kinds that never match."""
+def rule_list(rules: DataFrame, rule_set: str) -> Rules:
+    """One set of any length as ``classify`` takes it, without rules of kinds that never match."""
     chosen = rules.where((F.col("rule_set") == rule_set) & F.col("match_kind").isin(*MATCHERS))
     rows = chosen.orderBy(_DECIDING_ORDER).take(MAX_LISTED_RULES + 1)
-    if not 0 < len(rows) <= MAX_LISTED_RULES:
-        raise ValueError(f"rule set {rule_set!r} must have between 1 and {MAX_LISTED_RULES} rules")
-    return [_as_rule(row) for row in rows]
+    if not rows:
+        raise ValueError(f"rule set {rule_set!r} has no rules")
+    return [_as_rule(row) for row in rows] if len(rows) <= MAX_LISTED_RULES else chosen
+
+
+def classify_by_join(rows: DataFrame, rule_set: DataFrame) -> DataFrame:
+    """Add the ``category`` that one rule set gives each row. Every distinct path is matched once."""
+    categories = _apply_by_join(rows.select("path").distinct(), rule_set).select("path", "category")
+    others = rows.drop("category")
+    return join_aggregate(others, categories, "path", "left").select(*others.columns, "category").fillna(SPAM, "category")
 
 
 def _as_rule(row: Row) -> Rule:

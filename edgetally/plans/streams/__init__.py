@@ -15,6 +15,10 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return stream_input(spark, folder, "request_log")
 
 
+def _log_settings(spark: SparkSession, folder: str) -> dict:
+    return {"rules": current_rules(spark, folder), "layout": feed_layout(spark, folder, "request_log")}
+
+
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
     return stream_input(spark, folder, "landed_responses")
 
@@ -49,26 +53,26 @@ def stream_rollup_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's daily blog, site and spam totals from the live log."""
     location = Scratch(spark) / "daily"
-    job = live_totals.start_daily_split(_log(spark, folder), location, rules=current_rules(spark, folder))
-    return _when_done(spark, job, location)
+    job = live_totals.start_daily_split(_log(spark, folder), location, **_log_settings(spark, folder))
+    return _when_done(spark, job, location).drop("weights")
 
 
 def stream_top_blog(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's 15 most-read posts in the live log."""
     location = Scratch(spark) / "board"
-    job = live_totals.start_top_posts(_log(spark, folder), location, rules=current_rules(spark, folder))
+    job = live_totals.start_top_posts(_log(spark, folder), location, **_log_settings(spark, folder))
     return _when_done(spark, job, location)
 
 
 def stream_new_scanner_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Spam paths in the live log that are nowhere in the archive."""
-    location, rules = Scratch(spark) / "alerts", current_rules(spark, folder)
-    job = live_totals.start_new_path_alerts(_log(spark, folder), facts(spark, folder), location, rules=rules)
-    return _when_done(spark, job, location)
+    location, settings = Scratch(spark) / "alerts", _log_settings(spark, folder)
+    live_totals.start_new_path_alerts(_log(spark, folder), facts(spark, folder), location, **settings).awaitTermination()
+    return live_totals.read_alerts(spark, location)
 
 
 def stream_scanner_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The finished bursts of scanner requests in the live log."""
     location = Scratch(spark) / "bursts"
-    job = bursts.start_burst_detection(_log(spark, folder), location, rules=current_rules(spark, folder))
+    job = bursts.start_burst_detection(_log(spark, folder), location, **_log_settings(spark, folder))
     return _when_done(spark, job, location)

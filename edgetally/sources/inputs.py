@@ -11,6 +11,8 @@ _READ_OPTIONS = {"json": {"recursiveFileLookup": "true", "mode": "FAILFAST"}}
 _BYTES_WORTH_A_TASK = 64 * 2**10
 _BYTES_WORTH_A_SPLIT = 16 * 2**20
 _BATCH_BYTES_PER_TASK = 256 * 2**20
+# By default Spark passes over, without a word, any file that is dated a week before the newest one.
+_ANY_AGE = "100000000d"
 
 
 def locate_input(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
@@ -29,7 +31,7 @@ def stream_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return stream_files(spark, location, INPUT_TABLES[table], file_format)
 
 
-def read_files(spark: SparkSession, location: str, schema: str, file_format: str = "parquet") -> DataFrame:
+def read_files(spark: SparkSession, location: str | list[str], schema: str, file_format: str = "parquet") -> DataFrame:
     return spark.read.load(location, file_format, schema, **_READ_OPTIONS.get(file_format, {}))
 
 
@@ -59,13 +61,13 @@ def stream_files(
     """Follow the files that arrive in a folder.
 
     A micro-batch takes at most ``batch_files``, or else a bounded size per task. A large backlog is thus worked off
-    in steps, of which a stop loses only the last.
+    in steps, of which a stop loses only the last. A file is read however old its modification time is.
     """
     parent, _, name = Folder(spark, location).uri.rpartition("/")
     if Folder(spark, f"{parent}/").is_file(name):
         # A file stream accepts a folder or a pattern, but not the name of a single file.
         location = f"{parent}/{{{name}}}"
-    reader = spark.readStream.options(**_READ_OPTIONS.get(file_format, {}))
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, **_READ_OPTIONS.get(file_format, {}))
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
     else:

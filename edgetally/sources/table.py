@@ -1,6 +1,6 @@
 """Partitioned Parquet tables whose changes appear all at once and rewrite only the partitions they touch."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
@@ -119,12 +119,21 @@ class Table:
         names = rows.select(F.concat_ws("/", *levels)).distinct().collect()
         return self.partitions & {name for (name,) in names}
 
-    def write(self, rows: DataFrame, replacing: Collection[str] = (), **properties: Any) -> None:
-        """In one step drop the partitions in ``replacing``, add the rows and set the properties."""
+    def write(
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        thin_out: Callable[[DataFrame], DataFrame] = lambda old: old,
+        **properties: Any,
+    ) -> None:
+        """In one step drop the partitions in ``replacing``, add the rows and set the properties.
+
+        Where this merges a partition's many appends, ``thin_out`` may leave out old rows that are no longer needed.
+        """
         fragmented = {name for name, writes in self._writes_by_partition.items() if len(writes) >= MAX_APPENDS}
         rows = rows.to(self.schema)
         if merged := fragmented - set(replacing):
-            rows = rows.union(self.read(merged))
+            rows = rows.unionByName(thin_out(self.read(merged)))
         self._publish(rows, fragmented | set(replacing), properties)
 
     def overwrite(self, rows: DataFrame, rebalance: bool = True, **properties: Any) -> None:

@@ -6,22 +6,22 @@ summed into slots as long as the gap. A slot cannot hold two bursts, which lets
 slot, and their distinct paths be counted by an ordinary join when they close.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.functions.categories import DEFAULT_RULES, Rule, is_spam
+from edgetally.functions.categories import DEFAULT_RULES, is_spam
 from edgetally.functions.times import HOUR_MICROS, MINUTE_MICROS, micros_between, plus_hours, utc_day
 from edgetally.limits import LATENESS_HOURS
 from edgetally.operators.periods import spanned_by
 from edgetally.operators.reports import classify
 from edgetally.operators.rollup import fill_unknowns
+from edgetally.operators.rules import Rules
 from edgetally.schemas import PARTITION_DAY
+from edgetally.sources.archive import DAILY
 from edgetally.sources.table import Layout, Table, by_day, by_month
-from edgetally.streaming.requests import first_deliveries
-from edgetally.streaming.runner import Batch, start_job
+from edgetally.streaming.requests import start_log_job
+from edgetally.streaming.runner import Batch
 
 GAP_MINUTES = 5
 MIN_HITS = 10
@@ -37,8 +37,9 @@ def start_burst_detection(
     log: DataFrame,
     location: str,
     every: str | None = None,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    rules: Rules = DEFAULT_RULES,
     min_hits: int = MIN_HITS,
+    layout: Layout = DAILY,
 ) -> StreamingQuery:
     """Append each burst of at least ``min_hits`` to the table at ``location``, once no request can extend it.
 
@@ -46,8 +47,11 @@ def start_burst_detection(
     extend or join published bursts after all, they are replaced by the corrected one.
     """
     in_time = F.col("received_at") < plus_hours("ts", LATENESS_HOURS)
-    probes = classify(fill_unknowns(log), rules).where(is_spam() & in_time).select("request_id", *_SLOT, "path")
-    return start_job(first_deliveries(probes), _BurstSink(log, location, min_hits), location, every)
+
+    def probes(requests: DataFrame) -> DataFrame:
+        return classify(fill_unknowns(requests), rules).where(is_spam() & in_time).select("request_id", *_SLOT, "path")
+
+    return start_log_job(log, probes, _BurstSink(log, location, min_hits), location, every, layout)
 
 
 class _BurstSink:

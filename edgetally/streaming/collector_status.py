@@ -54,7 +54,7 @@ def start_collector_status(
         failures.write(unresolved, replacing=failing)
         status.write(zones.join(counts, "zone_id", "left").fillna(0, "failures"), replacing=touched)
 
-    return start_job(judge_responses(landed), update, location, every)
+    return start_job(landed, judge_responses, update, location, every)
 
 
 def read_collector_status(spark: SparkSession, location: str, as_of: datetime) -> DataFrame:

@@ -47,6 +47,11 @@ def start_ingest(
     def refresh_views(archive: Table) -> None:
         publish_views(archive.scan(), as_of or datetime.now(UTC), rules)
 
+    def parse(responses: DataFrame) -> DataFrame:
+        # Bodies are worth moving only if the batch has too few files to keep the cores busy.
+        is_narrow = responses.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+        return parse_responses(spread(responses) if is_narrow else responses)
+
     def sink(batch: Batch) -> None:
         # Opened anew for every batch, as a repair or a migration may have run since the last.
         archive = open_archive()
@@ -54,8 +59,7 @@ def start_ingest(
         refresh_views(archive)
 
     refresh_views(open_archive())
-    # A micro-batch has few files, and Spark would parse each small one in a single task.
-    return start_job(parse_responses(spread(landed)), sink, location, every)
+    return start_job(landed, parse, sink, location, every)
 
 
 def _load_finished_runs(archive: Table, batch: Batch) -> None:

@@ -1,75 +1,96 @@
 """Running totals over a live request log, in which every request counts however late it comes.
 
-Spark's state holds the totals and emits those that changed. Each sink upserts them, which is safe to repeat. The
-result is the table at the job's location.
+The totals are kept in tables, with exact weights so that batch boundaries don't change a sum. Each table publishes
+the id of the last batch that it added, so a replayed batch is not added twice.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.functions.categories import DEFAULT_RULES, Rule, is_post_read, is_spam
-from edgetally.functions.numbers import exact_weight
+from edgetally.functions.categories import DEFAULT_RULES, is_post_read, is_spam
+from edgetally.functions.numbers import EXACT_WEIGHT, exact_weight
 from edgetally.functions.times import utc_day
 from edgetally.jobs.derived import DAILY_TABLE_LAYOUT, ZONE_DAY
 from edgetally.operators.dashboard import DASHBOARD_LIMIT
+from edgetally.operators.lookups import rows_for
 from edgetally.operators.ranking import ranked
-from edgetally.operators.reports import SPLIT_COLUMNS, classify, split_by_category
+from edgetally.operators.reports import SPLIT_COLUMNS, category_columns, classify
 from edgetally.operators.rollup import fill_unknowns
+from edgetally.operators.rules import Rules
+from edgetally.sources.archive import DAILY
 from edgetally.sources.scratch import materialize
 from edgetally.sources.table import Layout, Table, by_hash
-from edgetally.streaming.requests import first_deliveries
-from edgetally.streaming.runner import Batch, start_job
+from edgetally.streaming.requests import start_log_job
+from edgetally.streaming.runner import Batch
 
 BUCKETS = 8
 """The default number of hash partitions of a table that is keyed by zone or path."""
 
+_REQUEST = ["request_id", "zone_id", "ts"]
+_POST = ["zone_id", "path"]
+_SIGHTINGS = "path string, first struct<ts: timestamp, request_id: bigint, zone_id: bigint>, hits bigint, is_new boolean"
+
 
 def start_daily_split(
-    log: DataFrame, location: str, every: str | None = None, rules: Sequence[Rule] = DEFAULT_RULES
+    log: DataFrame, location: str, every: str | None = None, rules: Rules = DEFAULT_RULES, layout: Layout = DAILY
 ) -> StreamingQuery:
-    """Keep each zone's daily blog, site and spam requests, as unrounded sums of weights."""
-    requests = classify(fill_unknowns(log), rules).withColumn("d", utc_day("ts"))
-    totals = (
-        first_deliveries(requests.select("request_id", *ZONE_DAY, "category", "sample_interval"))
-        .withColumn("weight", exact_weight(F.col("sample_interval")))
-        .groupBy(ZONE_DAY)
-        .agg(*split_by_category("weight"))
-        .withColumns({name: F.col(name).cast("double") for name in SPLIT_COLUMNS})
-    )
-    days = Table.open_or_create(log.sparkSession, location, totals.schema, DAILY_TABLE_LAYOUT)
-    return start_job(totals, lambda batch: days.upsert(batch.rows, ZONE_DAY), location, every, "update")
+    """Keep each zone's daily blog, site and spam requests at ``location``, as unrounded sums of weights."""
+    shown, exact = (", ".join(f"{name} {kind}" for name in SPLIT_COLUMNS) for kind in ("double", EXACT_WEIGHT))
+    schema = f"zone_id bigint, d date, {shown}, weights struct<{exact}>"
+    days = Table.open_or_create(log.sparkSession, location, schema, DAILY_TABLE_LAYOUT)
+
+    def weigh(requests: DataFrame) -> DataFrame:
+        weight = exact_weight(F.col("sample_interval")).alias("weight")
+        return classify(fill_unknowns(requests), rules).select(*_REQUEST, "category", weight)
+
+    def add(batch: Batch) -> None:
+        if batch.is_in(days):
+            return
+        parts = batch.rows.withColumns({"d": utc_day("ts"), **category_columns("weight")})
+        touched = days.partitions_of(parts)
+        both = parts.select(*ZONE_DAY, *SPLIT_COLUMNS).union(days.read(touched).select(*ZONE_DAY, "weights.*"))
+        sums = both.groupBy(ZONE_DAY).agg(F.struct(*(F.sum(name).alias(name) for name in SPLIT_COLUMNS)).alias("weights"))
+        totals = sums.withColumns({name: F.col("weights")[name].cast("double") for name in SPLIT_COLUMNS})
+        days.write(totals, touched, batch_id=batch.id)
+
+    return start_log_job(log, weigh, add, location, every, layout)
 
 
 def start_top_posts(
     log: DataFrame,
     location: str,
     every: str | None = None,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    rules: Rules = DEFAULT_RULES,
     limit: int = DASHBOARD_LIMIT,
     buckets: int = BUCKETS,
+    layout: Layout = DAILY,
 ) -> StreamingQuery:
-    """Keep a board of each zone's most-read posts.
+    """Keep a board of each zone's most-read posts at ``location``.
 
     Totals only grow, so a post can enter the board only in a batch that reads it. Ranking the old board together
     with the changed posts is therefore enough, and a post that left the board returns with its full total.
     """
-    post = ["zone_id", "path"]
-    reads = classify(log, rules).where(is_post_read()).select("request_id", *post, "sample_interval")
-    weights = F.sum(exact_weight(F.col("sample_interval"))).cast("double")
-    totals = first_deliveries(reads).groupBy(post).agg(weights.alias("requests"))
+    spark, by_zone = log.sparkSession, by_hash("zone_id", buckets)
     schema = "zone_id bigint, rank int, path string, requests double"
-    layout = Layout(by_hash("zone_id", buckets), ("zone_id", "rank"))
-    board = Table.open_or_create(log.sparkSession, location, schema, layout)
+    board = Table.open_or_create(spark, location, schema, Layout(by_zone, ("zone_id", "rank")))
+    posts = _Ledger(spark, f"{location}/posts", f"zone_id bigint, path string, weight {EXACT_WEIGHT}", by_zone, _POST)
+
+    def reads(requests: DataFrame) -> DataFrame:
+        weight = exact_weight(F.col("sample_interval")).alias("weight")
+        return classify(requests, rules).where(is_post_read()).select(*_REQUEST, "path", weight)
 
     def update_board(batch: Batch) -> None:
-        touched = board.partitions_of(batch.rows)
-        unchanged = board.read(touched).drop("rank").join(batch.rows, post, "left_anti")
-        board.write(ranked(unchanged.unionByName(batch.rows), ["zone_id"], "requests", ["path"], limit), touched)
+        both = batch.rows.select(*_POST, "weight").unionByName(posts.before(batch))
+        totals = posts.record(batch, both.groupBy(_POST).agg(F.sum("weight").alias("weight")))
+        changed = totals.select(*_POST, F.col("weight").cast("double").alias("requests"))
+        touched = board.partitions_of(changed)
+        unchanged = board.read(touched).drop("rank").join(changed, _POST, "left_anti")
+        board.write(ranked(unchanged.unionByName(changed), ["zone_id"], "requests", ["path"], limit), touched)
 
-    return start_job(totals, update_board, location, every, "update")
+    return start_log_job(log, reads, update_board, location, every, layout)
 
 
 def start_new_path_alerts(
@@ -77,27 +98,61 @@ def start_new_path_alerts(
     facts: DataFrame,
     location: str,
     every: str | None = None,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    rules: Rules = DEFAULT_RULES,
     buckets: int = BUCKETS,
+    layout: Layout = DAILY,
 ) -> StreamingQuery:
-    """Keep one alert for each spam path in the log that no row of ``facts`` has, with its first request and hits.
+    """Keep an alert for each spam path in the log that no row of ``facts`` has. ``read_alerts`` gives them.
 
-    The archive is read once, at the start. Paths are checked against it after they are summed, so a path that is
-    probed all the time costs one lookup per batch.
+    The archive is read once, at the start, and a path is looked up in it only in the first batch that has the path.
     """
-    known = materialize(classify(facts, rules).where(is_spam()).select("path").distinct())
-    probes = classify(fill_unknowns(log), rules).where(is_spam()).select("request_id", "zone_id", "ts", "path")
-    sightings = (
-        first_deliveries(probes)
-        .groupBy("path")
-        .agg(F.min(F.struct("ts", "request_id", "zone_id")).alias("first"), F.count("*").alias("hits"))
-        .select("path", F.col("first.ts").alias("first_seen"), F.col("first.zone_id").alias("first_zone_id"), "hits")
-    )
-    alerts = Table.open_or_create(log.sparkSession, location, sightings.schema, Layout(by_hash("path", buckets)))
+    known = materialize(classify(facts, rules).where(is_spam()).select("path").distinct().sortWithinPartitions("path"))
+    sightings = _Ledger(log.sparkSession, location, _SIGHTINGS, by_hash("path", buckets), ["path"])
+
+    def probes(requests: DataFrame) -> DataFrame:
+        return classify(fill_unknowns(requests), rules).where(is_spam()).select(*_REQUEST, "path")
 
     def update_alerts(batch: Batch) -> None:
-        # Narrowing the known paths to the batch's first lets Spark scan them without a shuffle.
-        familiar = known.join(batch.rows, "path", "left_semi")
-        alerts.upsert(batch.scratch.materialize(batch.rows.join(familiar, "path", "left_anti")), ["path"])
+        hits = batch.rows.select("path", F.struct("ts", "request_id", "zone_id").alias("first"), F.lit(1).alias("hits"))
+        changed = batch.scratch.materialize(
+            hits.unionByName(sightings.before(batch), allowMissingColumns=True)
+            .groupBy("path")
+            .agg(F.min("first").alias("first"), F.sum("hits").alias("hits"), F.max("is_new").alias("is_new"))
+        )
+        familiar = rows_for(known, changed.where(F.col("is_new").isNull()), ["path"]).withColumn("known", F.lit(True))
+        judged = changed.join(familiar, "path", "left").withColumn("is_new", F.coalesce("is_new", F.isnull("known")))
+        sightings.record(batch, judged)
+
+    return start_log_job(log, probes, update_alerts, location, every, layout)
+
+
+def read_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """One row for each new scanner path, with its first request and its hits so far."""
+    alerts = _latest(Table.open(spark, location).read().where("is_new"), ["path"])
+    return alerts.select("path", "first.ts", "first.zone_id", "hits").toDF("path", "first_seen", "first_zone_id", "hits")
+
+
+class _Ledger:
+    """Totals with too many keys to rewrite: a batch appends those that it changed, and a key's latest entry holds."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, partition_by: dict, key: Sequence[str]):
+        self._table = Table.open_or_create(spark, location, f"{schema}, batch_id bigint", Layout(partition_by, key))
+        self._key = key
+
+    def before(self, batch: Batch) -> DataFrame:
+        """The totals of the batch's keys as they stood before it."""
+        entries = self._table.read(self._table.partitions_of(batch.rows)).where(F.col("batch_id") < batch.id)
+        if self._table.partitions:
+            entries = _latest(rows_for(entries, batch.rows, self._key), self._key)
+        return entries.drop("batch_id")
+
+    def record(self, batch: Batch, totals: DataFrame) -> DataFrame:
+        entries = batch.scratch.materialize(totals.withColumn("batch_id", F.lit(batch.id)))
+        if not batch.is_in(self._table):
+            self._table.write(entries, thin_out=lambda old: _latest(old, self._key), batch_id=batch.id)
+        return entries
+
 
-    return start_job(sightings, update_alerts, location, every, "update")
+def _latest(entries: DataFrame, key: Sequence[str]) -> DataFrame:
+    entry = F.max_by(F.struct(*entries.drop(*key).columns), "batch_id").alias("entry")
+    return entries.groupBy(*key).agg(entry).select(*key, "entry.*")

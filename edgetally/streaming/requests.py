@@ -1,36 +1,38 @@
-"""Counting each request of a live log once."""
+"""Counting each request of a live log once, however late a copy of it comes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.limits import RETENTION_DAYS
+from edgetally.functions.times import MINUTE_MICROS
+from edgetally.sources.table import Layout, Table
+from edgetally.streaming.runner import Batch, Preparation, start_job
 
-COPY_HORIZON_SETTING = "spark.edgetally.copyHorizon"
-"""How long after its first delivery a request may be delivered again, as an interval such as ``7 days``."""
+_SEEN = "request_id bigint, zone_id bigint, ts timestamp, batch_id bigint"
 
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """A stream without the rows whose ``request_id`` came before. Select the columns that you need first.
+def start_log_job(
+    log: DataFrame, prepare: Preparation, sink: Callable[[Batch], None], location: str, every: str | None, layout: Layout
+) -> StreamingQuery:
+    """Like ``start_job``, but the sink gets each request only in the first batch that has it.
 
-    The watermark follows the time of processing, not that of the request. No row is ever too late for it, in
-    whatever order files arrive, and it serves only to bound the state. By default an id is remembered for as long
-    as the service keeps its data, after which no copy can come.
+    The ids are kept for good in a table that is split like ``layout``. Copies agree in all columns, so a batch is
+    compared only with the ids of its own partitions and minutes. ``prepare`` must keep the id, zone and time.
     """
-    horizon = requests.sparkSession.conf.get(COPY_HORIZON_SETTING, f"{RETENTION_DAYS} days")
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Streaming de-duplication has no partial step, so a flood of one id would otherwise all reach one task.
-        for batch in batches:
-            yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
-
-    return (
-        requests.mapInArrow(drop_nearby_copies, requests.schema)
-        .withColumn("processed_at", F.current_timestamp())
-        .withWatermark("processed_at", horizon)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("processed_at")
-    )
+    seen = Table.open_or_create(log.sparkSession, f"{location}/seen", _SEEN, Layout(layout.partition_by, ("ts",)))
+    minute = F.floor(F.unix_micros("ts") / MINUTE_MICROS).alias("minute")
+
+    def drop_copies(batch: Batch) -> None:
+        if touched := seen.partitions_of(batch.rows):
+            earlier = seen.read(touched).where(F.col("batch_id") < batch.id).select("request_id", minute)
+            minutes = batch.scratch.materialize(batch.rows.select(minute).distinct())
+            new = batch.rows.join(earlier.join(minutes, "minute", "left_semi"), "request_id", "left_anti")
+            batch = replace(batch, rows=batch.scratch.materialize(new))
+        if not batch.is_in(seen):
+            seen.write(batch.rows.withColumn("batch_id", F.lit(batch.id)), batch_id=batch.id)
+        sink(batch)
+
+    return start_job(log, lambda rows: prepare(rows).distinct(), drop_copies, location, every)

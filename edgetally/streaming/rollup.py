@@ -5,7 +5,7 @@ hours in the same way, but it silently drops a request that counts if its file i
 open hours wait in a table, and such a straggler is added to its published hour instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,8 +17,8 @@ from edgetally.operators.rollup import SUM_COLUMNS, add_up, as_sums, with_estima
 from edgetally.schemas import FACT_KEY, FACTS
 from edgetally.sources.archive import DAILY
 from edgetally.sources.table import Layout, Table, by_month
-from edgetally.streaming.requests import first_deliveries
-from edgetally.streaming.runner import Batch, start_job
+from edgetally.streaming.requests import start_log_job
+from edgetally.streaming.runner import Batch
 
 
 def start_hourly_rollup(
@@ -29,7 +29,7 @@ def start_hourly_rollup(
     Beside the usual columns, a fact row keeps its exact ``weight``, so that it can be added to.
     """
     spark = log.sparkSession
-    requests = first_deliveries(log).withColumn("reason", _reason_to_set_aside())
+    requests = _with_reason_to_set_aside(log)
     set_aside = Table.open_or_create(spark, f"{location}/{SET_ASIDE}", requests.schema, Layout(by_month("received_at")))
     facts = Table.open_or_create(spark, location, f"{FACTS}, weight {EXACT_WEIGHT}", layout)
     open_hours = Table.open_or_create(spark, f"{location}/open_hours", as_sums(requests).schema)
@@ -40,12 +40,12 @@ def start_hourly_rollup(
         if not batch.is_in(open_hours):
             _close_hours(batch, open_hours, facts)
 
-    return start_job(requests, sink, location, every)
+    return start_log_job(log, _with_reason_to_set_aside, sink, location, every, layout)
 
 
-def _reason_to_set_aside() -> Column:
+def _with_reason_to_set_aside(requests: DataFrame) -> DataFrame:
     too_late = F.col("received_at") >= plus_hours(hour_start("ts"), 1 + LATENESS_HOURS)
-    return F.when(F.col("status").isNull(), "no_status").when(too_late, "too_late")
+    return requests.withColumn("reason", F.when(F.col("status").isNull(), "no_status").when(too_late, "too_late"))
 
 
 def _close_hours(batch: Batch, open_hours: Table, facts: Table) -> None:

@@ -11,20 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.session import SHUFFLE_PARTITIONS, default_settings, fixed_task_count
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Table
 
-_STREAM_SETTINGS = {
-    # State has an entry per request id or path, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Only new rows can change a result.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+Preparation = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,18 +31,18 @@ class Batch:
 
 
 def start_job(
-    stream: DataFrame, sink: Callable[[Batch], None], location: str, every: str | None, output_mode: str = "append"
+    stream: DataFrame, prepare: Preparation, sink: Callable[[Batch], None], location: str, every: str | None
 ) -> StreamingQuery:
-    """Run at an interval such as ``"5 minutes"``, or without one until the files that are there now are done."""
+    """Hand each prepared micro-batch to the sink.
+
+    The job runs at an interval such as ``"5 minutes"``, or without one until the files that are there now are done.
+    """
     spark = stream.sparkSession
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        # Stateful operators must run once per batch, and their session has adaptive execution turned off. Rows
-        # that are read back in the caller's session have neither restriction.
         with Scratch(spark) as scratch:
-            sink(Batch(batch_id, scratch.materialize(rows), scratch))
+            sink(Batch(batch_id, scratch.materialize(prepare(rows)), scratch))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(spark, _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(fixed_task_count(spark))}):
-        return writer.option("checkpointLocation", f"{location}/checkpoint").start()
+    return writer.option("checkpointLocation", f"{location}/checkpoint").start()

@@ -39,14 +39,12 @@ def edit_distance(left: str, right: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("edges_per_batch", [1, 16, 10_000])
-def test_components_of_chains_stars_and_loops(spark, edges_per_batch):
-    session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
+@pytest.mark.parametrize("links_per_task", [8, 50, 10_000])
+def test_components_of_chains_stars_and_loops(links_per_task):
     dice = random.Random(0)
     shuffled = dice.sample(range(100, 160), 60)
     links = [*pairwise(range(40)), *pairwise(shuffled), *((300, leaf) for leaf in range(200, 230)), (7, 6), (500, 500)]
-    found = connected_components(session.createDataFrame(links, "item int, other int"))
+    found = connected_components(frame("item int, other int", links), links_per_task)
     assert values(found) == components_of(links)
 
 
@@ -228,7 +226,9 @@ def test_compiled_and_joined_rules_decide_alike(count):
     assert values(found) == in_order(wanted)
 
 
-def test_an_adopted_rule_set_gives_the_split_that_was_previewed():
+@pytest.mark.parametrize("most_listed", [rules.MAX_LISTED_RULES, 1])
+def test_an_adopted_rule_set_of_any_length_gives_the_split_that_was_previewed(most_listed, monkeypatch):
+    monkeypatch.setattr(rules, "MAX_LISTED_RULES", most_listed)
     odd = odd_rows()
     table, archive = frame(PATH_RULES, odd["path_rules"]), facts(*odd["requests_hourly"])
     previewed = rules.reclassify_history(archive, table).where("rule_set = 'a'")

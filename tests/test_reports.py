@@ -11,34 +11,29 @@ from tests.rows import NOW, at, classified, fact, frame, log, request, values, z
 @pytest.fixture
 def site():
     return classified(
-        fact("/blog/first/", 100),
-        fact("/blog/second/", 40, country="DE", status=304),
-        fact("/", 20, country="FR"),
-        fact("/assets/site.css", 15),
-        fact("/sitemap.xml", 5, country="GB"),
-        fact("/admin.php", 500, country="RU", status=301),
-        fact("/.secrets", 30, country="CN", status=404),
-        fact("/shell.php", 10, country="ID", status=301),
+        fact("/cgi-bin/luci", 52, country="NL", status=403),
+        fact("/blog/sourdough/", 62, country="JP"),
+        fact("/tags/baking/", 9, country="JP", status=304),
+        fact("/blog/sourdough/", 27, country="BR"),
+        fact("/blog/unwritten/", 8, country="BR", status=404),
+        fact("/cgi-bin/luci", 17, country="NL", status=404),
+        fact("/favicon.ico", 35, country="KE"),
     )
 
 
 def test_category_split(site):
     assert values(dashboard.summary(site, NOW, "all"), "rank", "category", "requests", "pct") == [
-        (1, "spam", 540, 75.0),
-        (2, "blog", 140, 19.4),
-        (3, "site", 40, 5.6),
+        (1, "blog", 97, 46.2),
+        (2, "spam", 69, 32.9),
+        (3, "site", 44, 21.0),
     ]
-    assert values(reports.daily_split(site)) == [(1, at(-1).date(), 140, 40, 540, 720)]
+    assert values(reports.daily_split(site)) == [(1, at(-1).date(), 97, 44, 69, 210)]
 
 
 def test_rankings(site):
-    assert values(reports.recent_countries(site, NOW), "rank", "country", "requests") == [
-        (1, "US", 115),
-        (2, "DE", 40),
-        (3, "FR", 20),
-        (4, "GB", 5),
-    ]
-    assert values(reports.recent_top_spam(site, NOW, limit=1)) == [(1, 1, "/admin.php", 301, 500)]
+    countries = values(reports.recent_countries(site, NOW), "rank", "country", "requests")
+    assert countries == [(1, "JP", 71), (2, "KE", 35), (3, "BR", 27)]
+    assert values(reports.recent_top_spam(site, NOW, limit=1)) == [(1, 1, "/cgi-bin/luci", 403, 52)]
 
 
 def test_only_served_requests_are_reads_and_ties_go_by_code_point():
@@ -70,7 +65,7 @@ def test_unknown_choices_are_rejected(site):
 def test_kpis_include_zones_that_were_quiet(site):
     rows = site.union(classified(fact(zone=2, hour=-1000)))
     assert values(presentation.kpis(rows, zones(3), NOW, "day")) == [
-        (1, "day", 140, 40, 75.0, "140", "40", "75%"),
+        (1, "day", 97, 44, 32.9, "97", "44", "32.9%"),
         (2, "day", 0, 0, 0.0, "0", "0", "0%"),
         (3, "day", 0, 0, 0.0, "0", "0", "0%"),
     ]
@@ -82,10 +77,11 @@ def test_hiding_spam_changes_no_other_series(site):
     assert values(presentation.chart_series(points, show_spam=False)) == others
 
 
-def test_a_map_too_large_to_hand_to_every_task_is_refused(site):
-    regions = frame("region_key string, name string", [(str(n), None) for n in range(presentation.MAX_REGIONS + 1)])
-    with pytest.raises(ValueError, match="regions"):
-        presentation.map_regions(dashboard.top_countries(site, NOW, "week"), regions)
+def test_a_map_too_large_to_hand_to_every_task_is_joined(site):
+    keys = ["jp", *map(str, range(2 * presentation.MAX_REGIONS))]
+    regions = frame("region_key string, name string", [(key, None) for key in keys])
+    cells = presentation.map_regions(dashboard.top_countries(site, NOW, "week"), regions)
+    assert values(cells, "region_key", "requests") == sorted((key, 71 if key == "jp" else None) for key in keys)
 
 
 def test_rollup_sums_weights_exactly():

@@ -1,5 +1,7 @@
 """Streams give their SQL's answer whatever the order of arrival, the batch boundaries and the stops."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,10 +25,10 @@ LOG, LANDED = "request_log", "landed_responses"
 JOBS = {
     "stream_ingest": (LANDED, ingest.start_ingest, ["/run_log", "", "/owners", "/settled", "/waiting"]),
     "stream_collector_status": (LANDED, collector_status.start_collector_status, ["/failures", ""]),
-    "stream_rollup_hourly": (LOG, rollup.start_hourly_rollup, ["/set_aside", "", "/open_hours"]),
+    "stream_rollup_hourly": (LOG, rollup.start_hourly_rollup, ["/seen", "/set_aside", "", "/open_hours"]),
     "stream_scanner_bursts": (LOG, bursts.start_burst_detection, ["/slot_paths", "", "/spans"]),
-    "stream_daily_split": (LOG, live_totals.start_daily_split, [""]),
-    "stream_top_blog": (LOG, live_totals.start_top_posts, [""]),
+    "stream_daily_split": (LOG, live_totals.start_daily_split, ["/seen", ""]),
+    "stream_top_blog": (LOG, live_totals.start_top_posts, ["/posts", ""]),
     "stream_new_scanner_paths": (LOG, live_totals.start_new_path_alerts, [""]),
 }
 
@@ -40,9 +42,10 @@ class Feed:
         self.schema, self.arguments = INPUT_TABLES[table], arguments
         self.inbox.mkdir()
 
-    def add(self, *rows: tuple) -> None:
+    def add(self, *rows: tuple, days_old: int = 0) -> None:
         draft = self.inbox.with_name("draft")
         pq.write_table(arrow(self.schema, rows), draft)
+        os.utime(draft, (time.time() - 86_400 * days_old,) * 2)
         draft.rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
 
     def run(self) -> None:
@@ -58,7 +61,7 @@ class Feed:
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_shuffled_batches_with_a_stop_before_every_write(spark, tmp_path, stop_before_publishing, job):
+def test_shuffled_and_backdated_files_with_a_stop_before_each_write(spark, tmp_path, stop_before_publishing, job):
     odd = odd_rows()
     folder = write_tables(tmp_path, odd)
     table, _, written = JOBS[job]
@@ -66,7 +69,7 @@ def test_shuffled_batches_with_a_stop_before_every_write(spark, tmp_path, stop_b
     feed = Feed(spark, tmp_path, job, **archive)
 
     feed.deliver(*odd[table][0::3])
-    feed.add(*odd[table][1::3])
+    feed.add(*odd[table][1::3], days_old=366)
     for name in written:
         stop_before_publishing(feed.location + name)
         with pytest.raises(StreamingQueryException, match="stopped before publishing"):
@@ -74,9 +77,35 @@ def test_shuffled_batches_with_a_stop_before_every_write(spark, tmp_path, stop_b
     feed.deliver(*odd[table][2::3], *odd[table][:50])
 
     wanted = expected(folder, job)
-    is_status = job == "stream_collector_status"
-    found = collector_status.read_collector_status(spark, feed.location, NOW) if is_status else feed.table()
-    assert_same_table(found.select(wanted.column_names).toArrow(), wanted)
+    readers = {
+        "stream_collector_status": lambda: collector_status.read_collector_status(spark, feed.location, NOW),
+        "stream_new_scanner_paths": lambda: live_totals.read_alerts(spark, feed.location),
+    }
+    assert_same_table(readers.get(job, feed.table)().select(wanted.column_names).toArrow(), wanted)
+
+
+def test_a_copy_counts_once_after_many_batches_and_years_and_a_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("edgetally.sources.table.MAX_APPENDS", 3)
+    feed = Feed(spark, tmp_path, "stream_daily_split")
+    for number in range(6):
+        feed.add(request(number, at(number)), request(100 + number, at(days=400 * (number + 1))))
+    feed.deliver(request(0, at(0)), request(6, at(0), interval=10.0))
+    # Without its commit, Spark takes the last batch for unfinished although the sink has all of it.
+    for commit in Path(feed.location, "checkpoint", "commits").glob("*6*"):
+        commit.unlink()
+    feed.run()
+    assert values(feed.table(), "total") == [(1.0,)] * 6 + [(16.0,)]
+
+
+def test_an_alert_batch_writes_only_what_changed_and_looks_up_only_new_paths(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_new_scanner_paths", facts=facts(fact("/known")), buckets=1)
+    feed.deliver(*(request(number, at(number), path) for number, path in enumerate(["/known", "/a", "/b"])))
+    written = set(feed.table().inputFiles())
+    feed.arguments["facts"] = facts(fact("/b"), fact("/c"))
+    feed.deliver(request(7, at(-1), "/b", zone=5), request(8, NOW, "/c"))
+    assert written < set(feed.table().inputFiles())
+    assert values(feed.table().where("batch_id = 1"), "path") == [("/b",), ("/c",)]
+    assert values(live_totals.read_alerts(spark, feed.location)) == [("/a", at(1), 1, 1), ("/b", at(-1), 5, 2)]
 
 
 def test_a_run_waits_for_its_chunks_and_an_older_one_cannot_retake_an_hour(spark, tmp_path):
@@ -139,9 +168,13 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
     assert published() == [(at(minutes=-10), at(minutes=5), 5, 3)]
 
 
-def test_a_post_returns_to_the_board_with_its_earlier_reads(spark, tmp_path):
+def test_a_post_returns_to_the_board_with_its_earlier_reads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("edgetally.sources.table.MAX_APPENDS", 2)
     feed = Feed(spark, tmp_path, "stream_top_blog", limit=1)
     feed.deliver(request(1, NOW, "/blog/a", interval=2.0), request(2, NOW, "/blog/b", interval=3.0))
     assert values(feed.table()) == [(1, 1, "/blog/b", 3.0)]
     feed.deliver(request(3, at(-9000), "/blog/a", interval=1.5), request(2, NOW, "/blog/b", interval=3.0))
     assert values(feed.table()) == [(1, 1, "/blog/a", 3.5)]
+    feed.deliver(request(4, NOW, "/blog/b"))
+    assert values(feed.table()) == [(1, 1, "/blog/b", 4.0)]
+    assert values(feed.table("posts"), "path", "batch_id") == [("/blog/a", 1), ("/blog/b", 0), ("/blog/b", 2)]
