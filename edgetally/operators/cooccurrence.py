@@ -1,6 +1,6 @@
 """Exact clusters of items that keep turning up in the same baskets.
 
-Counting every pair in every basket is quadratic in a basket's size. Four reductions avoid that, and none of
+Counting every pair in every basket is quadratic in a basket's size. Five reductions avoid that, and none of
 them changes the clusters:
 
 * Items with the very same baskets are linked at once, and one of them stands for the rest.
@@ -8,12 +8,17 @@ them changes the clusters:
   paired only in their quieter baskets (prefix filtering), and the others are merely looked up afterwards.
 * Where even those baskets are crowded, the long tail of rare items is linked by grouping instead of pairing.
 * A few MinHash guesses per item then gather most of a dense cluster. Pairs inside it could add nothing and are
-  never formed. What is left is compared in tiles, across tasks.
+  never formed.
+* Items with a modest number of baskets meet not in a crowded basket but on a pair of baskets, which few share by
+  chance. If baskets are dealt into fewer classes than a link needs, two of those shared must be of one class, so
+  only such pairs are keys (Wang et al., "Local Similarity Search for Unstructured Text", 2016).
+
+What is left is compared in tiles, across tasks.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +32,8 @@ CROWD_SIZE = 256
 
 _GUESSES = 4
 _MOST_BASKETS_OF_A_RARE_ITEM = 8
+_MOST_BASKETS_OF_A_MODEST_ITEM = 128
+_SKETCH_WORDS = 8
 _PAIR = ["item", "other", "needed"]
 
 
@@ -49,6 +56,10 @@ class Threshold:
         """So few baskets that ``min_shared`` alone decides whether two such items are linked."""
         return (baskets <= _MOST_BASKETS_OF_A_RARE_ITEM) & (self.needed_by(baskets, baskets) == self.min_shared)
 
+    def is_modest(self, baskets: Column) -> Column:
+        """Links between two such items are found without pairing them in crowded baskets."""
+        return baskets <= _MOST_BASKETS_OF_A_MODEST_ITEM if self.min_shared > 1 else self.is_rare(baskets)
+
     def _at_least(self, baskets: Column, share: Fraction) -> Column:
         return F.greatest(F.ceil(baskets * share.numerator / share.denominator), F.lit(self.min_shared))
 
@@ -69,7 +80,8 @@ def cooccurrence_clusters(memberships: DataFrame, threshold: Threshold, crowd_si
     if not crowded.isEmpty():
         in_crowds = materialize(join_aggregate(postings, crowded.select("item").distinct(), "item"))
         known = connected_components(_rare_links(in_crowds, threshold).union(_guessed_links(in_crowds, threshold)))
-        links = links.union(known)
+        hopeful = materialize(_hopeful(_meetings_on_pairs(in_crowds, known, threshold, crowd_size), threshold))
+        links = links.union(known).union(_confirm(hopeful, in_crowds, in_crowds))
         meetings = meetings.union(_meetings_in_crowds(crowded, known, threshold, crowd_size))
     return connected_components(links.union(_links_among(meetings, postings, threshold)))
 
@@ -178,27 +190,99 @@ def _guessed_links(postings: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _meetings_in_crowds(crowded: DataFrame, known: DataFrame, threshold: Threshold, tile_size: int) -> DataFrame:
-    """The meetings in crowded baskets between items that are neither both rare nor ``known`` to be in one component.
+    """The meetings in crowded baskets between items that are neither both modest nor ``known`` to be in one component.
 
     Every such meeting involves an outsider to the basket's largest component, so only outsiders look for them.
     """
-    placed = crowded.join(known, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    placed = _place(_side(crowded, "side", "item"), known)
+    modest, outside = threshold.is_modest(F.col("side.baskets")), ~F.col("side.is_inside")
+    meets_all = ~F.col("met.is_inside") & ~threshold.is_modest(F.col("met.baskets"))
+    of_frequent = _meet(placed.where(outside & ~modest), placed, tile_size)
+    of_modest = _meet(placed.where(outside & modest), placed.where(~outside & ~modest), tile_size)
+    meetings = of_frequent.where(~meets_all | (F.col("seeker") < F.col("met"))).union(of_modest)
+    sides = [F.col(name).dropFields("component", "is_inside") for name in ("seeker", "met")]
+    return meetings.select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b"))
+
+
+def _meetings_on_pairs(postings: DataFrame, known: DataFrame, threshold: Threshold, tile_size: int) -> DataFrame:
+    """Meetings that take in all linked modest items, but for those that are both rare or ``known`` to be together.
+
+    The more baskets a link needs, the more classes there can be. So each pair of items meets in the tier that its
+    need falls in, where the one with fewer baskets is the ``seeker``.
+    """
+    bounds = [threshold.min_shared]
+    while bounds[-1] <= _MOST_BASKETS_OF_A_MODEST_ITEM:
+        bounds.append(bounds[-1] * 3 // 2 + 1)
+    tiers = F.array(*(F.struct(F.lit(low).alias("tier"), F.lit(high).alias("next")) for low, high in pairwise(bounds)))
+    baskets, tier, largest = F.col("baskets"), F.col("tier"), F.lit(_MOST_BASKETS_OF_A_MODEST_ITEM)
+    with_equal = threshold.needed_by(baskets, baskets)
+    roles = {
+        "seeks": (with_equal < F.col("next")) & (F.least(threshold.needed_by(baskets, largest), baskets) >= tier),
+        "is_met": (with_equal >= tier) & (threshold.needed_by_any(baskets) < F.col("next")) & ~threshold.is_rare(baskets),
+    }
+
+    def is_partner(second: Column, place: Column) -> Column:
+        return (place > F.col("place")) & (F.pmod(second, tier - 1) == F.pmod("first", tier - 1))
+
+    keys = (
+        postings.where(threshold.is_modest(baskets))
+        .groupBy("item", "baskets")
+        .agg(F.sort_array(F.collect_list(F.xxhash64("basket"))).alias("own"))
+        .withColumn("sketch", _sketch(F.col("own")))
+        .select("*", F.inline(tiers))
+        .withColumns(roles)
+        .where((tier > 1) & (F.col("seeks") | F.col("is_met")))
+        .select("*", F.posexplode("own").alias("place", "first"))
+        .withColumn("second", F.explode(F.filter("own", is_partner)))
+    )
+    side = F.struct("baskets", "item", "sketch", "tier", "next", *roles).alias("side")
+    placed = _place(keys.select(F.xxhash64("tier", "first", "second").alias("basket"), side, "item"), known)
+    seekers, others = placed.where("side.seeks"), placed.where("side.is_met")
+    inside = F.col("side.is_inside")
+    meetings = _meet(seekers.where(~inside), others, tile_size)
+    meetings = meetings.union(_meet(seekers.where(inside), others.where(~inside), tile_size))
+    needed = threshold.needed_by(F.col("seeker.baskets"), F.col("met.baskets"))
+    in_tier = (needed >= F.col("met.tier")) & (needed < F.col("met.next")) & (needed <= F.col("seeker.baskets"))
+    return meetings.where(in_tier & (F.col("seeker") < F.col("met")))
+
+
+def _sketch(hashes: Column) -> Column:
+    """A bit for each hash. Two sketches differ in no more bits than their sets differ in members."""
+
+    def word(number: Column) -> Column:
+        own = F.filter(hashes, lambda value: F.pmod(F.shiftright(value, 32), _SKETCH_WORDS) == number)
+        bits = F.transform(own, lambda value: F.call_function("shiftleft", F.expr("1L"), F.pmod(value, 64).cast("int")))
+        return F.aggregate(bits, F.expr("0L"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(_SKETCH_WORDS - 1)), word)
+
+
+def _hopeful(meetings: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs whose sketches leave room for a link. The others are dropped where they meet, before any shuffle."""
+    seeker, met = F.col("seeker"), F.col("met")
+    needed = threshold.needed_by(seeker["baskets"], met["baskets"])
+    differing = sum(F.bit_count(seeker["sketch"][at].bitwiseXOR(met["sketch"][at])) for at in range(_SKETCH_WORDS))
+    pairs = meetings.where(seeker["baskets"] + met["baskets"] - differing >= 2 * needed)
+    return pairs.select(seeker["item"], met["item"], needed, F.lit(0)).toDF(*_PAIR, "shared").distinct()
+
+
+def _place(sides: DataFrame, known: DataFrame) -> DataFrame:
+    """Give each ``side`` its known ``component``, and whether it ``is_inside`` the largest one of its basket."""
+    placed = sides.join(known, "item", "left").withColumn("component", F.coalesce("component", "item"))
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    baskets = placed.groupBy("basket", "component").count().groupBy("basket").agg(largest)
-    inside, rare = F.col("component") == F.col("largest"), threshold.is_rare(F.col("baskets"))
-    placed = materialize(join_aggregate(placed, baskets, "basket").withColumn("meets_all", ~inside & ~rare))
-    of_frequent_outsiders = _meet(placed.where("meets_all"), placed, tile_size)
-    return of_frequent_outsiders.union(_meet(placed.where(~inside & rare), placed.where(inside & ~rare), tile_size))
+    baskets = placed.groupBy("basket", "component").count().groupBy("basket").agg(largest, F.count("*").alias("parts"))
+    side = F.col("side").withField("component", F.col("component"))
+    side = side.withField("is_inside", F.col("component") == F.col("largest")).alias("side")
+    return materialize(join_aggregate(placed, baskets.where(F.col("parts") > 1), "basket").select("basket", side))
 
 
 def _meet(seekers: DataFrame, others: DataFrame, tile_size: int) -> DataFrame:
-    """Each seeker with the others of its basket that lie in another component, once for each pair."""
+    """Each ``seeker`` with every other side, as ``met``, that has its basket and lies in another component."""
     tiles = seekers.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    home = F.col("component").alias("home")
-    dealt = _side(join_aggregate(seekers, tiles, "basket"), "seeker", in_tiles(True, "item"), home)
-    repeated = _side(join_aggregate(others, tiles, "basket"), "met", in_tiles(False, "item"), "component", "meets_all")
-    return (
-        join_tiles(dealt, repeated, ["basket"])
-        .where((F.col("home") != F.col("component")) & (~F.col("meets_all") | (F.col("seeker") < F.col("met"))))
-        .select(F.least("seeker", "met").alias("a"), F.greatest("seeker", "met").alias("b"))
-    )
+
+    def in_its_tiles(rows: DataFrame, name: str, is_dealt: bool) -> DataFrame:
+        tiled = join_aggregate(rows, tiles, "basket")
+        return tiled.select("basket", F.col("side").alias(name), in_tiles(is_dealt, "side.item"))
+
+    pairs = join_tiles(in_its_tiles(seekers, "seeker", True), in_its_tiles(others, "met", False), ["basket"])
+    return pairs.where(F.col("seeker.component") != F.col("met.component")).select("seeker", "met")

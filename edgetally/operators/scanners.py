@@ -1,7 +1,10 @@
 """What scanners probe, where they come from, and which of their targets belong together."""
 
+import math
+from collections.abc import Iterator
 from datetime import datetime
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from edgetally.sources.scratch import materialize
 PROBED_TOGETHER = Threshold(min_shared=3, min_jaccard=Fraction(1, 4))
 HEAVY_SHARE = Fraction(1, 200)
 
+_FIRST_DEPTHS = 8
+
 
 def spam_false_positives(classified: DataFrame, as_of: datetime) -> DataFrame:
     """Paths counted as spam although the site served most of their recent requests: candidates for new rules."""
@@ -130,13 +135,12 @@ def heavy_spam_prefixes(classified: DataFrame, min_share: Fraction = HEAVY_SHARE
 
     From the deepest up, a folder that holds enough unclaimed requests claims them. Only a folder whose total
     reaches the share can do so, and there are at most ``1 / min_share`` of those per depth whatever the size of
-    the archive. So the totals are a distributed aggregate, and the claiming is a fold over that short list.
+    the archive. Nor can one whose paths all lie in one subfolder, which was offered them first. So the totals are a
+    distributed aggregate, and the claiming is a fold over the short list of heavy folders at which paths part.
     """
     paths = materialize(classified.where(is_spam()).groupBy("path").agg(F.sum("est_requests").alias("requests")))
-    slashes = F.regexp_count("path", F.lit("/"))
-
-    def is_heavy(requests: Column) -> Column:
-        return (requests > 0) & (requests * min_share.denominator >= F.col("all_spam") * min_share.numerator)
+    all_spam = paths.agg(F.zeroifnull(F.sum("requests"))).first()[0]
+    enough = max(1, math.ceil(all_spam * min_share))
 
     def claim(heavy: Column, folder: Column) -> Column:
         inside = F.filter(heavy, lambda deeper: deeper["prefix"].startswith(folder["prefix"]))
@@ -145,16 +149,51 @@ def heavy_spam_prefixes(classified: DataFrame, min_share: Fraction = HEAVY_SHARE
             return F.aggregate(inside, folder[measure], lambda left, deeper: left - deeper[measure])
 
         claimant = folder.withField("paths", unclaimed("paths")).withField("requests", unclaimed("requests"))
-        return F.when(is_heavy(unclaimed("requests")), F.concat(heavy, F.array(claimant))).otherwise(heavy)
-
-    candidates = (
-        paths.withColumn("depth", F.explode(F.when(slashes > 0, F.sequence(F.lit(1), slashes))))
-        .groupBy("depth", F.expr("concat(substring_index(path, '/', depth), '/')").alias("prefix"))
-        .agg(F.count("*").alias("paths"), F.sum("requests").alias("requests"))
-        .withColumn("all_spam", paths.agg(F.sum("requests")).scalar())
-        .where(is_heavy(F.col("requests")))
-    )
+        return F.when(unclaimed("requests") >= enough, F.concat(heavy, F.array(claimant))).otherwise(heavy)
+
+    folders = reduce(DataFrame.union, _heavy_folders(paths, enough))
+    parents = folders.select(_folder("prefix", F.col("depth") - 1), "paths")
     entry = F.struct("depth", "prefix", "paths", "requests", F.col("requests").alias("total_requests"))
-    listed = candidates.groupBy("all_spam").agg(F.sort_array(F.collect_list(entry), asc=False).alias("folders"))
+    parting = folders.join(parents, ["prefix", "paths"], "left_anti")
+    listed = parting.agg(F.sort_array(F.collect_list(entry), asc=False).alias("folders"))
     heavy = listed.select(F.inline(F.aggregate("folders", F.slice("folders", 1, 0), claim)))
     return heavy.select("prefix", "depth", "paths", "requests", "total_requests")
+
+
+def _heavy_folders(paths: DataFrame, enough: int) -> Iterator[DataFrame]:
+    """Folders with ``enough`` requests, in steps of doubling depth that go on only under the last step's heavy ones.
+
+    A step first skips the folders that all paths under such a one have in common.
+    """
+    live, step = paths.withColumn("passed", F.lit(0)), _FIRST_DEPTHS
+    slashes = F.regexp_count("path", F.lit("/"))
+    while True:
+        first, last = F.col("passed") + 1, F.col("passed") + step
+        found = materialize(
+            live.withColumn("depth", F.explode(F.when(slashes >= first, F.sequence(first, F.least(last, slashes)))))
+            .groupBy("depth", _folder("path", F.col("depth")), (F.col("depth") == last).alias("is_last"))
+            .agg(F.count("*").alias("paths"), F.sum("requests").alias("requests"))
+            .where(F.col("requests") >= enough)
+        )
+        yield found
+        # These hold different paths, so there are at most 1 / min_share of them.
+        frontier = F.broadcast(found.where("is_last").select("prefix"))
+        if frontier.isEmpty():
+            return
+        deeper = live.where(slashes > last).withColumn("prefix", _folder("path", last)).join(frontier, "prefix")
+        shared = deeper.groupBy("prefix").agg(_shared_depth(F.min("path"), F.max("path")).alias("shared"))
+        passed = F.greatest(last, F.col("shared") - 1).alias("passed")
+        live, step = materialize(deeper.join(F.broadcast(shared), "prefix").select("path", "requests", passed)), 2 * step
+
+
+def _folder(path: str, depth: Column) -> Column:
+    """The ``prefix`` that ends with the path's slash of that number; null at depth 0."""
+    before = F.call_function("substring_index", F.col(path), F.lit("/"), depth)
+    return F.when(depth > 0, F.concat(before, F.lit("/"))).alias("prefix")
+
+
+def _shared_depth(one: Column, other: Column) -> Column:
+    """The depth of the deepest folder that holds both paths."""
+    steps = (F.regexp_extract_all(path, F.lit(r"\G[^/]*+/"), 0) for path in (one, other))
+    agreeing = F.zip_with(*steps, lambda left, right: left.eqNullSafe(right))
+    return (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int")

@@ -5,6 +5,7 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,24 @@ def test_a_long_tail_in_crowded_baskets_is_clustered_without_its_pairs():
     assert values(cooccurrence.cooccurrence_clusters(memberships, scanners.PROBED_TOGETHER)) == components_of(links)
 
 
+def test_draws_from_a_word_list_meet_far_less_often_than_they_share_a_basket(monkeypatch):
+    """3,000 items, each in about 20 of 400 baskets, share a basket some 4.5 million times."""
+    dice, meet, meetings = np.random.default_rng(0), cooccurrence._meet, []
+    member = dice.random((3000, 400)) < 0.05
+    shared, sizes = member.astype(np.float32) @ member.T, member.sum(axis=1)
+    linked = np.triu((shared >= 3) & (4 * shared >= sizes[:, None] + sizes - shared), 1)
+
+    def counted(*arguments):
+        meetings.append(meet(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(cooccurrence, "_meet", counted)
+    memberships = frame("item int, basket int", np.argwhere(member).tolist())
+    found = values(cooccurrence.cooccurrence_clusters(memberships, scanners.PROBED_TOGETHER, crowd_size=64))
+    assert found == components_of(np.argwhere(linked).tolist()) != []
+    assert sum(rows.count() for rows in meetings) < np.triu(shared, 1).sum() / 4
+
+
 @pytest.mark.parametrize(("max_distance", "crowd_size"), [(2, 1000), (2, 3), (1, 0)])
 def test_near_matches_are_exact_whatever_counts_as_crowded(max_distance, crowd_size):
     dice = random.Random(crowd_size)
@@ -194,6 +213,16 @@ def test_heavy_prefixes_of_odd_paths():
     assert values(found) == heavy_prefixes_of(requests, Fraction(1, 50))
 
 
+def test_heavy_prefixes_of_deep_chains_and_combs():
+    chains = {f"/{number}" + "/a" * 3999: 50 for number in range(20)}
+    comb = {"/comb" + "/b" * depth + "/tooth": 1 + depth % 3 for depth in range(0, 300, 5)}
+    requests = chains | comb | {"/0" + "/a" * 2000 + "/fork/": 30, "/1" + "/a" * 7 + "/": 30}
+    rows = classified(*(fact(*item) for item in requests.items()))
+    assert values(scanners.heavy_spam_prefixes(rows, Fraction(1, 50))) == heavy_prefixes_of(requests, Fraction(1, 50))
+    expanded = scanners._heavy_folders(frame("path string, requests bigint", chains.items()), 1)
+    assert [folders.count() for folders in expanded] == [1 + 7 * 20, 20]
+
+
 def test_heavy_prefixes_on_the_sample(spark):
     folder = sample_folder("sf0.01")
     requests = ask(folder, "classify", "SELECT path, sum(est_requests) FROM given WHERE category = 'spam' GROUP BY 1")
