@@ -4,7 +4,8 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgetally import schemas
 from edgetally.functions.categories import DEFAULT_RULES, Rule
 from edgetally.functions.times import as_utc
-from edgetally.jobs import backfill, collect, exports, migrations, snapshot, views
+from edgetally.jobs import backfill, collect, compaction, exports, fallback, imports, migrations, snapshot, views
 from edgetally.operators import dashboard, probes, windows
 from edgetally.operators.periods import GRANULARITIES, PERIODS
 from edgetally.operators.reports import classify
@@ -54,6 +55,10 @@ _OPTIONS = {
     "--since": {"help": "start of the window, in ISO 8601"},
     "--until": {"help": "end of the window; by default the start of the current hour"},
     "--window": {"required": True, "type": _time, "nargs": 2, "metavar": ("SINCE", "UNTIL")},
+    "--within": {"type": _time, "nargs": 2, "metavar": ("SINCE", "UNTIL"), "help": "read only this part of the archive"},
+    "--metrics-of": {"help": "also ask for the metrics that this archive's migrations name"},
+    "--before": {"type": date.fromisoformat, "help": "the first UTC day to leave alone; by default today"},
+    "--file-megabytes": {"type": int, "default": compaction.TARGET_FILE_BYTES // 2**20, "help": "size of merged files"},
     "--as-of": {"type": _time, "help": "the time to use in place of the clock"},
     "--rules": {"type": _rules_file, "default": DEFAULT_RULES, "help": "JSON file with an ordered rule list"},
     "--period": {"choices": PERIODS, "default": dashboard.DEFAULT_PERIOD},
@@ -82,9 +87,9 @@ def _now(args: Arguments) -> datetime:
     return args.as_of or datetime.now(UTC)
 
 
-def _live_source(spark: SparkSession, args: Arguments) -> tuple[DataFrame, landing.Source]:
-    zones = spark.read.parquet(args.zones)
-    return zones, service.live_source(service.http_transport(args.endpoint), zones, args.connections)
+def _live_source(spark: SparkSession, args: Arguments, stored: Table | None) -> tuple[DataFrame, landing.Source]:
+    zones, metrics = spark.read.parquet(args.zones), archive.collected_metrics(stored) if stored else ()
+    return zones, service.live_source(service.http_transport(args.endpoint), zones, args.connections, metrics)
 
 
 _SERVICE = ("--zones", "--endpoint", "--connections", "--landing", "--as-of")
@@ -106,10 +111,10 @@ def run_probe(spark: SparkSession, args: Arguments) -> DataFrame:
     return probes.probe_report(read_responses(spark, folder, schemas.PROBE_RESPONSES))
 
 
-@_command(*_SERVICE, "--hours", "--since", "--until")
+@_command(*_SERVICE, "--hours", "--since", "--until", "--metrics-of")
 def run_fetch(spark: SparkSession, args: Arguments) -> None:
     """Fetch a window for every zone into the landing folder."""
-    zones, source = _live_source(spark, args)
+    zones, source = _live_source(spark, args, args.metrics_of and Table.open(spark, args.metrics_of))
     now = _now(args)
     runs = windows.start_runs(zones, now, args.hours, args.since, args.until)
     landing.fetch_chunks(windows.plan_chunks(runs), source, landing.start_folder(args.landing, now))
@@ -124,16 +129,39 @@ def run_collect(spark: SparkSession, args: Arguments) -> collect.LoadReport:
 @_command(*_SERVICE, "--hours", "--since", "--until", "--archive")
 def run_backfill(spark: SparkSession, args: Arguments) -> collect.LoadReport:
     """Fetch a long window for every zone, and load each zone's whole or not at all."""
-    zones, source = _live_source(spark, args)
     stored = archive.open_archive(spark, args.archive)
+    zones, source = _live_source(spark, args, stored)
     return backfill.backfill(stored, zones, source, args.landing, _now(args), args.hours, args.since, args.until)
 
 
 @_command(*_SERVICE, "--archive")
 def run_repair(spark: SparkSession, args: Arguments) -> collect.LoadReport:
     """Fetch and load the hours that are missing or were cut short, while the service still holds them."""
-    zones, source = _live_source(spark, args)
-    return backfill.repair(Table.open(spark, args.archive), zones, source, args.landing, _now(args))
+    stored = Table.open(spark, args.archive)
+    zones, source = _live_source(spark, args, stored)
+    return backfill.repair(stored, zones, source, args.landing, _now(args))
+
+
+@_command(*_SERVICE, "--hours", "--since", "--until", "--archive", "--output")
+def run_fallback(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Collect a window of unsampled, path-free totals beside the archive, and list the requests that have failed."""
+    zones, transport = spark.read.parquet(args.zones), service.http_transport(args.endpoint)
+    source = partial(service.send_probes, transport, zones=zones, connections=args.connections)
+    fallback.collect_fallback(args.archive, zones, source, args.landing, _now(args), args.hours, args.since, args.until)
+    return fallback.failed_answers(spark, args.archive)
+
+
+@_command("--archive", "--output")
+def run_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show hourly totals by country and status, from the archive or else from what 'fallback' collected."""
+    return fallback.path_free_history(spark, args.archive)
+
+
+@_command("--input", "--archive", "--output")
+def run_fill(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fill missing hours from an unchecked second archive in Parquet, and count the rows that were set aside."""
+    imports.import_missing_hours(spark, args.input, args.archive)
+    return imports.rows_set_aside(spark, args.archive).groupBy("origin", "reason").count()
 
 
 @_command("--input", "--zone-id", "--archive")
@@ -154,10 +182,10 @@ def run_replace_window(spark: SparkSession, args: Arguments) -> None:
     archive.replace_window(spark.read.schema(schemas.FACTS).parquet(args.input), args.archive, *args.window)
 
 
-@_command("text", "--archive", "--rules", "--as-of", "--output")
+@_command("text", "--archive", "--within", "--rules", "--as-of", "--output")
 def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL over the archive and its views."""
-    return views.run_sql(archive.read_archive(spark, args.archive), args.text, _now(args), rules=args.rules)
+    return views.run_sql(archive.read_archive(spark, args.archive, args.within), args.text, _now(args), rules=args.rules)
 
 
 @_command("--archive", "--zones", "--to", "--period", "--granularity", "--rules", "--as-of")
@@ -178,8 +206,7 @@ def run_export_static(spark: SparkSession, args: Arguments) -> str:
 @_command("--archive", "--to", "--rules", "--as-of")
 def run_snapshot(spark: SparkSession, args: Arguments) -> str:
     """Back the archive up to a time-stamped folder."""
-    stored = Table.open(spark, args.archive)
-    return snapshot.take_snapshot(stored.scan(), args.to, _now(args), args.rules, stored.layout, stored.properties)
+    return snapshot.back_up(Table.open(spark, args.archive), args.to, _now(args), args.rules)
 
 
 @_command("--input", "--archive")
@@ -194,6 +221,12 @@ def run_migrate(spark: SparkSession, args: Arguments) -> list[migrations.Migrati
     return migrations.migrate(Table.open(spark, args.archive))
 
 
+@_command("--archive", "--before", "--file-megabytes")
+def run_compact(spark: SparkSession, args: Arguments) -> compaction.CompactionReport:
+    """Merge the small files of finished days, and list the replaced folders, which are yours to delete."""
+    return compaction.compact(spark, args.archive, args.before or datetime.now(UTC).date(), args.file_megabytes * 2**20)
+
+
 @_command("--input")
 def run_superseded(spark: SparkSession, args: Arguments) -> str:
     """List the folders and version files that a stored table no longer uses."""

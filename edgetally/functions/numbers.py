@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 EXACT_WEIGHT = "decimal(38, 18)"
 
+_DECIMAL_NUMBER = r"\A\s*+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+\s*+\z"
+
 
 def weight_of(sample_interval: Column) -> Column:
     """How many requests a sampled hit stands for. A missing or zero interval means no sampling."""
@@ -32,9 +34,9 @@ def percentage(part: Column, whole: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A finite double, or null."""
+    """A finite double written in decimal, or null. A cast alone would also take Java's ``2d`` and ``0x1p3``."""
     number = text.try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def parse_integer(text: Column) -> Column:

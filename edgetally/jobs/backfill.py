@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.jobs.collect import LoadReport, hour_owners, load_runs
+from edgetally.jobs.collect import LoadReport, load_runs
 from edgetally.operators.audits import is_accepted, judge_runs
-from edgetally.operators.chunks import parse_chunks
+from edgetally.operators.chunks import store_chunks
 from edgetally.operators.coverage import plan_backfill, plan_refetch
 from edgetally.operators.windows import plan_chunks, start_runs, start_single_runs
+from edgetally.sources.archive import collected_metrics, hour_owners
 from edgetally.sources.landing import REQUEST_KEY, Source, fetch_chunks, start_folder
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Table
@@ -60,7 +61,7 @@ def load_planned(archive: Table, planned: DataFrame, landed: DataFrame) -> LoadR
     """
     with Scratch(archive.spark) as scratch:
         planned = scratch.materialize(planned)
-        chunks = scratch.materialize(parse_chunks(landed.join(planned, _RUN, "left_semi")))
+        chunks = store_chunks(landed.join(planned, _RUN, "left_semi"), scratch, collected_metrics(archive))
         runs = scratch.materialize(_judge_against_plan(planned, chunks))
         return load_runs(archive, chunks.join(runs.where(is_accepted()), _RUN, "left_semi"), runs)
 

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.numbers import sum_where
 from edgetally.limits import GROUP_CAP
-from edgetally.operators.audits import is_accepted, judge_runs
-from edgetally.operators.chunks import bad_groups, good_groups, parse_chunks
+from edgetally.operators.audits import INCOMPLETE, is_accepted, judge_runs
+from edgetally.operators.chunks import bad_groups, good_groups, store_chunks
 from edgetally.operators.loading import hour_winners, later_than, winning_facts
+from edgetally.operators.lookups import rows_for
 from edgetally.schemas import ZONE_HOUR
-from edgetally.sources.archive import archive_extent, hour_owners, open_archive, replace_hours
-from edgetally.sources.landing import read_landed
+from edgetally.sources.archive import (
+    archive_extent,
+    collected_metrics,
+    collection_progress,
+    hour_owners,
+    open_archive,
+    replace_hours,
+)
+from edgetally.sources.landing import landed_files, read_landed_files
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Layout, Table, by_month, store
 
@@ -55,18 +63,56 @@ def collect(
     """Load every sound run in the landing folder into the archive, which is created if it is absent.
 
     All runs are judged before anything is written, and the archive then changes in one step. Overlapping runs,
-    repeated rows and running the job again are all safe.
+    repeated rows and running the job again are all safe. Only new or changed files are read, together with those that
+    hold the rest of their unfinished runs, and no finished run is parsed a second time.
     """
+    files = landed_files(spark, landing)
+    stored = open_archive(spark, archive)
+    progress = collection_progress(stored)
+    new_files = files.join(progress.read().where(F.col("run_seq").isNull()), files.columns, "left_anti").toArrow()
+    if not new_files.num_rows:
+        return _report(stored, (0, 0, 0, 0, None, None))
     with Scratch(spark) as scratch:
-        chunks = scratch.materialize(parse_chunks(read_landed(spark, landing, landing_format)))
+        landed = _unfinished_runs(files, new_files["file"].to_pylist(), landing_format, progress, scratch)
+        chunks = store_chunks(landed, scratch, collected_metrics(stored))
         runs = scratch.materialize(judge_runs(chunks, group_cap))
-        return load_runs(open_archive(spark, archive), chunks, runs, group_cap)
+        report = load_runs(stored, chunks, runs, group_cap)
+        finished = runs.select("run_seq", (F.col("outcome") != INCOMPLETE).alias("is_finished"))
+        contents = chunks.select("file", "run_seq").distinct().join(finished, "run_seq")
+        progress.write(contents.unionByName(spark.createDataFrame(new_files), allowMissingColumns=True))
+    return report
+
+
+def _unfinished_runs(
+    landing: DataFrame, new_files: list[str], file_format: str, progress: Table, scratch: Scratch
+) -> DataFrame:
+    """All responses so far of the runs that occur in the new files and were not finished before."""
+    landed = read_landed_files(progress.spark, new_files, file_format)
+    if not progress.partitions:
+        return landed
+    offered = scratch.materialize(landed.select("run_seq").distinct())
+    met_before = scratch.materialize(rows_for(progress.read(), offered, ["run_seq"]))
+    open_runs = scratch.materialize(offered.join(met_before.where("is_finished"), "run_seq", "left_anti"))
+    resumed = landing.join(met_before.join(open_runs, "run_seq", "left_semi"), "file", "left_semi")
+    files = sorted({*new_files, *(row.file for row in resumed.collect())})
+    return read_landed_files(progress.spark, files, file_format).join(open_runs, "run_seq", "left_semi")
+
+
+def load_landed(archive: Table, landed: DataFrame) -> LoadReport:
+    """Judge and load the runs among some responses, wherever those come from."""
+    with Scratch(archive.spark) as scratch:
+        chunks = store_chunks(landed, scratch, collected_metrics(archive))
+        return load_runs(archive, chunks, scratch.materialize(judge_runs(chunks)))
 
 
 def load_runs(archive: Table, chunks: DataFrame, runs: DataFrame, group_cap: int = GROUP_CAP) -> LoadReport:
     """Load the chunks, and log and report ``runs``, the verdicts on them."""
     load_chunks(archive, chunks, group_cap)
-    figures = (*log_runs(archive, runs), *archive_extent(archive))
+    return _report(archive, log_runs(archive, runs))
+
+
+def _report(archive: Table, of_runs: tuple) -> LoadReport:
+    figures = (*of_runs, *archive_extent(archive))
     report = LoadReport(*(value.astimezone(UTC) if isinstance(value, datetime) else value for value in figures))
     logger.info("%s", report)
     return report

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.operators.sampling import stale_estimates, with_fresh_estimates
-from edgetally.sources.archive import ADDED_COLUMNS
+from edgetally.schemas import SAMPLED_FIELDS, Metric
+from edgetally.sources.archive import ADDED_COLUMNS, METRICS, collected_metrics
 from edgetally.sources.table import Table
 
 SCHEMA_VERSION = "schema_version"
@@ -15,19 +16,32 @@ SCHEMA_VERSION = "schema_version"
 
 @dataclass(frozen=True)
 class Migration:
-    """Adds ``column``. ``fill`` is the SQL for its value in old hours and in batches that lack it, if not null."""
+    """Adds ``column``.
+
+    ``fill`` is the SQL for its value in old hours and in batches that lack it, if not null. ``field`` names the
+    number in a sampled group, such as ``sum.visits``, that is requested and stored in it from then on.
+    """
 
     number: int
     column: str
     data_type: str
     fill: str | None = None
+    field: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.field is None:
+            return
+        is_path = all(name.isidentifier() for name in self.field.split("."))
+        is_nested = any(self.field.startswith(f"{own}.") or own.startswith(f"{self.field}.") for own in SAMPLED_FIELDS)
+        if is_nested or not is_path:
+            raise ValueError(f"migration {self.number}: {self.field!r} cannot be a number in a group")
 
 
 STANDARD_MIGRATIONS = (
     # Bandwidth corrected for sampling in the way that requests are.
     Migration(1, "est_bytes", "bigint", fill="rint(bytes * sample_interval)"),
     # A metric that was not collected before. For old hours it is unknown, which is not the same as 0.
-    Migration(2, "visits", "bigint"),
+    Migration(2, "visits", "bigint", field="sum.visits"),
 )
 
 
@@ -48,7 +62,8 @@ def migrate(archive: Table, migrations: Sequence[Migration] = STANDARD_MIGRATION
             raise ValueError(f"migration {migration.number} would overwrite the column {migration.column}")
         added[migration.column] = f"try_cast({migration.fill or 'NULL'} AS {migration.data_type})"
         rows = rows.withColumn(migration.column, F.expr(added[migration.column]))
-    properties = {SCHEMA_VERSION: len(migrations), ADDED_COLUMNS: added}
+    metrics = [Metric(one.column, one.data_type, one.field) for one in pending if one.field]
+    properties = {SCHEMA_VERSION: len(migrations), ADDED_COLUMNS: added, METRICS: collected_metrics(archive) + metrics}
     if any(migration.fill for migration in pending):
         archive.overwrite(rows, rebalance=False, **properties)
     else:

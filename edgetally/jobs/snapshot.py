@@ -1,6 +1,6 @@
 """Self-contained backups: the archive as plain Parquet, with everything needed to use it again."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
@@ -11,33 +11,63 @@ from pyspark.sql.types import StructType
 from edgetally.functions.categories import DEFAULT_RULES, Rule
 from edgetally.functions.times import as_utc, folder_stamp
 from edgetally.jobs.views import VIEWS, publish_views
+from edgetally.operators.rules import Rules
 from edgetally.schemas import PARTITION_COLUMNS
 from edgetally.sources.archive import DAILY
 from edgetally.sources.files import Folder
+from edgetally.sources.parquet import write_parquet
 from edgetally.sources.table import Layout, Table
 
 _DATA = "data"
 _DEFINITIONS = "definitions.json"
+_RULES = "rules"
+
+# What an archive knows besides its rows. Without the owners, an old run could take back an hour that it had lost.
+_SIDE_TABLES = ("owners", "run_log", "fallback", "fallback/failures", "imported_hours", "import_set_aside")
+
+
+@dataclass(frozen=True)
+class SavedTable:
+    rows: DataFrame
+    layout: Layout
+    properties: dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Snapshot:
     name: str
-    facts: DataFrame
     as_of: datetime
-    rules: list[Rule]
+    rules: Rules
     views: dict[str, dict]
-    layout: Layout
-    properties: dict[str, Any]
+    facts: SavedTable
+    side_tables: dict[str, SavedTable]
+
+
+def back_up(archive: Table, backups: str, as_of: datetime, rules: Rules = DEFAULT_RULES) -> str:
+    """Take a snapshot of a stored archive as it is now, together with the tables that are kept beside it.
+
+    A load writes its owners after its rows, so the owners are opened first. Should a load end in between, the
+    snapshot takes that load for unfinished, and never an unfinished one for done.
+    """
+
+    def as_stored(location: str) -> SavedTable:
+        table = Table.open(archive.spark, location)
+        return SavedTable(table.scan(), table.layout, table.properties)
+
+    folder = Folder(archive.spark, archive.location)
+    side_tables = {name: as_stored(folder / name) for name in _SIDE_TABLES if folder.has(f"{name}/versions")}
+    facts = as_stored(archive.location)
+    return take_snapshot(facts.rows, backups, as_of, rules, facts.layout, facts.properties, side_tables)
 
 
 def take_snapshot(
     facts: DataFrame,
     backups: str,
     as_of: datetime,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    rules: Rules = DEFAULT_RULES,
     layout: Layout = DAILY,
     properties: dict[str, Any] | None = None,
+    side_tables: Mapping[str, SavedTable] | None = None,
 ) -> str:
     """Write a snapshot to a folder under ``backups`` that is named after ``as_of``, and return that folder.
 
@@ -46,16 +76,14 @@ def take_snapshot(
     folder = Folder(facts.sparkSession, f"{backups}/{folder_stamp(as_of)}")
     if folder.find_last("*"):
         raise FileExistsError(f"there is already a snapshot at {folder.uri}")
-    is_split_already = set(layout.partition_by) <= set(facts.columns)
-    facts = facts.drop(*PARTITION_COLUMNS)
-    layout.write(facts, folder / _DATA, rebalance=not is_split_already)
+    if isinstance(rules, DataFrame):
+        write_parquet(rules, folder / _RULES)
     definitions = {
         "as_of": as_utc(as_of).isoformat(),
-        "schema": facts.schema.jsonValue(),
-        "rules": [asdict(rule) for rule in rules],
+        "rules": None if isinstance(rules, DataFrame) else [asdict(rule) for rule in rules],
         "views": VIEWS,
-        "layout": asdict(layout),
-        "properties": properties or {},
+        **_save(SavedTable(facts, layout, properties or {}), folder / _DATA),
+        "side_tables": {name: _save(table, folder / f"{name}/{_DATA}") for name, table in (side_tables or {}).items()},
     }
     folder.create_json(_DEFINITIONS, definitions)
     return folder.uri
@@ -66,27 +94,52 @@ def open_snapshot(spark: SparkSession, location: str) -> Snapshot:
     if not folder.is_file(_DEFINITIONS):
         raise FileNotFoundError(f"there is no complete snapshot at {location}")
     saved = folder.read_json(_DEFINITIONS)
+
+    def table(name: str, described: dict[str, Any]) -> SavedTable:
+        rows = spark.read.schema(StructType.fromJson(described["schema"])).parquet(folder / name)
+        return SavedTable(rows, Layout(**described["layout"]), described["properties"])
+
+    listed = saved["rules"]
     return Snapshot(
         name=folder.uri.rpartition("/")[2],
-        facts=spark.read.schema(StructType.fromJson(saved["schema"])).parquet(folder / _DATA),
         as_of=datetime.fromisoformat(saved["as_of"]),
-        rules=[Rule(**rule) for rule in saved["rules"]],
+        rules=spark.read.parquet(folder / _RULES) if listed is None else [Rule(**rule) for rule in listed],
         views=saved["views"],
-        layout=Layout(**saved["layout"]),
-        properties=saved["properties"],
+        facts=table(_DATA, saved),
+        side_tables={name: table(f"{name}/{_DATA}", one) for name, one in saved.get("side_tables", {}).items()},
     )
 
 
 def restore_views(snapshot: Snapshot) -> list[str]:
     """Publish the table and views straight from the snapshot, with the rules and clock that it was taken with."""
-    return publish_views(snapshot.facts, snapshot.as_of, snapshot.rules, snapshot.views)
+    return publish_views(snapshot.facts.rows, snapshot.as_of, snapshot.rules, snapshot.views)
 
 
 def restore_archive(snapshot: Snapshot, location: str) -> Table:
-    """Copy the snapshot into an archive that can be loaded into again. It must not hold any rows yet."""
-    facts = snapshot.facts.drop(*PARTITION_COLUMNS)
-    archive = Table.open_or_create(facts.sparkSession, location, facts.schema, snapshot.layout)
-    if archive.partitions:
+    """Copy the snapshot into an archive that can be loaded into again. It must not hold any rows yet.
+
+    The rows come last, so a restore that stops can simply be run again.
+    """
+    if _open_like(snapshot.facts, location).partitions:
         raise FileExistsError(f"there is already an archive at {location}")
-    archive.overwrite(facts, rebalance=False, **snapshot.properties)
-    return archive
+    for name, saved in snapshot.side_tables.items():
+        _restore(saved, f"{location}/{name}")
+    return _restore(snapshot.facts, location)
+
+
+def _save(table: SavedTable, location: str) -> dict[str, Any]:
+    is_split_already = set(table.layout.partition_by) <= set(table.rows.columns)
+    rows = table.rows.drop(*PARTITION_COLUMNS)
+    table.layout.write(rows, location, rebalance=not is_split_already)
+    return {"schema": rows.schema.jsonValue(), "layout": asdict(table.layout), "properties": table.properties}
+
+
+def _open_like(saved: SavedTable, location: str) -> Table:
+    schema = saved.rows.drop(*PARTITION_COLUMNS).schema
+    return Table.open_or_create(saved.rows.sparkSession, location, schema, saved.layout)
+
+
+def _restore(saved: SavedTable, location: str) -> Table:
+    table = _open_like(saved, location)
+    table.overwrite(saved.rows.drop(*PARTITION_COLUMNS), rebalance=False, **saved.properties)
+    return table

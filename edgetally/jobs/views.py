@@ -8,12 +8,18 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.functions.categories import DEFAULT_RULES, Rule
+from edgetally.functions.categories import DEFAULT_RULES
+from edgetally.functions.times import utc_day
 from edgetally.operators import reports
-from edgetally.schemas import PARTITION_COLUMNS
+from edgetally.operators.periods import within
+from edgetally.operators.rules import Rules
+from edgetally.schemas import PARTITION_COLUMNS, PARTITION_DAY
 
 ARCHIVE_VIEW = "requests_hourly"
 
+PARTITIONED_VIEW = "v_partitioned"
+"""``v_classified`` with the partition columns. A filter on ``last_day`` there skips whole folders."""
+
 # Each view names a report and its arguments. As plain data, the definitions can be saved with a snapshot.
 VIEWS = {
     "v_classified": {"report": "classified"},
@@ -35,39 +41,50 @@ _REPORTS = {
 
 
 def publish_views(
-    facts: DataFrame, as_of: datetime, rules: Sequence[Rule] = DEFAULT_RULES, views: Mapping[str, dict] = VIEWS
+    facts: DataFrame,
+    as_of: datetime | None = None,
+    rules: Rules = DEFAULT_RULES,
+    views: Mapping[str, dict] = VIEWS,
+    window: tuple[datetime, datetime] | None = None,
 ) -> list[str]:
     """Register the archive and its views in the session, replacing earlier ones, and return their names.
 
-    Nothing is computed or stored, so publishing again with edited rules reclassifies all history for free.
+    Nothing is computed or stored, so publishing again with edited rules reclassifies all history for free. Without
+    ``as_of``, each query counts back from the time at which it runs. With a half-open ``window``, the views hold and
+    read only that part of the archive.
     """
-    classified = reports.classify(facts, rules)
+    facts = within(facts, *window) if window else facts
+    classified, now = reports.classify(facts, rules), as_of or F.current_timestamp()
     published = {ARCHIVE_VIEW: facts} | {
-        name: _REPORTS[view["report"]](classified, as_of, **view.get("arguments", {})) for name, view in views.items()
+        name: _REPORTS[view["report"]](classified, now, **view.get("arguments", {})) for name, view in views.items()
     }
     for name, rows in published.items():
         rows.drop(*PARTITION_COLUMNS).createOrReplaceTempView(name)
+    dated = classified if PARTITION_DAY in facts.columns else classified.withColumn(PARTITION_DAY, utc_day("ts"))
+    dated.createOrReplaceTempView(PARTITIONED_VIEW)
     return list(published)
 
 
 def run_sql(
     facts: DataFrame,
     text: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     parameters: dict[str, Any] | None = None,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    rules: Rules = DEFAULT_RULES,
+    window: tuple[datetime, datetime] | None = None,
 ) -> DataFrame:
     """Run Spark SQL over the archive and its views. Each ``:name`` in the text is bound from ``parameters``."""
-    publish_views(facts, as_of, rules)
+    publish_views(facts, as_of, rules, window=window)
     return facts.sparkSession.sql(text, parameters)
 
 
-def view_totals(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+def view_totals(spark: SparkSession, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The rows and requests behind each published name: a quick check that all of them answer, and agree."""
 
     def totals_of(name: str) -> DataFrame:
         view = spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name})
         measure = next(column for column in ("est_requests", "total", "requests") if column in view.columns)
-        return view.agg(F.lit(name), F.count("*"), F.zeroifnull(F.sum(measure)))
+        totals = view.groupBy(*by).agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(measure)).alias("requests"))
+        return totals.select(F.lit(name).alias("name"), "*")
 
-    return reduce(DataFrame.union, map(totals_of, names)).toDF("name", "row_count", "requests")
+    return reduce(DataFrame.union, map(totals_of, names))

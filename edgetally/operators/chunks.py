@@ -4,15 +4,18 @@ A chunk holds no more groups than one response does, so groups stay nested in it
 decides a run's fate happen where the body is parsed, and the audits then shuffle a few flags per chunk.
 """
 
-from functools import cache
+from collections.abc import Sequence
+from functools import cache, reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.numbers import array_sum, parse_integer, parse_number, sampling_corrected, weight_of
-from edgetally.functions.times import hours_in, is_whole_hour, parse_service_time
+from edgetally.functions.times import is_whole_hour, parse_service_time
 from edgetally.operators.responses import open_responses
-from edgetally.schemas import FACT_COLUMNS, SAMPLED_DATASET, SAMPLED_GROUP
+from edgetally.schemas import FACT_COLUMNS, SAMPLED_DATASET, Metric, sampled_group
+from edgetally.sources.scratch import Scratch
 
 CHUNK_KEY = ["run_seq", "chunk_since"]
 
@@ -28,24 +31,38 @@ def parse_chunks(landed: DataFrame, keep_groups: Column | bool = True) -> DataFr
     return parsed.withColumn("groups", F.when(F.lit(keep_groups), F.col("groups"))).dropDuplicates(CHUNK_KEY)
 
 
+def store_chunks(landed: DataFrame, scratch: Scratch, metrics: Sequence[Metric] = ()) -> DataFrame:
+    """The rows of ``parse_chunks``, to be read any number of times.
+
+    The copies are found from the keys alone. While they are few enough for Spark to broadcast, no group is shuffled.
+    """
+    parsed = scratch.materialize(parse_responses(landed, metrics).withColumn("place", F.monotonically_increasing_id()))
+    places = parsed.groupBy(CHUNK_KEY).agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    repeated = scratch.materialize(places.where(F.col("first") < F.col("last")).drop("last"))
+    is_first = F.col("first").isNull() | (F.col("first") == F.col("place"))
+    return parsed.join(repeated, CHUNK_KEY, "left").where(is_first).select(parsed.drop("place").columns)
+
+
 def sum_chunks(landed: DataFrame) -> DataFrame:
-    """Like ``parse_chunks``, but in place of groups with ``readings``: each hour's ``rows`` and ``requests``."""
+    """Like ``parse_chunks``, but in place of groups with ``readings``: the sums of each hour that has any."""
 
     def reading(ts: Column) -> Column:
         estimates = F.filter("groups", lambda group: group["ts"] == ts)["est_requests"]
         rows = F.array_size(estimates).cast("bigint")
         return F.struct(ts.alias("ts"), rows.alias("rows"), array_sum(estimates).alias("requests"))
 
-    readings = F.transform(hours_in("chunk_since", "chunk_until"), reading)
+    readings = F.transform(F.array_distinct("groups.ts"), reading)
     return parse_responses(landed).withColumn("readings", readings).drop("groups").dropDuplicates(CHUNK_KEY)
 
 
-def parse_responses(landed: DataFrame) -> DataFrame:
+def parse_responses(landed: DataFrame, metrics: Sequence[Metric] = ()) -> DataFrame:
     """Each landed row opened as by ``open_responses``, with typed groups and flags for their faults.
 
-    In a typed group, a value that is required but missing, or given but unusable, is null.
+    In a typed group, a value that is required but missing, or given but unusable, is null. Further ``metrics`` are
+    as they were sent, without defaults, and never make a group bad.
     """
-    return _opened(landed, SAMPLED_GROUP).withColumn("groups", _typed_groups()).withColumns(_fault_flags())
+    opened = _opened(landed, sampled_group(metrics))
+    return opened.withColumn("groups", _typed_groups(tuple(metrics))).withColumns(_fault_flags())
 
 
 def judge_responses(landed: DataFrame) -> DataFrame:
@@ -58,8 +75,8 @@ def _opened(landed: DataFrame, group_type: str) -> DataFrame:
 
 
 @cache
-def _typed_groups() -> Column:
-    return F.transform(F.transform("groups", _typed_group), _with_estimate)
+def _typed_groups(metrics: tuple[Metric, ...]) -> Column:
+    return F.transform(F.transform("groups", lambda group: _typed_group(group, metrics)), _with_estimate)
 
 
 @cache
@@ -73,7 +90,7 @@ def _fault_flags() -> dict[str, Column]:
     }
 
 
-def _typed_group(group: Column) -> Column:
+def _typed_group(group: Column, metrics: Sequence[Metric]) -> Column:
     dimensions = group["dimensions"]
     interval = F.coalesce(group["avg"]["sampleInterval"], F.lit("1"))
     size = F.coalesce(group["sum"]["edgeResponseBytes"], F.lit("0"))
@@ -84,10 +101,19 @@ def _typed_group(group: Column) -> Column:
         parse_integer(dimensions["edgeResponseStatus"]).try_cast("smallint").alias("status"),
         parse_integer(group["count"]).alias("count"),
         parse_number(interval).alias("sample_interval"),
-        F.coalesce(parse_integer(size), parse_number(size).try_cast("bigint")).alias("bytes"),
+        _as_number(size, "bigint").alias("bytes"),
+        *(
+            _as_number(reduce(getitem, field.split("."), group), data_type).alias(column)
+            for column, data_type, field in metrics
+        ),
     )
 
 
+def _as_number(text: Column, data_type: str) -> Column:
+    """Integers are read as such, since a double cannot hold the largest."""
+    return F.coalesce(parse_integer(text).try_cast(data_type), parse_number(text).try_cast(data_type))
+
+
 def _with_estimate(group: Column) -> Column:
     interval = group["sample_interval"]
     return group.withField("sample_interval", F.when(interval.isNotNull(), weight_of(interval))).withField(

@@ -20,14 +20,16 @@ from edgetally.schemas import FACT_COLUMNS, FACT_KEY, FACT_MEASURES, ZONE_HOUR
 def hour_winners(chunks: DataFrame, group_cap: int = GROUP_CAP) -> DataFrame:
     """The ``run_seq`` that wins each zone and hour that an accepted run covers.
 
-    ``cut_short`` marks an hour that shared its response with others, and may have lost rows to the group cap.
+    ``at_cap`` marks an hour that may have lost rows to the group cap. It is also ``cut_short`` if it shared its
+    response with other hours, so that asking for it alone can help.
     """
-    cut_short = is_truncated(group_cap) & (hours_between("chunk_since", "chunk_until") > 1)
+    at_cap = is_truncated(group_cap)
+    flags = {"at_cap": at_cap, "cut_short": at_cap & (hours_between("chunk_since", "chunk_until") > 1)}
     return (
         accepted_chunks(chunks)
         .withColumn("ts", F.explode(hours_in("chunk_since", "chunk_until")))
         .groupBy(ZONE_HOUR)
-        .agg(F.max("run_seq").alias("run_seq"), F.max_by(cut_short, "run_seq").alias("cut_short"))
+        .agg(F.max("run_seq").alias("run_seq"), *(F.max_by(flag, "run_seq").alias(name) for name, flag in flags.items()))
     )
 
 
@@ -38,9 +40,10 @@ def later_than(claims: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def winning_facts(chunks: DataFrame, winners: DataFrame) -> DataFrame:
-    """The fact rows that the winners bring for their hours, with their ``run_seq``."""
+    """The fact rows that the winners bring for their hours, with their ``run_seq`` and any further metrics."""
     groups = chunks.select("run_seq", "zone_id", F.inline("groups"))
-    return groups.join(winners, [*ZONE_HOUR, "run_seq"], "left_semi").select(*FACT_COLUMNS, "run_seq")
+    columns = dict.fromkeys([*FACT_COLUMNS, *groups.columns])
+    return groups.join(winners, [*ZONE_HOUR, "run_seq"], "left_semi").select(*columns)
 
 
 def after_loading(facts: DataFrame, chunks: DataFrame, winners: DataFrame) -> DataFrame:
@@ -72,7 +75,10 @@ def archive_changes(facts: DataFrame, chunks: DataFrame, winners: DataFrame) ->
 
 def hour_readings(summed_chunks: DataFrame) -> DataFrame:
     """What each accepted run saw in each hour that it covers: ``rows`` and ``requests``, 0 in a quiet hour."""
-    return accepted_chunks(summed_chunks).select("zone_id", "run_seq", F.inline("readings"))
+    hours = accepted_chunks(summed_chunks).withColumn("ts", F.explode(hours_in("chunk_since", "chunk_until")))
+    reading = F.get(F.filter("readings", lambda one: one["ts"] == F.col("ts")), 0)
+    sums = (F.zeroifnull(reading[name]).alias(name) for name in ("rows", "requests"))
+    return hours.select("zone_id", "run_seq", "ts", *sums)
 
 
 def hour_revisions(readings: DataFrame) -> DataFrame:

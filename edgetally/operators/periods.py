@@ -24,7 +24,9 @@ def choose(values: str | Sequence[str], known: Collection[str], what: str) -> li
     return chosen
 
 
-def days_before(as_of: datetime, days: int) -> Column:
+def days_before(as_of: datetime | Column, days: int) -> Column:
+    if isinstance(as_of, Column):
+        return plus_hours(as_of, -24 * days)
     return instant(as_utc(as_of) - timedelta(days=days))
 
 
@@ -46,8 +48,8 @@ def recent(rows: DataFrame, as_of: datetime, days: int | None = RECENT_DAYS) ->
 def within(rows: DataFrame, since: datetime | Column, until: datetime | Column) -> DataFrame:
     """The rows of the half-open window ``[since, until)``."""
     if PARTITION_DAY in rows.columns:
-        first, last = utc_day(instant(since)), F.last_day(utc_day(instant(until)))
-        rows = rows.where(F.col(PARTITION_DAY).between(first, last))
+        day, first, last = F.col(PARTITION_DAY), utc_day(instant(since)), utc_day(instant(until))
+        rows = rows.where((day >= first) & ((day <= last) | (day == F.last_day(last))))
     return rows.where(in_window(since, until))
 
 

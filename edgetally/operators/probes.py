@@ -9,7 +9,7 @@ from edgetally.functions.numbers import parse_integer, parse_number, weight_of
 from edgetally.functions.times import hours_between, parse_service_time
 from edgetally.operators.periods import choose
 from edgetally.operators.responses import open_responses
-from edgetally.operators.windows import resolve_windows, start_runs
+from edgetally.operators.windows import plan_chunks, resolve_windows, start_runs
 from edgetally.schemas import DATASET_GROUPS, PROBE_GROUP, SAMPLED_DATASET, TOTALS_DATASET, ZONE_HOUR
 
 PREVIEW_GROUPS = 10
@@ -25,6 +25,19 @@ def plan_probes(zones: DataFrame, started_at: datetime, dataset: str, hours: int
     )
 
 
+def plan_totals_requests(
+    zones: DataFrame, started_at: datetime, hours: int | None = None, since: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Requests for each zone's hourly totals in a window, a day at a time, as an answer holds only 50 hours."""
+    return plan_chunks(start_runs(zones, started_at, hours, since, until)).select(
+        (F.col("run_seq") + F.col("chunk_no")).alias("probe_id"),
+        "zone_id",
+        F.lit(TOTALS_DATASET).alias("dataset"),
+        F.col("chunk_since").alias("window_since"),
+        F.col("chunk_until").alias("window_until"),
+    )
+
+
 def _groups(probes: DataFrame, dataset: str) -> DataFrame:
     opened = open_responses(probes.where(F.col("dataset") == dataset), PROBE_GROUP)
     groups = opened.select("probe_id", "zone_id", F.posexplode("groups").alias("index", "group"))

@@ -5,13 +5,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.functions.evaluation import computed_once
+from edgetally.functions.evaluation import computed_once, let
+from edgetally.schemas import DATASET_GROUPS
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def open_responses(responses: DataFrame, group_type: str) -> DataFrame:
@@ -35,42 +32,72 @@ def _readings(group_type: str) -> tuple[Column, Column]:
     """A ``quick`` reading of the body, and from it the response: null unless it is one well-formed object.
 
     Spark's parsers stop after the first JSON value and ignore what follows, so the body is wrapped in an
-    object whose last member proves that all of it was read. ``from_json`` is fast, but gives up on a whole
-    list when one element has the wrong shape. Such bodies get a slower reading that nulls only the misfit.
+    object whose last member proves that all of it was read. One typed parse is fast and skips unknown members,
+    but gives up on a whole list when one element has the wrong shape. Such bodies are read level by level.
     """
+    datasets = ", ".join(f"{name}: array<{group_type}>" for name in DATASET_GROUPS)
     response_type = f"""struct<
-        data: struct<viewer: struct<zones: array<map<string, array<{group_type}>>>>>,
-        errors: array<struct<message: string>>
+        data: struct<viewer: struct<zones: array<struct<{datasets}>>>>, errors: array<struct<message: string>>
     >"""
-    members = f"bodies: array<{response_type}>, complete: boolean"
     wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
-    quick = F.from_json(wrapped, f"struct<{members}, misfit: string>", _STRICT_JSON)
-    tolerant = F.try_variant_get(F.try_parse_json("quick.misfit"), "$", f"struct<{members}>")
+    wrapper_type = f"struct<bodies: array<{response_type}>, complete: boolean, misfit: string>"
+    quick = F.from_json(wrapped, wrapper_type, _STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"})
+    untyped = F.from_json(wrapped, "struct<bodies: array<string>, complete: boolean>", _STRICT_JSON)
 
-    def unwrapped(reading: Column) -> Column:
+    def only_body(reading: Column) -> Column:
         bodies = reading["bodies"]
         return F.when(reading["complete"] & (F.array_size(bodies) == 1), F.get(bodies, 0))
 
-    fits = F.col("quick.misfit").isNull()
-    return quick, F.when(fits, unwrapped(F.col("quick"))).otherwise(F.transform(F.array(tolerant), unwrapped)[0])
+    typed = only_body(F.col("quick"))
+    zones = typed["data"]["viewer"]["zones"]
+    groups = F.coalesce(*(F.when(F.col("dataset") == name, F.get(zones, 0)[name]) for name in DATASET_GROUPS))
+    fitting = F.when(typed.isNotNull(), _response(zones, groups, typed["errors"]["message"]))
+    misfitting = let(let(untyped, only_body), lambda text: F.when(text.isNotNull(), _by_levels(text, group_type)))
+    fits = F.col("quick.misfit").isNull() & F.col("dataset").isin(*DATASET_GROUPS)
+    return quick, F.when(fits, fitting).when(F.col("body").rlike(r"\A\s*\{"), misfitting)
+
+
+def _by_levels(document: Column, group_type: str) -> Column:
+    """The response in a well-formed object. Each level is read as text, so that only a misfit itself becomes null."""
+
+    def member(text: Column, name: Column | str) -> Column:
+        entries = F.map_entries(F.from_json(text, "map<string, string>"))
+        return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == name), F.lit(-1))["value"]
+
+    def elements(text: Column) -> Column:
+        return F.from_json(text, "array<string>")
+
+    def group(text: Column) -> Column:
+        # The first reading is the more forgiving of misfits, but refuses a repeated member name.
+        return F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", group_type), F.from_json(text, group_type))
+
+    def response(zones: Column) -> Column:
+        groups = F.transform(elements(member(F.get(zones, 0), F.col("dataset"))), group)
+        messages = F.transform(elements(member(document, "errors")), lambda error: member(error, "message"))
+        return _response(zones, groups, messages)
+
+    return let(elements(member(member(member(document, "data"), "viewer"), "zones")), response)
+
+
+def _response(zones: Column, groups: Column, messages: Column) -> Column:
+    return F.struct(F.array_size(zones).alias("zones"), groups.alias("groups"), messages.alias("messages"))
 
 
 @cache
 def _findings() -> dict[str, Column]:
-    zones, errors = F.col("response.data.viewer.zones"), F.col("response.errors")
-    has_errors = F.coalesce(F.array_size(errors) > 0, F.lit(False))
-    groups = F.when(~has_errors, F.try_element_at(F.get(zones, 0), "dataset"))
+    has_errors = F.coalesce(F.array_size("response.messages") > 0, F.lit(False))
+    groups = F.when(~has_errors, F.col("response.groups"))
     verdict = (
         F.when(F.col("response").isNull(), "unreadable")
         .when(has_errors, "errors")
-        .when(zones.isNull() | (F.array_size(zones) == 0), "no_zones")
+        .when(F.zeroifnull("response.zones") == 0, "no_zones")
         .when(groups.isNull(), "no_dataset")
         .when(F.array_size(groups) == 0, "no_groups")
         .otherwise("ok")
     )
     return {
         "verdict": verdict,
-        "messages": F.when(has_errors, F.array_join(errors["message"], "; ")),
+        "messages": F.when(has_errors, F.array_join("response.messages", "; ")),
         "groups": groups,
         "group_count": F.array_size(groups),
     }

@@ -21,6 +21,7 @@ from edgetally.limits import CHUNK_HOURS, LOOK_BACK_HOURS, RETENTION_DAYS
 _NUMBERS_PER_START = 10**9
 _NUMBERS_PER_ZONE = 24 * RETENTION_DAYS + 1
 _NUMBERING_LANES = 1024
+_CHUNKS_AT_ONCE = 10_000
 
 
 def start_runs(
@@ -90,13 +91,16 @@ def resolve_windows(runs: DataFrame) -> DataFrame:
 def split_windows(windows: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Tile each ``[since, until)`` with chunks from its start, clipping the last. An empty window has none."""
     total = F.ceil(micros_between("since", "until") / (chunk_hours * HOUR_MICROS)).cast("int")
-    numbers = F.when(F.col("chunk_total") > 0, F.sequence(F.lit(1), "chunk_total"))
+    # Numbering in lots keeps the arrays small even if a mistyped argument asks for centuries.
+    lots = F.when(F.col("chunk_total") > 0, F.sequence(F.lit(1), "chunk_total", F.lit(_CHUNKS_AT_ONCE)))
+    numbers = F.sequence("lot", F.least(F.col("lot") + _CHUNKS_AT_ONCE - 1, "chunk_total"))
     return (
         windows.withColumn("chunk_total", total)
+        .withColumn("lot", F.explode(lots))
         .withColumn("chunk_no", F.explode(numbers))
         .withColumn("chunk_since", plus_hours("since", (F.col("chunk_no") - 1) * chunk_hours))
         .withColumn("chunk_until", F.least(plus_hours("chunk_since", chunk_hours), "until"))
-        .drop("since", "until")
+        .drop("since", "until", "lot")
     )
 
 

@@ -1,20 +1,40 @@
 """From a collector's arguments to the archive: plan, fetch, audit and load."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.jobs import backfill, collect, derived
+from edgetally.jobs import backfill, collect, derived, fallback
+from edgetally.jobs.migrations import Migration, migrate
 from edgetally.operators import audits, loading, probes, windows
 from edgetally.operators.chunks import bad_groups, parse_chunks, sum_chunks
-from edgetally.plans.inputs import archive_layout, chunks, facts, feed_layout, landed_responses, probe_responses, zones
+from edgetally.plans.inputs import (
+    archive_copy,
+    chunks,
+    facts,
+    feed_layout,
+    landed_responses,
+    probe_responses,
+    stored_chunks,
+    zones,
+)
 from edgetally.sources import landing, service
-from edgetally.sources.archive import import_facts, open_archive
+from edgetally.sources.archive import open_archive
 from edgetally.sources.inputs import locate_input, read_input
 from edgetally.sources.scratch import Scratch, materialize
 from edgetally.sources.table import Table
 
 ENDPOINT_SETTING = "spark.edgetally.endpoint"
 
+# The numbers as the service sent them, before the defaults that ``bytes`` and ``sample_interval`` are given.
+RAW_METRICS = (
+    Migration(1, "raw_bytes", "bigint", field="sum.edgeResponseBytes"),
+    Migration(2, "raw_interval", "double", field="avg.sampleInterval"),
+)
+MIGRATED_AT = datetime(2024, 1, 30, 12, tzinfo=UTC)
+
 
 def resolve_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The UTC window that each collector run asked for, and whether it is usable."""
@@ -36,21 +56,26 @@ def scan_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_live_window(spark: SparkSession, folder: str, transport: service.Transport | None = None) -> DataFrame:
-    """Send the listed zones' planned requests to the live service, and give the verdict on each answer.
+    """Send every planned request to the service, land the answers, and give the verdict on each.
 
     The service is reached through ``transport``, or at the URL in the setting ``spark.edgetally.endpoint``. With
-    neither this is a dry run: it shows each request with the verdict ``not_sent``.
+    neither, the answers come from the folder's ``landed_responses`` and are marked as ``replayed``. Beside the usual
+    verdicts a request can be ``unanswered``, or not be sent because it is for an ``unlisted_zone``.
     """
     planned, listed = materialize(split_windows(spark, folder)), zones(spark, folder)
-    requests = service.with_requests(planned, listed)
     endpoint = spark.conf.get(ENDPOINT_SETTING, None)
-    if transport or endpoint:
+    if is_live := bool(transport or endpoint):
         source = service.live_source(transport or service.http_transport(endpoint), listed)
-        verdicts = audits.response_verdicts(landing.fetch_chunks(planned, source, Scratch(spark) / "landing"))
-        answers = requests.join(verdicts, landing.REQUEST_KEY, "left").fillna("unanswered", "verdict")
     else:
-        answers = requests.withColumns({"verdict": F.lit("not_sent"), "group_count": F.lit(None).cast("int")})
-    return answers.select(*requests.columns, "verdict", "group_count", audits.is_truncated().alias("truncated"))
+        source = landing.recorded_source(read_input(spark, folder, "landed_responses"))
+    landed = landing.fetch_chunks(planned.join(listed, "zone_id", "left_semi"), source, Scratch(spark) / "landing")
+    asked = service.with_requests(planned, listed).join(audits.response_verdicts(landed), landing.REQUEST_KEY, "left")
+    asked = asked.withColumn("replayed", F.isnotnull("verdict") & F.lit(not is_live)).fillna("unanswered", "verdict")
+    unlisted = planned.join(listed, "zone_id", "left_anti")
+    unlisted = unlisted.withColumns({"verdict": F.lit("unlisted_zone"), "replayed": F.lit(False)})
+    return asked.unionByName(unlisted, allowMissingColumns=True).select(
+        *planned.columns, "request", "replayed", "verdict", "group_count", audits.is_truncated().alias("truncated")
+    )
 
 
 def audit_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +90,7 @@ def audit_truncation(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The good groups of all landed responses as typed fact rows. Bad groups are set aside."""
-    return collect.flatten_groups(materialize(chunks(spark, folder)), Scratch(spark) / "bad_groups")
+    return collect.flatten_groups(stored_chunks(spark, folder), Scratch(spark) / "bad_groups")
 
 
 def audit_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,19 +110,38 @@ def audit_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of loading: the rows that it would insert, update and delete."""
-    parsed = materialize(chunks(spark, folder))
+    parsed = stored_chunks(spark, folder)
     return loading.archive_changes(facts(spark, folder), parsed, materialize(loading.hour_winners(parsed)))
 
 
 def collect_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the archive after the landed runs were loaded into it."""
-    location = Scratch(spark) / "archive"
-    import_facts(facts(spark, folder), location, archive_layout(spark, folder))
+    location = archive_copy(spark, folder).location
     landing_location, landing_format = locate_input(spark, folder, "landed_responses")
     collect.collect(spark, landing_location, location, landing_format)
     return Table.open(spark, location).read()
 
 
+def collect_new_metric(
+    spark: SparkSession, folder: str, migrations: Sequence[Migration] = RAW_METRICS, migrated_at: datetime = MIGRATED_AT
+) -> DataFrame:
+    """A stored copy of the archive that began to collect further metrics between two loads. Older hours read null."""
+    archive, landed = archive_copy(spark, folder), landed_responses(spark, folder)
+    ends = read_input(spark, folder, "landed_responses").groupBy("run_seq").agg(F.max("landed_at").alias("landed_at"))
+    earlier = materialize(ends.where(F.col("landed_at") < migrated_at).select("run_seq"))
+    collect.load_landed(archive, landed.join(earlier, "run_seq", "left_semi"))
+    migrate(archive, migrations)
+    collect.load_landed(archive, landed.join(earlier, "run_seq", "left_anti"))
+    return archive.read()
+
+
+def collect_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly totals by country and status, from a stored copy of the archive or else from the unsampled dataset."""
+    location = archive_copy(spark, folder).location
+    fallback.load_fallback(location, probe_responses(spark, folder))
+    return fallback.path_free_history(spark, location)
+
+
 def backfill_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A new archive, filled from the runs that took several requests and landed exactly as planned."""
     archive = open_archive(spark, Scratch(spark) / "archive", feed_layout(spark, folder, "landed_responses"))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from edgetally.functions.categories import DEFAULT_RULES, Rule
 from edgetally.functions.times import as_utc
 from edgetally.limits import RETENTION_DAYS
-from edgetally.operators.chunks import parse_chunks
+from edgetally.operators.chunks import parse_chunks, store_chunks
 from edgetally.operators.reports import classify
 from edgetally.schemas import FACT_COLUMNS, INPUT_TABLES
-from edgetally.sources.archive import layout_for
+from edgetally.sources.archive import import_facts, layout_for
 from edgetally.sources.files import Folder
 from edgetally.sources.inputs import locate_input, read_input, read_responses
+from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Layout, Table
 
 AS_OF_SETTING = "spark.edgetally.asOf"
@@ -68,6 +69,16 @@ def chunks(spark: SparkSession, folder: str) -> DataFrame:
     return parse_chunks(landed_responses(spark, folder))
 
 
+def stored_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """For a plan that needs the chunks' groups."""
+    return store_chunks(landed_responses(spark, folder), Scratch(spark))
+
+
+def archive_copy(spark: SparkSession, folder: str, scratch: Scratch | None = None) -> Table:
+    """For a plan that changes the archive."""
+    return import_facts(facts(spark, folder), (scratch or Scratch(spark)) / "archive", archive_layout(spark, folder))
+
+
 def archive_layout(spark: SparkSession, folder: str) -> Layout:
     """The layout for a copy of the whole archive."""
     archive = _live_archive(spark, folder)

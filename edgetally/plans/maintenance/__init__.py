@@ -1,38 +1,40 @@
 """Looking after the archive: finding and repairing what is missing, and changing what is stored."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from edgetally.jobs import derived, migrations
+from edgetally.jobs import collect, compaction, derived, imports, migrations
 from edgetally.operators import coverage, loading, rollup
 from edgetally.operators.constraints import count_violations
 from edgetally.operators.periods import within
 from edgetally.operators.reports import classify
+from edgetally.operators.totals import control_totals
 from edgetally.plans.inputs import (
-    archive_layout,
+    archive_copy,
     as_of,
     chunks,
     classified,
     current_rules,
     facts,
     feed_layout,
+    landed_responses,
     request_log,
+    stored_chunks,
     zones,
 )
 from edgetally.sources import archive
-from edgetally.sources.inputs import read_input
+from edgetally.sources.inputs import locate_input, read_input
 from edgetally.sources.scratch import Scratch, materialize
-from edgetally.sources.table import Table
+
+logger = logging.getLogger(__name__)
 
 REPAIR_SINCE = datetime(2024, 1, 20, 6, tzinfo=UTC)
 REPAIR_UNTIL = datetime(2024, 1, 23, 18, tzinfo=UTC)
 
 
-def _stored_archive(spark: SparkSession, folder: str) -> Table:
-    return archive.import_facts(facts(spark, folder), Scratch(spark) / "archive", archive_layout(spark, folder))
-
-
 def _winners(spark: SparkSession, folder: str) -> DataFrame:
     return loading.hour_winners(chunks(spark, folder))
 
@@ -89,13 +91,13 @@ def replace_window(
 ) -> DataFrame:
     """A stored copy of the archive in which one window was rebuilt from the request log."""
     batch = rollup.rollup_hourly(within(request_log(spark, folder), since, until), as_of(spark))
-    return archive.replace_window(batch, _stored_archive(spark, folder).location, since, until).read()
+    return archive.replace_window(batch, archive_copy(spark, folder).location, since, until).read()
 
 
 def refresh_daily_split(spark: SparkSession, folder: str) -> DataFrame:
     """A stored daily table, brought up to date for just the days that the landed runs touch."""
     daily = derived.build_daily_table(classified(spark, folder), Scratch(spark) / "daily")
-    parsed = materialize(chunks(spark, folder))
+    parsed = stored_chunks(spark, folder)
     winners = materialize(loading.hour_winners(parsed))
     loaded = loading.after_loading(facts(spark, folder), parsed, winners)
     derived.refresh_daily_table(daily, classify(loaded, current_rules(spark, folder)), winners)
@@ -104,6 +106,22 @@ def refresh_daily_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def migrate_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the archive after the standard migrations added their metric columns."""
-    stored = _stored_archive(spark, folder)
+    stored = archive_copy(spark, folder)
     migrations.migrate(stored)
     return stored.read()
+
+
+def import_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored copy of the archive whose missing hours were filled from the unchecked ``imported_hourly``."""
+    origin, file_format = locate_input(spark, folder, "imported_hourly")
+    return imports.import_missing_hours(spark, origin, archive_copy(spark, folder).location, file_format).read()
+
+
+def compact_archive(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:
+    """Control totals of a stored copy of the archive that took the landed runs in several loads and was compacted."""
+    scratch = Scratch(spark)
+    stored, landed = archive_copy(spark, folder, scratch), landed_responses(spark, folder)
+    for load in range(loads):
+        collect.load_landed(stored, landed.where(F.pmod(F.hash("run_seq"), F.lit(loads)) == load))
+    logger.info("%s", compaction.compact(spark, stored.location, as_of(spark).date(), expire=scratch.discard))
+    return control_totals(archive.read_archive(spark, stored.location))

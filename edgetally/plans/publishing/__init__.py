@@ -1,13 +1,17 @@
 """Handing the archive to others: SQL views, JSON exports and backups."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.jobs import exports, snapshot, views
+from edgetally.jobs import collect, exports, snapshot, views
+from edgetally.jobs.live_views import LiveViews
 from edgetally.operators.dashboard import DEFAULT_GRANULARITY, DEFAULT_PERIOD
 from edgetally.operators.totals import control_totals
-from edgetally.plans.inputs import archive_layout, as_of, classified, current_rules, facts, zones
-from edgetally.sources.scratch import Scratch
+from edgetally.plans.inputs import archive_copy, archive_layout, as_of, classified, current_rules, facts, zones
+from edgetally.sources.inputs import locate_input
+from edgetally.sources.scratch import Scratch, materialize
 
 NOISY_ZONES = """
     SELECT days.zone_id, days.days, days.noisy_days, days.spam, target.path AS top_target
@@ -26,9 +30,28 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return views.view_totals(spark, names)
 
 
-def adhoc_sql(spark: SparkSession, folder: str, text: str = NOISY_ZONES) -> DataFrame:
+def live_views(spark: SparkSession, folder: str) -> DataFrame:
+    """What views that are published once hold for each zone: at first, after a load, and a week later."""
+    location, now = archive_copy(spark, folder).location, as_of(spark)
+    landing, landing_format = locate_input(spark, folder, "landed_responses")
+    with LiveViews(spark, location, now, current_rules(spark, folder)) as live:
+
+        def figures(stage: str) -> DataFrame:
+            totals = views.view_totals(spark, live.names, ["zone_id"])
+            return materialize(totals.select(F.lit(stage).alias("stage"), "*"))
+
+        published = figures("published")
+        collect.collect(spark, landing, location, landing_format)
+        collected = figures("collected")
+        live.set_clock(now + timedelta(weeks=1))
+        return published.union(collected).union(figures("week_later"))
+
+
+def adhoc_sql(
+    spark: SparkSession, folder: str, text: str = NOISY_ZONES, window: tuple[datetime, datetime] | None = None
+) -> DataFrame:
     """Any SQL over the views. By default: on how many days scanners made most of each zone's traffic."""
-    return views.run_sql(facts(spark, folder), text, as_of(spark), rules=current_rules(spark, folder))
+    return views.run_sql(facts(spark, folder), text, as_of(spark), rules=current_rules(spark, folder), window=window)
 
 
 def export_reports(

@@ -1,5 +1,8 @@
 """Schemas of every input. Nothing is inferred, so a read costs no extra pass and cannot drift."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 FACTS = """
     zone_id bigint, ts timestamp, path string, country string, status smallint,
     count bigint, sample_interval double, est_requests bigint, bytes bigint
@@ -12,8 +15,9 @@ ZONE_HOUR = ["zone_id", "ts"]
 # Tables split by time name each partition after the last UTC day that it can hold, whether it spans a day or
 # a month. One filter on this column therefore prunes both layouts.
 PARTITION_DAY = "last_day"
+PARTITION_HOUR = "hour_of_day"
 PARTITION_BUCKET = "hash_bucket"
-PARTITION_COLUMNS = [PARTITION_DAY, PARTITION_BUCKET]
+PARTITION_COLUMNS = [PARTITION_DAY, PARTITION_HOUR, PARTITION_BUCKET]
 
 REQUEST_LOG = """
     request_id bigint, zone_id bigint, ts timestamp, received_at timestamp, path string, country string,
@@ -30,6 +34,7 @@ PROBE_RESPONSES = """
     probe_id bigint, zone_id bigint, dataset string, window_since timestamp, window_until timestamp,
     body string
 """
+IMPORTED_FACTS = f"row_id bigint, {FACTS}"
 ZONES = "zone_id bigint, origin string"
 PATH_LABELS = "label_id bigint, path string, is_scanner boolean, labeled_at timestamp"
 PATH_RULES = """
@@ -43,6 +48,7 @@ INPUT_TABLES = {
     "collector_runs": COLLECTOR_RUNS,
     "landed_responses": LANDED_RESPONSES,
     "probe_responses": PROBE_RESPONSES,
+    "imported_hourly": IMPORTED_FACTS,
     "zones": ZONES,
     "path_labels": PATH_LABELS,
     "path_rules": PATH_RULES,
@@ -54,14 +60,40 @@ INPUT_TABLES = {
 SAMPLED_DATASET = "httpRequestsAdaptiveGroups"
 TOTALS_DATASET = "httpRequests1hGroups"
 
-SAMPLED_GROUP = """struct<
-    count: string,
-    avg: struct<sampleInterval: string>,
-    sum: struct<edgeResponseBytes: string>,
-    dimensions: struct<
-        datetimeHour: string, clientRequestPath: string, clientCountryName: string, edgeResponseStatus: string
-    >
->"""
+SAMPLED_FIELDS = (
+    "count",
+    "avg.sampleInterval",
+    "sum.edgeResponseBytes",
+    "dimensions.datetimeHour",
+    "dimensions.clientRequestPath",
+    "dimensions.clientCountryName",
+    "dimensions.edgeResponseStatus",
+)
+
+
+class Metric(NamedTuple):
+    """A further column of the archive, and the field of a sampled group that fills it, such as ``sum.visits``."""
+
+    column: str
+    data_type: str
+    field: str
+
+
+def sampled_group(metrics: Sequence[Metric] = ()) -> str:
+    """The type of a sampled group that also has the metrics' fields."""
+    tree = {}
+    for field in [*SAMPLED_FIELDS, *(metric.field for metric in metrics)]:
+        members = tree
+        for name in field.split("."):
+            members = members.setdefault(name, {})
+
+    def written(members: dict) -> str:
+        inner = ", ".join(f"{name}: {written(below)}" for name, below in members.items())
+        return f"struct<{inner}>" if members else "string"
+
+    return written(tree)
+
+
 TOTALS_GROUP = """struct<
     sum: struct<
         requests: string, bytes: string,
@@ -70,7 +102,7 @@ TOTALS_GROUP = """struct<
     >,
     dimensions: struct<datetime: string>
 >"""
-DATASET_GROUPS = {SAMPLED_DATASET: SAMPLED_GROUP, TOTALS_DATASET: TOTALS_GROUP}
+DATASET_GROUPS = {SAMPLED_DATASET: sampled_group(), TOTALS_DATASET: TOTALS_GROUP}
 
 # A probe may ask for either dataset, so its groups are read with the fields of both.
 PROBE_GROUP = """struct<

@@ -1,6 +1,6 @@
 """The archive: one fact row per zone, hour, path, country and status, kept for good."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from edgetally.functions.times import HOUR_SECONDS, as_utc
 from edgetally.operators.constraints import count_violations
 from edgetally.operators.periods import in_window, within
-from edgetally.schemas import FACT_COLUMNS, FACTS, ZONE_HOUR
+from edgetally.schemas import FACT_COLUMNS, FACTS, PARTITION_DAY, PARTITION_HOUR, ZONE_HOUR, Metric
 from edgetally.sources.scratch import Scratch
-from edgetally.sources.table import Layout, Table, by_day, by_hash, by_month
+from edgetally.sources.table import Layout, Table, by_day, by_hash, by_hour, by_month
 
 ADDED_COLUMNS = "added_columns"
 """Table property: the columns that migrations added, each with the SQL that fills it."""
 
+METRICS = "metrics"
+"""Table property: those of the added columns that are collected from the service."""
+
 _SMALLEST_PARTITION = 128 * 2**10
+_SMALLEST_HOUR = 8 * 2**20
 _LARGEST_PARTITION = 4 * 2**30
 _MOST_BUCKETS = 64
 _ROW_ORDER = ("zone_id", "ts", "path")
+HOURLY = Layout(by_hour("ts"), _ROW_ORDER)
 DAILY = Layout(by_day("ts"), _ROW_ORDER)
 MONTHLY = Layout(by_month("ts"), _ROW_ORDER)
 
@@ -30,14 +35,17 @@ class RejectedBatch(ValueError):
 def layout_for(size_in_bytes: int, days: int = 365) -> Layout:
     """A layout that suits an archive which grows to about this size in that many days.
 
-    Splitting by day keeps what an hourly load rewrites small. A tiny archive is split by month instead. A very
-    large one also splits each day by zone, so that one zone's backfill doesn't rewrite everybody's traffic.
+    A large archive is split by hour, so that a load rewrites only its own hours. Where that would make tiny files,
+    it is split by day or month. A very large one also splits each hour by zone, so that one zone's backfill doesn't
+    rewrite everybody's traffic.
     """
     bytes_per_day = size_in_bytes // days
     if bytes_per_day < _SMALLEST_PARTITION:
         return MONTHLY
-    buckets = min(bytes_per_day // _LARGEST_PARTITION, _MOST_BUCKETS)
-    return Layout(by_day("ts") | by_hash("zone_id", buckets), _ROW_ORDER) if buckets > 1 else DAILY
+    if bytes_per_day < 24 * _SMALLEST_HOUR:
+        return DAILY
+    buckets = min(bytes_per_day // 24 // _LARGEST_PARTITION, _MOST_BUCKETS)
+    return Layout(by_hour("ts") | by_hash("zone_id", buckets), _ROW_ORDER) if buckets > 1 else HOURLY
 
 
 def open_archive(spark: SparkSession, location: str, layout: Layout = DAILY) -> Table:
@@ -53,15 +61,43 @@ def side_table(archive: Table, name: str, schema: str) -> Table:
 
 def hour_owners(archive: Table) -> Table:
     """The winning run of every loaded hour, even of an empty one, so that an older run cannot take it later."""
-    return side_table(archive, "owners", "zone_id bigint, ts timestamp, run_seq bigint, cut_short boolean")
+    schema = "zone_id bigint, ts timestamp, run_seq bigint, at_cap boolean, cut_short boolean"
+    return side_table(archive, "owners", schema)
+
+
+def collection_progress(archive: Table) -> Table:
+    """A row for each landed file that was collected, and one for each run in it that says if the run was finished."""
+    schema = "file string, size bigint, modified timestamp, run_seq bigint, is_finished boolean"
+    return Table.open_or_create(archive.spark, f"{archive.location}/progress", schema, Layout(sort_by=("run_seq",)))
+
+
+def collected_metrics(archive: Table) -> list[Metric]:
+    return [Metric(*metric) for metric in archive.properties.get(METRICS, ())]
 
 
-def read_archive(spark: SparkSession, location: str) -> DataFrame:
+def partition_span(archive: Table, name: str) -> tuple[datetime, datetime]:
+    """The half-open window that a partition can hold, from its name or that of one of its folders."""
+    levels = dict(level.split("=", 1) for level in name.split("/") if "=" in level)
+    day = datetime.fromisoformat(levels[PARTITION_DAY]).replace(tzinfo=UTC)
+    if PARTITION_HOUR in archive.layout.partition_by:
+        hour = day + timedelta(hours=int(levels[PARTITION_HOUR]))
+        return hour, hour + timedelta(hours=1)
+    is_month = archive.layout.partition_by[PARTITION_DAY] == MONTHLY.partition_by[PARTITION_DAY]
+    return day.replace(day=1) if is_month else day, day + timedelta(days=1)
+
+
+def read_archive(spark: SparkSession, location: str, window: tuple[datetime, datetime] | None = None) -> DataFrame:
     """The archive as it is now, for reports. A missing archive raises ``NotPublished``; an empty one doesn't.
 
-    The partition columns are included, so the filters in ``operators.periods`` skip whole folders.
+    The partition columns are included, so the filters in ``operators.periods`` skip whole folders. With a
+    half-open ``window`` only its rows are given, and the folders of other times are not even listed.
     """
-    return Table.open(spark, location).scan()
+    archive = Table.open(spark, location)
+    if window is None:
+        return archive.scan()
+    since, until = map(as_utc, window)
+    spans = {name: partition_span(archive, name) for name in archive.partitions}
+    return within(archive.scan([name for name, span in spans.items() if span[0] < until and since < span[1]]), *window)
 
 
 def archive_extent(archive: Table) -> tuple[int, datetime | None, datetime | None]:
@@ -77,9 +113,9 @@ def import_facts(facts: DataFrame, location: str, layout: Layout = DAILY) -> Tab
     """Make existing fact rows the whole content of an archive, which forgets the runs that it had loaded."""
     archive = open_archive(facts.sparkSession, location, layout)
     archive.write(_with_added_columns(archive, facts), replacing=archive.partitions)
-    owners = hour_owners(archive)
-    if owners.partitions:
-        owners.overwrite(owners.read(partitions=()))
+    for memory in (collection_progress(archive), hour_owners(archive)):
+        if memory.partitions:
+            memory.overwrite(memory.read(partitions=()))
     return archive
 
 
@@ -95,6 +131,11 @@ def import_zone(spark: SparkSession, export: str, zone_id: int, location: str) -
     return archive
 
 
+def append_facts(archive: Table, facts: DataFrame) -> None:
+    """Add rows for zones and hours that have none. Nothing that is stored has to be rewritten."""
+    archive.write(_with_added_columns(archive, facts))
+
+
 def replace_hours(archive: Table, zone_hours: DataFrame, facts: DataFrame) -> None:
     """Make ``facts`` the only rows of the given zones and hours."""
     archive.replace(zone_hours.select(ZONE_HOUR), _with_added_columns(archive, facts))

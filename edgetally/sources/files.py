@@ -23,6 +23,9 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self.filesystem.getContentSummary(self.hadoop_path).getLength()
 
+    def file_count(self) -> int:
+        return self.filesystem.getContentSummary(self.hadoop_path).getFileCount()
+
     def has(self, name: str) -> bool:
         return self.filesystem.exists(self._path(name))
 

@@ -1,5 +1,7 @@
 """A folder of input tables, each a file or folder named ``<table>.parquet`` or, for JSON Lines, ``<table>.json``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.schemas import INPUT_TABLES
@@ -37,22 +39,22 @@ def read_files(spark: SparkSession, location: str | list[str], schema: str, file
 
 def read_responses(spark: SparkSession, location: str, schema: str, file_format: str = "json") -> DataFrame:
     """Read rows whose ``body`` is about to be parsed."""
-    return over_all_cores(read_files(spark, location, schema, file_format), location)
+    return over_all_cores(read_files(spark, location, schema, file_format))
 
 
-def over_all_cores(rows: DataFrame, location: str) -> DataFrame:
-    """Prepare the rows that were read from ``location`` for work that costs far more than reading them.
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Prepare rows that come straight from files for work that costs far more than reading them.
 
     Spark gives a small file to a single task however much text it unpacks to, so the rows of a few small files are
     dealt out over the cores. An input with a file or a split per core, as any large one has, stays where it is read.
     """
     spark = rows.sparkSession
-    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
-    if files >= cores:
+    files, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
         return rows
-    size = Folder(spark, location).size_in_bytes()
+    size = sum(Folder(spark, unquote(file)).size_in_bytes() for file in files)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > files and size < cores * _BYTES_WORTH_A_SPLIT else rows
+    return rows.repartition(tasks) if tasks > len(files) and size < cores * _BYTES_WORTH_A_SPLIT else rows
 
 
 def stream_files(

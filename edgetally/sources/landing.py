@@ -4,15 +4,18 @@ Spark may compute a DataFrame more than once, and the service may answer differe
 landed first, and every later step reads them from here.
 """
 
+import re
 from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgetally.functions.times import folder_stamp
 from edgetally.schemas import LANDED_RESPONSES
 from edgetally.sources.files import Folder
-from edgetally.sources.inputs import read_responses
+from edgetally.sources.inputs import over_all_cores, read_files, read_responses
 from edgetally.sources.json_lines import append_json
 
 Source = Callable[[DataFrame], DataFrame]
@@ -30,6 +33,19 @@ def read_landed(spark: SparkSession, location: str, file_format: str = "json") -
     return read_responses(spark, location, LANDED_RESPONSES, file_format)
 
 
+def landed_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``file`` in or under the folder, with its ``size`` and when it was ``modified``. None is opened."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup="true").select("_metadata.*")
+    return files.select("file_path", "file_size", "file_modification_time").toDF("file", "size", "modified")
+
+
+def read_landed_files(spark: SparkSession, files: list[str], file_format: str = "json") -> DataFrame:
+    """The responses in some of the ``landed_files``, each with its ``file``."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
+    rows = read_files(spark, paths, LANDED_RESPONSES, file_format).withColumn("file", F.col("_metadata.file_path"))
+    return over_all_cores(rows)
+
+
 def fetch_chunks(chunks: DataFrame, source: Source, location: str) -> DataFrame:
     """Ask the source once for every chunk that has not landed yet, land its answers and read the folder back.
 

@@ -53,6 +53,13 @@ class Scratch:
     def __truediv__(self, name: str) -> str:
         return self._folder / name
 
+    def discard(self, location: str) -> None:
+        """Free, ahead of the rest, something that this run wrote here. Any location elsewhere is refused."""
+        written = Folder(self._spark, location)
+        if not written.uri.startswith(self._folder / ""):
+            raise ValueError(f"{location} is not in this scratch folder")
+        written.filesystem.delete(written.hadoop_path, True)
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them back: lineage is cut and the planner sees their true size."""
         location = self / uuid.uuid4().hex

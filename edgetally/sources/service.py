@@ -6,7 +6,7 @@ import os
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from edgetally.functions.times import format_service_time
 from edgetally.limits import GROUP_CAP
-from edgetally.schemas import DATASET_GROUPS, SAMPLED_DATASET, TOTALS_DATASET
+from edgetally.schemas import DATASET_GROUPS, SAMPLED_DATASET, TOTALS_DATASET, Metric, sampled_group
 from edgetally.sources.landing import Source
 
 Transport = Callable[[str], str]
@@ -26,15 +26,18 @@ CONNECTIONS = 8
 PROBE_GROUPS = 50
 
 
-def live_source(transport: Transport, zones: DataFrame, connections: int = CONNECTIONS) -> Source:
+def live_source(
+    transport: Transport, zones: DataFrame, connections: int = CONNECTIONS, metrics: Sequence[Metric] = ()
+) -> Source:
     """A source that sends each chunk's request through ``transport``, at most ``connections`` at a time.
 
-    A chunk that gets no response stays unanswered, so its run waits as incomplete and the others go on.
+    A chunk that gets no response stays unanswered, so its run waits as incomplete and the others go on. Pass the
+    archive's ``collected_metrics`` to have their fields asked for as well.
     """
 
     def answer(chunks: DataFrame) -> DataFrame:
-        answers = _send(with_requests(chunks, zones), transport, connections).where(F.col("body").isNotNull())
-        return answers.withColumn("landed_at", F.current_timestamp())
+        answers = _send(with_requests(chunks, zones, metrics), transport, connections)
+        return answers.where(F.col("body").isNotNull()).withColumn("landed_at", F.current_timestamp())
 
     return answer
 
@@ -43,17 +46,17 @@ def send_probes(
     transport: Transport, planned: DataFrame, zones: DataFrame, connections: int = CONNECTIONS
 ) -> DataFrame:
     """Add to each planned probe the ``body`` that it got, or null. Write the result before using it."""
-    queries = {dataset: _query_text(dataset, PROBE_GROUPS) for dataset in DATASET_GROUPS}
+    queries = {dataset: _query_text(dataset, group, PROBE_GROUPS) for dataset, group in DATASET_GROUPS.items()}
     query = F.coalesce(*(F.when(F.col("dataset") == dataset, text) for dataset, text in queries.items()))
     return _send(_with_request(planned, zones, query, "window_since", "window_until"), transport, connections)
 
 
-def with_requests(chunks: DataFrame, zones: DataFrame, group_cap: int = GROUP_CAP) -> DataFrame:
+def with_requests(chunks: DataFrame, zones: DataFrame, metrics: Sequence[Metric] = ()) -> DataFrame:
     """Add the ``request`` document to each chunk of a listed zone; other zones are not ours to ask about.
 
     The service knows a zone by the ``zone_tag`` column of ``zones``, or by its id if there is no such column.
     """
-    query = F.lit(_query_text(SAMPLED_DATASET, group_cap))
+    query = F.lit(_query_text(SAMPLED_DATASET, sampled_group(metrics), GROUP_CAP))
     return _with_request(chunks, zones, query, "chunk_since", "chunk_until")
 
 
@@ -67,8 +70,8 @@ def _with_request(rows: DataFrame, zones: DataFrame, query: Column, since: str,
     return tagged.select(*rows.columns, request.alias("request"))
 
 
-def _query_text(dataset: str, limit: int) -> str:
-    """Asks for exactly the fields of the dataset's schema. Hourly totals are asked for newest first."""
+def _query_text(dataset: str, group_type: str, limit: int) -> str:
+    """Asks for exactly the fields of the group's type. Hourly totals are asked for newest first."""
 
     def selection(of: DataType) -> str:
         if isinstance(of, ArrayType):
@@ -79,7 +82,7 @@ def _query_text(dataset: str, limit: int) -> str:
 
     order = ", orderBy: [datetime_DESC]" if dataset == TOTALS_DATASET else ""
     groups = f"{dataset}(limit: {limit}, filter: {{datetime_geq: $since, datetime_lt: $until}}{order})"
-    zones = f"zones(filter: {{zoneTag: $zone}}) {{{groups} {selection(DataType.fromDDL(DATASET_GROUPS[dataset]))}}}"
+    zones = f"zones(filter: {{zoneTag: $zone}}) {{{groups} {selection(DataType.fromDDL(group_type))}}}"
     return f"query ($zone: String!, $since: Time!, $until: Time!) {{viewer {{{zones}}}}}"
 
 

@@ -4,11 +4,11 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgetally.schemas import PARTITION_BUCKET, PARTITION_DAY
+from edgetally.schemas import PARTITION_BUCKET, PARTITION_DAY, PARTITION_HOUR
 from edgetally.sources.parquet import write_parquet
 from edgetally.sources.versions import Versions
 
@@ -26,6 +26,10 @@ class Layout:
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
 
+    def partition_name(self) -> Column:
+        """The name of the partition to which a row belongs."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.expr(sql)) for name, sql in self.partition_by.items()))
+
     def write(self, rows: DataFrame, location: str, rebalance: bool = True) -> None:
         """Write to a new folder.
 
@@ -45,6 +49,10 @@ def by_day(timestamp: str) -> dict[str, str]:
     return {PARTITION_DAY: f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"}
 
 
+def by_hour(timestamp: str) -> dict[str, str]:
+    return by_day(timestamp) | {PARTITION_HOUR: f"int(pmod(floor(unix_seconds({timestamp}) / 3600), 24))"}
+
+
 def by_month(timestamp: str) -> dict[str, str]:
     return {PARTITION_DAY: f"last_day({by_day(timestamp)[PARTITION_DAY]})"}
 
@@ -115,8 +123,7 @@ class Table:
         """The stored partitions to which the rows belong. Only names are collected, which the layout bounds."""
         if not self.partitions:
             return set()
-        levels = [F.concat(F.lit(f"{name}="), F.expr(sql)) for name, sql in self.layout.partition_by.items()]
-        names = rows.select(F.concat_ws("/", *levels)).distinct().collect()
+        names = rows.select(self.layout.partition_name()).distinct().collect()
         return self.partitions & {name for (name,) in names}
 
     def write(
@@ -124,6 +131,7 @@ class Table:
         rows: DataFrame,
         replacing: Collection[str] = (),
         thin_out: Callable[[DataFrame], DataFrame] = lambda old: old,
+        rebalance: bool = True,
         **properties: Any,
     ) -> None:
         """In one step drop the partitions in ``replacing``, add the rows and set the properties.
@@ -134,7 +142,7 @@ class Table:
         rows = rows.to(self.schema)
         if merged := fragmented - set(replacing):
             rows = rows.unionByName(thin_out(self.read(merged)))
-        self._publish(rows, fragmented | set(replacing), properties)
+        self._publish(rows, fragmented | set(replacing), properties, rebalance)
 
     def overwrite(self, rows: DataFrame, rebalance: bool = True, **properties: Any) -> None:
         """Replace all rows. The table takes on their schema."""
@@ -157,9 +165,16 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], **properties: Any) -> None:
         self.replace(rows.select(*key), rows, **properties)
 
+    def is_current(self) -> bool:
+        return self._versions.is_newest()
+
+    def folders(self, partition: str) -> list[str]:
+        return [self._versions.data / folder for folder in self._folders([partition])]
+
     def superseded_folders(self) -> list[str]:
         """Folders that this version doesn't use. The owner may expire them once no running job needs them."""
-        unused = set(self._stored_folders("write=*")) - set(self._folders(self.partitions))
+        unfinished = self._versions.data.find("write=*/_temporary")
+        unused = {*self._stored_folders("write=*"), *unfinished} - set(self._folders(self.partitions))
         return [self._versions.data / folder for folder in sorted(unused)]
 
     def _folders(self, partitions: Collection[str]) -> list[str]:

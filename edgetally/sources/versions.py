@@ -6,12 +6,16 @@ nothing, and a reader keeps the state that it started with.
 """
 
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from edgetally.sources.files import Folder
 
+PUBLISH_LISTENERS: list[Callable[[str], None]] = []
+"""Each is called with the full name of any location at which this process publishes."""
+
 
 class NotPublished(FileNotFoundError):
     """Nothing has been published at the location."""
@@ -38,6 +42,10 @@ class Versions:
             raise NotPublished(f"nothing has been published at {self.location}")
         return self._current
 
+    def is_newest(self) -> bool:
+        """Takes two lookups and no listing. A version's own file is expired only after it has been superseded."""
+        return self._files.has(_file_of(self.number)) and not self._files.has(_file_of(self.number + 1))
+
     def superseded_files(self) -> list[str]:
         """The version files before the current one. No reader needs them."""
         return [self._files / name for name in self._files.find("*.json") if _number_of(name) < self.number]
@@ -48,11 +56,17 @@ class Versions:
 
     def publish(self, content: dict[str, Any]) -> None:
         try:
-            self._files.create_json(f"{self.number + 1:010d}.json", content)
+            self._files.create_json(_file_of(self.number + 1), content)
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.location} changed while this job was running") from error
         self.number += 1
         self._current = content
+        for listener in list(PUBLISH_LISTENERS):
+            listener(self._files.uri.rpartition("/")[0])
+
+
+def _file_of(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _number_of(file_name: str) -> int:

@@ -4,21 +4,21 @@ A run may arrive in any number of batches. ``waiting`` holds the chunks of unfin
 chunks of finished ones, so that a late copy doesn't start waiting anew. Both tables lie beside the archive.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgetally.functions.categories import DEFAULT_RULES, Rule
+from edgetally.functions.categories import DEFAULT_RULES
 from edgetally.jobs.collect import load_chunks, log_runs
 from edgetally.jobs.views import publish_views
 from edgetally.operators.audits import finished_runs, judge_runs
 from edgetally.operators.chunks import CHUNK_KEY, parse_responses
+from edgetally.operators.rules import Rules
 from edgetally.operators.skew import spread
 from edgetally.schemas import FACTS
-from edgetally.sources.archive import DAILY, side_table
+from edgetally.sources.archive import DAILY, collected_metrics, side_table
 from edgetally.sources.table import Layout, Table, by_day
 from edgetally.streaming.runner import Batch, start_job
 
@@ -31,13 +31,13 @@ def start_ingest(
     location: str,
     every: str | None = None,
     layout: Layout = DAILY,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    rules: Rules = DEFAULT_RULES,
     as_of: datetime | None = None,
 ) -> StreamingQuery:
     """Apply each run to the archive at ``location`` as soon as all its chunks are there, if it is accepted.
 
     Fact rows carry the ``run_seq`` that won their hour. Rejected runs go to the run log and hold up nothing. The
-    report views are published over the archive after every batch, as of then unless ``as_of`` is given.
+    report views are published over the archive after every batch. They follow the clock unless ``as_of`` is given.
     """
     spark = landed.sparkSession
 
@@ -45,12 +45,12 @@ def start_ingest(
         return Table.open_or_create(spark, location, f"{FACTS}, run_seq bigint", layout)
 
     def refresh_views(archive: Table) -> None:
-        publish_views(archive.scan(), as_of or datetime.now(UTC), rules)
+        publish_views(archive.scan(), as_of, rules)
 
     def parse(responses: DataFrame) -> DataFrame:
         # Bodies are worth moving only if the batch has too few files to keep the cores busy.
         is_narrow = responses.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-        return parse_responses(spread(responses) if is_narrow else responses)
+        return parse_responses(spread(responses) if is_narrow else responses, collected_metrics(open_archive()))
 
     def sink(batch: Batch) -> None:
         # Opened anew for every batch, as a repair or a migration may have run since the last.
@@ -68,6 +68,8 @@ def _load_finished_runs(archive: Table, batch: Batch) -> None:
     settled = side_table(archive, "settled", _SETTLED)
     if batch.is_in(waiting):
         return
+    if waiting.schema != batch.rows.schema.toNullable():
+        waiting.widen(batch.rows.schema)
     # Only days with a run that goes on are taken up again, so abandoned runs are not rewritten for ever.
     resumed = waiting.partitions_of(waiting.read().join(batch.rows, "run_seq", "left_semi"))
     arrived = batch.rows.unionByName(waiting.read(resumed)).dropDuplicates(CHUNK_KEY)

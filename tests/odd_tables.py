@@ -54,6 +54,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             (number, dice.choice("ab"), dice.randrange(-2, 3), *map(dice.choice, (kinds, patterns, ["blog", "own"])))
             for number in range(24)
         ],
+        "imported_hourly": _imported(dice),
     }
 
 
@@ -77,6 +78,16 @@ def _facts(dice: random.Random) -> list[tuple]:
     return [*{row[:5]: row for row in rows}.values(), only_zeros, only_future, only_epoch]
 
 
+def _imported(dice: random.Random) -> list[tuple]:
+    def row() -> tuple:
+        hour, zone = dice.choice([-1, -2, -7, -8, -7.5, -8 + 1 / 3.6e9, -5000]), dice.choice([*ZONES, 44])
+        measures = dice.randrange(4), dice.choice(INTERVALS), dice.choice([None, 9]), 7
+        given = at(hour), dice.choice(PATHS[:3]), dice.choice(COUNTRIES[1:4]), 200, *measures
+        return zone, *(None if dice.random() < 0.1 else value for value in given)
+
+    return [(number, *row()) for number in dice.sample(range(-500, 5000), 600)]
+
+
 def _log(dice: random.Random) -> list[tuple]:
     rows = []
     for number in range(3000):

@@ -5,18 +5,20 @@ import json
 import urllib.error
 import urllib.request
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from edgetally.jobs import backfill, collect, derived
+from edgetally.jobs import backfill, collect, derived, fallback
+from edgetally.jobs.migrations import Migration, migrate
 from edgetally.limits import GROUP_CAP
 from edgetally.operators import probes as probing
 from edgetally.operators.reports import classify
 from edgetally.plans.collection import fetch_live_window
 from edgetally.schemas import COLLECTOR_RUNS, SAMPLED_DATASET, TOTALS_DATASET
 from edgetally.sources import landing, service
-from edgetally.sources.archive import import_facts, open_archive
+from edgetally.sources.archive import collected_metrics, hour_owners, import_facts, layout_for, open_archive
 from edgetally.sources.json_lines import append_json
 from edgetally.sources.table import Table
 from tests import rows
@@ -24,10 +26,9 @@ from tests.odd_tables import write_tables
 from tests.rows import NOW, at, body, chunk, fact, facts, frame, group, in_order, landed, values, zones
 
 
-def fake_service(journal: Path, unreachable: str = "") -> service.Transport:
+def fake_service(journal: Path, unreachable: str = "", template: str = body(group("SINCE"))) -> service.Transport:
     """Answers with one group in the window's first hour, and files each request that it gets in ``journal``."""
     journal.mkdir()
-    template = body(group("SINCE"))
 
     def transport(document: str) -> str:
         (journal / uuid.uuid4().hex).write_text(document)
@@ -53,15 +54,105 @@ def test_collect_replaces_whole_hours_and_reports(spark, tmp_path, location, sto
     stop_before_publishing(location)
     with pytest.raises(InterruptedError):
         collect.collect(spark, folder, location)
-    for _ in range(2):
+    for of_runs in [(2, 1, 2, 3, at(-4), at(0)), (0, 0, 0, 0, None, None)]:
         report = collect.collect(spark, folder, location, group_cap=2)
         loaded = [fact("/kept", hour=-3), fact("/later", 3, hour=-2, count=3)]
         assert values(Table.open(spark, location).read()) == in_order([*untouched, *loaded])
-        assert report == collect.LoadReport(2, 1, 2, 3, at(-4), at(0), 4, at(-5), at(-1))
+        assert report == collect.LoadReport(*of_runs, 4, at(-5), at(-1))
         assert values(collect.rejected_runs(spark, location), "run_seq", "outcome") == [(3, "duplicate_key")]
     assert "hit the group cap" in caplog.text
 
 
+def test_a_later_collect_reads_only_new_files_and_resumes_unfinished_runs(spark, tmp_path, location, monkeypatch):
+    folder, offered, store_chunks = str(tmp_path / "a landing%"), [], collect.store_chunks
+
+    def recording(responses, *others):
+        offered.append((len(responses.select("file").distinct().collect()), values(responses, "run_seq")))
+        return store_chunks(responses, *others)
+
+    def collect_after(*arrivals: tuple) -> tuple[int, int]:
+        append_json(landed(*arrivals).coalesce(1), folder)
+        report = collect.collect(spark, folder, location)
+        return report.accepted_runs, report.rejected_runs
+
+    monkeypatch.setattr(collect, "store_chunks", recording)
+    whole, first_half = chunk(1, -4, 0, body(group())), chunk(3, -54, -30, body(group(-54)), total=2)
+    assert collect_after(whole, chunk(2, -4, 0, "<html>"), first_half) == (1, 2)
+    assert collect_after(whole, chunk(4, -8, -4, body())) == (1, 0)
+    assert collect_after(chunk(3, -30, -24, body(group(-25)), total=2)) == (1, 0)
+    assert collect_after(first_half) == (0, 0)
+    assert offered == [(1, [(1,), (2,), (3,)]), (1, [(4,)]), (2, [(3,), (3,)]), (0, [])]
+    assert values(Table.open(spark, location).read()) == [fact(hour=hour) for hour in (-54, -25, -1)]
+    assert values(collect.rejected_runs(spark, location), "run_seq") == [(2,)]
+
+
+def test_a_load_into_a_large_layout_rewrites_only_its_own_hours(location):
+    archive = import_facts(facts(*(fact(hour=hour) for hour in range(-10, 0))), location, layout_for(10**12))
+    before = set(archive.read().inputFiles())
+    collect.load_landed(archive, landed(chunk(1, -4, 0, body(*(group(hour, "/new") for hour in range(-4, 0))))))
+    after = set(archive.read().inputFiles())
+    assert (len(before & after), len(after - before)) == (6, 4)
+
+
+def test_a_lone_hour_at_the_cap_is_marked_though_asking_again_cannot_help(spark, location):
+    archive = open_archive(spark, location)
+    full = rows.chunks(chunk(1, -1, 0, body(group())), chunk(2, -3, -1, body(group(-3))))
+    collect.load_chunks(archive, full, group_cap=1)
+    assert values(hour_owners(archive).read(), "at_cap", "cut_short") == [(True, False), (True, True), (True, True)]
+
+
+def test_a_migrated_metric_is_requested_parsed_and_stored(tmp_path, location):
+    def with_visits(path: str, visits: object) -> dict:
+        return group(path=path) | {"sum": {"visits": visits}}
+
+    archive = import_facts(facts(fact("/old", hour=-9)), location)
+    migrate(archive)
+    source = service.live_source(fake_service(tmp_path / "journal"), zones(1), 1, collected_metrics(archive))
+    backfill.backfill(archive, zones(1), source, str(tmp_path / "landing"), at(-4))
+    assert "sum{edgeResponseBytes visits}" in next((tmp_path / "journal").iterdir()).read_text()
+
+    collect.load_landed(archive, landed(chunk(1, -4, 0, body(*map(with_visits, "abcd", [0, "7", 2.0, "many"])))))
+    stored = values(archive.read(), "path", "visits")
+    assert stored == [("/", None), ("/old", None), ("a", 0), ("b", 7), ("c", 2), ("d", None)]
+    for field in ("sum", "count.more", "sum.visits> --"):
+        with pytest.raises(ValueError, match="cannot be a number"):
+            Migration(3, "faulty", "bigint", field=field)
+
+
+def test_fallback_totals_stand_in_only_for_hours_without_rows(spark, location):
+    import_facts(facts(fact(requests=4)), location)
+    lists = [("US", 2), (None, None), ("US", 3)], [(200, None)]
+    older = rows.totals_probe(1, rows.totals_group(-2, 99, [("FR", 99)]))
+    newer = rows.totals_probe(2, rows.totals_group(-1, 50), rows.totals_group(-2, None, *lists, bytes=8))
+    refused = (3, 1, TOTALS_DATASET, at(-24), NOW, body(errors=[{"message": "slow down"}]))
+    for load in ([newer, refused], [older, refused]):
+        fallback.load_fallback(location, rows.probes(*load))
+    assert values(fallback.path_free_history(spark, location).drop("zone_id")) == [
+        (at(-2), "country", "", "fallback", None, None),
+        (at(-2), "country", "US", "fallback", 5, None),
+        (at(-2), "status", "200", "fallback", None, None),
+        (at(-2), "total", "", "fallback", None, 8),
+        (at(-1), "country", "US", "sampled", 4, None),
+        (at(-1), "status", "200", "sampled", 4, None),
+        (at(-1), "total", "", "sampled", 4, 100),
+    ]
+    assert values(fallback.failed_answers(spark, location), "probe_id", "messages") == [(3, "slow down")]
+    assert values(Table.open(spark, location).read()) == [fact(requests=4)]
+
+
+def test_a_long_fallback_window_is_asked_for_in_parts_until_all_are_answered(spark, tmp_path, location):
+    template = body(rows.totals_group(0, 1), dataset=TOTALS_DATASET).replace(rows.service_time(0), "SINCE")
+
+    def attempt(name: str, unreachable: str = "") -> tuple[int, int]:
+        source = partial(service.send_probes, fake_service(tmp_path / name, unreachable, template), zones=zones(1))
+        fallback.collect_fallback(location, zones(1), source, str(tmp_path / "landing"), NOW, hours=60)
+        return len(list((tmp_path / name).iterdir())), fallback.failed_answers(spark, location).count()
+
+    assert attempt("first", unreachable=f"1 {rows.service_time(-36)}") == (3, 1)
+    assert attempt("second") == (1, 0)
+    assert values(fallback.path_free_history(spark, location), "ts") == [(at(-60),), (at(-36),), (at(-12),)]
+
+
 def test_a_backfill_loads_whole_or_not_at_all(spark, location):
     runs = frame(COLLECTOR_RUNS, [(run, 1, NOW, 4 if run == 5 else 30, None, None) for run in range(1, 6)])
     arrivals = landed(
@@ -140,15 +231,30 @@ def test_landing_keeps_every_body_as_it_was(location):
     ]
 
 
+def test_without_an_endpoint_the_recorded_answers_are_replayed_and_judged(spark, tmp_path):
+    runs = [(1, 1, NOW, 49, None, None), (2, 404, NOW, 4, None, None)]
+    recording = [chunk(1, -49, -25, body(*[{}] * GROUP_CAP), total=3), chunk(1, -1, 0, "<html>", total=3)]
+    recording += [*recording, chunk(2, -4, 0, body(), zone=404)]
+    folder = write_tables(tmp_path, {"collector_runs": runs, "zones": [(1, None)], "landed_responses": recording})
+    assert values(fetch_live_window(spark, folder), "run_seq", "chunk_no", "replayed", "verdict", "truncated") == [
+        (1, 1, True, "ok", True),
+        (1, 2, False, "unanswered", None),
+        (1, 3, True, "unreadable", None),
+        (2, 1, False, "unlisted_zone", None),
+    ]
+
+
 def test_live_requests_keep_to_the_limits(spark, tmp_path):
     runs = [(1, 1, NOW, 25, None, None), (2, 404, NOW, 4, None, None)]
     folder = write_tables(tmp_path, {"collector_runs": runs, "zones": [(1, None)]})
-    assert values(fetch_live_window(spark, folder), "chunk_no", "verdict") == [(1, "not_sent"), (2, "not_sent")]
-
     fetched = fetch_live_window(spark, folder, fake_service(tmp_path / "journal", "1 2024-01-30T23:00:00Z"))
-    assert values(fetched, "chunk_no", "verdict", "group_count") == [(1, "ok", 1), (2, "unanswered", None)]
+    assert values(fetched, "replayed", "verdict", "group_count") == [
+        (False, "ok", 1),
+        (False, "unanswered", None),
+        (False, "unlisted_zone", None),
+    ]
     sent = sorted(file.read_text() for file in (tmp_path / "journal").iterdir())
-    assert [(document,) for document in sent] == values(fetched, "request")
+    assert [(document,) for document in sent] == values(fetched.where("zone_id = 1"), "request")
     first = json.loads(sent[0])
     assert first["variables"] == {"zone": "1", "since": "2024-01-29T23:00:00Z", "until": "2024-01-30T23:00:00Z"}
     assert f"{SAMPLED_DATASET}(limit: 10000," in first["query"]

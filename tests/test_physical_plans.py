@@ -15,7 +15,7 @@ from edgetally.sources.archive import DAILY, MONTHLY, import_facts
 from edgetally.sources.json_lines import append_json
 from edgetally.sources.landing import read_landed
 from tests.comparing import sample_folder
-from tests.rows import NOW, chunk, fact, facts, landed, values
+from tests.rows import NOW, at, chunk, fact, facts, landed, values
 
 
 @pytest.fixture
@@ -52,10 +52,15 @@ def test_the_archive_is_scanned_once(session, name):
 @pytest.mark.parametrize("name", ["audit_runs", "audit_truncation", "hour_revisions", "unwrap_hourly_totals"])
 def test_a_body_is_parsed_once_and_never_shuffled(session, name):
     plan = plan_of(session, name)
-    assert plan.count("from_json") == 1
+    # Only the parse that every body gets has this option. The others are guarded, and run on misfits alone.
+    assert plan.count("columnNameOfCorruptRecord") == 1
     assert "Exchange" not in plan.partition("from_json")[2]
 
 
+def test_copies_of_chunks_are_dropped_without_shuffling_groups(session):
+    assert "Exchange hashpartitioning" not in plan_of(session, "normalize_groups")
+
+
 def test_responses_are_dealt_out_only_when_their_files_would_leave_cores_idle(session, tmp_path):
     cores = session.sparkContext.defaultParallelism
     for run in range(cores):
@@ -74,6 +79,16 @@ def test_time_filters_prune_the_stored_archive(location, layout):
         assert len(values(pruned)) == 1
 
 
+def test_sql_about_one_day_prunes_the_other_days(session, tmp_path):
+    import_facts(facts(fact(hour=-200), fact(hour=-100), fact()), f"{tmp_path}/archive")
+    adhoc_sql, day = all_plans()["adhoc_sql"], (at(-120), at(-96))
+    windowed = adhoc_sql(session, str(tmp_path), "SELECT d FROM v_daily_split", day)
+    filtered = adhoc_sql(session, str(tmp_path), "SELECT last_day FROM v_partitioned WHERE last_day = '2024-01-26'")
+    for pruned in (windowed, filtered):
+        assert re.search(r"PartitionFilters: \[[^]]*2024-01-26", physical_plan(pruned))
+        assert values(pruned) == [(at(-100).date(),)]
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

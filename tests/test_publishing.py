@@ -1,17 +1,21 @@
 """Views, exports, snapshots and migrations."""
 
+import time
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from edgetally.functions.categories import Rule
-from edgetally.jobs import exports, migrations, snapshot, views
+from edgetally.jobs import collect, exports, migrations, snapshot, views
+from edgetally.jobs.live_views import LiveViews
 from edgetally.jobs.migrations import STANDARD_MIGRATIONS, Migration
 from edgetally.operators import dashboard
 from edgetally.schemas import FACT_COLUMNS
 from edgetally.sources.archive import import_facts, read_archive, replace_window
 from edgetally.sources.table import Table
 from tests.odd_tables import odd_rows
-from tests.rows import NOW, at, classified, fact, facts, frame, in_order, values, zones
+from tests.rows import NOW, at, body, chunk, classified, fact, facts, frame, group, in_order, landed, values, zones
 
 NEWS_IS_BLOG = [Rule("prefix", "/news/", "blog")]
 
@@ -26,6 +30,34 @@ def test_edited_rules_reclassify_without_rewriting(spark, location):
     assert read_archive(spark, location).inputFiles() == archive.inputFiles()
 
 
+def test_live_views_follow_loads_and_the_clock(spark, location):
+    def recent_posts() -> list[tuple]:
+        return values(reader.sql("SELECT path FROM v_top_blog_30d"))
+
+    reader, this_hour = spark.newSession(), (datetime.now(UTC) - NOW).total_seconds() // 3600
+    archive = import_facts(facts(fact("/blog/old")), location)
+    with LiveViews(reader, location, poll_seconds=3600) as live:
+        assert recent_posts() == []
+        collect.load_landed(archive, landed(chunk(1, this_hour, this_hour + 1, body(group(this_hour, "/blog/new")))))
+        assert recent_posts() == [("/blog/new",)]
+        live.set_clock(NOW)
+        one_day = live.sql("SELECT path FROM v_top_blog_30d", window=(at(-24), NOW))
+        assert (values(one_day), len(one_day.inputFiles())) == ([("/blog/old",)], 1)
+        assert recent_posts() == [("/blog/new",), ("/blog/old",)]
+
+
+@pytest.mark.parametrize("poll_seconds", [0.05, 3600])
+def test_live_views_see_loads_by_other_processes(spark, location, monkeypatch, poll_seconds):
+    reader, archive = spark.newSession(), import_facts(facts(), location)
+    with LiveViews(reader, location, poll_seconds=poll_seconds) as live:
+        # Another process has listeners of its own.
+        monkeypatch.setattr("edgetally.sources.versions.PUBLISH_LISTENERS", [])
+        archive.write(facts(fact()))
+        ask, deadline = reader.sql if poll_seconds < 1 else live.sql, time.monotonic() + 60
+        while values(ask("SELECT * FROM requests_hourly")) != [fact()]:
+            assert time.monotonic() < deadline
+
+
 @pytest.mark.parametrize(
     ("period", "chosen", "shown"),
     [("day", "month", "hour"), ("quarter", "hour", "day"), ("year", "hour", "month"), ("week", "hour", "hour")],
@@ -86,7 +118,7 @@ def test_a_snapshot_restores_rows_rules_and_migrations(spark, tmp_path, location
     archive = import_facts(facts(fact("/news/é\n", 5), fact("", hour=-900)), location)
     migrations.migrate(archive)
     backups = f"{tmp_path}/backups"
-    folder = snapshot.take_snapshot(archive.scan(), backups, NOW, NEWS_IS_BLOG, archive.layout, archive.properties)
+    folder = snapshot.back_up(archive, backups, NOW, NEWS_IS_BLOG)
     assert folder.endswith("/20240131-000000")
     with pytest.raises(FileExistsError):
         snapshot.take_snapshot(facts(), backups, NOW)
@@ -103,6 +135,16 @@ def test_a_snapshot_restores_rows_rules_and_migrations(spark, tmp_path, location
         snapshot.open_snapshot(spark, backups)
 
 
+def test_a_restored_archive_remembers_which_runs_won_and_failed(spark, tmp_path, location):
+    archive = import_facts(facts(), location)
+    collect.load_landed(archive, landed(chunk(9, -4, 0, body(group(count=900))), chunk(8, -4, 0, "")))
+    saved = snapshot.open_snapshot(spark, snapshot.back_up(archive, f"{tmp_path}/backups", NOW))
+    restored = snapshot.restore_archive(saved, f"{tmp_path}/restored")
+    collect.load_landed(restored, landed(chunk(3, -5, 0, body(group(count=3), group(-2), group(-5)))))
+    assert values(restored.read(), "ts", "count") == [(at(-5), 1), (at(-1), 900)]
+    assert values(collect.rejected_runs(spark, restored.location), "run_seq", "outcome") == [(8, "bad_response")]
+
+
 def test_migrations_apply_once_and_old_loaders_keep_working(spark, location, stop_before_publishing):
     archive = import_facts(facts(fact(hour=-900, interval=2.5, size=10)), location)
     assert migrations.migrate(archive, STANDARD_MIGRATIONS[:1]) == [STANDARD_MIGRATIONS[0]]

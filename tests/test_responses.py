@@ -125,3 +125,20 @@ def test_the_group_cap_warns_but_does_not_reject():
         ("accepted", 0),
         ("accepted", 1),
     ]
+
+
+@pytest.mark.parametrize("text", ["2d", "7f", "0x1p3", "1e", "1,5", "", "Infinity"])
+def test_only_decimal_text_is_a_number(text):
+    sent = [group(interval=text), group(size=text), group(interval=" +.25e1 ", size="7.")]
+    parsed = chunks(*(chunk(run, -4, 0, body(one)) for run, one in enumerate(sent)))
+    assert values(audits.judge_runs(parsed), "run_seq", "outcome") == [(0, "bad_group"), (1, "bad_group"), (2, "accepted")]
+
+
+def test_unknown_members_never_change_what_is_read():
+    plain = [body(group(count=3)), body(group(count=3), 5), body(), body(errors=[{"message": "a"}, 7]), '{"data": 1}']
+    extras = ["", '"zoneTag": "a", ', '"x": 1, "x": [2], ', '"zoneTag": "a", "x": {"y": 1, "y": 2}, "x": null, ']
+    texts = [text.replace('{"', f'{{{extra}"') for extra in extras for text in plain]
+    parsed = chunks(*(chunk(run, -4, 0, text) for run, text in enumerate(texts)))
+    found = [row[1:] for row in values(parsed, "run_seq", "verdict", "messages", "groups.count")]
+    wanted = [("ok", None, [3]), ("ok", None, [3, None]), ("no_groups", None, []), ("errors", "a", None)]
+    assert found == [*wanted, ("no_zones", None, None)] * len(extras)

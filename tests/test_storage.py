@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from edgetally.schemas import FACTS
+from edgetally.jobs import compaction, imports
+from edgetally.schemas import FACTS, IMPORTED_FACTS
 from edgetally.sources import archive, table
 from edgetally.sources.scratch import Scratch, shared_folder
 from edgetally.sources.table import Table
@@ -15,7 +16,7 @@ from edgetally.sources.versions import ConcurrentWrite, NotPublished
 from tests.rows import arrow, at, fact, facts, in_order, values
 
 HISTORY = [fact(hour=hour, zone=zone) for hour in (-800, -49, -48, -30, -24, -23, -1) for zone in (1, 2)]
-LAYOUTS = {"monthly": archive.layout_for(0), "daily": archive.DAILY, "by zone": archive.layout_for(10**14)}
+LAYOUTS = {"monthly": archive.layout_for(0), "daily": archive.DAILY, "by hour and zone": archive.layout_for(10**15)}
 
 
 def stored(spark, location) -> list[tuple]:
@@ -140,6 +141,88 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert values(survivor) == [fact()]
 
 
+def test_scratch_discards_nothing_outside_itself(spark):
+    with Scratch(spark) as one, Scratch(spark) as other:
+        rows = other.materialize(facts(fact()))
+        for elsewhere in (other / "", one / "..", rows.inputFiles()[0]):
+            with pytest.raises(ValueError, match="not in this scratch folder"):
+                one.discard(elsewhere)
+        assert values(rows) == [fact()]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_window_of_the_archive_lists_only_its_own_folders(spark, location, layout):
+    whole = archive.import_facts(facts(*HISTORY), location, LAYOUTS[layout]).scan()
+    part = archive.read_archive(spark, location, (at(-30), at(-24)))
+    assert values(part.select(facts().columns)) == [fact(hour=-30, zone=zone) for zone in (1, 2)]
+    assert len(part.inputFiles()) <= 2 and len(part.inputFiles()) < len(whole.inputFiles())
+
+
+def test_compaction_merges_finished_days_once_and_names_what_may_go(spark, stop_before_publishing):
+    scratch, today = Scratch(spark), at(0).date()
+    location = scratch / "archive"
+    appended = archive.import_facts(facts(fact(hour=-100)), location)
+    for zone in range(3):
+        appended.write(facts(fact(zone=zone), fact(hour=1, zone=zone)))
+    rows, kept = stored(spark, location), {file for file in appended.read().inputFiles() if "01-30" not in file}
+
+    stop_before_publishing(location)
+    with pytest.raises(InterruptedError):
+        compaction.compact(spark, location, today)
+    assert stored(spark, location) == rows
+    listed = compaction.compact(spark, location, today)
+    assert (listed.merged_partitions, listed.before.files, len(listed.expirable)) == (1, 5, 4)
+    done = compaction.compact(spark, location, today, expire=scratch.discard)
+    assert (done.merged_partitions, done.after.files, done.expirable) == (0, 2, [])
+    assert done.after.bytes < done.before.bytes
+
+    files = set(Table.open(spark, location).read().inputFiles())
+    assert stored(spark, location) == rows and kept < files
+    assert len(list(Path(urlparse(location).path).rglob("*.parquet"))) == len(files) == 5
+
+
+def test_compaction_aims_at_the_target_size(spark, location):
+    appended = archive.open_archive(spark, location)
+    for part in range(6):
+        appended.write(facts(*(fact(f"/{part}/{number}") for number in range(30))))
+    size = sum(file.stat().st_size for file in Path(location).rglob("*.parquet"))
+    compaction.compact(spark, location, at(0).date(), target_bytes=size // 2 + 1)
+    merged = Table.open(spark, location).read()
+    assert (len(merged.inputFiles()), merged.count()) == (2, 180)
+
+
+def test_an_import_fills_only_missing_hours_and_accounts_for_every_row(spark, tmp_path, location, stop_before_publishing):
+    offered = {
+        1: fact("/other"),
+        2: fact(None, None, hour=-2, country=None, count=5, interval=0.5, size=None),
+        3: fact("/twice", 1, hour=-2),
+        9: fact("/twice", 77, hour=-2, interval=0.0),
+        10: fact("/twice", hour=-2, count=None),
+        11: fact(hour=-2.5),
+        12: fact(hour=-2, status=None),
+        13: (1, None, *fact()[2:]),
+    }
+    origin = tmp_path / "second.parquet"
+    pq.write_table(arrow(IMPORTED_FACTS, [(row_id, *row) for row_id, row in offered.items()]), origin)
+    archive.import_facts(facts(fact()), location)
+    stop_before_publishing(location)
+    with pytest.raises(InterruptedError):
+        imports.import_missing_hours(spark, str(origin), location)
+    for _ in range(2):
+        imports.import_missing_hours(spark, str(origin), location)
+        mended = fact("", 2, hour=-2, country="", count=5, interval=0.5, size=0)
+        assert stored(spark, location) == [mended, fact("/twice", 77, hour=-2), fact()]
+        assert dict(values(imports.rows_set_aside(spark, location), "row_id", "reason")) == {
+            1: "hour_in_archive",
+            3: "later_row",
+            10: "no_count",
+            11: "off_the_hour",
+            12: "no_status",
+            13: "no_time",
+        }
+        assert imports.rows_set_aside(spark, location).count() == 6
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
