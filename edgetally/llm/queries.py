@@ -44,8 +44,7 @@ QUALIFY rank <= 20
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    location = f"{folder}/{table}.parquet"
-    return over_all_cores(spark.read.parquet(location), location)
+    return over_all_cores(spark.read.parquet(f"{folder}/{table}.parquet"))
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
