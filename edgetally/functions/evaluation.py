@@ -17,4 +17,4 @@ def computed_once(costly: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body, or a lambda inside it, mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda unchanged, _: unchanged, lambda bound: body(bound))

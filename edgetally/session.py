@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Keeps Python workers small when rows are long texts.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+
 RECOMMENDED_SETTINGS = {
+    **SMALL_ARROW_BATCHES,
     # Makes a user's own SQL and printed timestamps agree with the archive's UTC calendar.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -38,12 +42,18 @@ def fixed_task_count(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if is_single_machine(spark) else configured
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session's owner has not chosen."""
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session's owner has not chosen, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``apply_defaults`` for the length of the block."""
+    unset = apply_defaults(spark, settings)
     try:
         yield
     finally:

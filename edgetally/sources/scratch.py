@@ -7,7 +7,7 @@ from typing import Self
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from edgetally.session import default_settings, is_single_machine
+from edgetally.session import SMALL_ARROW_BATCHES, default_settings, is_single_machine
 from edgetally.sources.files import Folder
 from edgetally.sources.parquet import write_parquet
 
@@ -16,8 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MATERIALIZE_SETTINGS = {
     # Once the rows are stored, nothing needs the shuffle files that led to them.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Keeps Python workers small when rows are long texts.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    **SMALL_ARROW_BATCHES,
 }
 
 
