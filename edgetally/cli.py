@@ -55,7 +55,7 @@ _OPTIONS = {
     "--since": {"help": "start of the window, in ISO 8601"},
     "--until": {"help": "end of the window; by default the start of the current hour"},
     "--window": {"required": True, "type": _time, "nargs": 2, "metavar": ("SINCE", "UNTIL")},
-    "--within": {"type": _time, "nargs": 2, "metavar": ("SINCE", "UNTIL"), "help": "read only this part of the archive"},
+    "--within": {"type": _time, "nargs": 2, "metavar": ("SINCE", "UNTIL"), "help": "read only this window"},
     "--metrics-of": {"help": "also ask for the metrics that this archive's migrations name"},
     "--before": {"type": date.fromisoformat, "help": "the first UTC day to leave alone; by default today"},
     "--file-megabytes": {"type": int, "default": compaction.TARGET_FILE_BYTES // 2**20, "help": "size of merged files"},
@@ -185,7 +185,8 @@ def run_replace_window(spark: SparkSession, args: Arguments) -> None:
 @_command("text", "--archive", "--within", "--rules", "--as-of", "--output")
 def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run SQL over the archive and its views."""
-    return views.run_sql(archive.read_archive(spark, args.archive, args.within), args.text, _now(args), rules=args.rules)
+    facts = archive.read_archive(spark, args.archive, args.within)
+    return views.run_sql(facts, args.text, _now(args), rules=args.rules)
 
 
 @_command("--archive", "--zones", "--to", "--period", "--granularity", "--rules", "--as-of")

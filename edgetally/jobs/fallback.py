@@ -77,7 +77,7 @@ def failed_answers(spark: SparkSession, location: str) -> DataFrame:
 
 
 def path_free_history(spark: SparkSession, location: str) -> DataFrame:
-    """``hourly_totals`` for every hour that either ``source`` has: the archive's if it has rows, else the fallback's."""
+    """``hourly_totals`` with their ``source``: the archive for an hour in which it has rows, or else the fallback."""
     facts = read_archive(spark, location)
     standing_in = Table.open(spark, f"{location}/{_TOTALS}").read()
     standing_in = standing_in.join(facts.select(ZONE_HOUR).distinct(), ZONE_HOUR, "left_anti")

@@ -215,10 +215,10 @@ def _meetings_on_pairs(postings: DataFrame, known: DataFrame, threshold: Thresho
         bounds.append(bounds[-1] * 3 // 2 + 1)
     tiers = F.array(*(F.struct(F.lit(low).alias("tier"), F.lit(high).alias("next")) for low, high in pairwise(bounds)))
     baskets, tier, largest = F.col("baskets"), F.col("tier"), F.lit(_MOST_BASKETS_OF_A_MODEST_ITEM)
-    with_equal = threshold.needed_by(baskets, baskets)
+    with_equal, with_any = threshold.needed_by(baskets, baskets), threshold.needed_by_any(baskets)
     roles = {
         "seeks": (with_equal < F.col("next")) & (F.least(threshold.needed_by(baskets, largest), baskets) >= tier),
-        "is_met": (with_equal >= tier) & (threshold.needed_by_any(baskets) < F.col("next")) & ~threshold.is_rare(baskets),
+        "is_met": (with_equal >= tier) & (with_any < F.col("next")) & ~threshold.is_rare(baskets),
     }
 
     def is_partner(second: Column, place: Column) -> Column:

@@ -25,11 +25,12 @@ def hour_winners(chunks: DataFrame, group_cap: int = GROUP_CAP) -> DataFrame:
     """
     at_cap = is_truncated(group_cap)
     flags = {"at_cap": at_cap, "cut_short": at_cap & (hours_between("chunk_since", "chunk_until") > 1)}
+    of_winner = [F.max_by(flag, "run_seq").alias(name) for name, flag in flags.items()]
     return (
         accepted_chunks(chunks)
         .withColumn("ts", F.explode(hours_in("chunk_since", "chunk_until")))
         .groupBy(ZONE_HOUR)
-        .agg(F.max("run_seq").alias("run_seq"), *(F.max_by(flag, "run_seq").alias(name) for name, flag in flags.items()))
+        .agg(F.max("run_seq").alias("run_seq"), *of_winner)
     )
 
 

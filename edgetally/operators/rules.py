@@ -130,8 +130,8 @@ def rule_list(rules: DataFrame, rule_set: str) -> Rules:
 def classify_by_join(rows: DataFrame, rule_set: DataFrame) -> DataFrame:
     """Add the ``category`` that one rule set gives each row. Every distinct path is matched once."""
     categories = _apply_by_join(rows.select("path").distinct(), rule_set).select("path", "category")
-    others = rows.drop("category")
-    return join_aggregate(others, categories, "path", "left").select(*others.columns, "category").fillna(SPAM, "category")
+    others, category = rows.drop("category"), F.coalesce("category", F.lit(SPAM)).alias("category")
+    return join_aggregate(others, categories, "path", "left").select(*others.columns, category)
 
 
 def _as_rule(row: Row) -> Rule:

@@ -183,7 +183,8 @@ def _heavy_folders(paths: DataFrame, enough: int) -> Iterator[DataFrame]:
         deeper = live.where(slashes > last).withColumn("prefix", _folder("path", last)).join(frontier, "prefix")
         shared = deeper.groupBy("prefix").agg(_shared_depth(F.min("path"), F.max("path")).alias("shared"))
         passed = F.greatest(last, F.col("shared") - 1).alias("passed")
-        live, step = materialize(deeper.join(F.broadcast(shared), "prefix").select("path", "requests", passed)), 2 * step
+        live = materialize(deeper.join(F.broadcast(shared), "prefix").select("path", "requests", passed))
+        step *= 2
 
 
 def _folder(path: str, depth: Column) -> Column:

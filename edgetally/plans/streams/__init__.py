@@ -67,7 +67,8 @@ def stream_top_blog(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_scanner_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Spam paths in the live log that are nowhere in the archive."""
     location, settings = Scratch(spark) / "alerts", _log_settings(spark, folder)
-    live_totals.start_new_path_alerts(_log(spark, folder), facts(spark, folder), location, **settings).awaitTermination()
+    job = live_totals.start_new_path_alerts(_log(spark, folder), facts(spark, folder), location, **settings)
+    job.awaitTermination()
     return live_totals.read_alerts(spark, location)
 
 

@@ -31,7 +31,7 @@ BUCKETS = 8
 
 _REQUEST = ["request_id", "zone_id", "ts"]
 _POST = ["zone_id", "path"]
-_SIGHTINGS = "path string, first struct<ts: timestamp, request_id: bigint, zone_id: bigint>, hits bigint, is_new boolean"
+_SIGHTINGS = "path string, first struct<ts timestamp, request_id bigint, zone_id bigint>, hits bigint, is_new boolean"
 
 
 def start_daily_split(
@@ -52,7 +52,8 @@ def start_daily_split(
         parts = batch.rows.withColumns({"d": utc_day("ts"), **category_columns("weight")})
         touched = days.partitions_of(parts)
         both = parts.select(*ZONE_DAY, *SPLIT_COLUMNS).union(days.read(touched).select(*ZONE_DAY, "weights.*"))
-        sums = both.groupBy(ZONE_DAY).agg(F.struct(*(F.sum(name).alias(name) for name in SPLIT_COLUMNS)).alias("weights"))
+        weights = F.struct(*(F.sum(name).alias(name) for name in SPLIT_COLUMNS))
+        sums = both.groupBy(ZONE_DAY).agg(weights.alias("weights"))
         totals = sums.withColumns({name: F.col("weights")[name].cast("double") for name in SPLIT_COLUMNS})
         days.write(totals, touched, batch_id=batch.id)
 
@@ -129,7 +130,8 @@ def start_new_path_alerts(
 def read_alerts(spark: SparkSession, location: str) -> DataFrame:
     """One row for each new scanner path, with its first request and its hits so far."""
     alerts = _latest(Table.open(spark, location).read().where("is_new"), ["path"])
-    return alerts.select("path", "first.ts", "first.zone_id", "hits").toDF("path", "first_seen", "first_zone_id", "hits")
+    first = F.col("first")
+    return alerts.select("path", first["ts"].alias("first_seen"), first["zone_id"].alias("first_zone_id"), "hits")
 
 
 class _Ledger:

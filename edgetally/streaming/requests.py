@@ -1,6 +1,5 @@
 """Counting each request of a live log once, however late a copy of it comes."""
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edgetally.functions.times import MINUTE_MICROS
 from edgetally.sources.table import Layout, Table
-from edgetally.streaming.runner import Batch, Preparation, start_job
+from edgetally.streaming.runner import Batch, Preparation, Sink, start_job
 
 _SEEN = "request_id bigint, zone_id bigint, ts timestamp, batch_id bigint"
 
 
 def start_log_job(
-    log: DataFrame, prepare: Preparation, sink: Callable[[Batch], None], location: str, every: str | None, layout: Layout
+    log: DataFrame, prepare: Preparation, sink: Sink, location: str, every: str | None, layout: Layout
 ) -> StreamingQuery:
     """Like ``start_job``, but the sink gets each request only in the first batch that has it.
 

@@ -14,8 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from edgetally.sources.scratch import Scratch
 from edgetally.sources.table import Table
 
-Preparation = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -30,9 +28,11 @@ class Batch:
         return table.properties.get("batch_id", -1) >= self.id
 
 
-def start_job(
-    stream: DataFrame, prepare: Preparation, sink: Callable[[Batch], None], location: str, every: str | None
-) -> StreamingQuery:
+Preparation = Callable[[DataFrame], DataFrame]
+Sink = Callable[[Batch], None]
+
+
+def start_job(stream: DataFrame, prepare: Preparation, sink: Sink, location: str, every: str | None) -> StreamingQuery:
     """Hand each prepared micro-batch to the sink.
 
     The job runs at an interval such as ``"5 minutes"``, or without one until the files that are there now are done.

@@ -131,7 +131,8 @@ def test_the_group_cap_warns_but_does_not_reject():
 def test_only_decimal_text_is_a_number(text):
     sent = [group(interval=text), group(size=text), group(interval=" +.25e1 ", size="7.")]
     parsed = chunks(*(chunk(run, -4, 0, body(one)) for run, one in enumerate(sent)))
-    assert values(audits.judge_runs(parsed), "run_seq", "outcome") == [(0, "bad_group"), (1, "bad_group"), (2, "accepted")]
+    outcomes = values(audits.judge_runs(parsed), "run_seq", "outcome")
+    assert outcomes == [(0, "bad_group"), (1, "bad_group"), (2, "accepted")]
 
 
 def test_unknown_members_never_change_what_is_read():

@@ -191,7 +191,7 @@ def test_compaction_aims_at_the_target_size(spark, location):
     assert (len(merged.inputFiles()), merged.count()) == (2, 180)
 
 
-def test_an_import_fills_only_missing_hours_and_accounts_for_every_row(spark, tmp_path, location, stop_before_publishing):
+def test_an_import_fills_missing_hours_and_accounts_for_every_row(spark, tmp_path, location, stop_before_publishing):
     offered = {
         1: fact("/other"),
         2: fact(None, None, hour=-2, country=None, count=5, interval=0.5, size=None),

@@ -173,7 +173,7 @@ def test_log_to_summary_rounds_each_fact_row_before_summing(result):
 
 
 def test_sampling_activity(result):
-    rows = fact("/a", 6, count=3, interval=2.0), fact("/b", 4, interval=4.0), fact("/c", 2, hour=-2, count=4, interval=0.5)
+    rows = fact("/a", 6, count=3, interval=2.0), fact("/b", 4, interval=4.0), fact("/c", 2, -2, count=4, interval=0.5)
     assert result("sampling_activity", *rows, fact(hour=0, count=0)) == [
         (1, YESTERDAY, 3, 2, 1, 8, 12, 10, 4.0, 1.5),
         (1, NOW.date(), 1, 0, 0, 0, 1, 0, 1.0, None),
@@ -257,7 +257,8 @@ def test_country_spam_share_keeps_codes_as_stored(result):
 def test_daily_trend_fills_quiet_days_and_categories(result):
     rows = result("daily_trend", fact("/", 14, hour=-8 * DAY), fact("/", 21))
     assert len(rows) == 3 * 8
-    assert [row[3:] for row in rows if row[1] == "site"] == [(14, None, 14), *[(0, None, 14)] * 5, (0, 2, 14), (21, 3, 35)]
+    site = [row[3:] for row in rows if row[1] == "site"]
+    assert site == [(14, None, 14), *[(0, None, 14)] * 5, (0, 2, 14), (21, 3, 35)]
 
 
 def test_monthly_growth_compares_calendar_months(result):
@@ -271,7 +272,8 @@ def test_monthly_growth_compares_calendar_months(result):
 
 
 def test_weekly_rhythm_numbers_days_from_monday(result):
-    rows = result("weekly_rhythm", fact("/", 1, 0), fact("/", 2, -WEEK), fact("/", 1, -49), fact("/x", 8, -49, status=404))
+    wednesdays, sunday = [fact("/", 1, 0), fact("/", 2, -WEEK)], [fact("/", 1, -49), fact("/x", 8, -49, status=404)]
+    rows = result("weekly_rhythm", *wednesdays, *sunday)
     assert len(rows) == WEEK
     assert [row for row in rows if row[3:] != (0, 0, 0.0)] == [(1, 3, 0, 3, 0, 0.75), (1, 7, 23, 1, 8, 0.25)]
 
@@ -285,7 +287,7 @@ def test_traffic_spikes_are_judged_against_the_median_of_four_weeks(result):
 
 def test_trending_posts_split_the_weeks_at_the_cutoff(result):
     rows = [fact("/blog/b", 5, hour=1 - WEEK), fact("/blog/b", 3, hour=-WEEK), fact("/blog/b", 50, hour=-2 * WEEK)]
-    rows += fact("/blog/a", 2, hour=3), fact("/blog/flat"), fact("/blog/flat", hour=-200), fact("/blog/c", 9, status=404)
+    rows += fact("/blog/a", 2, hour=3), fact("/blog/flat"), fact("/blog/flat", 1, -200), fact("/blog/c", 9, status=404)
     assert result("trending_posts", *rows) == [(1, 1, "/blog/a", 2, 0, 2), (1, 2, "/blog/b", 5, 3, 2)]
 
 
