@@ -1,60 +1,65 @@
-"""Byte-level BPE in Spark's higher-order functions, with no Python on the executors.
+"""Byte-level BPE encoding and decoding.
 
-A word is an array of its bytes. A fold merges, again and again, the neighbouring pieces that together have the lowest
-rank in a literal map. The fold is costly and words repeat, so it runs on the corpus's distinct words, and the texts
-then look their words up where they lie: neither texts nor token ids are shuffled.
-
-Spark searches a map from front to back. Every large map here is therefore an array of small ones, indexed by a hash.
+Every merge is made by the fold in ``bpe_merges``. That is costly and words repeat, so it runs on the corpus's distinct
+words, and the texts then look their words up where they lie: neither texts nor token ids are shuffled.
 """
 
-import base64
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
-import xxhash
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.evaluation import let
-from edgetally.llm.documents import field, unwrapped, wrapped
-from edgetally.llm.vocabulary import SPLIT_PATTERN, Vocabulary
-from edgetally.operators.skew import spread
-from edgetally.sources.scratch import Scratch, materialize
+from edgetally.llm.bpe_merges import fold_merges, merge_tables
+from edgetally.llm.documents import field, unwrapped, utf8, wrapped
+from edgetally.llm.vocabulary import Vocabulary
+from edgetally.llm.words import WordSplitter, packed, unpacked
+from edgetally.sources.scratch import Scratch
 
 MAX_SHARED_WORD_BYTES = 32
 
-_SPARK_HASH_SEED = 42
-_LONG_WORD_BYTES = 128
+_ID_BYTES = 4
 _COUNT_LEVELS_PER_DOUBLING = 8
+_WORDS_WORTH_A_TASK = 2**13
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", max_shared_words: int = 2**19
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", max_shared_words: int = 2**20
 ) -> DataFrame:
     """Every row with ``token_ids``, the encoding of its whole text without special tokens.
 
     The most frequent distinct words, at most ``max_shared_words`` of at most ``MAX_SHARED_WORD_BYTES`` each, are
-    folded once and handed to every task, which takes about 100 bytes a word. The rarer ones are folded where they
-    occur, so the bound changes the speed and never the result.
+    folded once and broadcast, which takes about 40 bytes a word. The rarer ones are folded where they occur, so the
+    bound changes the speed and never the result.
 
     Null and empty texts have no ids, and repeated rows are each returned. Of equal merges the leftmost goes first.
-    Letters and digits are those of the JVM's version of Unicode.
     """
-    rows = wrapped(docs)
-    text = F.coalesce(field(text_column).cast("string"), F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
-    ranks = _rank_map(vocabulary)
-    shared = _shared_words(rows.select(F.explode(words).alias("word")), ranks, max_shared_words)
+    rows, text = wrapped(docs), utf8(field(text_column))
+    tables, splitter = merge_tables(vocabulary), docs.sparkSession.sparkContext.broadcast(WordSplitter())
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, counts = pc.value_counts(splitter.value.split(batch["text"]).values).flatten()
+            yield pa.record_batch({"word": words, "count": counts})
+
+    counts = rows.select(text.alias("text")).mapInArrow(count_words, "word binary, count long")
+    shared = docs.sparkSession.sparkContext.broadcast(_fold_frequent_words(counts, tables, max_shared_words))
+
+    @F.arrow_udf("known array<array<int>>, rare array<binary>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        return _look_up(splitter.value.split(texts), *shared.value)
 
-    def ids_of_text(maps: Column) -> Column:
-        def ids_of_word(word: Column) -> Column:
-            return F.coalesce(_look_up(maps["shared"], word), _fold_merges(word, maps["ranks"]))
+    def in_turn(bound: Column) -> Column:
+        def both(known: Column, rare: Column) -> Column:
+            return F.when(rare.isNull(), F.array(known)).otherwise(F.array(known, fold_merges(rare, bound)))
 
-        return F.flatten(F.transform(words, ids_of_word))
+        return F.zip_with("parts.known", "parts.rare", both)
 
-    # A subquery may not be written inside a higher-order function, but Catalyst inlines a column that is used once.
-    token_ids = let(F.struct("shared", ranks.alias("ranks")), ids_of_text)
-    return unwrapped(rows.withColumn("shared", shared), {"token_ids": token_ids})
+    token_ids = F.flatten(F.flatten(let(tables, in_turn)))
+    return unwrapped(rows.withColumn("parts", look_up.asNondeterministic()(text)), {"token_ids": token_ids})
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -64,109 +69,46 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def concatenate(indexes: Column, pieces: Sequence[bytes]) -> Column:
     """The binary pieces at the indexes, joined."""
-    literal = F.from_json(F.lit(json.dumps([base64.b64encode(piece).decode() for piece in pieces])), "array<binary>")
-    # Casts between binary and string leave the bytes alone, and only strings can be joined in linear time.
-    table = literal.cast("array<string>")
-    return F.array_join(F.transform(indexes, lambda index: F.get(table, index)), "").cast("binary")
-
-
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Ranks by token, each byte of which is written as the Latin-1 character. Catalyst folds this into a literal."""
-    buckets = [{} for _ in range(_bucket_count(len(vocabulary.tokens)))]
-    for rank, token in enumerate(vocabulary.tokens):
-        key = token.decode("latin-1")
-        buckets[xxhash.xxh64_intdigest(key.encode(), _SPARK_HASH_SEED) % len(buckets)][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
-
-
-def _bucket_count(entries: int) -> int:
-    """A power of two that leaves two to four entries in a bucket."""
-    return 1 << (entries // 4).bit_length()
-
-
-def _bucket(key: Column, buckets: Column) -> Column:
-    return F.xxhash64(key).bitwiseAND(buckets - 1)
-
-
-def _look_up(buckets: Column, key: Column) -> Column:
-    return buckets[_bucket(key, F.size(buckets))][key]
-
-
-def _fold_merges(word: Column, ranks: Column) -> Column:
-    """A word's ids. The state is its ``pieces``, and as ``joints`` the rank, if any, of a merge before each."""
-
-    def state(pieces: Column, joints: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), joints.alias("joints"))
-
-    def ranked(pieces: Column) -> Column:
-        joints = F.transform(pieces, lambda piece, at: _look_up(ranks, F.concat(F.get(pieces, at - 1), piece)))
-        return state(pieces, joints)
-
-    def merge_one(pieces: Column, joints: Column, at: Column) -> Column:
-        def splice(items: Column, middle: list[Column], resume: Column) -> Column:
-            return F.concat(F.slice(items, 1, at - 1), F.array(*middle), F.slice(items, resume + 1, F.size(items)))
-
-        pair = (pieces[at - 1], pieces[at])
-        beside = [F.concat(F.get(pieces, at - 2), *pair), F.concat(*pair, F.get(pieces, at + 1))]
-        new_joints = [_look_up(ranks, joined) for joined in beside]
-        return state(splice(pieces, [F.concat(*pair)], at + 1), splice(joints, new_joints, at + 2))
-
-    def merge_everywhere(pieces: Column, _joints: Column, at: Column) -> Column:
-        """Takes a long word one step per rank instead of one per merge. The brackets are outside Latin-1."""
-        written = F.concat(F.lit("⟨"), F.array_join(pieces, "⟩⟨"), F.lit("⟩"))
-        left, right = F.concat(F.lit("⟨"), pieces[at - 1]), F.concat(pieces[at], F.lit("⟩"))
-        merged = F.replace(written, F.concat(left, F.lit("⟩⟨"), right), F.concat(left, right))
-        return let(F.split(F.btrim(merged, F.lit("⟨⟩")), "⟩⟨"), ranked)
-
-    def fold(start: Column, steps: Column, merge: Callable) -> Column:
-        """The state after a merge for each element of ``steps``. Once none is possible, it has no joints."""
-
-        def step(current: Column, _element: Column) -> Column:
-            pieces, joints = current["pieces"], current["joints"]
-            lowest = F.array_position(joints, F.array_min(joints)).cast("int") - 1
-            finished = state(pieces, F.slice(joints, 1, 0))
-            return let(lowest, lambda at: F.when(at.isNull(), finished).otherwise(merge(pieces, joints, at)))
-
-        return F.aggregate(steps, start, step)
-
-    def in_doubling_runs(start: Column) -> Column:
-        """Spark copies the state at every step, so a long word must not take many more steps than it needs."""
-
-        def one_run(current: Column, exponent: Column) -> Column:
-            steps = F.sequence(F.lit(1), F.pow(F.lit(2), exponent).cast("int"))
-            return F.when(F.size(current["joints"]) > 0, fold(current, steps, merge_everywhere)).otherwise(current)
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(30)), start, one_run)
+    table, nothing = pa.array([*pieces, b""], pa.binary()), len(pieces)
 
-    def ids(start: Column) -> Column:
-        is_long = F.size(start["pieces"]) > _LONG_WORD_BYTES
-        final = F.when(is_long, in_doubling_runs(start)).otherwise(fold(start, start["pieces"], merge_one))
-        return F.transform(final["pieces"], lambda piece: _look_up(ranks, piece))
+    @F.arrow_udf("binary")
+    def joined(lists: pa.Array) -> pa.Array:
+        chosen = np.minimum(lists.values.fill_null(nothing).to_numpy().view(np.uint32), nothing)
+        bounds, data = unpacked(table.take(chosen))
+        return pc.if_else(lists.is_valid(), packed(bounds[lists.offsets.to_numpy()], data), None)
 
-    single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-    return let(let(single_bytes, ranked), ids)
+    return joined(indexes.try_cast("array<int>"))
 
 
-def _shared_words(words: DataFrame, ranks: Column, limit: int) -> Column:
-    """A subquery for the ids of at most ``limit`` words: the most frequent of those that occur more than once."""
-    spark = words.sparkSession
-    counts = words.where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES).groupBy("word").count()
-    level = F.floor(F.log2("count") * _COUNT_LEVELS_PER_DOUBLING).alias("level")
+def _fold_frequent_words(counts: DataFrame, tables: Column, limit: int) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+    """At most ``limit`` words, the most frequent of those that occur more than once, and the bytes of their ids."""
+    spark, totals = counts.sparkSession, counts.where(F.length("word") <= MAX_SHARED_WORD_BYTES).groupBy("word")
+    level = F.floor(F.log2(F.sum("count")) * _COUNT_LEVELS_PER_DOUBLING).alias("level")
     with Scratch(spark) as scratch:
-        repeated = scratch.materialize(counts.where(F.col("count") > 1).select("word", level))
+        repeated = scratch.materialize(totals.agg(level).where(F.col("level") > 0))
         levels, size = [], 0
         for value, count in sorted(repeated.groupBy("level").count().collect(), reverse=True):
             if size + count > limit:
                 break
             levels.append(value)
             size += count
-        chosen = spread(repeated.where(F.col("level").isin(levels)), "word")
-        ids = let(ranks, lambda bound: _fold_merges(F.col("word"), bound))
-        folded = materialize(chosen.select("word", ids.alias("ids")))
-
-    buckets = _bucket_count(size)
-    entries = folded.select(_bucket(F.col("word"), F.lit(buckets)).alias("id"), F.struct("word", "ids").alias("entry"))
-    all_buckets = entries.unionByName(spark.range(buckets), allowMissingColumns=True)
-    filled = all_buckets.groupBy("id").agg(F.collect_list("entry").alias("entries"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
-    return filled.agg(F.transform(in_order, lambda one: F.map_from_entries(one["entries"])).alias("words")).scalar()
+        tasks = min(size // _WORDS_WORTH_A_TASK + 1, 2 * spark.sparkContext.defaultParallelism)
+        chosen = repeated.where(F.col("level").isin(levels)).repartition(tasks)
+        merged = let(tables, lambda bound: fold_merges(F.col("word"), bound))
+        folded = chosen.select("word", merged.alias("ids")).toArrow()
+    ids = folded["ids"].combine_chunks()
+    bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]) * _ID_BYTES
+    return folded["word"].combine_chunks(), packed(bounds, ids.flatten().to_numpy())
+
+
+def _look_up(words: pa.ListArray, shared_words: pa.BinaryArray, shared_ids: pa.BinaryArray) -> pa.StructArray:
+    """For each text, its ``rare`` words, and as ``known`` the ids of the words before, between and after them."""
+    found = pc.index_in(words.values, value_set=shared_words)
+    rare, text_bounds = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)), words.offsets.to_numpy()
+    bounds, data = unpacked(shared_ids.take(found))
+    runs = pa.ListArray.from_arrays(bounds[np.sort(np.append(text_bounds, rare))] // _ID_BYTES, data.view(np.int32))
+    rare_bounds = np.searchsorted(rare, text_bounds).astype(np.int32)
+    known = pa.ListArray.from_arrays(rare_bounds + np.arange(len(rare_bounds), dtype=np.int32), runs)
+    return pa.StructArray.from_arrays(
+        [known, pa.ListArray.from_arrays(rare_bounds, words.values.take(rare))], ["known", "rare"]
+    )

@@ -19,6 +19,7 @@ from edgetally.llm.simhash import near_duplicate_groups
 from edgetally.llm.suffix_dedup import remove_repeated_strings
 from edgetally.llm.top_k import top_inner_products
 from edgetally.llm.vocabulary import read_vocabulary
+from edgetally.session import SMALL_ARROW_BATCHES, apply_defaults
 from edgetally.sources.inputs import over_all_cores
 from edgetally.sources.scratch import Scratch
 
@@ -114,6 +115,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """The columns of ``bpe_round_trip``, and ``token_ids`` as little-endian unsigned 32-bit integers."""
+    apply_defaults(docs.sparkSession, SMALL_ARROW_BATCHES)
     vocabulary, ids = read_vocabulary(), F.col("token_ids")
     words = [rank.to_bytes(4, "little") for rank in range(len(vocabulary.tokens))]
     encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary).select(

@@ -6,14 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from edgetally.llm import bpe, packing, queries
+from edgetally.llm import bpe, queries
 from edgetally.llm.packing import as_matrix, best_fit_decreasing, pack_documents, write_packed
 from edgetally.llm.vocabulary import SPLIT_PATTERN, Vocabulary, read_vocabulary
+from edgetally.llm.words import WordSplitter
 from tests.comparing import sample_folder
 from tests.llm.corpora import assert_clashing_columns_kept, documents, executed_plan, prose, with_clashing_columns
 
@@ -21,7 +23,8 @@ from tests.llm.corpora import assert_clashing_columns_kept, documents, executed_
 SCRAPS = [*"aZ9²é漢😀.'⟨⟩\0\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b\u0301\t\n\r  ", "  ", "'ll", "'s", "the"]
 CHANCE = random.Random(7)
 ODD_TEXTS = [
-    *[None, "", " ", "<|endoftext|>", "It's 2024, isn't it?  \n\n", "a" * 100_001, " " * 5000 + "x", "ab" * 40, "=" * 777],
+    *[None, "", " ", "<|endoftext|><|next|>", "It's 2024, isn't it?  \n\n"],
+    *["a" * 100_001, " " * 5000 + "x", "ab" * 40, "=" * 777, "s" * 255, "s" * 256],
     *["".join(CHANCE.choices("etaoinshr", k=3000)), prose("long", 20_000), prose(1, 50, "east"), prose(1, 50, "east")],
     *("".join(CHANCE.choices(SCRAPS, k=30)) for _ in range(300)),
 ]
@@ -38,7 +41,26 @@ def plain_encode(vocabulary):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
-@pytest.mark.parametrize("max_shared_words", [2**19, 50, 0])
+@pytest.fixture(scope="module")
+def splitter() -> WordSplitter:
+    return WordSplitter()
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*SCRAPS, "'re", "'d", "r"]) | st.characters(codec="utf-8")).map("".join)))
+def test_words_are_the_matches_of_the_split_pattern(splitter, texts):
+    batch = pa.array(["passed over", *texts], pa.binary())[1:]
+    wanted = [[word.encode() for word in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert splitter.split(batch).to_pylist() == wanted
+
+
+@given(st.lists(st.binary(max_size=9)))
+@settings(deadline=None, database=None)
+def test_no_byte_of_broken_utf8_is_lost(splitter, texts):
+    assert [b"".join(words) for words in splitter.split(pa.array(texts, pa.binary())).to_pylist()] == texts
+
+
+@pytest.mark.parametrize("max_shared_words", [2**20, 50, 0])
 def test_encoding_equals_tiktoken_and_decodes_to_the_text(vocabulary, plain_encode, max_shared_words):
     docs = with_clashing_columns(documents([*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]), "token_ids")
     encoded = bpe.encode(docs, vocabulary, max_shared_words=max_shared_words)
@@ -60,7 +82,7 @@ def test_encoding_no_documents(vocabulary):
     assert bpe.encode(documents([]), vocabulary).collect() == []
 
 
-def test_the_sample_documents_are_encoded_without_python(spark, plain_encode):
+def test_the_sample_documents_are_encoded_in_place(spark, plain_encode):
     folder = sample_folder("sf0.001")
     wanted = []
     for row in pq.read_table(f"{folder}/documents.parquet").to_pylist():
@@ -69,8 +91,8 @@ def test_the_sample_documents_are_encoded_without_python(spark, plain_encode):
         wanted.append((row["doc_id"], len(ids), *digests))
     result = queries.bpe_round_trip(spark, folder)
     assert sorted(map(tuple, result.collect())) == sorted(wanted)
-    # The maps must be constants of the plan. As a column or a parse, they would be copied for every row.
-    assert not any(step in executed_plan(result) for step in ("EvalPython", "InArrow", " AS shared#", "from_json("))
+    # The rank map must be a constant of the plan, or it would be parsed for every row.
+    assert not any(step in executed_plan(result) for step in ("hashpartitioning", "from_json("))
 
 
 def test_a_vocabulary_must_be_whole(tmp_path, monkeypatch):
@@ -114,7 +136,9 @@ def segments(packed: pa.Table, row_tokens: int, end_of_text: int) -> Counter:
 
 def wanted_segments(rows: list[tuple], encode, row_tokens: int, end_of_text: int) -> Counter:
     encoded = [(doc_id, (*encode(text), end_of_text)) for doc_id, text in rows]
-    return Counter((key, at, ids[at : at + row_tokens]) for key, ids in encoded for at in range(0, len(ids), row_tokens))
+    return Counter(
+        (doc_id, at, ids[at : at + row_tokens]) for doc_id, ids in encoded for at in range(0, len(ids), row_tokens)
+    )
 
 
 def test_packing_loses_nothing_and_ignores_the_input_order(vocabulary, plain_encode, location):
@@ -137,11 +161,11 @@ def test_long_rows_get_wider_integers_and_no_documents_no_rows(vocabulary, plain
     assert as_matrix(pack_documents(documents([]), vocabulary).toArrow()).size == 0
 
 
-def test_a_full_word_cache_changes_nothing(vocabulary, plain_encode, monkeypatch):
-    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 20)
-    encoder = packing._Encoder(vocabulary.ranks, np.dtype("<u2"))
-    for text in ODD_TEXTS[1:]:
-        assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == plain_encode(text)
+def test_a_batch_of_nothing_but_empty_texts(vocabulary):
+    rows, end = [(1, None), (2, "")], vocabulary.end_of_text
+    packed = pack_documents(documents(rows), vocabulary, 8).toArrow()
+    assert segments(packed, 8, end) == {(1, 0, (end,)): 1, (2, 0, (end,)): 1}
+    assert [row.token_ids for row in bpe.encode(documents(rows), vocabulary).collect()] == [[], []]
 
 
 def test_the_sample_documents_pack_with_little_padding(spark, vocabulary, plain_encode):
