@@ -33,7 +33,7 @@ def top_inner_products(
     vector_column: str = "embedding",
     block_rows: int = 8192,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if there are fewer.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
     Each component x counts as the integer ``floor(scale * x)``, so a score is exact however it is summed. Ties go to
     the smaller id, and the candidate with the query's own id is passed over.

@@ -27,7 +27,8 @@ def prose(seed: object, words: int, language: str = "north") -> str:
 
 def table(schema: pa.Schema, rows: list[tuple]) -> DataFrame:
     """Rows may leave out their last columns, which are then null."""
-    return SparkSession.active().createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return SparkSession.active().createDataFrame(pa.Table.from_pylist(named, schema))
 
 
 def documents(rows) -> DataFrame:

@@ -62,7 +62,7 @@ def test_learning_ignores_order_copies_and_unusable_rows(dictionaries):
 
 
 def test_the_model_is_bounded(monkeypatch):
-    assert all(len(content) == 500 for content in learn_dictionaries(documents(LABELLED), dictionary_bytes=500).values())
+    assert set(map(len, learn_dictionaries(documents(LABELLED), dictionary_bytes=500).values())) == {500}
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError, match="more than 2"):
         learn_dictionaries(documents(LABELLED), documents_per_language=4)
