@@ -5,13 +5,13 @@ Packing is best-fit decreasing with a segment tree, as in Ding et al., "Fewer Tr
 shards of bounded size, which are packed independently; with thousands of segments in each, almost no padding is left.
 """
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from edgetally.llm.documents import field, in_lots, utf8, values, wrapped
 from edgetally.llm.vocabulary import SPLIT_PATTERN, Vocabulary
+from edgetally.llm.words import WordSplitter, packed, unpacked
 from edgetally.session import fixed_task_count
 
 _SEGMENTS = pa.schema({"doc_id": pa.int64(), "offset": pa.int64(), "ids": pa.binary()})
@@ -37,8 +38,6 @@ _PACKED_ROWS = pa.schema(
 _SHARDS_PER_TASK = 16
 _BATCH_BYTES = 4 * 2**20
 _BYTES_PER_OBJECT = 64
-_REMEMBERED_WORDS = 2**19
-_REMEMBERED_WORD_BYTES = 64
 
 
 class _Segment(NamedTuple):
@@ -71,17 +70,20 @@ def pack_documents(
         raise ValueError("row_tokens and shard_bytes must be positive")
     dtype = np.dtype("<u2" if max(vocabulary.end_of_text, row_tokens - 1) < 2**16 else "<u4")
     end_of_text = np.array(vocabulary.end_of_text, dtype).tobytes()
-    shared, row_bytes = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), row_tokens * dtype.itemsize
-
-    def split(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = _Encoder(shared.value, dtype)
-        for doc_id, text in rows:
-            ids = encoder.encode(text) + end_of_text
-            for at in range(0, len(ids), row_bytes):
-                yield doc_id, at // dtype.itemsize, ids[at : at + row_bytes]
-
-    def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, members in groupby(map(_Segment._make, rows), lambda segment: segment.shard):
+    row_bytes = row_tokens * dtype.itemsize
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, WordSplitter()))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        encoder = _Encoder(*shared.value, dtype)
+        for batch in batches:
+            for doc_id, encoded in zip(values(batch["doc_id"]), values(encoder.encode(batch["text"]))):
+                ids = encoded + end_of_text
+                for at in range(0, len(ids), row_bytes):
+                    yield doc_id, at // dtype.itemsize, ids[at : at + row_bytes]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        arriving = (_Segment(*row) for batch in batches for row in zip(*map(values, batch.columns)))
+        for shard, members in groupby(arriving, lambda segment: segment.shard):
             numbers = count()
             # Equal rows all hash to one shard. If they overfill it, it is packed a part at a time.
             for part in in_lots(members, lambda segment: len(segment.ids) + _BYTES_PER_OBJECT, 4 * shard_bytes):
@@ -98,10 +100,10 @@ def pack_documents(
     return _map_rows(ordered, pack, _PACKED_ROWS, row_bytes)
 
 
-def write_packed(packed: DataFrame, location: str) -> None:
+def write_packed(rows: DataFrame, location: str) -> None:
     """Write to a new folder of Parquet files. Each shard lies in one file, with its rows in order."""
     options = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
-    packed.write.mode("errorifexists").options(**options).parquet(location)
+    rows.write.mode("errorifexists").options(**options).parquet(location)
 
 
 def as_matrix(rows: pa.Table, column: str = "input_ids") -> np.ndarray:
@@ -128,7 +130,7 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
 
 
 class _Rooms:
-    """Open bins by the room that they have left. A node of the segment tree holds the largest room on offer below it."""
+    """Open bins by the room that they have left. A node of the segment tree holds the largest room below it."""
 
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()
@@ -158,33 +160,29 @@ class _Rooms:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
 
 
-class _Encoder(dict):
-    """Encodes texts with tiktoken, and remembers the ids of each word that follows a space.
-
-    No match of the split pattern reaches across the start of a space that has a visible character behind it, so a
-    text can be encoded in such parts, and most of them have been seen before.
-    """
-
-    # A space before the end, before ASCII white space, or before a byte that can start other white space in UTF-8.
-    _IN_WHITE_SPACE = rb"[\s\xc2\xe1\xe2\xe3]|\Z"
-    _ODD_SPACE, _WORD_START = re.compile(rb" (?=%s)" % _IN_WHITE_SPACE), re.compile(rb" (?!%s)" % _IN_WHITE_SPACE)
-
-    def __init__(self, ranks: dict[bytes, int], dtype: np.dtype):
-        self._encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._as_bytes = [rank.to_bytes(dtype.itemsize, "little") for rank in range(len(ranks))].__getitem__
+class _Encoder:
+    """Encodes a batch of texts by giving tiktoken only its distinct words, with a special token between them."""
 
-    def encode(self, text: bytes) -> bytes:
-        head, *words = self._WORD_START.split(text) if self._ODD_SPACE.search(text) else text.split(b" ")
-        return self._ids(head) + b"".join(map(self.__getitem__, words))
+    # Mixes letters with other characters, so no word can hold it.
+    _SEPARATOR = "<|next|>"
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._ids(b" " + word)
-        if len(word) <= _REMEMBERED_WORD_BYTES and len(self) < _REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+    def __init__(self, vocabulary: Vocabulary, splitter: WordSplitter, dtype: np.dtype):
+        self._splitter, self._dtype, self._separator_id = splitter, dtype, vocabulary.end_of_text
+        specials = {self._SEPARATOR: self._separator_id}
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens=specials
+        )
 
-    def _ids(self, text: bytes) -> bytes:
-        return b"".join(map(self._as_bytes, self._encoding.encode_ordinary(text.decode(errors="replace"))))
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The bytes of each text's ids."""
+        words = self._splitter.split(texts)
+        distinct = words.values.dictionary_encode()
+        _, listing = unpacked(pc.binary_join_element_wise(distinct.dictionary, b"", self._SEPARATOR.encode()))
+        ids = self._encoding.encode_to_numpy(str(listing, "utf-8", "replace"), allowed_special="all")
+        ends = np.flatnonzero(ids == self._separator_id)
+        bounds = np.append(0, ends - np.arange(len(ends))) * self._dtype.itemsize
+        bounds, data = unpacked(packed(bounds, np.delete(ids, ends).astype(self._dtype)).take(distinct.indices))
+        return packed(bounds[words.offsets.to_numpy()], data)
 
 
 def _row(segments: list[_Segment], row_tokens: int, dtype: np.dtype, padding: bytes) -> tuple:
@@ -198,11 +196,10 @@ def _row(segments: list[_Segment], row_tokens: int, dtype: np.dtype, padding: by
 
 
 def _map_rows(rows: DataFrame, function: Callable, schema: pa.Schema, row_bytes: int) -> DataFrame:
-    """Apply a function from a partition's rows to new rows, which are passed on in batches of bounded size."""
+    """Apply a function from a partition's batches to new rows, which are passed on in batches of bounded size."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = function(row for batch in batches for row in zip(*map(values, batch.columns)))
-        for lot in in_lots(made, lambda _: row_bytes + _BYTES_PER_OBJECT, _BATCH_BYTES):
+        for lot in in_lots(function(batches), lambda _: row_bytes + _BYTES_PER_OBJECT, _BATCH_BYTES):
             yield pa.record_batch(list(zip(*lot)), schema=schema)
 
     return rows.mapInArrow(apply, from_arrow_schema(schema))
