@@ -70,6 +70,12 @@ def path_category(rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
     return _compile(tuple(rules))
 
 
+def may_be(category: str, rules: Sequence[Rule] = DEFAULT_RULES) -> Column:
+    """True for every path of the category. Unlike a test of the category itself, this can be pushed into a scan."""
+    own = [rule for rule in rules if rule.category == category]
+    return _matches_any(own) if own and category != SPAM else F.lit(category == SPAM)
+
+
 @lru_cache(maxsize=16)
 def _compile(rules: tuple[Rule, ...]) -> Column:
     """The first branch is kept apart from the others, which lets Catalyst reduce ``category = 'blog'`` to its test."""

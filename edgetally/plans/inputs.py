@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgetally.functions.categories import DEFAULT_RULES, Rule
+from edgetally.functions.categories import BLOG, DEFAULT_RULES, Rule, may_be
 from edgetally.functions.times import as_utc
 from edgetally.limits import RETENTION_DAYS
 from edgetally.operators.chunks import parse_chunks, store_chunks
@@ -49,6 +49,12 @@ def classified(spark: SparkSession, folder: str) -> DataFrame:
     return classify(facts(spark, folder), current_rules(spark, folder))
 
 
+def classified_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """``classified`` for a plan that looks only at blog rows."""
+    rules = current_rules(spark, folder)
+    return classify(facts(spark, folder).where(may_be(BLOG, rules)), rules)
+
+
 def request_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "request_log")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.operators import dashboard, presentation, reports, site_health, totals
 from edgetally.operators.dashboard import DEFAULT_GRANULARITY, DEFAULT_PERIOD
-from edgetally.plans.inputs import as_of, classified, facts, zones
+from edgetally.plans.inputs import as_of, classified, classified_posts, facts, zones
 from edgetally.schemas import PARTITION_COLUMNS
 from edgetally.sources.inputs import read_input
 from edgetally.sources.scratch import Scratch
@@ -30,7 +30,7 @@ def daily_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_blog_30d(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's 50 most-read posts of the last 30 days."""
-    return reports.recent_top_posts(classified(spark, folder), as_of(spark))
+    return reports.recent_top_posts(classified_posts(spark, folder), as_of(spark))
 
 
 def countries_30d(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_blog(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's 15 most-read posts, in all six periods."""
-    return dashboard.top_posts(classified(spark, folder), as_of(spark))
+    return dashboard.top_posts(classified_posts(spark, folder), as_of(spark))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The slug, short label and link of every post that was read."""
-    return presentation.label_posts(classified(spark, folder), zones(spark, folder))
+    return presentation.label_posts(classified_posts(spark, folder), zones(spark, folder))
 
 
 def traffic_series(spark: SparkSession, folder: str, show_spam: bool = True) -> DataFrame:

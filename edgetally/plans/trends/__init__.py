@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from edgetally.operators import forecast, posts, site_health, trends
-from edgetally.plans.inputs import as_of, classified
+from edgetally.plans.inputs import as_of, classified, classified_posts
 from edgetally.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -39,17 +39,17 @@ def server_error_incidents(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 posts of each zone that grew most from one week to the next."""
-    return posts.trending_posts(classified(spark, folder), as_of(spark))
+    return posts.trending_posts(classified_posts(spark, folder), as_of(spark))
 
 
 def post_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """How quickly each post got its readers, which tells news from evergreens."""
-    return posts.post_lifecycle(classified(spark, folder))
+    return posts.post_lifecycle(classified_posts(spark, folder))
 
 
 def redirect_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The real post that each mistyped link most likely meant."""
-    return posts.redirect_suggestions(classified(spark, folder))
+    return posts.redirect_suggestions(classified_posts(spark, folder))
 
 
 def forecast_traffic(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,14 +47,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: Any) -> None:
-        """Write a new file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._path(f"_draft-{uuid.uuid4().hex}"), self._path(name)
-        stream = self.filesystem.create(draft, False)
+    def overwrite_json(self, name: str, content: Any) -> None:
+        """A reader may find the file half written."""
+        stream = self.filesystem.create(self._path(name), True)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
+
+    def create_json(self, name: str, content: Any) -> None:
+        """Write a new file that appears whole or not at all. An existing file is never replaced."""
+        draft_name = f"_draft-{uuid.uuid4().hex}"
+        self.overwrite_json(draft_name, content)
+        draft, target = self._path(draft_name), self._path(name)
         if self.filesystem.exists(target) or not self.filesystem.rename(draft, target):
             self.filesystem.delete(draft, False)
             raise FileExistsError(self / name)

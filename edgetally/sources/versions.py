@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from edgetally.sources.files import Folder
@@ -16,6 +17,9 @@ from edgetally.sources.files import Folder
 PUBLISH_LISTENERS: list[Callable[[str], None]] = []
 """Each is called with the full name of any location at which this process publishes."""
 
+_HINT = "newest"
+_VERSIONS_WORTH_A_HINT = 16
+
 
 class NotPublished(FileNotFoundError):
     """Nothing has been published at the location."""
@@ -32,9 +36,10 @@ class Versions:
         self.location = str(location)
         self.data = Folder(spark, f"{location}/data")
         self._files = Folder(spark, f"{location}/versions")
-        newest = self._files.find_last("*.json")
-        self.number = _number_of(newest) if newest else 0
-        self._current = self._files.read_json(newest) if newest else None
+        self.number = self._hinted_number()
+        if not self.is_newest():
+            self.number = _number_of(self._files.find_last("*.json") or _file_of(0))
+        self._current = self._files.read_json(_file_of(self.number)) if self.number else None
 
     @property
     def current(self) -> dict[str, Any]:
@@ -61,9 +66,18 @@ class Versions:
             raise ConcurrentWrite(f"{self.location} changed while this job was running") from error
         self.number += 1
         self._current = content
+        if self.number >= _VERSIONS_WORTH_A_HINT:
+            self._files.overwrite_json(_HINT, self.number)
         for listener in list(PUBLISH_LISTENERS):
             listener(self._files.uri.rpartition("/")[0])
 
+    def _hinted_number(self) -> int:
+        """Spares listing a long history. A hint that is stale, or is being rewritten, only costs that listing."""
+        try:
+            return self._files.read_json(_HINT) if self._files.has(_HINT) else 0
+        except (ValueError, Py4JJavaError):
+            return 0
+
 
 def _file_of(number: int) -> str:
     return f"{number:010d}.json"

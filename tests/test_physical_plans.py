@@ -44,6 +44,11 @@ def test_filters_and_columns_reach_the_scan(session):
     assert "struct<zone_id:bigint,ts:timestamp,path:string,status:smallint,est_requests:bigint>" in scan
 
 
+@pytest.mark.parametrize("name", ["top_blog", "top_blog_30d", "label_posts"])
+def test_the_blog_prefix_reaches_the_scan(session, name):
+    assert "StringStartsWith(path,/blog/)" in plan_of(session, name)
+
+
 @pytest.mark.parametrize("name", ["summary", "traffic", "hourly_totals", "scanner_reach", "traffic_spikes"])
 def test_the_archive_is_scanned_once(session, name):
     assert plan_of(session, name).count("FileScan") == 1

@@ -10,9 +10,10 @@ import pytest
 from edgetally.jobs import compaction, imports
 from edgetally.schemas import FACTS, IMPORTED_FACTS
 from edgetally.sources import archive, table
+from edgetally.sources.files import Folder
 from edgetally.sources.scratch import Scratch, shared_folder
 from edgetally.sources.table import Table
-from edgetally.sources.versions import ConcurrentWrite, NotPublished
+from edgetally.sources.versions import ConcurrentWrite, NotPublished, Versions
 from tests.rows import arrow, at, fact, facts, in_order, values
 
 HISTORY = [fact(hour=hour, zone=zone) for hour in (-800, -49, -48, -30, -24, -23, -1) for zone in (1, 2)]
@@ -102,6 +103,19 @@ def test_the_extent_is_that_of_all_rows(spark, location, layout):
     assert (rows, since.astimezone(), until.astimezone()) == (len(HISTORY), at(-800), at(-1))
 
 
+def test_a_long_history_is_opened_without_listing_it_even_if_the_hint_may_be_wrong(spark, location, monkeypatch):
+    versions = Versions(spark, location)
+    for number in range(1, 21):
+        versions.publish({"number": number})
+    with monkeypatch.context() as patched:
+        patched.delattr(Folder, "find_last")
+        assert Versions(spark, location).current == {"number": 20}
+    Folder(spark, f"{location}/versions").overwrite_json("newest", 17)
+    assert Versions(spark, location).number == 20
+    Path(location, "versions", "newest").write_text("")
+    assert Versions(spark, location).number == 20
+
+
 def test_appends_are_merged_before_they_pile_up(spark, location, monkeypatch):
     monkeypatch.setattr(table, "MAX_APPENDS", 3)
     appended = archive.open_archive(spark, location)
