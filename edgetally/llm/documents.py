@@ -1,5 +1,6 @@
 """Telling documents apart, and carrying a caller's columns through an operator without name clashes."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ KEY = ["doc", "variant"]
 
 _AFTER_ALL_IDS = 2**63 - 1
 _PREFIX = "given:"
+_WHITE_SPACE = re.compile(rb"\s")
+_BYTES_SPLIT_AT_ONCE = 2**16
 
 
 def wrapped(rows: DataFrame) -> DataFrame:
@@ -69,6 +72,17 @@ def each_document(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
                 yield row
 
 
+def word_lots(text: bytes) -> Iterator[list[bytes]]:
+    """The words between ASCII white space, some thousands at a time: a list of all would be ten times the text."""
+    start = 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + _BYTES_SPLIT_AT_ONCE)
+        stop = gap.start() if gap else len(text)
+        if words := text[start:stop].split():
+            yield words
+        start = stop
+
+
 def in_lots(items: Iterable, size_of: Callable, limit: int) -> Iterator[list]:
     """Consecutive items in lists, each of which ends with the item that takes its size to the limit."""
     lot, size = [], 0

@@ -1,5 +1,6 @@
 """An element tree for HTML as it is really written, with the tags that the standard lets authors leave out."""
 
+import re
 from collections import Counter
 from collections.abc import Set
 from html.parser import HTMLParser
@@ -42,6 +43,8 @@ _ENDS = {
 }
 # How far up a tag looks for the element that it ends. This keeps absurdly deep pages linear in time.
 _SEARCH_DEPTH = 512
+# Python refuses to read an integer of thousands of digits, and eight are already more than any character has.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
@@ -52,7 +55,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """Any string gives a tree. Character references are decoded, and comments are left out."""
-    builder = _TreeBuilder()
+    builder, html = _TreeBuilder(), _OVERLONG_NUMBER.sub(r"&#\1", html)
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", ""))
     builder.close()
     return builder.root

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.documents import field, unwrapped, utf8, values, wrapped
+from edgetally.llm.documents import field, unwrapped, utf8, values, word_lots, wrapped
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -92,7 +92,7 @@ def identify_languages(
 
 def _words(text: str) -> bytes:
     """Case, digits, punctuation and spacing say little about a language and would only break matches."""
-    return b" ".join(text.lower().encode().translate(_TO_SPACES).split())
+    return b" ".join(map(b" ".join, word_lots(text.lower().encode().translate(_TO_SPACES))))
 
 
 class _Classifier:

@@ -58,14 +58,14 @@ def mix_sources(
     and are sorted by that key within and across partitions. Counts and order follow from the seed and the rows'
     values alone, not from their order or partitioning.
 
-    Rows without a source form a source of their own. Null, empty and negative sizes count as 0, and such rows are
+    Rows without a source form a source of their own. Null, NaN and negative sizes count as 0, and such rows are
     repeated like the rest of their source. A source of size 0 or weight 0 is left out. Equal rows draw together,
     with their number times the rate as the mean, which is distributed like separate draws.
     """
     if not 0 <= epochs < math.inf:
         raise ValueError("epochs must be finite and not negative")
     source, text_bytes = field(source_column).cast("string"), F.length(utf8(field(text_column)))
-    size = F.greatest(field(size_column).cast("double"), F.lit(0.0)) if size_column else text_bytes
+    size = F.greatest(F.nanvl(field(size_column).cast("double"), F.lit(0.0)), F.lit(0.0)) if size_column else text_bytes
     rows = wrapped(docs)
     draw = _row_hash(docs, seed)
 

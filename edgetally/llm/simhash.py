@@ -6,9 +6,9 @@ with it. The labels of any ``radius`` positions leave a vector that is orthogona
 those positions. So fingerprints within the radius are certain to be equal under some mask.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.llm.documents import KEY, field, fields, keyed, unwrapped, utf8, values
+from edgetally.llm.documents import KEY, field, fields, keyed, unwrapped, utf8, values, word_lots
 from edgetally.operators.components import connected_components, spanning_stars
 from edgetally.operators.skew import join_aggregate
 from edgetally.sources.scratch import Scratch, materialize
@@ -26,7 +26,6 @@ MAX_DISTANCE = 7
 """Each further bit doubles the number of masks."""
 
 _SHINGLE_SEED = 42
-_SHINGLES_AT_ONCE = 2**15
 _BUCKET = ["mask", "masked"]
 
 
@@ -148,17 +147,23 @@ def _members(
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SHINGLE_SEED))
     lead = np.zeros(BITS, np.int64)
-    while len(lot := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
-        bits = np.unpackbits(lot.view(np.uint8), bitorder="little").reshape(-1, BITS)
-        lead += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(lot)
+    for shingles in _shingle_lots(text.lower(), shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SHINGLE_SEED)), "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
+        lead += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(hashes)
     return int.from_bytes(np.packbits(lead > 0, bitorder="little").tobytes(), "little", signed=True)
 
 
+def _shingle_lots(text: bytes, width: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    words, count = [], 0
+    for lot in word_lots(text):
+        words, count = words[max(len(words) - width + 1, 0) :] + lot, count + len(lot)
+        yield zip(*(words[skip:] for skip in range(width)))
+    if 0 < count < width:
+        yield [words]
+
+
 def _link_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare fingerprints that arrive sorted by bucket, and pass on fewer links than there are fingerprints."""
     masks = prints = np.empty(0, np.int64)

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from edgetally.llm import __main__ as command_line
 from edgetally.llm import queries
 from edgetally.llm.html_text import extract_text, render
 from tests.comparing import sample_folder
@@ -70,6 +71,16 @@ def test_deep_nesting(opening):
     assert text.count("x") == 3000 and len(text) < 3000 * 50
 
 
+def test_character_numbers_of_any_length():
+    assert render(f"&#{'0' * 5000}65;&#{'9' * 5000};")[1] == "A\N{REPLACEMENT CHARACTER}"
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"<>/!?-[]&#;='\" x9", "<td colspan=", "<ol start=", "<table", "<svg", "![CDATA["])))
+def test_any_scraps_of_markup_give_a_result(scraps):
+    assert isinstance(render("".join(scraps))[1], str)
+
+
 def test_one_wide_cell_does_not_pad_every_row():
     _, text = render(f"<table><td>{'w' * 50_000}<td>end" + "<tr><td>a<td>b" * 2000)
     assert text.count("w") == 50_000 and len(text) < 250_000
@@ -92,3 +103,9 @@ def test_the_sample_pages(spark):
     assert len(rows) == spark.read.parquet(f"{folder}/pages.parquet").count()
     assert all(row.text.startswith("* ") and "©" in row.text for row in rows)
     assert not any(code in row.text for row in rows for code in ("track(", "margin:0", "<p>"))
+
+
+def test_the_command_line_stores_the_result(spark, location, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["page_texts", "--input", sample_folder("sf0.001"), "--output", location])
+    assert spark.read.parquet(location).columns == ["page_id", "url", "title", "text"]
