@@ -4,7 +4,11 @@ Every merge is made by the fold in ``bpe_merges``. That is costly and words repe
 words, and the texts then look their words up where they lie: neither texts nor token ids are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+import base64
+import json
+from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,9 @@ _WORDS_WORTH_A_TASK = 2**13
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", max_shared_words: int = 2**20
 ) -> DataFrame:
-    """Every row with ``token_ids``, the encoding of its whole text without special tokens.
+    """Every row with the encoding of its whole text, without special tokens.
+
+    The ids are given as the array ``token_ids``, and in ``token_bytes`` as little-endian unsigned 32-bit integers.
 
     The most frequent distinct words, at most ``max_shared_words`` of at most ``MAX_SHARED_WORD_BYTES`` each, are
     folded once and broadcast, which takes about 40 bytes a word. The rarer ones are folded where they occur, so the
@@ -48,36 +54,38 @@ def encode(
     counts = rows.select(text.alias("text")).mapInArrow(count_words, "word binary, count long")
     shared = docs.sparkSession.sparkContext.broadcast(_fold_frequent_words(counts, tables, max_shared_words))
 
-    @F.arrow_udf("known array<array<int>>, rare array<binary>")
+    @F.arrow_udf("rare array<binary>, known array<array<int>>, known_bytes array<binary>")
     def look_up(texts: pa.Array) -> pa.Array:
         return _look_up(splitter.value.split(texts), *shared.value)
 
-    def in_turn(bound: Column) -> Column:
-        def both(known: Column, rare: Column) -> Column:
-            return F.when(rare.isNull(), F.array(known)).otherwise(F.array(known, fold_merges(rare, bound)))
-
-        return F.zip_with("parts.known", "parts.rare", both)
+    def in_turn(known: Column, folded: Column) -> Column:
+        return F.array_compact(F.flatten(F.zip_with(known, folded, lambda run, word: F.array(run, word))))
 
-    token_ids = F.flatten(F.flatten(let(tables, in_turn)))
-    return unwrapped(rows.withColumn("parts", look_up.asNondeterministic()(text)), {"token_ids": token_ids})
+    folded = let(tables, lambda bound: F.transform("parts.rare", lambda word: fold_merges(word, bound)))
+    rows = rows.withColumn("parts", look_up.asNondeterministic()(text)).withColumn("folded", folded)
+    ids = in_turn(F.col("parts.known"), F.col("folded"))
+    pieces = in_turn(F.col("parts.known_bytes"), F.transform("folded", _little_endian))
+    return unwrapped(rows, {"token_ids": F.flatten(ids), "token_bytes": _joined(pieces.cast("array<string>"))})
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. Null stays null; null ids and those outside the vocabulary add nothing."""
-    return concatenate(token_ids, vocabulary.tokens)
+    listing = json.dumps([base64.b64encode(token).decode() for token in vocabulary.tokens])
+    pieces = F.from_json(F.lit(listing), "array<binary>").cast("array<string>")
+    return _joined(F.transform(token_ids, lambda token_id: F.get(pieces, token_id)))
+
 
+def _joined(pieces: Column) -> Column:
+    """Only strings can be joined in linear time, and casts between them and binary leave the bytes alone."""
+    return F.array_join(pieces, "").cast("binary")
 
-def concatenate(indexes: Column, pieces: Sequence[bytes]) -> Column:
-    """The binary pieces at the indexes, joined."""
-    table, nothing = pa.array([*pieces, b""], pa.binary()), len(pieces)
 
-    @F.arrow_udf("binary")
-    def joined(lists: pa.Array) -> pa.Array:
-        chosen = np.minimum(lists.values.fill_null(nothing).to_numpy().view(np.uint32), nothing)
-        bounds, data = unpacked(table.take(chosen))
-        return pc.if_else(lists.is_valid(), packed(bounds[lists.offsets.to_numpy()], data), None)
+def _little_endian(ids: Column) -> Column:
+    def digits(token_id: Column) -> Column:
+        parts = (F.shiftright(token_id.cast("long"), shift).bitwiseAND(255) * 2 ** (24 - shift) for shift in (0, 8, 16))
+        return F.lpad(F.hex(reduce(add, parts)), 2 * _ID_BYTES, "0")
 
-    return joined(indexes.try_cast("array<int>"))
+    return F.unhex(F.array_join(F.transform(ids, digits), ""))
 
 
 def _fold_frequent_words(counts: DataFrame, tables: Column, limit: int) -> tuple[pa.BinaryArray, pa.BinaryArray]:
@@ -106,9 +114,12 @@ def _look_up(words: pa.ListArray, shared_words: pa.BinaryArray, shared_ids: pa.B
     found = pc.index_in(words.values, value_set=shared_words)
     rare, text_bounds = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)), words.offsets.to_numpy()
     bounds, data = unpacked(shared_ids.take(found))
-    runs = pa.ListArray.from_arrays(bounds[np.sort(np.append(text_bounds, rare))] // _ID_BYTES, data.view(np.int32))
-    rare_bounds = np.searchsorted(rare, text_bounds).astype(np.int32)
-    known = pa.ListArray.from_arrays(rare_bounds + np.arange(len(rare_bounds), dtype=np.int32), runs)
-    return pa.StructArray.from_arrays(
-        [known, pa.ListArray.from_arrays(rare_bounds, words.values.take(rare))], ["known", "rare"]
-    )
+    run_bounds = bounds[np.sort(np.append(text_bounds, rare))]
+    rare_before = np.searchsorted(rare, text_bounds).astype(np.int32)
+    runs_before = rare_before + np.arange(len(rare_before), dtype=np.int32)
+    parts = {
+        "rare": (rare_before, words.values.take(rare)),
+        "known": (runs_before, pa.ListArray.from_arrays(run_bounds // _ID_BYTES, data.view(np.int32))),
+        "known_bytes": (runs_before, packed(run_bounds, data)),
+    }
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(*part) for part in parts.values()], list(parts))

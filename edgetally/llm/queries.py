@@ -110,18 +110,17 @@ def exact_top_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
-    return encode_and_decode(read_table(spark, folder, "documents")).drop("token_ids")
+    return encode_and_decode(read_table(spark, folder, "documents")).drop("token_bytes")
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """The columns of ``bpe_round_trip``, and ``token_ids`` as little-endian unsigned 32-bit integers."""
+    """The columns of ``bpe_round_trip``, and the ids in ``token_bytes`` as little-endian unsigned 32-bit integers."""
     apply_defaults(docs.sparkSession, SMALL_ARROW_BATCHES)
-    vocabulary, ids = read_vocabulary(), F.col("token_ids")
-    words = [rank.to_bytes(4, "little") for rank in range(len(vocabulary.tokens))]
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary).select(
+    vocabulary = read_vocabulary()
+    return bpe.encode(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        bpe.concatenate(ids, words).alias("token_ids"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        "token_bytes",
     )
-    return encoded.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), "decoded_sha256", ids)

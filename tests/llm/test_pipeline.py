@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter((row.doc_id, row.decoded_sha256) for row in encoded) == Counter(
         (row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed
     )
-    assert all(len(row.token_ids) == 4 * row.n_tokens for row in encoded)
+    assert all(len(row.token_bytes) == 4 * row.n_tokens for row in encoded)
 
 
 def test_an_empty_corpus(spark):

@@ -68,6 +68,7 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(vocabulary, plain_enco
     assert_clashing_columns_kept(rows)
     assert len(rows) == len(ODD_TEXTS) + 2
     assert [row.text for row in rows if row.token_ids != plain_encode(row.text)] == []
+    assert all(row.token_bytes == np.array(row.token_ids, "<u4").tobytes() for row in rows)
     assert all(row.decoded == (row.text or "").encode() for row in rows)
 
 
@@ -93,6 +94,7 @@ def test_the_sample_documents_are_encoded_in_place(spark, plain_encode):
     assert sorted(map(tuple, result.collect())) == sorted(wanted)
     # The rank map must be a constant of the plan, or it would be parsed for every row.
     assert not any(step in executed_plan(result) for step in ("hashpartitioning", "from_json("))
+    assert executed_plan(result).partition("Initial Plan")[0].count("ISO-8859-1") == 1
 
 
 def test_a_vocabulary_must_be_whole(tmp_path, monkeypatch):
