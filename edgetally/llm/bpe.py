@@ -20,7 +20,7 @@ from edgetally.functions.evaluation import let
 from edgetally.llm.bpe_merges import fold_merges, merge_tables
 from edgetally.llm.documents import field, unwrapped, utf8, wrapped
 from edgetally.llm.vocabulary import Vocabulary
-from edgetally.llm.words import WordSplitter, packed, unpacked
+from edgetally.llm.words import WordSplitter, character_kinds, packed, unpacked
 from edgetally.sources.scratch import Scratch
 
 MAX_SHARED_WORD_BYTES = 32
@@ -44,11 +44,11 @@ def encode(
     Null and empty texts have no ids, and repeated rows are each returned. Of equal merges the leftmost goes first.
     """
     rows, text = wrapped(docs), utf8(field(text_column))
-    tables, splitter = merge_tables(vocabulary), docs.sparkSession.sparkContext.broadcast(WordSplitter())
+    tables, kinds = merge_tables(vocabulary), docs.sparkSession.sparkContext.broadcast(character_kinds())
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = pc.value_counts(splitter.value.split(batch["text"]).values).flatten()
+            words, counts = pc.value_counts(WordSplitter(kinds.value).split(batch["text"]).values).flatten()
             yield pa.record_batch({"word": words, "count": counts})
 
     counts = rows.select(text.alias("text")).mapInArrow(count_words, "word binary, count long")
@@ -56,7 +56,7 @@ def encode(
 
     @F.arrow_udf("rare array<binary>, known array<array<int>>, known_bytes array<binary>")
     def look_up(texts: pa.Array) -> pa.Array:
-        return _look_up(splitter.value.split(texts), *shared.value)
+        return _look_up(WordSplitter(kinds.value).split(texts), *shared.value)
 
     def in_turn(known: Column, folded: Column) -> Column:
         return F.array_compact(F.flatten(F.zip_with(known, folded, lambda run, word: F.array(run, word))))

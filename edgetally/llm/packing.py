@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from edgetally.llm.documents import field, in_lots, utf8, values, wrapped
 from edgetally.llm.vocabulary import SPLIT_PATTERN, Vocabulary
-from edgetally.llm.words import WordSplitter, packed, unpacked
+from edgetally.llm.words import WordSplitter, character_kinds, packed, unpacked
 from edgetally.session import fixed_task_count
 
 _SEGMENTS = pa.schema({"doc_id": pa.int64(), "offset": pa.int64(), "ids": pa.binary()})
@@ -71,7 +71,7 @@ def pack_documents(
     dtype = np.dtype("<u2" if max(vocabulary.end_of_text, row_tokens - 1) < 2**16 else "<u4")
     end_of_text = np.array(vocabulary.end_of_text, dtype).tobytes()
     row_bytes = row_tokens * dtype.itemsize
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, WordSplitter()))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, character_kinds()))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = _Encoder(*shared.value, dtype)
@@ -166,12 +166,10 @@ class _Encoder:
     # Mixes letters with other characters, so no word can hold it.
     _SEPARATOR = "<|next|>"
 
-    def __init__(self, vocabulary: Vocabulary, splitter: WordSplitter, dtype: np.dtype):
-        self._splitter, self._dtype, self._separator_id = splitter, dtype, vocabulary.end_of_text
-        specials = {self._SEPARATOR: self._separator_id}
-        self._encoding = tiktoken.Encoding(
-            "words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens=specials
-        )
+    def __init__(self, ranks: dict[bytes, int], kinds: np.ndarray, dtype: np.dtype):
+        self._splitter, self._dtype, self._separator_id = WordSplitter(kinds), dtype, len(ranks)
+        special = {self._SEPARATOR: self._separator_id}
+        self._encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         """The bytes of each text's ids."""

@@ -13,21 +13,25 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _BYTES_AT_ONCE = 2**18
 
 
+def character_kinds() -> np.ndarray:
+    """What a ``WordSplitter`` needs to know of each code point, by the ``regex`` package's version of Unicode."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.full(len(characters), _OTHER, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
 class WordSplitter:
     """Finds the matches of ``vocabulary.SPLIT_PATTERN`` by array operations, some ten times faster than a search.
 
     A word is a run of letters, of digits, of white space or of other characters. The last white space before a word
     is split off its run, and joins that word if it is a plain space. A contraction is a word wherever one may start.
-    Letters and digits are those of the ``regex`` package's version of Unicode.
     """
 
-    def __init__(self):
-        characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        self._kinds = np.full(len(characters), _OTHER, np.uint8)
-        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-            for run in regex.finditer(pattern, characters):
-                self._kinds[run.start() : run.end()] = kind
-        self._ascii_kinds = self._kinds[:128].tobytes() + bytes(128)
+    def __init__(self, kinds: np.ndarray):
+        self._kinds, self._ascii_kinds = kinds, kinds[:128].tobytes() + bytes(128)
 
     def split(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The words of each UTF-8 text. They share the texts' memory."""

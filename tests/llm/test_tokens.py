@@ -1,4 +1,5 @@
 import hashlib
+import pickle
 import random
 from collections import Counter
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from edgetally.llm import bpe, queries
 from edgetally.llm.packing import as_matrix, best_fit_decreasing, pack_documents, write_packed
 from edgetally.llm.vocabulary import SPLIT_PATTERN, Vocabulary, read_vocabulary
-from edgetally.llm.words import WordSplitter
+from edgetally.llm.words import WordSplitter, character_kinds
 from tests.comparing import sample_folder
 from tests.llm.corpora import assert_clashing_columns_kept, documents, executed_plan, prose, with_clashing_columns
 
@@ -43,7 +44,7 @@ def plain_encode(vocabulary):
 
 @pytest.fixture(scope="module")
 def splitter() -> WordSplitter:
-    return WordSplitter()
+    return WordSplitter(character_kinds())
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -97,6 +98,14 @@ def test_the_sample_documents_are_encoded_in_place(spark, plain_encode):
     assert executed_plan(result).partition("Initial Plan")[0].count("ISO-8859-1") == 1
 
 
+def test_broadcast_values_can_be_read_by_executors_that_lack_the_package(spark, vocabulary, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    for operator in (bpe.encode, pack_documents):
+        operator(documents([(1, "a text")]), vocabulary)
+    assert sent and b"edgetally" not in pickle.dumps(sent)
+
+
 def test_a_vocabulary_must_be_whole(tmp_path, monkeypatch):
     (tmp_path / "gaps").write_text("YQ== 0\nYg== 2\n")
     with pytest.raises(ValueError, match="gaps"):
