@@ -5,10 +5,12 @@ earliest occurrence of each stays, and the others are cut out at their original
 grouped; the texts move once, to meet their cuts.
 
 A passage is often pasted into the middle of a line, where it equals no whole line. So runs of sentences within a
-line are units too.
+line are units too. A long sentence counts as several, cut after the words that a hash picks, so that a passage is
+cut alike wherever it stands even if it has no punctuation.
 """
 
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -31,6 +33,10 @@ UNIT_PATTERNS = {
 # The marks that end a sentence, in Latin, Arabic, Devanagari and East Asian writing.
 _STOPS = ".!?؟।。！？"
 _SENTENCE = re.compile(f"[^{_STOPS}]++[{_STOPS}]*+|[{_STOPS}]++")
+_WORD = re.compile(r"\s*\S+")
+_LONG_SENTENCE_BYTES = 100
+_WORDS_PER_PART = 6
+_KEEP_BYTES = "surrogateescape"
 _UNITS_AT_ONCE = 2**17
 
 
@@ -101,16 +107,14 @@ def _units(
     text: bytes, pattern: re.Pattern, min_bytes: int, passage_bytes: int | None
 ) -> Iterator[tuple[bytes, int, int]]:
     for match in pattern.finditer(text):
-        sentences = _SENTENCE.findall(match[0].rstrip().decode(errors="surrogateescape"))
-        forms = [" ".join(sentence.casefold().split()).encode(errors="surrogateescape") for sentence in sentences]
-        whole = b"".join(forms)
+        sentences = list(_sentences(match[0].rstrip().decode(errors=_KEEP_BYTES)))
+        whole = b"".join(form for form, _ in sentences)
         if len(whole) >= min_bytes:
             yield whole, *match.span()
         if not passage_bytes or len(whole) <= passage_bytes:
             continue
-        cuts = list(accumulate(map(len, forms), initial=0))
-        sizes = (len(sentence.encode(errors="surrogateescape")) for sentence in sentences)
-        offsets = list(accumulate(sizes, initial=match.start()))
+        forms, sizes = zip(*sentences)
+        cuts, offsets = list(accumulate(map(len, forms), initial=0)), list(accumulate(sizes, initial=match.start()))
         first = 0
         for stop, cut in enumerate(cuts):
             while cut - cuts[first] >= passage_bytes:
@@ -119,6 +123,21 @@ def _units(
                 first += 1
 
 
+def _sentences(unit: str) -> Iterator[tuple[bytes, int]]:
+    """Each sentence's normal form and original size. A long one comes in parts, which end where its words say."""
+    for sentence in _SENTENCE.findall(unit):
+        form = " ".join(sentence.casefold().split()).encode("utf-8", _KEEP_BYTES)
+        if len(form) <= _LONG_SENTENCE_BYTES:
+            yield form, len(sentence.encode("utf-8", _KEEP_BYTES))
+            continue
+        start, words, originals = 0, form.split(b" "), _WORD.findall(sentence)
+        stops = [at for at, checksum in enumerate(map(zlib.crc32, words[:-1]), 1) if checksum % _WORDS_PER_PART == 0]
+        for stop in [*stops, len(words)]:
+            size = len("".join(originals[start:stop]).encode("utf-8", _KEEP_BYTES))
+            yield b" " * (start > 0) + b" ".join(words[start:stop]), size
+            start = stop
+
+
 def _as_batch(owners: list, counts: list[int], digests: list[bytes], offsets: list[int]) -> pa.RecordBatch:
     doc, variant, rank = (np.repeat(column, counts) for column in zip(*owners))
     start, end = np.array(offsets, np.int32).reshape(-1, 2).T

@@ -51,6 +51,13 @@ def test_a_passage_inside_a_line_is_cut_at_its_sentences():
     assert cleaned(enumerate(texts), passage_bytes=None) == texts
 
 
+def test_a_passage_without_punctuation_is_cut_between_its_words():
+    passage, before, after = (prose(seed, 80).replace(".", "") for seed in ("passage", "before", "after"))
+    first, second = cleaned(enumerate([f"{passage} and so on", f"{before} {passage.upper()} {after}"]))
+    assert first == f"{passage} and so on"
+    assert second.startswith(before) and second.endswith(after) and len(second.split()) < 80 + 20 + 80
+
+
 def test_paragraphs_match_however_they_are_wrapped():
     texts = [f"{NOTICE}\n\nfirst", f"second\n \n{NOTICE.replace(' ', chr(10), 2)}\n\n\nlast", f"{NOTICE}\nand more"]
     assert cleaned(enumerate(texts), unit="paragraph") == [texts[0], "second\n \nlast", texts[2]]
