@@ -34,6 +34,8 @@ MAX_BUCKETS = 2**20
 _MAX_SAMPLE = 4 * MAX_BUCKETS
 _SAMPLES_PER_BUCKET = 128
 _SAMPLED_STRETCH = 256
+_DICTIONARY_EXAMPLES = 4096
+_DICTIONARY_BYTES = 4096
 _TEXT_AT_ONCE = 2**20
 _RECORD_BYTES_AT_ONCE = 24 * 2**20
 
@@ -61,45 +63,67 @@ def remove_repeated_strings(
     if not SYMBOL_BYTES <= length <= MAX_LENGTH:
         raise ValueError(f"length must be from {SYMBOL_BYTES} to {MAX_LENGTH}")
     rows, content, suffixes = keyed(docs, id_column, text_column), utf8(field(text_column)), Suffixes(length)
+    if rows.groupBy("doc").count().where(F.col("count") > 1).isEmpty():
+        # Every suffix carries its document's key, and a constant takes no room once it is compressed.
+        rows = rows.withColumn("variant", F.lit(0).cast("long"))
     texts = rows.select(*KEY, content.alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        splitters = _splitters(texts, suffixes, suffixes_per_bucket, scratch)
-        findings = scratch.materialize(_sort_buckets(_range_partition(texts, suffixes, splitters), suffixes))
+        sample = scratch.materialize(_sample(texts, suffixes, suffixes_per_bucket))
+        splitters = _splitters(sample, suffixes, suffixes_per_bucket)
+        dictionary = _compression_dictionary(sample)
+        parcels = _range_partition(texts, suffixes, splitters, dictionary)
+        findings = scratch.materialize(_sort_buckets(parcels, suffixes, dictionary))
         repeats = findings.where(F.col("boundary_window").isNull()).unionByName(_across_boundaries(findings))
         removed = materialize(merge_spans(repeats))
     results = {name: F.col(name) for name in ("removed", "n_removed", "kept")}
     return unwrapped(cut_spans(rows, removed, content), results)
 
 
-def _splitters(texts: DataFrame, suffixes: Suffixes, per_bucket: int, scratch: Scratch) -> np.ndarray:
-    """Evenly spaced sort keys, from stretches of text that take in every window with the same probability."""
-    thinning = max(1, per_bucket // _SAMPLES_PER_BUCKET)
-    stride = _SAMPLED_STRETCH * thinning
+def _thinning(per_bucket: int) -> int:
+    """How many records each sampled one stands for."""
+    return max(1, per_bucket // _SAMPLES_PER_BUCKET)
+
+
+def _sample(texts: DataFrame, suffixes: Suffixes, per_bucket: int) -> DataFrame:
+    """Each ``record`` and its sort ``key``, from stretches of text that take in every window with equal probability."""
+    stride = _SAMPLED_STRETCH * _thinning(per_bucket)
     first = (F.pmod(F.xxhash64(*KEY), F.lit(stride)) - _SAMPLED_STRETCH + 1).cast("int")
     last = F.length("text") - suffixes.length
     start, skipped = F.greatest("start", F.lit(0)), F.least("start", F.lit(0))
     stretches = texts.withColumn("start", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(stride)))))
     stretch = F.substring("text", start + 1, skipped + _SAMPLED_STRETCH + suffixes.length - 1)
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _records(batches, suffixes):
-            yield pa.record_batch({"key": pa.array(suffixes.sort_keys(records).tolist(), pa.binary())})
+            yield pa.record_batch({"key": suffixes.sort_keys(records).tolist(), "record": list(map(bytes, records))})
 
     stretches = stretches.select("doc", F.xxhash64("variant", "start").alias("variant"), stretch.alias("text"))
-    sample = scratch.materialize(stretches.mapInArrow(keys, "key binary"))
+    return stretches.mapInArrow(sampled, "key binary, record binary")
+
+
+def _splitters(sample: DataFrame, suffixes: Suffixes, per_bucket: int) -> np.ndarray:
     size = sample.count()
-    buckets = min(max(size * thinning // per_bucket, fixed_task_count(texts.sparkSession)), size, MAX_BUCKETS)
-    sample = sample.sample(min(1.0, _MAX_SAMPLE / max(size, 1)), seed=0)
-    ordered = np.sort(np.array(sample.toArrow()["key"].to_pylist(), f"S{suffixes.leading + SYMBOL_BYTES}"))
+    needed = max(size * _thinning(per_bucket) // per_bucket, fixed_task_count(sample.sparkSession))
+    buckets = min(needed, size, MAX_BUCKETS)
+    keys = sample.select("key").sample(min(1.0, _MAX_SAMPLE / max(size, 1)), seed=0).toArrow()["key"]
+    ordered = np.sort(np.array(keys.to_pylist(), f"S{suffixes.leading + SYMBOL_BYTES}"))
     return ordered[[bucket * len(ordered) // buckets for bucket in range(1, buckets)]]
 
 
-def _range_partition(texts: DataFrame, suffixes: Suffixes, splitters: np.ndarray) -> DataFrame:
+def _compression_dictionary(sample: DataFrame) -> bytes:
+    """With many buckets a parcel holds only a few records, too few for zstandard to learn their statistics from."""
+    examples = [bytes(row.record) for row in sample.select("record").take(_DICTIONARY_EXAMPLES)]
+    if len(set(examples)) < _DICTIONARY_EXAMPLES // 2:
+        return b""
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=200, d=6, level=1).as_bytes()
+
+
+def _range_partition(texts: DataFrame, suffixes: Suffixes, splitters: np.ndarray, dictionary: bytes) -> DataFrame:
     """One partition per ``bucket``, holding its records in compressed ``parcel`` values."""
     shared = texts.sparkSession.sparkContext.broadcast(splitters)
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         for records in _records(batches, suffixes):
             bucket = np.searchsorted(shared.value, suffixes.sort_keys(records)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
@@ -111,11 +135,12 @@ def _range_partition(texts: DataFrame, suffixes: Suffixes, splitters: np.ndarray
     return texts.mapInArrow(parcels, "bucket int, parcel binary").repartitionById(len(splitters) + 1, "bucket")
 
 
-def _sort_buckets(parcels: DataFrame, suffixes: Suffixes) -> DataFrame:
+def _sort_buckets(parcels: DataFrame, suffixes: Suffixes, dictionary: bytes) -> DataFrame:
     """The spans that are repeats within their bucket, and with their ``boundary_window`` those that may yet be."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompress, received = zstandard.ZstdDecompressor().decompress, bytearray()
+        decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
+        received = bytearray()
         for batch in batches:
             for parcel in values(batch["parcel"]):
                 received += decompress(parcel)

@@ -12,7 +12,6 @@ from edgetally.llm import queries, suffix_dedup, suffix_sort
 from edgetally.llm.documents import KEY, field, keyed, utf8
 from edgetally.llm.suffix_dedup import remove_repeated_strings
 from edgetally.llm.suffix_sort import Suffixes, multikey_ranks
-from edgetally.sources.scratch import Scratch
 from tests.comparing import sample_folder
 from tests.llm.corpora import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
@@ -95,12 +94,11 @@ def test_repeated_rows_null_ids_and_clashing_columns():
     )
 
 
-def test_splitters_divide_a_string_that_most_documents_share(spark):
+def test_splitters_divide_a_string_that_most_documents_share():
     texts = [(doc_id, "=" * 400 if doc_id % 3 else prose(doc_id, 60)) for doc_id in range(90)]
     rows, suffixes = keyed(documents(texts), "doc_id", "text"), Suffixes(100)
     keyed_texts = rows.select(*KEY, utf8(field("text")).alias("text"))
-    with Scratch(spark) as scratch:
-        splitters = suffix_dedup._splitters(keyed_texts, suffixes, 1000, scratch)
+    splitters = suffix_dedup._splitters(suffix_dedup._sample(keyed_texts, suffixes, 1000), suffixes, 1000)
     records = np.concatenate(list(suffixes.records(keyed_texts.collect())))
     assert len(records) > 15_000
     assert np.bincount(np.searchsorted(splitters, suffixes.sort_keys(records))).max() < 2000
