@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgetally.functions.numbers import sum_where
 from edgetally.limits import GROUP_CAP
-from edgetally.operators.audits import INCOMPLETE, is_accepted, judge_runs
+from edgetally.operators.audits import is_accepted, judge_runs
 from edgetally.operators.chunks import bad_groups, good_groups, store_chunks
 from edgetally.operators.loading import hour_winners, later_than, winning_facts
 from edgetally.operators.lookups import rows_for
@@ -69,17 +69,19 @@ def collect(
     files = landed_files(spark, landing)
     stored = open_archive(spark, archive)
     progress = collection_progress(stored)
-    new_files = files.join(progress.read().where(F.col("run_seq").isNull()), files.columns, "left_anti").toArrow()
-    if not new_files.num_rows:
+    collected = progress.read().where(F.col("run_seq").isNull())
+    new_files = files.join(collected, files.columns, "left_anti") if progress.partitions else files
+    names = [row.file for row in new_files.collect()]
+    if not names:
         return _report(stored, (0, 0, 0, 0, None, None))
     with Scratch(spark) as scratch:
-        landed = _unfinished_runs(files, new_files["file"].to_pylist(), landing_format, progress, scratch)
+        landed = _unfinished_runs(files, names, landing_format, progress, scratch)
         chunks = store_chunks(landed, scratch, collected_metrics(stored))
         runs = scratch.materialize(judge_runs(chunks, group_cap))
         report = load_runs(stored, chunks, runs, group_cap)
-        finished = runs.select("run_seq", (F.col("outcome") != INCOMPLETE).alias("is_finished"))
-        contents = chunks.select("file", "run_seq").distinct().join(finished, "run_seq")
-        progress.write(contents.unionByName(spark.createDataFrame(new_files), allowMissingColumns=True))
+        is_finished = (F.count("*") >= F.max("chunk_total")).alias("is_finished")
+        contents = chunks.groupBy("run_seq").agg(is_finished, F.explode(F.collect_set("file")).alias("file"))
+        progress.write(contents.unionByName(new_files, allowMissingColumns=True))
     return report
 
 

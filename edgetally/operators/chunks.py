@@ -19,6 +19,7 @@ from edgetally.sources.scratch import Scratch
 
 CHUNK_KEY = ["run_seq", "chunk_since"]
 
+_MOST_LISTED_COPIES = 1_000
 _FALLIBLE_FIELDS = ("ts", "status", "count", "sample_interval", "est_requests", "bytes")
 
 
@@ -34,13 +35,15 @@ def parse_chunks(landed: DataFrame, keep_groups: Column | bool = True) -> DataFr
 def store_chunks(landed: DataFrame, scratch: Scratch, metrics: Sequence[Metric] = ()) -> DataFrame:
     """The rows of ``parse_chunks``, to be read any number of times.
 
-    The copies are found from the keys alone. While they are few enough for Spark to broadcast, no group is shuffled.
+    The copies are found from the keys alone. A few are filtered out by a list, and more by a join, so groups are
+    shuffled only if the copies are too many for Spark to broadcast.
     """
     parsed = scratch.materialize(parse_responses(landed, metrics).withColumn("place", F.monotonically_increasing_id()))
-    places = parsed.groupBy(CHUNK_KEY).agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    repeated = scratch.materialize(places.where(F.col("first") < F.col("last")).drop("last"))
-    is_first = F.col("first").isNull() | (F.col("first") == F.col("place"))
-    return parsed.join(repeated, CHUNK_KEY, "left").where(is_first).select(parsed.drop("place").columns)
+    copies = parsed.select("place").exceptAll(parsed.groupBy(CHUNK_KEY).agg(F.min("place")).drop(*CHUNK_KEY))
+    listed = copies.take(_MOST_LISTED_COPIES + 1)
+    if len(listed) > _MOST_LISTED_COPIES:
+        return parsed.join(scratch.materialize(copies), "place", "left_anti").drop("place")
+    return parsed.where(~F.col("place").isin([copy.place for copy in listed])).drop("place")
 
 
 def sum_chunks(landed: DataFrame) -> DataFrame:

@@ -60,9 +60,12 @@ def _readings(group_type: str) -> tuple[Column, Column]:
 def _by_levels(document: Column, group_type: str) -> Column:
     """The response in a well-formed object. Each level is read as text, so that only a misfit itself becomes null."""
 
-    def member(text: Column, name: Column | str) -> Column:
-        entries = F.map_entries(F.from_json(text, "map<string, string>"))
-        return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == name), F.lit(-1))["value"]
+    def member(text: Column, name: str) -> Column:
+        return F.from_json(text, f"struct<{name}: string>")[name]
+
+    def dataset(zone: Column) -> Column:
+        entries = F.map_entries(F.from_json(zone, "map<string, string>"))
+        return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == F.col("dataset")), F.lit(-1))["value"]
 
     def elements(text: Column) -> Column:
         return F.from_json(text, "array<string>")
@@ -72,7 +75,7 @@ def _by_levels(document: Column, group_type: str) -> Column:
         return F.coalesce(F.try_variant_get(F.try_parse_json(text), "$", group_type), F.from_json(text, group_type))
 
     def response(zones: Column) -> Column:
-        groups = F.transform(elements(member(F.get(zones, 0), F.col("dataset"))), group)
+        groups = F.transform(elements(dataset(F.get(zones, 0))), group)
         messages = F.transform(elements(member(document, "errors")), lambda error: member(error, "message"))
         return _response(zones, groups, messages)
 

@@ -34,7 +34,7 @@ def read_landed(spark: SparkSession, location: str, file_format: str = "json") -
 
 
 def landed_files(spark: SparkSession, location: str) -> DataFrame:
-    """Each ``file`` in or under the folder, with its ``size`` and when it was ``modified``. None is opened."""
+    """Each ``file`` that is in or under the folder at this moment, with its ``size`` and when it was ``modified``."""
     files = spark.read.load(location, "binaryFile", recursiveFileLookup="true").select("_metadata.*")
     return files.select("file_path", "file_size", "file_modification_time").toDF("file", "size", "modified")
 

@@ -5,9 +5,10 @@ import json
 import pytest
 
 from edgetally.operators import audits, windows
-from edgetally.operators.chunks import bad_groups, good_groups
+from edgetally.operators.chunks import bad_groups, good_groups, store_chunks
 from edgetally.schemas import COLLECTOR_RUNS, SAMPLED_DATASET
-from tests.rows import at, body, chunk, chunks, frame, group, values, zones
+from edgetally.sources.scratch import Scratch
+from tests.rows import at, body, chunk, chunks, frame, group, landed, values, zones
 
 
 def test_windows_and_their_chunks():
@@ -118,6 +119,13 @@ def test_the_first_fault_in_any_chunk_decides_the_run():
     assert values(audits.accepted_chunks(parsed), "run_seq") == [(7,), (8,)]
 
 
+@pytest.mark.parametrize("copies", [0, 3, 1500])
+def test_stored_chunks_hold_each_chunk_once(spark, copies):
+    sent = [chunk(1, -4, 0, body(group())), chunk(1, -8, -4, body()), chunk(2, -4, 0, None)]
+    with Scratch(spark) as scratch:
+        assert values(store_chunks(landed(*sent, *sent[:1] * copies), scratch)) == values(chunks(*sent))
+
+
 def test_the_group_cap_warns_but_does_not_reject():
     parsed = chunks(chunk(1, -4, 0, body(group(-1), group(-2))), chunk(2, -4, 0, body(group())))
     assert values(audits.truncation_warnings(parsed, group_cap=2), "run_seq", "truncated") == [(1, True), (2, False)]
