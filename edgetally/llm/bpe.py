@@ -5,6 +5,7 @@ words, and the texts then look their words up where they lie: neither texts nor
 """
 
 import base64
+import io
 import json
 from collections.abc import Iterator
 from functools import reduce
@@ -28,6 +29,7 @@ MAX_SHARED_WORD_BYTES = 32
 _ID_BYTES = 4
 _COUNT_LEVELS_PER_DOUBLING = 8
 _WORDS_WORTH_A_TASK = 2**13
+_COMPRESSED = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
 
 
 def encode(
@@ -55,8 +57,10 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(_fold_frequent_words(counts, tables, max_shared_words))
 
     @F.arrow_udf("rare array<binary>, known array<array<int>>, known_bytes array<binary>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return _look_up(WordSplitter(kinds.value).split(texts), *shared.value)
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = [column.combine_chunks() for column in pa.ipc.open_stream(shared.value).read_all().columns]
+        for texts in batches:
+            yield _look_up(WordSplitter(kinds.value).split(texts), *table)
 
     def in_turn(known: Column, folded: Column) -> Column:
         return F.array_compact(F.flatten(F.zip_with(known, folded, lambda run, word: F.array(run, word))))
@@ -88,8 +92,8 @@ def _little_endian(ids: Column) -> Column:
     return F.unhex(F.array_join(F.transform(ids, digits), ""))
 
 
-def _fold_frequent_words(counts: DataFrame, tables: Column, limit: int) -> tuple[pa.BinaryArray, pa.BinaryArray]:
-    """At most ``limit`` words, the most frequent of those that occur more than once, and the bytes of their ids."""
+def _fold_frequent_words(counts: DataFrame, tables: Column, limit: int) -> bytes:
+    """The most frequent repeated words, at most ``limit``, and the bytes of their ids, as a compressed Arrow stream."""
     spark, totals = counts.sparkSession, counts.where(F.length("word") <= MAX_SHARED_WORD_BYTES).groupBy("word")
     level = F.floor(F.log2(F.sum("count")) * _COUNT_LEVELS_PER_DOUBLING).alias("level")
     with Scratch(spark) as scratch:
@@ -103,10 +107,11 @@ def _fold_frequent_words(counts: DataFrame, tables: Column, limit: int) -> tuple
         tasks = min(size // _WORDS_WORTH_A_TASK + 1, 2 * spark.sparkContext.defaultParallelism)
         chosen = repeated.where(F.col("level").isin(levels)).repartition(tasks)
         merged = let(tables, lambda bound: fold_merges(F.col("word"), bound))
-        folded = chosen.select("word", merged.alias("ids")).toArrow()
-    ids = folded["ids"].combine_chunks()
-    bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]) * _ID_BYTES
-    return folded["word"].combine_chunks(), packed(bounds, ids.flatten().to_numpy())
+        folded = chosen.select("word", _little_endian(merged).alias("ids")).toArrow()
+    stream = io.BytesIO()
+    with pa.ipc.new_stream(stream, folded.schema, options=_COMPRESSED) as writer:
+        writer.write_table(folded)
+    return stream.getvalue()
 
 
 def _look_up(words: pa.ListArray, shared_words: pa.BinaryArray, shared_ids: pa.BinaryArray) -> pa.StructArray:
