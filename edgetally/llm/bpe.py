@@ -9,6 +9,7 @@ import io
 import json
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.evaluation import let
-from edgetally.llm.bpe_merges import fold_merges, merge_tables
+from edgetally.llm.bpe_merges import LONGEST_SHORT_WORD, fold_merges, merge_tables
 from edgetally.llm.documents import field, unwrapped, utf8, wrapped
 from edgetally.llm.vocabulary import Vocabulary
 from edgetally.llm.words import WordSplitter, character_kinds, packed, unpacked
@@ -46,21 +47,22 @@ def encode(
     Null and empty texts have no ids, and repeated rows are each returned. Of equal merges the leftmost goes first.
     """
     rows, text = wrapped(docs), utf8(field(text_column))
-    tables, kinds = merge_tables(vocabulary), docs.sparkSession.sparkContext.broadcast(character_kinds())
+    tables, context = merge_tables(vocabulary), docs.sparkSession.sparkContext
+    splitting = context.broadcast((character_kinds(), _joinable_bytes(vocabulary)))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = pc.value_counts(WordSplitter(kinds.value).split(batch["text"]).values).flatten()
+            words, counts = pc.value_counts(_words(batch["text"], *splitting.value).values).flatten()
             yield pa.record_batch({"word": words, "count": counts})
 
     counts = rows.select(text.alias("text")).mapInArrow(count_words, "word binary, count long")
-    shared = docs.sparkSession.sparkContext.broadcast(_fold_frequent_words(counts, tables, max_shared_words))
+    shared = context.broadcast(_fold_frequent_words(counts, tables, max_shared_words))
 
     @F.arrow_udf("rare array<binary>, known array<array<int>>, known_bytes array<binary>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = [column.combine_chunks() for column in pa.ipc.open_stream(shared.value).read_all().columns]
         for texts in batches:
-            yield _look_up(WordSplitter(kinds.value).split(texts), *table)
+            yield _look_up(_words(texts, *splitting.value), *table)
 
     def in_turn(known: Column, folded: Column) -> Column:
         return F.array_compact(F.flatten(F.zip_with(known, folded, lambda run, word: F.array(run, word))))
@@ -92,6 +94,27 @@ def _little_endian(ids: Column) -> Column:
     return F.unhex(F.array_join(F.transform(ids, digits), ""))
 
 
+def _joinable_bytes(vocabulary: Vocabulary) -> np.ndarray:
+    """For each two bytes, whether some token has the one right before the other."""
+    joinable = np.zeros((256, 256), bool)
+    for pair in {pair for token in vocabulary.tokens for pair in pairwise(token)}:
+        joinable[pair] = True
+    return joinable
+
+
+def _words(texts: pa.BinaryArray, kinds: np.ndarray, joinable: np.ndarray) -> pa.ListArray:
+    """Each text's words. A long one is slow to fold, so it is cut wherever no merge could reach across."""
+    words = WordSplitter(kinds).split(texts)
+    bounds, data = unpacked(words.values)
+    long_words = [(bounds[at], bounds[at + 1]) for at in np.flatnonzero(np.diff(bounds) > LONGEST_SHORT_WORD)]
+    if not long_words:
+        return words
+    inside = np.concatenate([np.arange(start + 1, stop) for start, stop in long_words])
+    cuts = np.sort(np.append(bounds, inside[~joinable[data[inside - 1], data[inside]]]), kind="stable")
+    text_bounds = np.searchsorted(cuts, bounds[words.offsets.to_numpy()]).astype(np.int32)
+    return pa.ListArray.from_arrays(text_bounds, packed(cuts, data))
+
+
 def _fold_frequent_words(counts: DataFrame, tables: Column, limit: int) -> bytes:
     """The most frequent repeated words, at most ``limit``, and the bytes of their ids, as a compressed Arrow stream."""
     spark, totals = counts.sparkSession, counts.where(F.length("word") <= MAX_SHARED_WORD_BYTES).groupBy("word")

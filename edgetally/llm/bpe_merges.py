@@ -18,7 +18,7 @@ _LEFT, _PLACE, _RANK = _ID_BITS, 2 * _ID_BITS, 2 * _ID_BITS + _PLACE_BITS
 _NONE = 2**_ID_BITS - 1
 """The rank of a pair that cannot merge, and the id of what lies beyond either end of a word."""
 
-_LONGEST_SHORT_WORD = 2**_PLACE_BITS - 1
+LONGEST_SHORT_WORD = 2**_PLACE_BITS - 1
 _BUCKETS = 16_381
 
 
@@ -43,7 +43,7 @@ def fold_merges(word: Column, tables: Column) -> Column:
     """The token ids of a word that is given as non-empty binary. Bind the tables with ``let``, as they are large."""
 
     def merged(ids: Column) -> Column:
-        is_short = F.size(ids) <= _LONGEST_SHORT_WORD
+        is_short = F.size(ids) <= LONGEST_SHORT_WORD
         return F.when(is_short, _merge_singly(ids, tables)).otherwise(_merge_by_rank(ids, tables))
 
     characters = F.split(F.decode(word, "ISO-8859-1"), "")

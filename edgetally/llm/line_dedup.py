@@ -130,7 +130,7 @@ def _sentences(unit: str) -> Iterator[tuple[bytes, int]]:
         if len(form) <= _LONG_SENTENCE_BYTES:
             yield form, len(sentence.encode("utf-8", _KEEP_BYTES))
             continue
-        start, words, originals = 0, form.split(b" "), _WORD.findall(sentence)
+        start, words, originals = 0, form.split(b" "), _WORD.findall(sentence.rstrip())
         stops = [at for at, checksum in enumerate(map(zlib.crc32, words[:-1]), 1) if checksum % _WORDS_PER_PART == 0]
         for stop in [*stops, len(words)]:
             size = len("".join(originals[start:stop]).encode("utf-8", _KEEP_BYTES))

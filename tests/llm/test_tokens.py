@@ -1,6 +1,7 @@
 import hashlib
 import pickle
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -26,6 +27,7 @@ CHANCE = random.Random(7)
 ODD_TEXTS = [
     *[None, "", " ", "<|endoftext|><|next|>", "It's 2024, isn't it?  \n\n"],
     *["a" * 100_001, " " * 5000 + "x", "ab" * 40, "=" * 777, "s" * 255, "s" * 256],
+    *["".join(CHANCE.choices(letters, k=100_000)) for letters in (string.ascii_lowercase, "漢字試験文章の")],
     *["".join(CHANCE.choices("etaoinshr", k=3000)), prose("long", 20_000), prose(1, 50, "east"), prose(1, 50, "east")],
     *("".join(CHANCE.choices(SCRAPS, k=30)) for _ in range(300)),
 ]
