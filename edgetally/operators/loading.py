@@ -6,7 +6,7 @@ hour: keys that it lacks disappear, and an empty response clears its hours.
 Most functions here read ``chunks`` more than once. Materialize it first, so that no body is parsed twice.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.times import hours_between, hours_in
@@ -14,6 +14,7 @@ from edgetally.limits import GROUP_CAP
 from edgetally.operators.audits import accepted_chunks, is_accepted, is_truncated, judge_runs
 from edgetally.operators.intervals import aggregate_covering
 from edgetally.operators.periods import spanned_by
+from edgetally.operators.skew import with_adjacent
 from edgetally.schemas import FACT_COLUMNS, FACT_KEY, FACT_MEASURES, ZONE_HOUR
 
 
@@ -83,14 +84,10 @@ def hour_readings(summed_chunks: DataFrame) -> DataFrame:
 
 
 def hour_revisions(readings: DataFrame) -> DataFrame:
-    """How later runs changed each hour's total, and from which run on it stayed the same.
-
-    An hour's window has one row per run that fetched it, however much traffic the hour had.
-    """
-    previous = F.lag("requests").over(Window.partitionBy(ZONE_HOUR).orderBy("run_seq"))
+    """How later runs changed each hour's total, and from which run on it stayed the same."""
     is_news = ~F.col("requests").eqNullSafe(F.col("previous"))
     return (
-        readings.withColumn("previous", previous)
+        with_adjacent(readings, "previous", F.lag, "requests", ZONE_HOUR, "run_seq")
         .groupBy(ZONE_HOUR)
         .agg(
             F.count("*").alias("readings"),
@@ -111,9 +108,8 @@ def ingest_report(facts: DataFrame, summed_chunks: DataFrame) -> DataFrame:
     """
     stored = facts.groupBy(ZONE_HOUR).agg(F.count("*").alias("rows"))
     versions = stored.unionByName(hour_readings(summed_chunks).drop("requests"), allowMissingColumns=True)
-    replaced_by = F.lead("run_seq").over(Window.partitionBy(ZONE_HOUR).orderBy(F.asc_nulls_first("run_seq")))
     lifetimes = (
-        versions.withColumn("end", replaced_by)
+        with_adjacent(versions, "end", F.lead, "run_seq", ZONE_HOUR, "run_seq")
         .where(F.col("rows") > 0)
         .groupBy("zone_id", F.col("run_seq").alias("start"), "end")
         .agg(

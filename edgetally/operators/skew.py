@@ -1,8 +1,8 @@
 """Keeping work evenly spread over tasks, even when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.session import fixed_task_count
@@ -18,6 +18,29 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str | Sequence[str
     return rows.join(aggregate.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def with_adjacent(
+    rows: DataFrame,
+    name: str,
+    step: Callable[[Column], Column],
+    value: str,
+    keys: Sequence[str],
+    position: str,
+    stretch_bits: int = 16,
+) -> DataFrame:
+    """Add as ``name`` the ``value`` of the key's row before (``step`` is ``F.lag``) or after (``F.lead``) each row.
+
+    ``position`` is a serial number that is unique within a key, with null first. A key is sorted in stretches of
+    ``2 ** stretch_bits`` numbers, and only the two rows at the ends of each stretch meet those of the others.
+    """
+    in_order = Window.partitionBy(*keys, "stretch").orderBy(position)
+    is_inner = F.lag(F.lit(True)).over(in_order) & F.lead(F.lit(True)).over(in_order)
+    # The struct tells a row whose value is null from no row.
+    adjacent = step(F.struct(value)).over(in_order)
+    apart = rows.withColumn("stretch", F.shiftright(position, stretch_bits))
+    ends_together = apart.withColumns({name: adjacent, "stretch": F.when(is_inner, F.col("stretch"))})
+    return ends_together.withColumn(name, F.coalesce(name, adjacent)[value]).drop("stretch")
+
+
 def in_tiles(is_dealt: Column | bool, by: str) -> Column:
     """Generator: the ``tile`` numbers of a row whose join key is cut into as many parts as its column ``tiles`` says.
 

@@ -3,13 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgetally.operators import dashboard
 from edgetally.operators.periods import spanned_by
 from edgetally.operators.reports import classify
-from edgetally.operators.skew import join_aggregate
+from edgetally.operators.skew import join_aggregate, with_adjacent
 from edgetally.plans.catalog import all_plans
 from edgetally.sources.archive import DAILY, MONTHLY, import_facts
 from edgetally.sources.json_lines import append_json
@@ -108,3 +108,19 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(session):
 
     assert is_split(join_aggregate(rows, totals, "key"))
     assert not is_split(rows.join(totals, "key"))
+
+
+@pytest.mark.parametrize("step", [F.lag, F.lead])
+def test_adjacent_rows_are_found_without_sorting_a_hot_key_in_one_task(session, step):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    number = F.col("id")
+    rows = session.range(-3000, 3000).select(
+        F.when(number % 7 == 0, number % 100).alias("key"),
+        F.nullif(number, F.lit(1)).alias("position"),
+        F.nullif(F.hash(number) % 3, F.lit(0)).alias("value"),
+    )
+    found = with_adjacent(rows, "adjacent", step, "value", ["key"], "position", stretch_bits=6)
+    plain = rows.withColumn("adjacent", step("value").over(Window.partitionBy("key").orderBy("position")))
+    assert sorted(found.collect(), key=str) == sorted(plain.collect(), key=str)
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("adjacent").alias("rows")).collect()
+    assert max(task.rows for task in per_task) < 0.5 * sum(task.rows for task in per_task)
