@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.llm.documents import field, unwrapped, utf8, values, wrapped
+from edgetally.llm.html_styles import HIDING_VALUES, resolve_styles
 from edgetally.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 
 # Elements whose content a browser that runs scripts does not show.
@@ -42,8 +43,9 @@ _MAX_TABLE_DEPTH = 16
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """Every row with the ``title`` and the visible ``text`` of its whole page. Nothing is shuffled.
 
-    Left out are scripts, styles, templates and the like, elements with the ``hidden`` attribute or an inline style
-    that hides them, and what a closed ``dialog`` or ``details`` keeps from view. Style sheets are not applied.
+    Left out are scripts, styles, templates and the like, what a closed ``dialog`` or ``details`` keeps from view,
+    and elements that are hidden by their attribute, their inline style or the page's own style sheets (see
+    ``html_styles``). Linked style sheets are not fetched.
 
     A null page has a null text, an empty or wholly hidden one an empty text, and ``title`` is null if there is none.
     Markup of any depth or state of repair gives a result. Repeated rows are each returned.
@@ -62,9 +64,10 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
 def render(html: str) -> tuple[str | None, str]:
     """One page's title and text."""
-    flow, title = _Flow(), None
+    root, flow, title = parse(html), _Flow(), None
+    resolve_styles(root)
     # Each element's layout yields the children that it wants laid out, so that depth is not limited by recursion.
-    pending = [_lay_out(parse(html), flow, _Style())]
+    pending = [_lay_out(root, flow, _Style())]
     while pending:
         if (child := next(pending[-1], None)) is None:
             pending.pop()
@@ -142,17 +145,14 @@ class _Flow:
 
 def _style(element: Element, inherited: _Style) -> _Style | None:
     """None if neither the element nor anything in it is shown."""
-    tag, attributes, declared = element.tag, element.attributes, {}
-    if inline := attributes.get("style"):
-        pairs = (declaration.partition(":") for declaration in inline.lower().split(";"))
-        declared = {name.strip(): value.partition("!")[0].strip() for name, _, value in pairs}
+    tag, attributes, declared = element.tag, element.attributes, element.declared
     is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     display = declared.get("display", "none" if is_hidden else "")
     if tag in _UNSHOWN or display == "none":
         return None
     visibility, spacing = declared.get("visibility"), declared.get("white-space")
     return _Style(
-        visibility == "visible" or (inherited.is_visible and visibility not in ("hidden", "collapse")),
+        visibility == "visible" or (inherited.is_visible and visibility not in HIDING_VALUES["visibility"]),
         spacing.startswith(("pre", "break")) if spacing else inherited.keeps_spaces or tag in _PREFORMATTED,
         not display.startswith(("inline", "contents")) if display else tag in _ON_OWN_LINE,
     )

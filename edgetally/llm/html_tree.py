@@ -51,6 +51,7 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
+        self.declared: dict[str, str] = {}
 
 
 def parse(html: str) -> Element:

@@ -34,6 +34,23 @@ HIDING = {
     '<ul><li hidden>no<li aria-hidden="true">yes</ul><svg><title>no</title><defs/></svg><![if x]>!': "* yes\n\n!",
     "<b hidden><div>no</b></div>yes": "yes",
 }
+STYLE_SHEETS = {
+    '<p class="x ad">no<p id=top>no<p class=Ad>yes<style>/* p{ */ .ad, #top { DISPLAY: none }</style>': "yes",
+    "<style>#a{display:block} P.x{display:none} .x{display:block}</style><p class=x id=a>yes<p class=x>no": "yes",
+    "<style>i{display:none} b{display:none!important}</style><i style=display:inline>yes<b style=display:inline>no": (
+        "yes"
+    ),
+    "<style>@import 'x'; i{display:none} i{display:block} b{content:'}';white-space:pre}</style><i>a</i><b>b  c": (
+        "a\nb  c"
+    ),
+    "<style>@media print{p{display:none}} @media screen{b{visibility:hidden}}</style><p>yes<b>no": "yes",
+    "<style media=print>p{display:none}</style><noscript><style>p{display:none}</style></noscript><p>yes": "yes",
+    "<style>.a,.b{display:none} .open>.a:hover{display:block} nav p{display:none}</style><p class=a>yes<p class=b>no": (
+        "yes"
+    ),
+    "<style>p:not(.a, .b, .c), .d{display:none}</style><p class=b>yes<p class=d>no": "yes",
+    "<style>body{display:none} .a.b{display:none</style><p class=a>yes<p class='b a'>no": "yes",
+}
 LISTS = {
     "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>g": "* a\n* b\n  9. c\n  10. d\n      e\n* f\n\ng",
     "<ol reversed><li>a<li>b</ol><ol><li value=5>c<li hidden>no<li>d</ol>": "2. a\n1. b\n\n5. c\n6. d",
@@ -50,7 +67,7 @@ TABLES = {
 }
 
 
-@pytest.mark.parametrize(("html", "text"), (BLOCKS | HIDING | LISTS | TABLES).items())
+@pytest.mark.parametrize(("html", "text"), (BLOCKS | HIDING | STYLE_SHEETS | LISTS | TABLES).items())
 def test_layout(html, text):
     assert render(html)[1] == text
 
@@ -81,6 +98,18 @@ def test_any_scraps_of_markup_give_a_result(scraps):
     assert isinstance(render("".join(scraps))[1], str)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"{};:,.#>[]()'\"! b", "/*", "*/", "@media ", "display:none", "display:block"])))
+def test_any_scraps_of_a_style_sheet_leave_other_elements_alone(scraps):
+    assert render(f"<style>{''.join(scraps)}</style><p>yes")[1] == "yes"
+
+
+def test_a_large_style_sheet_on_a_large_page():
+    sheet = "".join(f".c{number}{{display:none}} p{{display:block}}" for number in range(0, 20_000, 2))
+    _, text = render(f"<style>{sheet}</style>" + "".join(f"<p class=c{number}>{number}" for number in range(20_000)))
+    assert text.split() == [str(number) for number in range(1, 20_000, 2)]
+
+
 def test_one_wide_cell_does_not_pad_every_row():
     _, text = render(f"<table><td>{'w' * 50_000}<td>end" + "<tr><td>a<td>b" * 2000)
     assert text.count("w") == 50_000 and len(text) < 250_000
