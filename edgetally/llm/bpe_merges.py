@@ -19,11 +19,12 @@ _NONE = 2**_ID_BITS - 1
 """The rank of a pair that cannot merge, and the id of what lies beyond either end of a word."""
 
 LONGEST_SHORT_WORD = 2**_PLACE_BITS - 1
+_WINDOW_STEP = 192
 _BUCKETS = 16_381
 
 
 def merge_tables(vocabulary: Vocabulary) -> Column:
-    """The id of each of the ``bytes``, and the ``ranks`` of all pairs. Catalyst folds this into one literal.
+    """The ids of the ``bytes``, the tokens' ``sizes`` and the pairs' ``ranks``, which Catalyst folds into one literal.
 
     Spark searches a map from front to back, so the rank map is an array of small ones, indexed by a remainder.
     """
@@ -35,16 +36,17 @@ def merge_tables(vocabulary: Vocabulary) -> Column:
             if token[:cut] in ranks and token[cut:] in ranks:
                 pair = ranks[token[:cut]] << _LEFT | ranks[token[cut:]]
                 buckets[pair % _BUCKETS][pair] = rank
-    tables = json.dumps({"bytes": [ranks[bytes([byte])] for byte in range(256)], "ranks": buckets})
-    return F.from_json(F.lit(tables), "bytes array<long>, ranks array<map<string, long>>")
+    byte_ids, sizes = [ranks[bytes([byte])] for byte in range(256)], list(map(len, vocabulary.tokens))
+    tables = json.dumps({"bytes": byte_ids, "sizes": sizes, "ranks": buckets})
+    return F.from_json(F.lit(tables), "bytes array<long>, sizes array<int>, ranks array<map<string, long>>")
 
 
 def fold_merges(word: Column, tables: Column) -> Column:
     """The token ids of a word that is given as non-empty binary. Bind the tables with ``let``, as they are large."""
 
     def merged(ids: Column) -> Column:
-        is_short = F.size(ids) <= LONGEST_SHORT_WORD
-        return F.when(is_short, _merge_singly(ids, tables)).otherwise(_merge_by_rank(ids, tables))
+        if_long = F.coalesce(_merge_in_windows(ids, tables), _merge_by_rank(ids, tables))
+        return F.when(F.size(ids) <= LONGEST_SHORT_WORD, _merge_singly(ids, tables)).otherwise(if_long)
 
     characters = F.split(F.decode(word, "ISO-8859-1"), "")
     return let(F.transform(characters, lambda byte: tables["bytes"][F.ascii(byte)]), merged).cast("array<int>")
@@ -96,8 +98,43 @@ def _merge_singly(ids: Column, tables: Column) -> Column:
     return F.aggregate(ids, unmerged, step, left_ids)
 
 
+def _merge_in_windows(ids: Column, tables: Column) -> Column:
+    """For a long word, in linear time: overlapping windows are folded apart and spliced at a token that both have.
+
+    Tokens are the encoding of their bytes if every two neighbours are the encoding of theirs, and after such a splice
+    all neighbours come from one window. The result is null if two windows share no token, as when a pattern repeats.
+    A placed token is one long, with the offset of its end above its id.
+    """
+
+    def window(start: Column) -> Column:
+        def place(placed: Column, token: Column) -> Column:
+            end = F.shiftright(F.element_at(placed, -1), _ID_BITS) + tables["sizes"][token]
+            return F.concat(placed, F.array(F.shiftleft(end, _ID_BITS) + token))
+
+        tokens = let(F.slice(ids, start + 1, LONGEST_SHORT_WORD), lambda part: _merge_singly(part, tables))
+        origin = F.array(F.shiftleft(start.cast("long"), _ID_BITS))
+        return F.slice(F.aggregate(tokens, origin, place), 2, LONGEST_SHORT_WORD)
+
+    def spliced(windows: Column) -> Column:
+        def between(joints: Column) -> Column:
+            def own(placed: Column, at: Column) -> Column:
+                after = F.coalesce(F.get(joints, at - 1), F.lit(0))
+                return F.filter(placed, lambda one: (one > after) & (one <= joints[at]))
+
+            tokens = F.transform(F.flatten(F.transform(windows, own)), lambda placed: _part(placed, 0))
+            return F.when(F.forall(joints, lambda joint: joint.isNotNull()), tokens)
+
+        def joint(placed: Column, at: Column) -> Column:
+            return F.array_max(F.array_intersect(placed, F.coalesce(F.get(windows, at + 1), placed)))
+
+        return let(F.transform(windows, joint), between)
+
+    last_start = F.size(ids) - (LONGEST_SHORT_WORD - _WINDOW_STEP) - 1
+    return let(F.transform(F.sequence(F.lit(0), last_start, F.lit(_WINDOW_STEP)), window), spliced)
+
+
 def _merge_by_rank(ids: Column, tables: Column) -> Column:
-    """For a long word: each step merges every occurrence of the best pair, from the left.
+    """For a long word that repeats a pattern: each step merges every occurrence of the best pair, from the left.
 
     Spark copies the state at every step, so steps are taken in runs of doubling length until one finds nothing.
     """

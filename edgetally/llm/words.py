@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 # The endings that the split pattern takes as words of their own.
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
@@ -14,12 +14,17 @@ _BYTES_AT_ONCE = 2**18
 
 
 def character_kinds() -> np.ndarray:
-    """What a ``WordSplitter`` needs to know of each code point, by the ``regex`` package's version of Unicode."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(characters), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    """What a ``WordSplitter`` needs to know of each code point.
+
+    Each version of Unicode adds letters and digits, so the classes are taken from tiktoken, with which the models
+    that read the ids split their input. It encodes only what its pattern matches, and leaves out the rest.
+    """
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    kinds, single_bytes = np.full(sys.maxunicode + 1, _OTHER, np.uint8), {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        members = sieve.decode(sieve.encode_ordinary(characters))
+        kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return kinds
 
 

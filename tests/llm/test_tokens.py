@@ -2,6 +2,7 @@ import hashlib
 import pickle
 import random
 import string
+import sys
 from collections import Counter
 
 import numpy as np
@@ -14,10 +15,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from edgetally.llm import bpe, queries
+from edgetally.llm import bpe, bpe_merges, queries
 from edgetally.llm.packing import as_matrix, best_fit_decreasing, pack_documents, write_packed
 from edgetally.llm.vocabulary import SPLIT_PATTERN, Vocabulary, read_vocabulary
-from edgetally.llm.words import WordSplitter, character_kinds
+from edgetally.llm.words import WordSplitter, character_kinds, unpacked
 from tests.comparing import sample_folder
 from tests.llm.corpora import assert_clashing_columns_kept, documents, executed_plan, prose, with_clashing_columns
 
@@ -46,7 +47,11 @@ def plain_encode(vocabulary):
 
 @pytest.fixture(scope="module")
 def splitter() -> WordSplitter:
-    return WordSplitter(character_kinds())
+    """With the character classes of the ``regex`` package, whose version of Unicode need not be tiktoken's."""
+    kinds, characters = np.zeros(sys.maxunicode + 1, np.uint8), "".join(map(chr, range(sys.maxunicode + 1)))
+    for run in regex.finditer(r"(\p{L}+)|(\p{N}+)|(\p{White_Space}+)", characters):
+        kinds[run.start() : run.end()] = run.lastindex
+    return WordSplitter(kinds)
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -57,6 +62,19 @@ def test_words_are_the_matches_of_the_split_pattern(splitter, texts):
     assert splitter.split(batch).to_pylist() == wanted
 
 
+def test_every_character_is_split_as_tiktoken_splits_it():
+    # This made-up vocabulary joins each of three marks to any byte after it, so tokens show where words end.
+    pairs = [bytes([mark, byte]) for mark in b"a1." for byte in range(128, 256)]
+    ranks = Vocabulary((*(bytes([byte]) for byte in range(256)), *pairs)).ranks
+    characters = [chr(point) for point in range(128, sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    text = "".join(f"a{character}1{character}.{character}" for character in characters)
+    encoding = tiktoken.Encoding("marks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ids = encoding.encode_to_numpy(text)
+    starts, data = unpacked(WordSplitter(character_kinds()).split(pa.array([text], pa.binary())).values)
+    is_joined = ~np.isin(np.flatnonzero(data < 128) + 1, starts)
+    assert np.array_equal(is_joined, ids[(ids < 128) | (ids >= 256)] >= 256)
+
+
 @given(st.lists(st.binary(max_size=9)))
 @settings(deadline=None, database=None)
 def test_no_byte_of_broken_utf8_is_lost(splitter, texts):
@@ -75,6 +93,20 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(vocabulary, plain_enco
     assert all(row.decoded == (row.text or "").encode() for row in rows)
 
 
+def test_long_words_without_a_pattern_are_spliced_from_windows(vocabulary, plain_encode, monkeypatch):
+    monkeypatch.setattr(bpe_merges, "_merge_by_rank", lambda ids, tables: ids)
+    chance = random.Random(3)
+    words = ["".join(chance.choices("etaoinsrl", k=size)) for size in (256, 257, 446, 447, 448, 639, 640, 100_000)]
+    rows = bpe.encode(documents(enumerate(words)), vocabulary).collect()
+    assert [len(row.text) for row in rows if row.token_ids == plain_encode(row.text)] == list(map(len, words))
+
+
+def test_long_words_whose_windows_are_out_of_step(vocabulary, plain_encode):
+    words = [lead + pattern * 400 for lead in ("", "t", "the", "stone") for pattern in ("a", "ha", "ion", "tests")]
+    rows = bpe.encode(documents(enumerate([*words, " " + "-" * 999])), vocabulary).collect()
+    assert [row.text for row in rows if row.token_ids != plain_encode(row.text)] == []
+
+
 def test_decoding_single_bytes_and_unknown_ids(spark, vocabulary):
     half_a_character = vocabulary.ranks[b"\xc3"]
     ids = spark.createDataFrame(pa.table({"ids": [[half_a_character], [-1, None, 10**6], [], None]}))
