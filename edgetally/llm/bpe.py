@@ -6,7 +6,6 @@ words, and the texts then look their words up where they lie: neither texts nor
 
 import base64
 import io
-import json
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.evaluation import let
-from edgetally.llm.bpe_merges import LONGEST_SHORT_WORD, fold_merges, merge_tables
+from edgetally.llm.bpe_merges import LONGEST_SHORT_WORD, fold_merges, large_literal, merge_tables
 from edgetally.llm.documents import field, unwrapped, utf8, wrapped
 from edgetally.llm.vocabulary import Vocabulary
 from edgetally.llm.words import WordSplitter, character_kinds, packed, unpacked
@@ -76,9 +75,8 @@ def encode(
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. Null stays null; null ids and those outside the vocabulary add nothing."""
-    listing = json.dumps([base64.b64encode(token).decode() for token in vocabulary.tokens])
-    pieces = F.from_json(F.lit(listing), "array<binary>").cast("array<string>")
-    return _joined(F.transform(token_ids, lambda token_id: F.get(pieces, token_id)))
+    pieces = large_literal([base64.b64encode(token).decode() for token in vocabulary.tokens], "array<binary>")
+    return _joined(let(pieces, lambda bound: F.transform(token_ids, lambda at: F.get(bound, at).cast("string"))))
 
 
 def _joined(pieces: Column) -> Column:

@@ -21,6 +21,17 @@ _NONE = 2**_ID_BITS - 1
 LONGEST_SHORT_WORD = 2**_PLACE_BITS - 1
 _WINDOW_STEP = 192
 _BUCKETS = 16_381
+_PRINTED_ARGUMENTS = 25
+
+
+def large_literal(value: object, data_type: str) -> Column:
+    """A constant of some megabytes that stays out of the plan's printed form. Bind it with ``let``.
+
+    Spark prints a plan at each adaptive step and keeps the text on the heap long after the query. By default it
+    prints only a call's first arguments, so the constant comes after that many nulls, which Catalyst cannot remove.
+    """
+    constant = F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+    return let(F.lit(None).cast(data_type), lambda null: F.coalesce(*[null] * _PRINTED_ARGUMENTS, constant))
 
 
 def merge_tables(vocabulary: Vocabulary) -> Column:
@@ -37,8 +48,8 @@ def merge_tables(vocabulary: Vocabulary) -> Column:
                 pair = ranks[token[:cut]] << _LEFT | ranks[token[cut:]]
                 buckets[pair % _BUCKETS][pair] = rank
     byte_ids, sizes = [ranks[bytes([byte])] for byte in range(256)], list(map(len, vocabulary.tokens))
-    tables = json.dumps({"bytes": byte_ids, "sizes": sizes, "ranks": buckets})
-    return F.from_json(F.lit(tables), "bytes array<long>, sizes array<int>, ranks array<map<string, long>>")
+    tables = {"bytes": byte_ids, "sizes": sizes, "ranks": buckets}
+    return large_literal(tables, "struct<bytes: array<long>, sizes: array<int>, ranks: array<map<string, long>>>")
 
 
 def fold_merges(word: Column, tables: Column) -> Column:

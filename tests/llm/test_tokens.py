@@ -19,6 +19,7 @@ from edgetally.llm import bpe, bpe_merges, queries
 from edgetally.llm.packing import as_matrix, best_fit_decreasing, pack_documents, write_packed
 from edgetally.llm.vocabulary import SPLIT_PATTERN, Vocabulary, read_vocabulary
 from edgetally.llm.words import WordSplitter, character_kinds, unpacked
+from edgetally.session import default_settings
 from tests.comparing import sample_folder
 from tests.llm.corpora import assert_clashing_columns_kept, documents, executed_plan, prose, with_clashing_columns
 
@@ -127,9 +128,12 @@ def test_the_sample_documents_are_encoded_in_place(spark, plain_encode):
         wanted.append((row["doc_id"], len(ids), *digests))
     result = queries.bpe_round_trip(spark, folder)
     assert sorted(map(tuple, result.collect())) == sorted(wanted)
+    assert len(executed_plan(result)) < 100_000
+    with default_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        whole_plan = executed_plan(result)
     # The rank map must be a constant of the plan, or it would be parsed for every row.
-    assert not any(step in executed_plan(result) for step in ("hashpartitioning", "from_json("))
-    assert executed_plan(result).partition("Initial Plan")[0].count("ISO-8859-1") == 1
+    assert len(whole_plan) > 1_000_000 and not any(step in whole_plan for step in ("hashpartitioning", "from_json("))
+    assert whole_plan.partition("Initial Plan")[0].count("ISO-8859-1") == 1
 
 
 def test_broadcast_values_can_be_read_by_executors_that_lack_the_package(spark, vocabulary, monkeypatch):
