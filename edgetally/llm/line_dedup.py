@@ -43,7 +43,7 @@ _UNITS_AT_ONCE = 2**17
 def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
-    min_bytes: int = 20,
+    min_bytes: int = 1,
     passage_bytes: int | None = 100,
     rank_column: str | None = None,
     id_column: str = "doc_id",
@@ -55,14 +55,14 @@ def remove_repeated_units(
     shortest run of whole sentences that has ``passage_bytes`` (``None`` for no such units). They are measured and
     compared with case folded, white space collapsed and none left between sentences. Earlier means a lower value in
     the numeric or timestamp ``rank_column`` if there is one, then a smaller id, then further left. Nulls come last.
-    Units are judged on the input, not on what is left of it.
+    Units are judged on the input, not on what is left of it. By default no line or paragraph is too short to count.
 
     Every row is returned with what remains of its text, unchanged otherwise, and with
 
     - ``removed``: the maximal removed runs, as half-open UTF-8 byte offsets ``start`` and ``end`` in the original;
     - ``n_removed``: their total size.
 
-    A null text stays null, blank units stay, and a text that is wholly repeated becomes empty. Rows with the same
+    A null text stays null, blank units stay, and a text that is wholly repeated keeps nothing else. Rows with the same
     id and text are one document, of their lowest rank, and get the same result. Texts of any length are read whole.
     """
     if unit not in UNIT_PATTERNS:

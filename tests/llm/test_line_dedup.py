@@ -25,7 +25,8 @@ def without(text: str, spans: list) -> str:
     return data.decode()
 
 
-def test_lines_equal_brute_force_and_keep_their_offsets():
+@pytest.mark.parametrize(("options", "least"), [({}, 1), ({"min_bytes": 20}, 20)])
+def test_lines_equal_brute_force_and_keep_their_offsets(options, least):
     chance = random.Random(5)
     stock = [prose(seed, chance.randint(1, 7), "south") for seed in range(150)] + ["", "  "]
     dress = [str, str.upper, lambda line: f" {line}\r", lambda line: line.replace(" ", " \t")]
@@ -35,14 +36,20 @@ def test_lines_equal_brute_force_and_keep_their_offsets():
         wanted.append("")
         for line in re.findall(".*\n?", text):
             form = " ".join(line.lower().split())
-            wanted[-1] += "" if form in seen and len(form.encode()) >= 20 else line
+            wanted[-1] += "" if form in seen and len(form.encode()) >= least else line
             seen.add(form)
-    rows = sorted(remove_repeated_units(documents(reversed(list(enumerate(texts))))).collect())
+    rows = sorted(remove_repeated_units(documents(reversed(list(enumerate(texts)))), **options).collect())
     assert [row.text for row in rows] == wanted != texts
     assert [without(text, row.removed) for text, row in zip(texts, rows)] == wanted
     assert all(one.end < other.start for row in rows for one, other in zip(row.removed, row.removed[1:]))
 
 
+def test_a_repeated_line_is_cut_however_short_it_is():
+    menu = "Home\nAbout us\n©\nx\n"
+    texts = [menu, f"{menu}News", menu, "Again.\n" * 200, f"{menu}\n{menu}"]
+    assert cleaned(enumerate(texts)) == [menu, "News", "", "Again.\n", "\n"]
+
+
 def test_a_passage_inside_a_line_is_cut_at_its_sentences():
     passage, before, after = prose("passage", 56), prose("before", 16), prose("after", 16)
     texts = [f"{prose(1, 16)} {passage}", f"{before} {passage} {after}", f"glued{passage}on", prose("clean", 300)]
@@ -97,7 +104,7 @@ def test_every_repeated_line_of_the_sample_documents_is_cut(spark):
     assert [row.doc_id for row in rows] == sorted(texts)
     for row in rows:
         assert row.text == without(texts[row.doc_id], row.removed) and row.n_chars == len(row.text)
-        for line in re.finditer(rb".{40,}", texts[row.doc_id].encode()):
+        for line in re.finditer(rb".*\S.*", texts[row.doc_id].encode()):
             assert line[0] not in seen or any(start <= line.start() and line.end() <= end for start, end in row.removed)
             seen.add(line[0])
     assert sum(len(row.text) for row in rows) > 0.7 * sum(map(len, texts.values()))

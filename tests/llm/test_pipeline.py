@@ -41,6 +41,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(len(row.token_bytes) == 4 * row.n_tokens for row in encoded)
 
 
+def test_short_repeated_lines_are_cut_and_documents_of_nothing_else_dropped(spark):
+    docs = documents([(1, "Home\nHelp\nOne", None, None, 13), (2, "Home\nHelp\nTwo"), (3, "Help\n\nHome")])
+    rows = sorted(corpus_pipeline.cut_repeated_lines(spark, docs, "unused").collect())
+    assert [(row.doc_id, row.text, row.n_chars) for row in rows] == [(1, "Home\nHelp\nOne", 13), (2, "Two", 3)]
+
+
 def test_an_empty_corpus(spark):
     assert stage_results(spark, documents([])) == [[]] * 5
 
