@@ -6,13 +6,13 @@ grouped; the texts move once, to meet their cuts.
 
 A passage is often pasted into the middle of a line, where it equals no whole line. So runs of sentences within a
 line are units too. A long sentence counts as several, cut after the words that a hash picks, so that a passage is
-cut alike wherever it stands even if it has no punctuation.
+cut alike wherever it stands even if it has no punctuation. No part has more than 12 words.
 """
 
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ _SENTENCE = re.compile(f"[^{_STOPS}]++[{_STOPS}]*+|[{_STOPS}]++")
 _WORD = re.compile(r"\s*\S+")
 _LONG_SENTENCE_BYTES = 100
 _WORDS_PER_PART = 6
+_MAX_PART_WORDS = 12
 _KEEP_BYTES = "surrogateescape"
 _UNITS_AT_ONCE = 2**17
 
@@ -131,13 +132,29 @@ def _sentences(unit: str) -> Iterator[tuple[bytes, int]]:
             yield form, len(sentence.encode("utf-8", _KEEP_BYTES))
             continue
         start, words, originals = 0, form.split(b" "), _WORD.findall(sentence.rstrip())
-        stops = [at for at, checksum in enumerate(map(zlib.crc32, words[:-1]), 1) if checksum % _WORDS_PER_PART == 0]
-        for stop in [*stops, len(words)]:
+        for stop in _part_stops(words):
             size = len("".join(originals[start:stop]).encode("utf-8", _KEEP_BYTES))
             yield b" " * (start > 0) + b" ".join(words[start:stop]), size
             start = stop
 
 
+def _part_stops(words: list[bytes]) -> list[int]:
+    """The number of words up to the end of each part.
+
+    A part ends after a word whose checksum divides by ``_WORDS_PER_PART``. Among any ``_MAX_PART_WORDS`` words in a
+    row without such a word, one ends after each word with the least checksum. Neither rule depends on position.
+    """
+    checksums = list(map(zlib.crc32, words[:-1]))
+    stops = [at for at, checksum in enumerate(checksums, 1) if checksum % _WORDS_PER_PART == 0] + [len(words)]
+    further = set()
+    for start, stop in pairwise([0, *stops]):
+        for first in range(start, stop - _MAX_PART_WORDS):
+            window = checksums[first : first + _MAX_PART_WORDS]
+            least = min(window)
+            further.update(at for at, checksum in enumerate(window, first + 1) if checksum == least)
+    return sorted([*stops, *further])
+
+
 def _as_batch(owners: list, counts: list[int], digests: list[bytes], offsets: list[int]) -> pa.RecordBatch:
     doc, variant, rank = (np.repeat(column, counts) for column in zip(*owners))
     start, end = np.array(offsets, np.int32).reshape(-1, 2).T

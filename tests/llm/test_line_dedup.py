@@ -1,5 +1,6 @@
 import random
 import re
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,6 +66,22 @@ def test_a_passage_without_punctuation_is_cut_between_its_words():
     assert second.startswith(before) and second.endswith(after) and len(second.split()) < 80 + 20 + 80
 
 
+def test_a_passage_without_a_word_that_the_hash_picks_is_cut_too():
+    words = prose("passage", 200).replace(".", "").lower().split()
+    passage = " ".join(word for word in words if zlib.crc32(word.encode()) % line_dedup._WORDS_PER_PART)
+    texts = [f"one {passage} two", f"three four five {passage.upper()} six"]
+    first, second = cleaned(enumerate(texts))
+    assert first == texts[0]
+    assert second.startswith("three four five") and second.endswith("six") and len(second.split()) <= 4 + 2 * 12
+
+
+@pytest.mark.parametrize("pattern", ["and ", "and so "])
+def test_a_run_of_the_same_words_is_cut(pattern):
+    # These junk runs are made up for the test.
+    _, second = cleaned(enumerate([f"one {pattern * 150}two", f"three {pattern * 85}four"]))
+    assert second.startswith("three") and second.endswith("four") and len(second.split()) <= 2 + 2 * 12
+
+
 def test_paragraphs_match_however_they_are_wrapped():
     texts = [f"{NOTICE}\n\nfirst", f"second\n \n{NOTICE.replace(' ', chr(10), 2)}\n\n\nlast", f"{NOTICE}\nand more"]
     assert cleaned(enumerate(texts), unit="paragraph") == [texts[0], "second\n \nlast", texts[2]]
