@@ -1,7 +1,7 @@
 """An element tree for HTML as it is really written, with the tags that the standard lets authors leave out."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Set
 from html.parser import HTMLParser
 
@@ -41,8 +41,6 @@ _ENDS = {
     **dict.fromkeys(CELLS, (CELLS | {"caption"}, _TABLE_SCOPE)),
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (ROW_GROUPS | {"caption"}, _TABLE_SCOPE)),
 }
-# How far up a tag looks for the element that it ends. This keeps absurdly deep pages linear in time.
-_SEARCH_DEPTH = 512
 # Python refuses to read an integer of thousands of digits, and eight are already more than any character has.
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -66,10 +64,13 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.root = Element("body", {})
-        self._open, self._counts = [self.root], Counter()
+        # An element that ends before those inside it leaves None behind, so that their depths stay as they are.
+        self._open: list[Element | None] = [self.root]
+        # For each tag, the depths of its open elements, innermost last. This keeps pages of any depth linear in time.
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _WRAPPERS or (tag in _TABLE_PARTS and not self._counts["table"]):
+        if tag in _WRAPPERS or (tag in _TABLE_PARTS and not self._depths["table"]):
             return
         if tag in _ENDS:
             self._end(*_ENDS[tag])
@@ -89,7 +90,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
-        if self._open[-1].tag == tag and (self._counts["svg"] or self._counts["math"] or tag not in BLOCKS):
+        if self._open[-1].tag == tag and (self._depths["svg"] or self._depths["math"] or tag not in BLOCKS):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
@@ -104,8 +105,8 @@ class _TreeBuilder(HTMLParser):
             self._append(Element("br", {}))
         elif not self._end({tag}, _SCOPE | BLOCKS if tag in _FORMATTING else _SCOPE):
             # A block that is still open inside the formatting goes on, but what follows that block lies outside.
-            if at := self._find({tag}, _SCOPE):
-                self._counts[self._open.pop(at).tag] -= 1
+            if self._find({tag}, _SCOPE):
+                self._open[self._depths[tag].pop()] = None
 
     def handle_data(self, data: str) -> None:
         parent = self._open[-1]
@@ -120,8 +121,8 @@ class _TreeBuilder(HTMLParser):
     def _start(self, element: Element) -> None:
         self._append(element)
         if element.tag not in _VOID:
+            self._depths[element.tag].append(len(self._open))
             self._open.append(element)
-            self._counts[element.tag] += 1
 
     def _append(self, node: Element | str) -> None:
         is_misplaced = self._open[-1].tag in _TABLE_FRAME and getattr(node, "tag", None) not in _TABLE_PARTS
@@ -132,14 +133,14 @@ class _TreeBuilder(HTMLParser):
             self._open[-1].children.append(node)
 
     def _find(self, tags: Set[str], scope: Set[str]) -> int:
-        """The depth of the innermost open element with one of the tags, or 0."""
-        if any(self._counts.get(tag) for tag in tags):
-            for at in range(len(self._open) - 1, max(0, len(self._open) - _SEARCH_DEPTH), -1):
-                if self._open[at].tag in tags:
-                    return at
-                if self._open[at].tag in scope:
-                    break
-        return 0
+        """The depth of the innermost open element with one of the tags, or 0 if there is none within the scope."""
+        if self._open[-1].tag in tags:
+            return len(self._open) - 1
+        at = self._innermost(tags)
+        return at if at and at >= self._innermost(scope) else 0
+
+    def _innermost(self, tags: Set[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
 
     def _end(self, tags: Set[str], scope: Set[str]) -> bool:
         if at := self._find(tags, scope):
@@ -151,5 +152,6 @@ class _TreeBuilder(HTMLParser):
             self._close_from(at + 1)
 
     def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._counts[self._open.pop().tag] -= 1
+        while len(self._open) > depth or self._open[-1] is None:
+            if element := self._open.pop():
+                self._depths[element.tag].pop()

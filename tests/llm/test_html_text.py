@@ -88,6 +88,26 @@ def test_deep_nesting(opening):
     assert text.count("x") == 3000 and len(text) < 3000 * 50
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div hidden>{}no</div>yes", "yes"),
+        ("<template>{}no</template>yes", "yes"),
+        ("<p hidden>{}no<p>yes", "yes"),
+        ("<ul><li hidden>{}no<li>yes", "* yes"),
+        ("<table><td hidden>{}no<td>yes</table>", "yes"),
+        ("<b hidden><i><div>{}no</b></i></div>yes", "yes"),
+        ("yes<div hidden><table><td>{}</div>no", "yes"),
+    ],
+)
+def test_elements_end_alike_however_many_tags_are_left_open_in_them(page, text):
+    assert [render(page.format("<span>" * count))[1] for count in (1, 600, 20_000)] == [text] * 3
+
+
+def test_many_end_tags_that_are_out_of_scope_in_a_deep_page():
+    assert render("<div><table><td>" + "<span>" * 50_000 + "</div>" * 50_000 + "a<td>b")[1] == "a  b"
+
+
 def test_character_numbers_of_any_length():
     assert render(f"&#{'0' * 5000}65;&#{'9' * 5000};")[1] == "A\N{REPLACEMENT CHARACTER}"
 
