@@ -10,6 +10,7 @@ from edgetally.jobs.live_views import LiveViews
 from edgetally.operators.dashboard import DEFAULT_GRANULARITY, DEFAULT_PERIOD
 from edgetally.operators.totals import control_totals
 from edgetally.plans.inputs import archive_copy, archive_layout, as_of, classified, current_rules, facts, zones
+from edgetally.session import default_settings
 from edgetally.sources.inputs import locate_input
 from edgetally.sources.scratch import Scratch, materialize
 
@@ -23,6 +24,9 @@ NOISY_ZONES = """
     LEFT JOIN v_top_spam_30d AS target ON target.zone_id = days.zone_id AND target.rank = 1
 """
 
+# Spark would otherwise give one task a zone's rows from every branch of a union that is split by zone.
+_OWN_TASKS_FOR_EACH_VIEW = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the archive and its six views, and give the rows and requests behind each name."""
@@ -37,14 +41,16 @@ def live_views(spark: SparkSession, folder: str) -> DataFrame:
     with LiveViews(spark, location, now, current_rules(spark, folder)) as live:
 
         def figures(stage: str) -> DataFrame:
-            totals = views.view_totals(spark, live.names, ["zone_id"])
-            return materialize(totals.select(F.lit(stage).alias("stage"), "*"))
+            return views.view_totals(spark, live.names, ["zone_id"]).select(F.lit(stage).alias("stage"), "*")
 
-        published = figures("published")
+        published = materialize(figures("published"))
         collect.collect(spark, landing, location, landing_format)
+        # A query keeps the files and the clock that the names had when it was made. Run as one job, the last two
+        # stages therefore stay apart, yet share the scans and shuffles of every view that the clock leaves alone.
         collected = figures("collected")
         live.set_clock(now + timedelta(weeks=1))
-        return published.union(collected).union(figures("week_later"))
+        with default_settings(spark, _OWN_TASKS_FOR_EACH_VIEW):
+            return published.union(materialize(collected.union(figures("week_later"))))
 
 
 def adhoc_sql(

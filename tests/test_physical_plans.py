@@ -14,8 +14,10 @@ from edgetally.plans.catalog import all_plans
 from edgetally.sources.archive import DAILY, MONTHLY, import_facts
 from edgetally.sources.json_lines import append_json
 from edgetally.sources.landing import read_landed
-from tests.comparing import sample_folder
-from tests.rows import NOW, at, chunk, fact, facts, landed, values
+from edgetally.sources.scratch import materialize
+from tests.comparing import assert_same_table, expected, sample_folder
+from tests.odd_tables import write_tables
+from tests.rows import NOW, at, body, chunk, fact, facts, group, landed, values
 
 
 @pytest.fixture
@@ -29,6 +31,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_as_run(rows: DataFrame) -> str:
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
 def plan_of(session, name: str) -> str:
     return physical_plan(all_plans()[name](session, sample_folder("sf0.001")))
 
@@ -94,6 +101,23 @@ def test_sql_about_one_day_prunes_the_other_days(session, tmp_path):
         assert values(pruned) == [(at(-100).date(),)]
 
 
+def test_moving_the_clock_reads_only_the_three_recent_views_again(session, tmp_path, monkeypatch):
+    def count_scans(rows: DataFrame) -> DataFrame:
+        scans.append(plan_as_run(rows).count("FileScan"))
+        return materialize(rows)
+
+    scans, ageing = [], fact("/blog/a", 3, hour=-24 * 28)
+    stored = [ageing, ageing, fact(None, hour=-9), fact("", None, hour=-9, country=None), fact(zone=None)]
+    run = chunk(1, -2, 0, body(group(-1, "/blog/b")))
+    folder = write_tables(tmp_path, {"requests_hourly": [*stored, fact("/gone")], "landed_responses": [run, run]})
+    monkeypatch.setattr("edgetally.plans.publishing.materialize", count_scans)
+    figures = all_plans()["live_views"](session, folder)
+    assert_same_table(figures.toArrow(), expected(folder, "live_views"))
+    assert sum(scans) == 6 + 6 + 3
+    per_task = figures.groupBy(F.input_file_name()).agg(F.count_distinct("stage").alias("stages"))
+    assert set(values(per_task, "stages")) == {(1,)}
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
