@@ -1,20 +1,26 @@
 """Counting each request of a live log once, however late a copy of it comes."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgetally.functions.times import MINUTE_MICROS
 from edgetally.sources.table import Layout, Table
-from edgetally.streaming.runner import Batch, Preparation, Sink, start_job
+from edgetally.streaming.runner import Batch, Preparation, Sink, start_job, store_batch
 
 _SEEN = "request_id bigint, zone_id bigint, ts timestamp, batch_id bigint"
 
 
 def start_log_job(
-    log: DataFrame, prepare: Preparation, sink: Sink, location: str, every: str | None, layout: Layout
+    log: DataFrame,
+    prepare: Preparation,
+    sink: Sink,
+    location: str,
+    every: str | None,
+    layout: Layout,
+    measures: Sequence[Column] = (),
 ) -> StreamingQuery:
     """Like ``start_job``, but the sink gets each request only in the first batch that has it.
 
@@ -29,9 +35,9 @@ def start_log_job(
             earlier = seen.read(touched).where(F.col("batch_id") < batch.id).select("request_id", minute)
             minutes = batch.scratch.materialize(batch.rows.select(minute).distinct())
             new = batch.rows.join(earlier.join(minutes, "minute", "left_semi"), "request_id", "left_anti")
-            batch = replace(batch, rows=batch.scratch.materialize(new))
+            batch = store_batch(batch.id, new, batch.scratch, measures)
         if not batch.is_in(seen):
             seen.write(batch.rows.withColumn("batch_id", F.lit(batch.id)), batch_id=batch.id)
         sink(batch)
 
-    return start_job(log, lambda rows: prepare(rows).distinct(), drop_copies, location, every)
+    return start_job(log, lambda rows: prepare(rows).distinct(), drop_copies, location, every, measures)

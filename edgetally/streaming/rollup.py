@@ -5,12 +5,12 @@ hours in the same way, but it silently drops a request that counts if its file i
 open hours wait in a table, and such a straggler is added to its published hour instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgetally.functions.numbers import EXACT_WEIGHT
-from edgetally.functions.times import hour_number, hour_start, plus_hours
+from edgetally.functions.times import HOUR_SECONDS, hour_number, hour_start, plus_hours
 from edgetally.jobs.derived import SET_ASIDE
 from edgetally.limits import LATENESS_HOURS
 from edgetally.operators.rollup import SUM_COLUMNS, add_up, as_sums, with_estimates
@@ -40,7 +40,9 @@ def start_hourly_rollup(
         if not batch.is_in(open_hours):
             _close_hours(batch, open_hours, facts)
 
-    return start_log_job(log, _with_reason_to_set_aside, sink, location, every, layout)
+    counted_hour = F.when(F.col("reason").isNull(), hour_number("ts"))
+    span = [F.min(counted_hour).alias("oldest"), F.max(counted_hour).alias("newest")]
+    return start_log_job(log, _with_reason_to_set_aside, sink, location, every, layout, span)
 
 
 def _with_reason_to_set_aside(requests: DataFrame) -> DataFrame:
@@ -51,16 +53,24 @@ def _with_reason_to_set_aside(requests: DataFrame) -> DataFrame:
 def _close_hours(batch: Batch, open_hours: Table, facts: Table) -> None:
     """The open hours are written last, so a replay starts from the same state as the first attempt did."""
     counted = batch.rows.where(F.col("reason").isNull())
-    hour = hour_number("ts")
-    oldest, newest = counted.agg(F.min(hour), F.max(hour)).first()
+    oldest, newest = batch.measured["oldest"], batch.measured["newest"]
     if newest is None:
         return
     was_open_from = open_hours.properties.get("open_from", min(oldest, newest - LATENESS_HOURS))
     open_from = max(was_open_from, newest - LATENESS_HOURS)
-    sums = open_hours.read().unionByName(as_sums(counted))
+    waiting, closes = open_hours.read(), _is_before(open_from)
+
+    def sums(hours: Column) -> DataFrame:
+        return waiting.where(hours).unionByName(as_sums(counted.where(hours)))
+
     if not batch.is_in(facts):
-        restated = facts.partitions_of(counted.where(hour < was_open_from)) if oldest < was_open_from else set()
+        restated = facts.partitions_of(counted.where(_is_before(was_open_from))) if oldest < was_open_from else set()
         published = facts.read(restated).select(*FACT_KEY, *SUM_COLUMNS)
-        closed = with_estimates(add_up(sums.where(hour < open_from).unionByName(published)))
+        closed = with_estimates(add_up(sums(closes).unionByName(published)))
         facts.write(closed, replacing=restated, batch_id=batch.id)
-    open_hours.overwrite(add_up(sums.where(hour >= open_from)), batch_id=batch.id, open_from=open_from)
+    open_hours.overwrite(add_up(sums(~closes)), batch_id=batch.id, open_from=open_from)
+
+
+def _is_before(hour: int) -> Column:
+    """Unlike a test of ``hour_number``, this is pushed into a scan, which then skips the pages of other hours."""
+    return F.col("ts") < F.timestamp_seconds(F.lit(hour * HOUR_SECONDS))

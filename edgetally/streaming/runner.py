@@ -5,10 +5,11 @@ with the same id and rows. A sink therefore either writes in a way that can be r
 its rows and skips a batch that it already has.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 
 from edgetally.sources.scratch import Scratch
@@ -22,6 +23,7 @@ class Batch:
     id: int
     rows: DataFrame
     scratch: Scratch
+    measured: Mapping[str, Any]
 
     def is_in(self, table: Table) -> bool:
         """Whether the table was already written with ``batch_id`` set to this batch or a later one."""
@@ -32,8 +34,24 @@ Preparation = Callable[[DataFrame], DataFrame]
 Sink = Callable[[Batch], None]
 
 
-def start_job(stream: DataFrame, prepare: Preparation, sink: Sink, location: str, every: str | None) -> StreamingQuery:
-    """Hand each prepared micro-batch to the sink.
+def store_batch(batch_id: int, rows: DataFrame, scratch: Scratch, measures: Sequence[Column]) -> Batch:
+    """Compute the rows once. The named aggregates in ``measures`` are taken on the way, and so cost no scan."""
+    if not measures:
+        return Batch(batch_id, scratch.materialize(rows), scratch, {})
+    observation = Observation()
+    stored = scratch.materialize(rows.observe(observation, *measures))
+    return Batch(batch_id, stored, scratch, observation.get)
+
+
+def start_job(
+    stream: DataFrame,
+    prepare: Preparation,
+    sink: Sink,
+    location: str,
+    every: str | None,
+    measures: Sequence[Column] = (),
+) -> StreamingQuery:
+    """Hand each prepared micro-batch to the sink, with the values of ``measures`` over its rows as ``measured``.
 
     The job runs at an interval such as ``"5 minutes"``, or without one until the files that are there now are done.
     """
@@ -41,7 +59,7 @@ def start_job(stream: DataFrame, prepare: Preparation, sink: Sink, location: str
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            sink(Batch(batch_id, scratch.materialize(prepare(rows)), scratch))
+            sink(store_batch(batch_id, prepare(rows), scratch, measures))
 
     writer = stream.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -13,6 +13,7 @@ from edgetally.jobs.derived import SET_ASIDE
 from edgetally.schemas import INPUT_TABLES
 from edgetally.sources.archive import replace_window
 from edgetally.sources.inputs import read_input, stream_files
+from edgetally.sources.parquet import write_parquet
 from edgetally.sources.table import Table
 from edgetally.streaming import bursts, collector_status, ingest, live_totals, rollup
 from tests.comparing import assert_same_table, expected
@@ -152,6 +153,37 @@ def test_each_hour_is_appended_once_when_it_closes(spark, tmp_path):
     assert values(feed.table(SET_ASIDE), "request_id", "reason") == [(3, "no_status"), (6, "too_late")]
 
 
+def test_the_rollup_scans_a_batch_only_to_write_and_only_the_hours_that_it_needs(spark, tmp_path, monkeypatch):
+    def write(rows, location, partition_by):
+        plans[location.rpartition("/data/")[0].rpartition("/")[2]] = rows._jdf.queryExecution().simpleString()
+        write_parquet(rows, location, partition_by)
+
+    def collect(rows):
+        raise AssertionError(f"a scan only for {rows.columns}")
+
+    plans, feed = {}, Feed(spark.newSession(), tmp_path, "stream_rollup_hourly")
+    feed.spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    monkeypatch.setattr("edgetally.sources.table.write_parquet", write)
+    monkeypatch.setattr(type(spark.range(0)), "collect", collect)
+    feed.deliver(request(1, at(0)), request(2, at(9)))
+    assert "LessThan(ts," in plans["job"]
+    assert "GreaterThanOrEqual(ts," in plans["open_hours"]
+
+
+def test_only_new_and_counted_requests_close_hours(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_rollup_hourly")
+    unknown = request(1, at(1, microseconds=-1), None, country=None, interval=None, size=None)
+    feed.add()
+    feed.add(request(2, at(20), status=None))
+    feed.add(unknown, unknown, request(3, at(1), ""), request(4, at(4)))
+    feed.add(unknown, request(4, at(4)))
+    feed.add()
+    feed.deliver(request(5, at(20), received=at(30)), request(6, None, received=at(20)))
+    assert values(feed.table().drop("weight")) == [(1, at(0), "", "", 200, 1, 1.0, 1, 0)]
+    assert values(feed.table("open_hours"), "ts", "count") == [(at(1), 1), (at(4), 1)]
+    assert values(feed.table(SET_ASIDE), "request_id", "reason") == [(2, "no_status"), (5, "too_late")]
+
+
 def test_a_late_request_joins_two_bursts(spark, tmp_path):
     def probe(number: int, minute: float, path: str = "/x") -> tuple:
         return request(number, at(minutes=minute), path)
