traffic_cube: gather a zone block's sums before expanding them

Symptom: The tasks that expand sums to the sixteen levels held most of the expanded rows in memory, and spill once the archive is large.
Evidence: Only rows of one zone block can merge, but each block was scattered over all tasks. On 2.5 million archive rows that stage kept 6,690,245 rows, with 193 MB in one task.
Fix: The sums are rebalanced by zone block before the expansion, so they merge inside the task. Spark sizes these partitions and splits a large one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 545 -> 348 s, shuffle 2.77 -> 1.80 GB, spill 1.40 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 2677 -> 2078 s, shuffle 19.88 -> 10.25 GB, spill 11.06 -> 5.59 GB, read 1.59 -> 1.59 GB, longest task 74 -> 66 s, peak JVM execution memory of a task 3490 -> 906 MB; with hot keys, at 1 GB of input CPU 515 -> 285 s, shuffle 2.76 -> 1.80 GB, spill 1.39 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -72,6 +72,10 @@ def traffic_cube(classified: DataFrame) -> DataFrame:
     A null dimension means all, and ``level`` has a bit set for each. Facts are first summed per block of 64 zone
     ids, whose zones are the bits of one integer. The sixteen-fold expansion applies only to those sums, and zones
     are counted exactly by merging bits, without a row for every zone in every cell.
+
+    A block's sums are brought together before they are expanded, since only rows of one block can merge. Scattered
+    over the tasks, most expanded rows would stay in memory. However busy a block is, it has no more sums than level 0
+    has rows, and adaptive execution can still split it.
     """
     dimensions = ["month", "category", "country", "status"]
     sums = [F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")]
@@ -88,6 +92,7 @@ def traffic_cube(classified: DataFrame) -> DataFrame:
     return (
         keyed.groupBy("zone_block", *dimensions)
         .agg(*sums, zone_bits)
+        .hint("rebalance", "zone_block")
         .groupingSets(subsets, "zone_block", *dimensions)
         .agg(F.grouping_id().cast("int").alias("level"), *sums, zone_bits)
         .groupBy("level", *dimensions)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgetally.operators import dashboard
+from edgetally.operators import dashboard, totals
 from edgetally.operators.periods import spanned_by
 from edgetally.operators.reports import classify
 from edgetally.operators.skew import join_aggregate, with_adjacent
 from edgetally.plans.catalog import all_plans
+from edgetally.plans.inputs import classified
 from edgetally.sources.archive import DAILY, MONTHLY, import_facts
 from edgetally.sources.json_lines import append_json
 from edgetally.sources.landing import read_landed
@@ -69,6 +70,13 @@ def test_a_body_is_parsed_once_and_never_shuffled(session, name):
     assert "Exchange" not in plan.partition("from_json")[2]
 
 
+def test_the_cube_brings_the_sums_of_a_zone_block_together_before_expanding_them(session):
+    expanded = plan_as_run(totals.traffic_cube(classified(session, sample_folder("sf0.001")))).partition("Expand")[2]
+    shuffle, _, shuffled = expanded.partition("Exchange ")[2].partition("\n")
+    assert re.match(r"hashpartitioning\(zone_block#\d+L, \d+\), REBALANCE", shuffle)
+    assert "partial_sum" in shuffled and shuffled.count("FileScan") == 1
+
+
 def test_copies_of_chunks_are_dropped_without_shuffling_groups(session):
     assert "Exchange hashpartitioning" not in plan_of(session, "normalize_groups")
 

@@ -1,7 +1,9 @@
 """Reports on rows small enough to add up by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from edgetally.functions.times import utc_month
 from edgetally.operators import coverage, dashboard, presentation, reports, rollup, rules, site_health, totals
 from edgetally.operators.periods import GRANULARITIES, PERIODS
 from edgetally.schemas import COLLECTOR_RUNS
@@ -102,6 +104,24 @@ def test_the_cube_counts_zones_across_blocks_of_ids():
     assert values(cube.where("level = 15"), "requests") == [(2 * len(ids),)]
 
 
+def test_the_cube_agrees_with_a_plain_one_on_nulls_repeats_and_a_busy_zone():
+    busy = [fact("/blog/a", hour=-400 * step, status=200 + step % 3, zone=640) for step in range(30)]
+    nulls = [fact(None), fact(country=None), fact(status=None), fact(zone=None), fact(requests=None, size=None)]
+    rows = classified(*busy, *nulls, fact(), fact(), fact("", country=""), fact(zone=2))
+    plain = (
+        rows.withColumn("month", utc_month("ts"))
+        .cube("month", "category", "country", "status")
+        .agg(
+            F.grouping_id().alias("level"),
+            F.sum("est_requests").alias("requests"),
+            F.sum("bytes").alias("bytes"),
+            F.count_distinct("zone_id").alias("zones"),
+        )
+    )
+    assert values(totals.traffic_cube(rows), *plain.columns) == values(plain)
+    assert totals.traffic_cube(classified()).isEmpty()
+
+
 def test_an_incident_ends_with_the_first_healthy_or_quiet_hour():
     rows = classified(
         *(fact(hour=hour, status=503) for hour in (-9, -8, -7, -6, -4)),
